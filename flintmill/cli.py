@@ -1,0 +1,214 @@
+"""Run a job from the command line.
+
+Any option can also be given in a JSON file named by --config, under its name without the leading dashes.
+Options on the command line win.
+"""
+
+import argparse
+import datetime
+import importlib
+import json
+import logging
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from flintmill.plans.auctions import bids
+from flintmill.plans.funds import extraction, ranking, segmentation
+from flintmill.plans.headlines import classification as headlines
+from flintmill.plans.heart import classification as heart
+from flintmill.plans.passengers import survival
+from flintmill.plans.products import catalog, recommendation
+from flintmill.plans.travel import feeds
+from flintmill.session import build_session
+from flintmill.sources.views import sql_over_views
+from flintmill.streaming import sinks, text
+from flintmill.streaming.topics import FolderTopic, KafkaTopic, Topic
+
+Job = Callable[[SparkSession, argparse.Namespace], DataFrame | StreamingQuery]
+
+QUERY_AREAS = ("auctions", "documents", "funds", "headlines", "heart", "passengers", "products", "travel")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = parse_arguments(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("flintmill").setLevel(logging.INFO)
+    result = args.run(build_session(f"flintmill {args.job}", args.master), args)
+    if isinstance(result, StreamingQuery):
+        result.awaitTermination()
+    elif args.result:
+        result.write.parquet(args.result)
+    else:
+        result.show(50, truncate=60)
+
+
+def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+    config_parser = argparse.ArgumentParser(add_help=False, allow_abbrev=False)
+    config_parser.add_argument("--config")
+    known, given = config_parser.parse_known_args(argv)
+    configured = _options_from_file(known.config) if known.config else []
+    return _build_parser().parse_args([*given[:1], *configured, *given[1:]])
+
+
+def _options_from_file(path: str) -> list[str]:
+    options = []
+    for name, value in json.loads(Path(path).read_text(encoding="utf-8")).items():
+        if isinstance(value, dict):
+            options += [f"--{name}={key}={entry}" for key, entry in value.items()]
+        elif value is not False:
+            options.append(f"--{name}" if value is True else f"--{name}={value}")
+    return options
+
+
+def _build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("flintmill", description=__doc__)
+    jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
+
+    def add(name: str, run: Job, /, **required: str) -> argparse.ArgumentParser:
+        job = jobs.add_parser(name, help=run.__doc__, description=run.__doc__)
+        job.set_defaults(run=run)
+        for option, meaning in required.items():
+            job.add_argument(f"--{option}", required=True, help=meaning)
+        job.add_argument("--config", help="JSON file of further options")
+        job.add_argument("--master", help="Spark master; by default the one given to spark-submit")
+        return job
+
+    def batch(name: str, run: Job, /, **required: str) -> argparse.ArgumentParser:
+        job = add(name, run, **required)
+        job.add_argument("--result", help="new folder for the whole result as Parquet; by default a few rows are shown")
+        return job
+
+    def stream(name: str, run: Job, /, **required: str) -> None:
+        job = add(name, run, topic="Kafka topic, or folder of messages", checkpoint="folder to resume from", **required)
+        job.add_argument("--kafka-servers", help="bootstrap servers; without them the topic is a folder")
+        job.add_argument("--interval", help="time between batches, such as '2 seconds'; by default stop once caught up")
+
+    one_day = {"type": datetime.date.fromisoformat, "help": "YYYY-MM-DD; by default all dates"}
+    pairs = {"type": _pair, "action": "append", "default": [], "metavar": "NAME=VALUE"}
+    overwrite = {"dest": "mode", "action": "store_const", "const": "overwrite", "default": "errorifexists"}
+
+    job = batch("extract-funds", _extract_funds, pages="Parquet pages", records="JSON records", damage="JSON damage report")
+    job.add_argument("--run-date", **one_day)
+    job = batch("rank-funds", _rank_funds, records="JSON records by run date", reports="folder of the daily reports")
+    job.add_argument("--run-date", **one_day)
+    job.add_argument("--single-file", action="store_true", help="write each day's report as one file")
+    job.add_argument("--overwrite", **overwrite, help="replace earlier reports of the same dates")
+    batch("segment-funds", _segment_funds, records="Parquet fund records", segments="new folder for centres and members")
+    batch("classify-exams", _classify_exams, exams="CSV exams", models="new folder for the best models")
+    batch("predict-survival", _predict_survival, passengers="CSV passengers")
+    batch("classify-headlines", _classify_headlines, headlines="CSV headlines")
+    batch("load-catalog", _load_catalog, products="JSON products", catalog="folder of the catalogue")
+    batch("recommend", _recommend, products="JSON products", reviews="JSON reviews", catalog="folder of the catalogue")
+    job = batch("find-products", _find_products, catalog="folder of the catalogue", value="keyword to match exactly")
+    job.add_argument("--field", default="asin", help="column to match; by default the product id")
+    job.add_argument("--size", type=int, default=10, help="most records to return")
+    batch("report-auctions", _report_auctions, bids="CSV bids")
+    job = batch("export-auctions", _export_auctions, landing="folder of landed CSV files", target="URI of the export")
+    job.add_argument("--store-option", **pairs, help="Hadoop option of the target store; keep credentials in --config")
+    job.add_argument("--overwrite", **overwrite, help="replace an earlier export")
+    job = batch("sql", _sql, query="SQL text")
+    job.add_argument("--view", **pairs, help="name of a view, and the path of its Parquet table")
+    job = batch("query", _query, name="function in the area's queries module", tables="folder of Parquet tables")
+    job.add_argument("--area", required=True, choices=QUERY_AREAS)
+    stream("publish-travel", _publish_travel, responses="watched folder of Parquet responses")
+    stream("ingest-travel", _ingest_travel, entries="folder of the JSON entries")
+    stream("preview-topic", _preview_topic)
+    stream("count-words", _count_words, counts="folder of the per-batch counts")
+    return parser
+
+
+def _pair(option: str) -> tuple[str, str]:
+    name, value = option.split("=", 1)
+    return name, value
+
+
+def _topic(args: argparse.Namespace) -> Topic:
+    return KafkaTopic(args.kafka_servers, args.topic) if args.kafka_servers else FolderTopic(args.topic)
+
+
+def _extract_funds(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Turn stored pages into nested fund records."""
+    return extraction.run_extraction_job(spark.read.parquet(args.pages), args.records, args.damage, args.run_date)
+
+
+def _rank_funds(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rank each day's funds and write dated CSV reports."""
+    return ranking.run_ranking_job(spark, args.records, args.reports, args.run_date, args.single_file, args.mode)
+
+
+def _segment_funds(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Group the ranked funds into three segments."""
+    return segmentation.run_segmentation_job(spark.read.parquet(args.records), args.segments)
+
+
+def _classify_exams(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Tune and compare eight classifiers of heart disease."""
+    return heart.run_classification_job(spark, args.exams, args.models)
+
+
+def _predict_survival(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Predict which passengers survive."""
+    return survival.run_survival_job(spark, args.passengers)
+
+
+def _classify_headlines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare classifiers on three vector forms of news titles."""
+    return headlines.run_classification_job(spark, args.headlines)
+
+
+def _load_catalog(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Recreate the product catalogue."""
+    return catalog.run_catalog_load_job(spark, args.products, args.catalog).read()
+
+
+def _recommend(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Learn product vectors from ratings and list similar products."""
+    return recommendation.run_recommendation_job(spark, args.products, args.reviews, args.catalog)
+
+
+def _find_products(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetch catalogue records by id or by exact keyword."""
+    return catalog.lookup_records(catalog.open_catalog(spark, args.catalog).read(), args.field, args.value, args.size)
+
+
+def _report_auctions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Report the highest price of each item and auction."""
+    return bids.run_report_job(spark, args.bids)
+
+
+def _export_auctions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Export the well-formed lines of landed auction files."""
+    return bids.run_export_job(spark, args.landing, args.target, dict(args.store_option), mode=args.mode)
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run SQL over Parquet tables registered as views."""
+    return sql_over_views(spark, {name: spark.read.parquet(path) for name, path in args.view}, args.query)
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run one of the named queries on a folder of tables."""
+    return getattr(importlib.import_module(f"flintmill.plans.{args.area}.queries"), args.name)(spark, args.tables)
+
+
+def _publish_travel(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
+    """Publish the entries of arriving travel responses as messages."""
+    return feeds.stream_publish(spark, args.responses, _topic(args), args.checkpoint, args.interval)
+
+
+def _ingest_travel(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
+    """Append a topic's travel entries to JSON files."""
+    return feeds.stream_ingest(spark, _topic(args), args.entries, args.checkpoint, args.interval)
+
+
+def _preview_topic(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
+    """Print the first messages of each batch of a topic."""
+    return sinks.stream_to_console(feeds.message_texts(_topic(args).subscribe(spark)), args.checkpoint, args.interval)
+
+
+def _count_words(spark: SparkSession, args: argparse.Namespace) -> StreamingQuery:
+    """Count the words in each batch of a topic."""
+    return text.count_words_per_batch(text.topic_lines(spark, _topic(args)), args.counts, args.checkpoint, args.interval)

@@ -51,7 +51,7 @@ def listed_funds(markup: Column) -> Column:
 
 
 def attributes_section(markup: ColumnOrName) -> Column:
-    """Fund house, risk and the two grades, from a table of label and value pairs."""
+    """Fund house, risk and the two grades, from label and value pairs. A table of headers alone is missing."""
 
     def content(rows: Column) -> Column:
         house_link = first_element(rows[0][1], "a")
@@ -63,7 +63,8 @@ def attributes_section(markup: ColumnOrName) -> Column:
         )
         return F.when((F.size(rows) >= 10) & _all_have_a_value(rows), F.when(house_link.isNotNull(), fields))
 
-    return _table_section(markup, "basic-investment-table", lambda table: let(_data_rows(table), content))
+    table = F.coalesce(table_by_id(markup, "basic-investment-table"), F.lit(""))
+    return let(_data_rows(table), lambda rows: _section(F.size(rows) > 0, content(rows)))
 
 
 def returns_section(markup: ColumnOrName) -> Column:

@@ -15,7 +15,7 @@ from tests.fund_pages import awkward_pages
 from tests.support import INF, NAN
 
 # Text that differs only in case or padding, needs quoting, or sorts differently in UTF-16 than by code point.
-ODD_TEXT = [None, "", "a", "A", "a ", " a", 'say "hi", twice', "back\\slash", "two\nlines", "～", "\U0001f600"]
+ODD_TEXT = [None, "", "a", "A", "a ", " a", 'say "hi", twice', "back\\slash", "two\nlines", "\uff5e", "\U0001f600"]
 ODD_NUMBERS = [None, NAN, 0.0, -0.0, 0.5, 1.0, 1.5, -2.25, 7.125]
 
 
@@ -130,7 +130,7 @@ def _passengers(rng: random.Random) -> list[tuple]:
 
 def _headlines(rng: random.Random) -> list[tuple]:
     titles = [None, "", " ", "The Of And", "U.S.-China talks", "  Talks  talks TALKS ", "tab\tand\r\nbreak 42"]
-    titles += ["Café Kelvin İstanbul", "no break", 'He said "no", didn\'t he', "word " * 700]
+    titles += ["Café \u212aelvin İstanbul", "no\u00a0break", 'He said "no", didn\'t he', "word " * 700]
     categories = [None, "b", "e", "m", "t", "B", "b ", ""]
     return [(number, rng.choice(titles), "Wire", rng.choice(categories)) for number in range(150)]
 
@@ -170,7 +170,7 @@ def _reviews(rng: random.Random) -> list[tuple]:
 def _travel_entries() -> list[dict]:
     times = ["1/2/2025", " 01/02/2025 3:04:05 ", "29/02/2024 23.59", "29/02/2025", "31/04/2025 10:00", "1/13/2025"]
     times += ["1/2/25", "1/2/2025 24:00", "1/2/2025 1:60", "1/2/2025 1:2:60", "1/2/2025  1:02", "1/2/2025 1.02.03"]
-    times += ["2025-02-01", "1/2/2025\n", "١/2/2025", "", None]
+    times += ["2025-02-01", "1/2/2025\n", "\u0661/2/2025", "", None]
     entries = [{"pid": "P35", "address": 'Café "\U0001f68c"\nGate 2', "timefrom": time, "timeto": "9/9/2025 9:9"} for time in times]
     return [*entries, {}, {"pid": 35, "PID": "ignored", "extra": {"pid": "nested"}}, {"address": ""}]
 
@@ -240,9 +240,9 @@ def _landed_lines(rng: random.Random) -> list[tuple]:
             "5, Long ,64, 2008,Race,,1,1,1,1,2,surplus",
         ],
         "games-1.csv": [game_header, "3000000000,Yearless,64,,Race,,1,1,1,1,2"],
-        "listeners-0.csv": ["﻿CustID,Name,Gender", '1,"Doe, A",F', '1,"Doe, A",F', "02,B,f", ",C,M", "3,D,", "9,E,X"],
+        "listeners-0.csv": ["\ufeffCustID,Name,Gender", '1,"Doe, A",F', '1,"Doe, A",F', "02,B,f", ",C,M", "3,D,", "9,E,X"],
         "listeners-1.csv": ["CustID,Name,Gender", "CustID,Name,Gender", "x,F,M"],
-        "plays-0.csv": ["﻿EventID,CustomerID,TrackID,Mobile", "1,1,5,true", "1,1,5,true", "2,2,5,FALSE", "3,,5,"],
+        "plays-0.csv": ["\ufeffEventID,CustomerID,TrackID,Mobile", "1,1,5,true", "1,1,5,true", "2,2,5,FALSE", "3,,5,"],
         "plays-1.csv": ["EventID,CustomerID,TrackID,Mobile", "4,3,bad,true", "5,7,5,true", "6,1.0,5,true", "7,x,5,true"],
         "people-0.json": [
             '{"id": 1, "name": "Z\\u00e9", "address": {"city": "A", "state": "B", "geo": {"lat": 1}}, "tags": ["x"]}',
@@ -262,8 +262,8 @@ def _landed_lines(rng: random.Random) -> list[tuple]:
 
 
 def _documents(rng: random.Random) -> list[tuple]:
-    texts = [None, "", " \n", "The the the,\tthe", "one\r\ntwo\rthree\n\nfour\r", "\U0001f600 \U0001f600 ～"]
-    texts += ["abcdefghijK abcdefghijk abcdefghij abcdefghijk", "\U0001f600" * 11, "ΟΔΟΣ İstanbul no break wide"]
+    texts = [None, "", " \n", "The the the,\tthe", "one\r\ntwo\rthree\n\nfour\r", "\U0001f600 \U0001f600 \uff5e"]
+    texts += ["abcdefghijK abcdefghijk abcdefghij abcdefghijk", "\U0001f600" * 11, "ΟΔΟΣ İstanbul no\u00a0break\u2003wide"]
     return [(number, text) for number, text in enumerate([*texts, texts[3]])]
 
 

@@ -3,11 +3,12 @@
 import contextlib
 import io
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from flintmill.sources.tables import literal_table
@@ -20,6 +21,21 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir) / f"{table}.parquet").to_pylist()
 
 
+def landed_folder(data_dir: str, folder: str, parent: Path) -> str:
+    """Write one folder of ``landed_lines`` out as its files."""
+    (parent / folder).mkdir()
+    for row in sorted(read_rows(data_dir, "landed_lines"), key=lambda row: row["line_no"]):
+        if row["folder"] == folder:
+            with (parent / folder / row["file_name"]).open("a", encoding="utf-8") as file:
+                print(row["line"], file=file)
+    return str(parent / folder)
+
+
+def sql_cases(*cases: tuple[Callable, str]) -> pytest.MarkDecorator:
+    """Run a test once for each ``query`` and the SQL ``statement`` that it should agree with."""
+    return pytest.mark.parametrize("query, statement", cases, ids=[query.__name__ for query, _ in cases])
+
+
 def evaluate(spark: SparkSession, expression: Column, values: Iterable, data_type: str = "string") -> list:
     """The expression's result for each of the values, which it sees as the column ``x``."""
     table = literal_table(spark, [(value,) for value in values], f"x {data_type}")
