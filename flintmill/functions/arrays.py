@@ -3,8 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flintmill.functions.columns import ColumnOrName
-from flintmill.functions.numeric import is_finite
+from flintmill.functions.columns import ColumnOrName, as_column
+from flintmill.functions.numeric import finite_or_zero, is_finite
+
+_MAX_WRITTEN_TERMS = 64
 
 
 def first_or(array: ColumnOrName, default: object = "") -> Column:
@@ -22,22 +24,35 @@ def is_vector(array: ColumnOrName, length: int) -> Column:
     return F.coalesce((F.size(array) == length) & F.forall(array, is_finite), F.lit(False))
 
 
-def dot_product(left: ColumnOrName, right: ColumnOrName) -> Column:
-    return _total(F.zip_with(left, right, lambda x, y: x.cast("double") * y))
+def zero_non_finite(array: ColumnOrName) -> Column:
+    """An array of numbers with 0 for NaN and the infinities. Only arrays that hold one are rebuilt."""
+    all_finite = is_finite(F.array_min(array)) & is_finite(F.array_max(array))
+    return F.when(all_finite, as_column(array)).otherwise(F.transform(array, finite_or_zero))
+
+
+def dot_product(left: str, right: str, length: int) -> Column:
+    """The dot product of two named vectors, in double precision."""
+    return _sum_over_axes(f"double({left}[{{0}}]) * {right}[{{0}}]", length)
 
 
-def norm(vector: ColumnOrName) -> Column:
-    return F.sqrt(dot_product(vector, vector))
+def norm(vector: str, length: int) -> Column:
+    """The Euclidean length of a named vector."""
+    return F.sqrt(dot_product(vector, vector, length))
 
 
-def squared_distance(left: ColumnOrName, right: ColumnOrName) -> Column:
-    return _total(F.zip_with(left, right, lambda x, y: (x.cast("double") - y) * (x.cast("double") - y)))
+def squared_distance(left: str, right: str, length: int) -> Column:
+    """The squared Euclidean distance between two named vectors."""
+    difference = f"(double({left}[{{0}}]) - {right}[{{0}}])"
+    return _sum_over_axes(f"{difference} * {difference}", length)
 
 
-def mean_vector(vector: ColumnOrName, length: int) -> Column:
+def mean_vector(vector: str, length: int) -> Column:
     """An aggregate: the element-wise mean of a group's vectors."""
-    return F.array(*[F.avg(F.get(vector, position)) for position in range(length)])
+    return F.expr("array(" + ", ".join(f"avg({vector}[{axis}])" for axis in range(length)) + ")")
 
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+def _sum_over_axes(term: str, length: int) -> Column:
+    """A short sum is written out, because Spark compiles arithmetic but only interprets its array functions."""
+    if length > _MAX_WRITTEN_TERMS:
+        return F.expr(f"aggregate(sequence(0, {length - 1}), 0D, (_total, _axis) -> _total + {term.format('_axis')})")
+    return F.expr(" + ".join(term.format(axis) for axis in range(length)))

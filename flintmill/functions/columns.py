@@ -9,6 +9,7 @@ ColumnOrName = Column | str
 
 
 def as_column(column: ColumnOrName) -> Column:
+    """A column, whether it was given as one or by name."""
     return F.col(column) if isinstance(column, str) else column
 
 

@@ -24,6 +24,7 @@ def finite_or_null(column: ColumnOrName) -> Column:
 
 
 def finite_or_zero(column: ColumnOrName) -> Column:
+    """The value as a double, or 0 unless it is finite."""
     return finite_or_null(column).otherwise(0.0)
 
 

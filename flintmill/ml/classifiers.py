@@ -11,6 +11,7 @@ from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
     LogisticRegression,
+    LogisticRegressionModel,
     MultilayerPerceptronClassifier,
     NaiveBayes,
     OneVsRest,
@@ -32,23 +33,24 @@ MODEL_SEED = 1234
 class Family:
     """A kind of classifier. ``grid`` lists the values to try for each of its MLlib parameters.
 
-    Where the model of an earlier setting is just the beginning of the model of the last, ``shorten`` derives
-    it from that one, and a single fit serves the whole grid.
+    Where the settings differ only in how long training goes on, ``shorten`` derives the model of an earlier
+    one from the model of the last, or returns None if that setting needs a fit of its own.
     """
 
     name: str
     build: Callable[..., Estimator]
     grid: Mapping[str, Sequence[float]]
     binary_only: bool = False
-    shorten: Callable[[Model, Setting], Model] | None = None
+    shorten: Callable[[Model, Setting], Model | None] | None = None
 
     @property
     def settings(self) -> list[Setting]:
+        """Every combination of the grid's values."""
         return [dict(zip(self.grid, values)) for values in product(*self.grid.values())]
 
     def fit(self, training: TrainingSet, setting: Setting, without_fold: int | None = None) -> Model:
-        rows = training.rows if without_fold is None else training.rows.where(F.col("fold") != without_fold)
-        return self.build(training, **setting).fit(rows)
+        """Fit one setting to all training rows, or to all but one fold."""
+        return self.build(training, **setting).fit(training.without_fold(without_fold))
 
 
 class HighestMargin(OneVsRestModel):
@@ -65,12 +67,16 @@ class HighestMargin(OneVsRestModel):
 
 
 class LogisticOneVsRest(OneVsRest):
+    """Fits one logistic model for each class, and combines them as :class:`HighestMargin`."""
+
     def _fit(self, dataset: DataFrame) -> HighestMargin:
         return self._copyValues(HighestMargin(super()._fit(dataset).models))
 
 
 def first_trees(model: GBTClassificationModel, setting: Setting) -> GBTClassificationModel:
     """The model that boosting had reached after ``setting["maxIter"]`` trees."""
+    if setting["maxIter"] >= model.getNumTrees:
+        return model
     fitted, kept = model._java_obj, slice(setting["maxIter"])
     # PySpark has no constructor for an ensemble, so the JVM's is called.
     ensemble = SparkSession.active()._jvm.org.apache.spark.ml.classification.GBTClassificationModel
@@ -79,6 +85,11 @@ def first_trees(model: GBTClassificationModel, setting: Setting) -> GBTClassific
     )
 
 
+def if_converged(model: LogisticRegressionModel, setting: Setting) -> LogisticRegressionModel | None:
+    """The model itself, if it needed no more than ``setting["maxIter"]`` iterations."""
+    return model if model.summary.totalIterations <= setting["maxIter"] else None
+
+
 def _logistic(training: TrainingSet, **setting: float) -> Estimator:
     return LogisticRegression(**setting)
 
@@ -96,7 +107,9 @@ def _naive_bayes(training: TrainingSet, **setting: float) -> Estimator:
 
 
 def _random_forest(training: TrainingSet, **setting: float) -> Estimator:
-    return RandomForestClassifier(numTrees=20, seed=MODEL_SEED, **setting)
+    forest = RandomForestClassifier(numTrees=20, seed=MODEL_SEED, **setting)
+    # Deep trees grow faster when each row remembers its nodes than when it descends from the roots on every level.
+    return forest.setCacheNodeIds(forest.getMaxDepth() > 5)
 
 
 def _boosted_trees(training: TrainingSet, **setting: float) -> Estimator:
@@ -112,7 +125,7 @@ def _perceptron(training: TrainingSet) -> Estimator:
     return MultilayerPerceptronClassifier(layers=layers, maxIter=100, blockSize=128, seed=MODEL_SEED)
 
 
-LOGISTIC = Family("logistic", _logistic, {"maxIter": (10, 15, 20)})
+LOGISTIC = Family("logistic", _logistic, {"maxIter": (10, 15, 20)}, shorten=if_converged)
 ONE_VS_REST = Family("one_vs_rest", _one_vs_rest, {"regParam": (0.1, 0.01)})
 LINEAR_SVC = Family("linear_svc", _linear_svc, {"maxIter": (10, 15), "regParam": (0.1, 0.01)}, binary_only=True)
 NAIVE_BAYES = Family("naive_bayes", _naive_bayes, {"smoothing": (0.0, 0.2, 0.4, 0.6)})

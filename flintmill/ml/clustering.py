@@ -1,22 +1,19 @@
-"""K-means segments, and the silhouette that tells how well groups are separated."""
+"""K-means segments, and how many of them the data supports."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flintmill.concurrency import map_concurrently
-from flintmill.functions.arrays import dot_product, squared_distance
 from flintmill.ml.training import stable_layout
-from flintmill.operators.joins import lookup_join
 from flintmill.operators.relational import cached
 from flintmill.operators.sampling import sample_rows
-from flintmill.operators.similarity import VectorSearch
-from flintmill.operators.tile_scoring import DOT
-from flintmill.workspace import StoredTable, store
+
+# A pass compares each row with every centre.
+_COST_PER_ROW = 5
 
 
 @dataclass(frozen=True)
@@ -29,13 +26,15 @@ class Segmentation:
 
     @property
     def centres(self) -> list[list[float]]:
+        """The coordinates of each cluster's centre."""
         return [centre.tolist() for centre in self.model.clusterCenters()]
 
 
 def cluster_kmeans(df: DataFrame, keys: Sequence[str], k: int, seed: int = 1) -> Segmentation:
     """Cluster the ``features`` of all rows. The model adds ``cluster`` to the rows it is given."""
-    with cached(stable_layout(df.select(*keys, "features"), keys, df.count())) as points:
-        return _segment(points, points, k, seed)
+    with cached(stable_layout(df.select(*keys, "features"), keys, _COST_PER_ROW)) as points:
+        model = _kmeans(k, seed).fit(points)
+        return _scored(model, points, dict(enumerate(model.summary.clusterSizes)))
 
 
 def sweep_cluster_count(
@@ -47,88 +46,27 @@ def sweep_cluster_count(
     seed: int = 1,
     sample_seed: int = 42,
 ) -> dict[int, Segmentation]:
-    """Fit each number of clusters to one sample, or to all rows if that is too small, and judge it on all."""
+    """Fit each number of clusters to one sample, or to all rows if that is too small, and score it on all."""
     points = df.select(*keys, "features")
     sample = sample_rows(points, keys, fraction, sample_seed)
-    if (sampled := sample.count()) < min_sample:
+    if sample.count() < min_sample:
         sample = points
-    with cached(points), cached(stable_layout(sample, keys, sampled)) as fitted:
-        results = map_concurrently(df.sparkSession, lambda k: _segment(fitted, points, k, seed), counts)
-    return dict(zip(counts, results))
-
-
-def _segment(fitted: DataFrame, judged: DataFrame, k: int, seed: int) -> Segmentation:
-    model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, initSteps=4, predictionCol="cluster").fit(fitted)
-    assigned = model.transform(judged)
-    members = dict(assigned.groupBy("cluster").count().collect())
-    evaluator = ClusteringEvaluator(predictionCol="cluster")
-    return Segmentation(model, members, evaluator.evaluate(assigned) if len(members) > 1 else None)
-
-
-def silhouette_by_group(df: DataFrame, group: str, features: Sequence[str], max_inline_groups: int = 256) -> DataFrame:
-    """Each group's ``members`` and mean squared-Euclidean ``silhouette``, beside the ``overall`` mean.
-
-    A point's mean squared distance to a group is its squared distance to the group's centre plus the group's
-    variance, so no two points are ever paired. With up to ``max_inline_groups`` groups every task holds all
-    the centres; with more, a tiled vector search finds each point's nearest other group.
-    """
-    grouped = df.where(F.col(group).isNotNull()).groupBy(F.col(group).alias("label"))
-    # Averaging equal values can be off in the last digit, which would turn a distance of 0 into noise.
-    centre = [F.when(F.min(name) == F.max(name), F.min(name)).otherwise(F.avg(name)) for name in features]
-    variances = [F.when(F.min(name) == F.max(name), 0.0).otherwise(F.var_pop(name)) for name in features]
-    shape = F.struct(F.array(*centre).alias("centre"), sum(variances).alias("variance"))
-    groups = store(grouped.agg(F.count("*").alias("members"), shape.alias("shape")))
-
-    points = df.select(F.col(group).alias("label"), F.array(*features).alias("point"))
-    if groups.rows.count() <= max_inline_groups:
-        measured = _nearest_by_scanning(points, groups)
-    else:
-        measured = _nearest_by_search(points, groups)
-
-    own = _mean_distance(F.col("shape")) * F.col("members") / F.greatest(F.col("members") - 1, F.lit(1))
-    score = F.try_divide(F.col("nearest") - F.col("own"), F.greatest("nearest", "own"))
-    score = F.when(F.col("nearest").isNotNull(), F.coalesce(F.when(F.col("members") > 1, score), F.lit(0.0)))
-    totals = store(
-        lookup_join(measured, groups, ["label"], "inner")
-        .withColumn("own", own)
-        .groupBy("label", "members")
-        .agg(F.sum(score * F.col("copies")).alias("total"))
-    ).rows
-    overall = totals.agg(F.sum("total") / F.sum("members")).scalar()
-    return totals.select(
-        F.col("label").alias(group),
-        "members",
-        (F.col("total") / F.col("members")).alias("silhouette"),
-        overall.alias("overall"),
-    )
-
-
-def _mean_distance(shape: Column) -> Column:
-    return squared_distance("point", shape["centre"]) + shape["variance"]
-
-
-def _nearest_by_scanning(points: DataFrame, groups: StoredTable) -> DataFrame:
-    all_groups = groups.rows.agg(F.collect_list(F.struct("label", "shape"))).scalar()
-    distances = F.transform(
-        "all_groups", lambda other: F.when(other["label"] != F.col("label"), _mean_distance(other["shape"]))
-    )
-    return points.withColumn("all_groups", all_groups).select(
-        "label", "point", F.lit(1).alias("copies"), F.array_min(distances).alias("nearest")
-    )
-
-
-def _nearest_by_search(points: DataFrame, groups: StoredTable) -> DataFrame:
-    """The mean distance falls as ``2 x.c - |c|^2 - variance`` rises, which is a dot product with ``(x, 1)``."""
-    distinct = points.groupBy("label", "point").agg(F.count("*").alias("copies"))
-    everything = F.lit(0).alias("group")
-    queries = distinct.select(everything, F.struct("*").alias("query_id"), F.array_append("point", 1.0).alias("vector"))
-    offset = -dot_product("shape.centre", "shape.centre") - F.col("shape.variance")
-    vector = F.array_append(F.transform("shape.centre", lambda value: 2 * value), offset)
-    candidates = groups.rows.select(everything, F.col("label").alias("candidate_id"), vector.alias("vector"))
-    two_nearest = VectorSearch(2, DOT).top_matches(queries, candidates).select("query_id.*", "candidate_id")
-    others = two_nearest.where(F.col("candidate_id") != F.col("label"))
-    return (
-        lookup_join(others, groups.select(F.col("label").alias("candidate_id"), "shape"), ["candidate_id"])
-        .groupBy("label", "point", "copies")
-        .agg(F.min(_mean_distance(F.col("shape"))).alias("nearest"))
-    )
+
+    with cached(points), cached(stable_layout(sample, keys, _COST_PER_ROW)) as fitted:
+
+        def segment(k: int) -> Segmentation:
+            model = _kmeans(k, seed).setInitSteps(4).fit(fitted)
+            return _scored(model, points, dict(model.transform(points).groupBy("cluster").count().collect()))
+
+        return dict(zip(counts, map_concurrently(df.sparkSession, segment, counts)))
+
+
+def _kmeans(k: int, seed: int) -> KMeans:
+    """The block solver loses precision on large values, and fails where fewer than ``k`` rows are distinct."""
+    return KMeans(k=k, seed=seed, maxIter=20, tol=1e-4, solver="row", predictionCol="cluster")
+
+
+def _scored(model: KMeansModel, points: DataFrame, members: dict[int, int]) -> Segmentation:
+    if sum(size > 0 for size in members.values()) < 2:
+        return Segmentation(model, members, None)
+    return Segmentation(model, members, ClusteringEvaluator(predictionCol="cluster").evaluate(model.transform(points)))

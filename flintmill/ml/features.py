@@ -7,12 +7,12 @@ from dataclasses import asdict, dataclass
 from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.param.shared import HasInputCols
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flintmill.functions.numeric import clamp, finite_or_null
 from flintmill.ml.stages import SavableStage, param
-from flintmill.operators.profiling import column_statistics, exact_quantiles, skewness
+from flintmill.operators.profiling import collect_statistics, exact_quantiles, skewness
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +35,7 @@ class Treatment:
     mean: float
 
     def straightened(self, value: Column) -> Column:
+        """The value clamped and put through the curve, if there is one."""
         return _CURVES[self.curve](clamp(value, self.low, self.high)) if self.curve else value
 
     def rescaled(self, value: Column) -> Column:
@@ -63,27 +64,26 @@ class FeatureScaler(_ScalingParams, HasInputCols, Estimator):
 
     def _fit(self, dataset: DataFrame) -> "FeatureScalerModel":
         statistics = {"low": F.min, "high": F.max, "mean": F.avg, "skew": skewness}
-        profiles = column_statistics(dataset, self.getInputCols(), statistics).fillna(0.0).collect()
-        treat_skew = self.getOrDefault(self.treatSkew)
-        skewed = [profile.column_name for profile in profiles if treat_skew and abs(profile.skew) > SKEW_LIMIT]
-        tails = exact_quantiles(dataset, skewed, TAIL_FRACTIONS)
-
-        treatments = []
-        for column, low, high, mean, skew in profiles:
-            if low < 0:
-                logger.warning("Feature %s is negative (down to %g); naive Bayes needs it rescaled.", column, low)
-            curve = _choose_curve(skew, *tails[column]) if column in tails else None
-            if curve:
-                low, high = tails[column]
-                logger.info("Feature %s has skewness %.2f: clamped to %g..%g, then %s.", column, skew, low, high, curve)
-            treatments.append(asdict(Treatment(column, curve, low, high, mean)))
-        return self._copyValues(FeatureScalerModel(learned=treatments))
-
-
-def _choose_curve(skew: float, low: float, high: float) -> str | None:
-    if skew > 0:
-        return "log" if low > -1 else None
-    return "exp" if high < EXP_LIMIT else None
+        profiles = collect_statistics(dataset, self.getInputCols(), statistics)
+        skewed = [profile.column_name for profile in profiles if abs(profile.skew or 0) > SKEW_LIMIT]
+        tails = exact_quantiles(dataset, skewed, TAIL_FRACTIONS) if self.getOrDefault(self.treatSkew) else {}
+        treatments = [_choose_treatment(profile, tails.get(profile.column_name)) for profile in profiles]
+        return self._copyValues(FeatureScalerModel(learned=[asdict(treatment) for treatment in treatments]))
+
+
+def _choose_treatment(profile: Row, tails: Sequence[float] | None) -> Treatment:
+    """``tails`` are given for a skewed column only. A column without values is treated as the constant 0."""
+    column, low, high, mean = profile.column_name, profile.low or 0.0, profile.high or 0.0, profile.mean or 0.0
+    if low < 0:
+        logger.warning("Feature %s is negative (down to %g); naive Bayes needs it rescaled.", column, low)
+    if tails and profile.skew > 0 and tails[0] > -1:
+        curve = "log"
+    elif tails and profile.skew < 0 and tails[1] < EXP_LIMIT:
+        curve = "exp"
+    else:
+        return Treatment(column, None, low, high, mean)
+    logger.info("Feature %s has skewness %.2f: clamped to %g..%g, then %s.", column, profile.skew, *tails, curve)
+    return Treatment(column, curve, *tails, mean)
 
 
 class FeatureScalerModel(_ScalingParams, Model):
@@ -93,6 +93,7 @@ class FeatureScalerModel(_ScalingParams, Model):
 
     @property
     def treatments(self) -> list[Treatment]:
+        """What was learned about each column, in the order of the input columns."""
         return [Treatment(**fields) for fields in self.getOrDefault(self.learned)]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
@@ -128,3 +129,8 @@ def prepare_features(
     stages.append(FeatureScaler(inputCols=list(numbers), treatSkew=treat_skew, rescale=rescale, clip=clip))
     stages.append(VectorAssembler(inputCols=[*numbers, *indexes], outputCol="features"))
     return Pipeline(stages=stages)
+
+
+def assemble_features(numbers: Sequence[str]) -> Pipeline:
+    """A pipeline that adds ``features`` from number columns that are complete and need no treatment."""
+    return Pipeline(stages=[VectorAssembler(inputCols=list(numbers), outputCol="features")])

@@ -18,34 +18,42 @@ class Confusion:
 
     @property
     def rows(self) -> int:
+        """The number of rows scored."""
         return sum(self.counts.values())
 
     @property
     def correct(self) -> int:
+        """The number of rows predicted right."""
         return sum(rows for (label, prediction), rows in self.counts.items() if label == prediction)
 
     @property
     def mistakes(self) -> int:
+        """The number of rows predicted wrong."""
         return self.rows - self.correct
 
     @property
     def accuracy(self) -> float | None:
+        """The share of rows predicted right; None without rows."""
         return self.correct / self.rows if self.rows else None
 
     @property
     def accuracy_pct(self) -> float | None:
+        """The accuracy in percent."""
         return 100 * self.correct / self.rows if self.rows else None
 
     @property
     def error(self) -> float | None:
+        """The share of rows predicted wrong; None without rows."""
         return 1 - self.accuracy if self.rows else None
 
     @property
     def per_label(self) -> Counter:
+        """The number of rows for each label."""
         return self._margin(0)
 
     @property
     def per_prediction(self) -> Counter:
+        """The number of rows for each prediction."""
         return self._margin(1)
 
     @property
@@ -60,6 +68,7 @@ class Confusion:
         )
 
     def count(self, label: object, prediction: object) -> int:
+        """The number of rows with this label and this prediction."""
         return self.counts.get((label, prediction), 0)
 
     def _margin(self, side: int) -> Counter:
@@ -100,7 +109,9 @@ def exact_auc(scored: DataFrame, label: str, score: str, by: Sequence[str]) -> D
     )
 
 
-def regression_scores(scored: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
+def regression_scores(
+    scored: DataFrame, label: str, prediction: str = "prediction", by: Sequence[str] = ()
+) -> DataFrame:
     """For each group, the ``rows`` that have a prediction, their ``rmse``, and ``r2`` unless all labels are equal."""
     actual = F.when(F.col(prediction).isNotNull(), F.col(label).cast("double"))
     mean_squared_error = F.avg((actual - F.col(prediction)) * (actual - F.col(prediction)))

@@ -42,8 +42,6 @@ class TermNaiveBayes:
 def fit_term_naive_bayes(documents: DataFrame, label: str, smoothing: float = 1.0) -> TermNaiveBayes:
     """Learn from documents with ``tokens``. Priors and term counts are both smoothed, as MLlib does."""
     documents_per_class = class_counts(documents, label)
-    if not documents_per_class:
-        raise ValueError("There are no rows to train on.")
     classes = list(documents_per_class)
     smoothed_total = sum(documents_per_class.values()) + smoothing * len(classes)
     log_priors = [math.log((rows + smoothing) / smoothed_total) for rows in documents_per_class.values()]

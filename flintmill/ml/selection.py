@@ -12,6 +12,8 @@ from flintmill.operators.profiling import QUARTILES, bucket_number, exact_quanti
 
 
 class Dependence(NamedTuple):
+    """The chi-square test of one feature against the label."""
+
     feature: str
     statistic: float
     degrees_of_freedom: int
@@ -30,8 +32,6 @@ def chi_square_ranking(
         lambda: class_counts(df, label),
         lambda: exact_quantiles(df, continuous, list(QUARTILES.values())),
     )
-    if not classes:
-        raise ValueError("There are no rows to rank features on.")
     categories = [bucket_number(name, quartiles[name]) if name in quartiles else F.col(name) for name in features]
     cells = df.select(label, F.posexplode(F.array(*categories)).alias("feature_number", "category"))
 

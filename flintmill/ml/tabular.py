@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
-from pyspark.ml import Model, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flintmill.concurrency import run_concurrently
+from flintmill.filesystem import join_path
 from flintmill.ml.classifiers import ALL_FAMILIES, Family
 from flintmill.ml.inspection import describe_model
 from flintmill.ml.training import TrainingSet, training_set
@@ -38,15 +39,21 @@ def audit_input(df: DataFrame, usable: Column, label: str) -> int:
 
 @dataclass(frozen=True)
 class Examples:
-    """Stored rows with their ``keys``, ``split``, ``features`` and a label column that counts from 0."""
+    """Stored rows with their ``keys``, ``split``, ``features`` and a label from 0 to ``classes - 1``.
+
+    ``preparation`` is the fitted pipeline that made the features, where it is kept for new rows.
+    """
 
     rows: DataFrame
     keys: Sequence[str]
     label: str
+    classes: int
     feature_names: Sequence[str]
+    preparation: PipelineModel | None = None
 
     def training(self, folds: int = 3) -> AbstractContextManager[TrainingSet]:
-        return training_set(training_rows(self.rows), self.keys, self.label, folds)
+        """The training rows, held on the executors inside a ``with`` block."""
+        return training_set(training_rows(self.rows), self.keys, self.label, self.classes, folds)
 
     def tune(self, family: Family, folds: int = 3) -> Tuned:
         """Tune one family on the training rows, and log what it chose and learned."""
@@ -55,35 +62,36 @@ class Examples:
         self._log(family.name, tuned)
         return tuned
 
-    def compare(self, families: Sequence[Family] = ALL_FAMILIES, folds: int = 3) -> list[Outcome]:
-        """Tune every family on the training rows and score it on the held-out rows."""
-        with self.training(folds) as training:
-            outcomes = compare_classifiers(training, held_out_rows(self.rows), self.label, families)
-        for outcome in outcomes:
-            if outcome.tuned:
-                self._log(outcome.classifier, outcome.tuned)
-            else:
+    def compare(
+        self, families: Sequence[Family] = ALL_FAMILIES, folds: int = 3, models_path: str | None = None
+    ) -> list[Outcome]:
+        """Tune every family on the training rows and score it on the held-out rows.
+
+        With ``models_path``, each best model is saved there under its family's name, behind the preparation,
+        so that ``PipelineModel.load`` gives a scorer of raw rows.
+        """
+
+        def record(outcome: Outcome) -> None:
+            if not outcome.tuned:
                 logger.info("Skipped %s, because %s.", outcome.classifier, outcome.skipped_because)
-        return outcomes
+                return
+            self._log(outcome.classifier, outcome.tuned)
+            if models_path:
+                stages = self.preparation.stages if self.preparation else []
+                PipelineModel([*stages, outcome.tuned.model]).save(join_path(models_path, outcome.classifier))
+
+        with self.training(folds) as training:
+            return compare_classifiers(training, held_out_rows(self.rows), self.label, families, record)
 
     def _log(self, classifier: str, tuned: Tuned) -> None:
         learned = describe_model(tuned.model, self.feature_names)
         logger.info("%s (%s): %s.", classifier, tuned.describe_setting() or "untuned", learned)
 
 
-@dataclass(frozen=True)
-class PreparedExamples(Examples):
-    """Examples together with the fitted pipeline that made their features."""
-
-    preparation: PipelineModel
-
-    def save_scorer(self, model: Model, path: str) -> None:
-        """Save the model behind its preparation, so that ``PipelineModel.load`` can score raw rows."""
-        PipelineModel([*self.preparation.stages, model]).save(path)
-
-
-def prepare_examples(split: DataFrame, pipeline: Pipeline, keys: Sequence[str], label: str) -> PreparedExamples:
+def prepare_examples(
+    split: DataFrame, pipeline: Pipeline, keys: Sequence[str], label: str, classes: int = 2
+) -> Examples:
     """Fit a pipeline that ends in a ``VectorAssembler`` to the training rows, and apply it to all rows."""
     preparation = pipeline.fit(training_rows(split))
     rows = materialize(preparation.transform(split).select(*keys, "split", label, "features"))
-    return PreparedExamples(rows, keys, label, preparation.stages[-1].getInputCols(), preparation)
+    return Examples(rows, keys, label, classes, preparation.stages[-1].getInputCols(), preparation)

@@ -14,24 +14,39 @@ from flintmill.operators.sampling import assign_folds
 # Models keep something for every class in one process, so a label must not have more values than this.
 MAX_CLASSES = 1000
 
-_MIN_ROWS_PER_TASK = 10_000
+# Below this many rows, starting a task takes longer than its pass over them.
+_MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 1_000_000
 
 
-def training_tasks(spark: SparkSession, rows: int) -> int:
-    """How many tasks a pass should have: every core if each gets enough to do, and more if memory demands."""
-    worthwhile = min(math.ceil(rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+def training_tasks(spark: SparkSession, rows: int, cost_per_row: int = 1) -> int:
+    """How many tasks a pass should have: every core if each gets enough to do, and more if memory demands.
+
+    ``cost_per_row`` is the work for one row, in multiples of that of a linear model.
+    """
+    worthwhile = min(math.ceil(rows * cost_per_row / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     return max(2, worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
-def stable_layout(df: DataFrame, keys: Sequence[str], rows: int) -> DataFrame:
+def stable_layout(df: DataFrame, keys: Sequence[str], cost_per_row: int = 1) -> DataFrame:
     """Partition and order rows by key. Seeded fits then draw the same rows again after an executor is lost."""
-    return df.repartition(training_tasks(df.sparkSession, rows), *keys).sortWithinPartitions(*keys)
+    tasks = training_tasks(df.sparkSession, count_training_rows(df), cost_per_row)
+    return df.repartition(tasks, *keys).sortWithinPartitions(*keys)
+
+
+def count_training_rows(df: DataFrame) -> int:
+    """The number of rows. Raises ``ValueError`` if there are none, where MLlib would fail obscurely."""
+    rows = df.count()
+    if not rows:
+        raise ValueError("There are no rows to train on.")
+    return rows
 
 
 def class_counts(df: DataFrame, label: str) -> dict[object, int]:
-    """The number of rows of each class, largest first. Raises ``ValueError`` beyond ``MAX_CLASSES``."""
+    """The number of rows of each class, largest first. Raises ``ValueError`` for none or beyond ``MAX_CLASSES``."""
     counts = group_count(df, [label], "_rows").orderBy(F.desc("_rows"), label).limit(MAX_CLASSES + 1).collect()
+    if not counts:
+        raise ValueError("There are no rows to train on.")
     if len(counts) > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} distinct values, too many for a class label.")
     return dict(counts)
@@ -39,26 +54,31 @@ def class_counts(df: DataFrame, label: str) -> dict[object, int]:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows of ``features``, ``label`` and ``fold``."""
+    """Cached rows of ``features``, ``label`` and ``fold``, with the numbers of features, classes and fold rows."""
 
     rows: DataFrame
     features: int
     classes: int
-    folds: int
+    fold_sizes: Sequence[int]
+
+    def fold(self, number: int) -> DataFrame:
+        """The rows of one fold."""
+        return self.rows.where(F.col("fold") == number)
+
+    def without_fold(self, number: int | None) -> DataFrame:
+        """The rows of the other folds; all rows for None."""
+        return self.rows if number is None else self.rows.where(F.col("fold") != number)
 
 
 @contextmanager
 def training_set(
-    df: DataFrame, keys: Sequence[str], label: str = "label", folds: int = 3, seed: int = 0
+    df: DataFrame, keys: Sequence[str], label: str = "label", classes: int = 2, folds: int = 3, seed: int = 0
 ) -> Iterator[TrainingSet]:
-    """Hold the examples on the executors while models are fitted to them. Labels count from 0."""
-    rows, top_label = df.agg(F.count("*"), F.max(label)).first()
-    if not rows:
-        raise ValueError("There are no rows to train on.")
-    classes = max(2, int(top_label) + 1)
+    """Hold the examples on the executors while models are fitted to them. Labels run from 0 to ``classes - 1``."""
     # Declaring the classes spares every fit a pass to count them, and holds for folds that lack one.
-    declared = F.col(label).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
-    examples = assign_folds(stable_layout(df.select(*keys, "features", declared), keys, rows), keys, folds, seed)
+    nominal = {"ml_attr": {"type": "nominal", "num_vals": max(2, classes)}}
+    labelled = df.select(*keys, "features", F.col(label).cast("double").alias("label", metadata=nominal))
+    examples = assign_folds(stable_layout(labelled, keys), keys, folds, seed)
     with cached(examples.select("features", "label", "fold")) as held:
-        held.count()
-        yield TrainingSet(held, held.first().features.size, classes, folds)
+        sizes = dict(held.groupBy("fold").count().collect())
+        yield TrainingSet(held, held.first().features.size, classes, [sizes.get(fold, 0) for fold in range(folds)])

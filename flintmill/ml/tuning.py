@@ -1,20 +1,19 @@
 """Choose a classifier's setting by cross-validation, and compare tuned classifiers on held-out rows.
 
 MLlib's ``CrossValidator`` works through the folds one after another, fits every setting from scratch, and
-keeps one number for each. Here all fits run side by side, boosting is fitted once for all its lengths, and
-every fold's confusion counts are kept.
+keeps one number for each. Here all fits run side by side, settings that differ only in their length share one
+fit, and every fold's confusion counts are kept.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import Model
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from flintmill.concurrency import map_concurrently
+from flintmill.concurrency import map_concurrently, run_concurrently
 from flintmill.ml.classifiers import ALL_FAMILIES, Family, Setting
 from flintmill.ml.metrics import Confusion, confusion
 from flintmill.ml.training import TrainingSet
@@ -29,6 +28,7 @@ class Trial:
 
     @property
     def mean_f1(self) -> float:
+        """The weighted F1, averaged over the folds."""
         return fmean(fold.weighted_f1 for fold in self.folds)
 
 
@@ -41,35 +41,45 @@ class Tuned:
     trials: Sequence[Trial] = ()
 
     def describe_setting(self) -> str | None:
+        """The setting as text, such as 'maxDepth=5'; None for an untuned model."""
         return ", ".join(f"{name}={value}" for name, value in self.setting.items()) or None
 
 
 def cross_validate(family: Family, training: TrainingSet) -> Tuned:
-    """Pick the setting with the highest mean weighted F1, the earliest on ties, and refit it."""
-    spark, settings, folds = training.rows.sparkSession, family.settings, range(training.folds)
-    if len(settings) == 1:
+    """Pick the setting with the highest mean weighted F1, the earliest on ties, and refit it.
+
+    With a single setting, or so few rows that all lie in one fold, the first setting is fitted without trials.
+    """
+    spark, settings = training.rows.sparkSession, family.settings
+    if len(settings) == 1 or max(training.fold_sizes) == sum(training.fold_sizes):
         return Tuned(family.fit(training, settings[0]), settings[0])
 
-    longest = {}
-    if family.shorten:
-        left_out = [None, *folds]
-        fitted = map_concurrently(spark, lambda fold: family.fit(training, settings[-1], fold), left_out)
-        longest = dict(zip(left_out, fitted))
+    folds = range(len(training.fold_sizes))
+    refit, results = run_concurrently(
+        spark,
+        lambda: _model_source(family, training, without_fold=None),
+        lambda: map_concurrently(spark, lambda fold: _score_fold(family, training, fold), folds),
+    )
+    trials = [Trial(setting, by_fold) for setting, by_fold in zip(settings, zip(*results))]
+    best = max(trials, key=lambda trial: trial.mean_f1)
+    return Tuned(refit(best.setting), best.setting, trials)
 
-    def model_for(setting: Setting, without_fold: int | None = None) -> Model:
-        if family.shorten:
-            return family.shorten(longest[without_fold], setting)
-        return family.fit(training, setting, without_fold)
 
-    def run_trial(setting: Setting) -> Trial:
-        def score(fold: int) -> Confusion:
-            return confusion(model_for(setting, fold).transform(training.rows.where(F.col("fold") == fold)))
+def _score_fold(family: Family, training: TrainingSet, fold: int) -> list[Confusion]:
+    """How each setting does on one fold. Settings that lead to the same model are scored once."""
+    spark = training.rows.sparkSession
+    models = map_concurrently(spark, _model_source(family, training, fold), family.settings)
+    distinct = list(dict.fromkeys(models))
+    results = map_concurrently(spark, lambda model: confusion(model.transform(training.fold(fold))), distinct)
+    return [results[distinct.index(model)] for model in models]
 
-        return Trial(setting, map_concurrently(spark, score, folds))
 
-    trials = map_concurrently(spark, run_trial, settings)
-    best = max(trials, key=lambda trial: trial.mean_f1)
-    return Tuned(model_for(best.setting), best.setting, trials)
+def _model_source(family: Family, training: TrainingSet, without_fold: int | None) -> Callable[[Setting], Model]:
+    """Do the fitting that the settings share, and return the function that does the rest for any one."""
+    if not family.shorten:
+        return lambda setting: family.fit(training, setting, without_fold)
+    longest = family.fit(training, family.settings[-1], without_fold)
+    return lambda setting: family.shorten(longest, setting) or family.fit(training, setting, without_fold)
 
 
 class Outcome(NamedTuple):
@@ -82,14 +92,24 @@ class Outcome(NamedTuple):
 
 
 def compare_classifiers(
-    training: TrainingSet, test: DataFrame, label: str = "label", families: Sequence[Family] = ALL_FAMILIES
+    training: TrainingSet,
+    test: DataFrame,
+    label: str = "label",
+    families: Sequence[Family] = ALL_FAMILIES,
+    on_outcome: Callable[[Outcome], None] = lambda outcome: None,
 ) -> list[Outcome]:
-    """Tune every family on the training rows and score its best model on the test rows."""
+    """Tune every family on the training rows and score its best model on the test rows.
+
+    ``on_outcome`` is called for each family as soon as it is done, while slower ones are still being tuned.
+    """
 
     def assess(family: Family) -> Outcome:
         if family.binary_only and training.classes != 2:
-            return Outcome(family.name, skipped_because=f"it needs two classes, and there are {training.classes}")
-        tuned = cross_validate(family, training)
-        return Outcome(family.name, tuned, confusion(tuned.model.transform(test), label))
+            outcome = Outcome(family.name, skipped_because=f"it needs two classes, and there are {training.classes}")
+        else:
+            tuned = cross_validate(family, training)
+            outcome = Outcome(family.name, tuned, confusion(tuned.model.transform(test), label))
+        on_outcome(outcome)
+        return outcome
 
     return map_concurrently(test.sparkSession, assess, families)

@@ -12,10 +12,13 @@ from flintmill.functions.arrays import mean_vector
 from flintmill.ml.training import stable_layout, training_tasks
 from flintmill.operators.joins import lookup_join
 from flintmill.operators.relational import group_count
-from flintmill.workspace import StoredTable, store
+from flintmill.workspace import StoredTable, materialize, store
 
+# How many words on either side count as a word's context.
 WINDOW = 5
 
+_COST_PER_ROW = 5
+
 
 @dataclass(frozen=True)
 class WordVectors:
@@ -47,7 +50,7 @@ def embed_words(
     size: int = 3,
     passes: int = 1,
     seed: int = 0,
-    max_trained_words: int = 1_000_000,
+    max_trained_words: int = 100_000,
 ) -> WordVectors:
     """Learn skip-gram vectors from documents with ``tokens``, leaving no word out.
 
@@ -55,24 +58,22 @@ def embed_words(
     most frequent words. Any rarer word gets the mean vector of the trained words around its occurrences, which
     is a join and needs no bound.
     """
-    words = store(group_count(documents.select(F.explode("tokens").alias("term")), ["term"], "occurrences")).rows
-    min_count = 1
-    if words.count() > max_trained_words:
-        frequent = words.select("occurrences").orderBy(F.desc("occurrences")).limit(max_trained_words + 1)
-        min_count += frequent.agg(F.min("occurrences")).first()[0]
-    if words.where(F.col("occurrences") >= min_count).isEmpty():
+    words = materialize(group_count(documents.select(F.explode("tokens").alias("term")), ["term"], "occurrences"))
+    frequent = words.select("occurrences").orderBy(F.desc("occurrences")).limit(max_trained_words + 1)
+    found, fewest, most = frequent.agg(F.count("*"), F.min("occurrences"), F.max("occurrences")).first()
+    min_count = fewest + 1 if found > max_trained_words else 1
+    if not found or most < min_count:
         return WordVectors(store(words.select("term", F.array_repeat(F.lit(0.0), size).alias("vector"))), size)
 
-    rows = documents.count()
     skip_gram = Word2Vec(
         inputCol="tokens",
         vectorSize=size,
         windowSize=WINDOW,
         minCount=min_count,
         maxIter=passes,
-        numPartitions=training_tasks(documents.sparkSession, rows),
+        numPartitions=training_tasks(documents.sparkSession, documents.count(), _COST_PER_ROW),
         seed=seed,
-    ).fit(stable_layout(documents.select(*keys, "tokens"), keys, rows))
+    ).fit(stable_layout(documents.select(*keys, "tokens"), keys, _COST_PER_ROW))
     trained = store(
         skip_gram.getVectors().select(F.col("word").alias("term"), vector_to_array(F.col("vector")).alias("vector"))
     )

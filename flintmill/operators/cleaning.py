@@ -1,13 +1,12 @@
 """Fill, recode or drop missing and irregular values."""
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flintmill.functions.numeric import is_finite, map_values
+from flintmill.functions.columns import quoted
+from flintmill.functions.numeric import map_values
 
 
 def zero_missing(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -17,7 +16,7 @@ def zero_missing(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
 
 def all_finite(columns: Sequence[str]) -> Column:
     """Whether every one of the columns holds a finite number."""
-    return reduce(operator.and_, map(is_finite, columns))
+    return F.expr(" AND ".join(f"abs(double({quoted(column)})) < double('inf')" for column in columns))
 
 
 def recode_values(df: DataFrame, column: str, mapping: Mapping) -> DataFrame:

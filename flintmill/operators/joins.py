@@ -3,13 +3,13 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintmill.workspace import StoredTable, materialize, store
 
-# How many of the most frequent keys are salted. Any other key holds at most 1/HOT_KEYS of the rows.
-HOT_KEYS = 1024
+# No piece of a key is left larger than an average task's rows divided by this.
+_PIECES_PER_TASK = 4
 
 _BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
 
@@ -35,23 +35,29 @@ def lookup_join(
     details = stored.rows.drop(frequency) if frequency else stored.rows
     if stored.size_bytes() <= broadcast_limit(facts.sparkSession):
         return null_safe_join(facts, F.broadcast(details), keys, how)
-    counts = stored.rows if frequency else facts.groupBy(*keys).agg(F.count("*").alias("_facts"))
-    hot_keys = counts.orderBy(F.desc(frequency or "_facts")).limit(HOT_KEYS).select(*keys).distinct()
-    return _salted_join(facts, details, materialize(hot_keys), keys, how)
+    counts = stored.rows.select(*keys, frequency) if frequency else facts.groupBy(*keys).count()
+    return _salted_join(facts, details, _hot_keys(counts.toDF(*keys, "_facts"), keys), keys, how)
 
 
-def _salted_join(
-    facts: DataFrame, details: DataFrame, hot_keys: DataFrame, keys: Sequence[str], how: str
-) -> DataFrame:
-    def marked(df: DataFrame) -> DataFrame:
-        return null_safe_join(df, F.broadcast(hot_keys.withColumn("_hot", F.lit(True))), keys, "left")
+def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that need more than one piece, with their number of ``_salts``.
+
+    Each holds more than ``1 / pieces`` of the facts, so there are fewer than ``pieces`` of them whatever the data.
+    """
+    pieces = _PIECES_PER_TASK * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.try_divide("_facts", counts.agg(F.sum("_facts")).scalar())
+    hot = counts.withColumn("_salts", F.ceil(share * pieces).cast("int")).where(F.col("_salts") > 1)
+    return materialize(hot.groupBy(*keys).agg(F.max("_salts").alias("_salts")))
+
+
+def _salted_join(facts: DataFrame, details: DataFrame, hot_keys: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        marked = null_safe_join(df, F.broadcast(hot_keys), keys, "left").fillna({"_salts": 1})
+        return marked.withColumn("_salt", salt).drop("_salts")
 
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The input partition separates even identical rows, and is the same when a lost task runs again.
-    salt = F.when(F.col("_hot"), F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(F.col("_hot"), salts - 1).otherwise(0)))
-    spread = marked(facts).withColumn("_salt", salt).drop("_hot")
-    copied = marked(details).withColumn("_salt", every_salt).drop("_hot")
+    spread = salted(facts, F.spark_partition_id() % F.col("_salts"))
+    copied = salted(details, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
     return null_safe_join(spread, copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -4,34 +4,49 @@ import math
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flintmill.functions.columns import ColumnOrName, as_column, quoted
 from flintmill.functions.numeric import finite_or_null, flag
 from flintmill.operators.ordering import running_total
+from flintmill.sources.tables import literal_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 DEFAULT_RANK_ERROR = 0.0001
 
 Statistic = Callable[[str], Column]
 
+_STACKED = "column_number int, value double"
+_DESCRIPTION = {"value_count": F.count, "mean": F.avg, "stddev": F.stddev_samp, "minimum": F.min, "maximum": F.max}
+
 
 def column_statistics(df: DataFrame, columns: Sequence[str], statistics: Mapping[str, Statistic]) -> DataFrame:
-    """One row for each ``column_name`` with the named aggregates, all from a single pass."""
-    values = {f"_value_{position}": column for position, column in enumerate(columns)}
-    finite = df.select(*[finite_or_null(quoted(column)).alias(value) for value, column in values.items()])
-    profiles = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            *[statistic(value).alias(name) for name, statistic in statistics.items()],
-        )
-        for value, column in values.items()
-    ]
-    return finite.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+    """One row for each ``column_name`` with the named aggregates, all from a single pass.
+
+    The columns are stacked and grouped, so the generated code stays small however wide the table is.
+    """
+    every_column = literal_table(df.sparkSession, [(number, None) for number in range(len(columns))], _STACKED)
+    return (
+        _stacked(df, columns)
+        .union(every_column)
+        .groupBy("column_number")
+        .agg(*[statistic("value").alias(name) for name, statistic in statistics.items()])
+        .select(F.lit(list(columns))[F.col("column_number")].alias("column_name"), *statistics)
+    )
 
 
-_DESCRIPTION = {"value_count": F.count, "mean": F.avg, "stddev": F.stddev_samp, "minimum": F.min, "maximum": F.max}
+def collect_statistics(df: DataFrame, columns: Sequence[str], statistics: Mapping[str, Statistic]) -> list[Row]:
+    """The rows of :func:`column_statistics`, in the order of ``columns``."""
+    by_name = {row.column_name: row for row in column_statistics(df, columns, statistics).collect()}
+    return [by_name[column] for column in columns]
+
+
+def _stacked(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row for each cell: the ``column_number``, and the ``value`` if it is finite."""
+    cells = ", ".join(f"double({quoted(column)})" for column in columns)
+    stacked = df.selectExpr(f"posexplode(array({cells})) AS (column_number, value)")
+    return stacked.withColumn("value", finite_or_null("value"))
 
 
 def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -76,8 +91,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], fractions: Sequence[f
     """
     if not columns:
         return {}
-    values = df.select(F.posexplode(F.array(*map(finite_or_null, columns))).alias("column_number", "value"))
-    histogram = values.dropna().groupBy("column_number", "value").count()
+    histogram = _stacked(df, columns).dropna().groupBy("column_number", "value").count()
     cumulative = running_total(histogram, "count", ["column_number"], ["value"])
 
     def first_reaching(fraction: float) -> Column:

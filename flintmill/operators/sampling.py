@@ -46,10 +46,12 @@ def split_rows(df: DataFrame, keys: Sequence[str], train_share: float, seed: int
 
 
 def training_rows(df: DataFrame) -> DataFrame:
+    """The rows of a split table that models may learn from."""
     return df.where(F.col("split") == TRAIN)
 
 
 def held_out_rows(df: DataFrame) -> DataFrame:
+    """The rows of a split table that models are tested on."""
     return df.where(F.col("split") == TEST)
 
 

@@ -1,27 +1,28 @@
 """Exact top-k vector search within groups, without ever forming a row for each pair.
 
-A group's candidates are cut into shards of bounded size, and its queries into tiles. Each task multiplies one
-tile by one shard and returns only the best few matches of each query. A group of several shards is searched
+A group's queries are cut into tiles and its candidates into shards, both of bounded size. Each task multiplies
+one tile by one shard and returns only the best few matches of each query. A group of several shards is searched
 in two steps: every query first visits its most promising shard, and the k-th score found there rules out all
 shards whose vectors are too short or too far away to reach it. Nothing is approximated; where the vectors
 allow no shard to be ruled out, all are visited.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flintmill.concurrency import map_concurrently
-from flintmill.functions.arrays import dot_product, mean_vector, norm, squared_distance
-from flintmill.functions.columns import let
-from flintmill.operators.joins import lookup_join
-from flintmill.operators.ordering import group_row_number, top_per_group
+from flintmill.operators.joins import lookup_join, null_safe_join
+from flintmill.operators.ordering import top_per_group
+from flintmill.operators.relational import group_count
 from flintmill.operators.tile_scoring import COSINE, DOT, SIGMOID_DOT, TileScorer
+from flintmill.operators.vector_shards import SHARD, VectorShards, cut_into_shards
 from flintmill.workspace import StoredTable, materialize, store
 
-_SHARD = ["group", "shard"]
+_QUERY = ["query_id", "group"]
 _NO_FLOOR = float("-inf")
 
 
@@ -38,7 +39,7 @@ class VectorSearch:
     metric: str
     exclude_self: bool = False
     digits: int | None = None
-    shard_size: int = 16_384
+    shard_size: int = 65_536
     tile_size: int = 8_192
 
     def __post_init__(self) -> None:
@@ -51,127 +52,82 @@ class VectorSearch:
         Ids must be unique within a group, and all vectors equally long. Queries without a vector get no rows.
         The result has ``group``, ``query_id``, ``position``, ``candidate_id`` and the unrounded ``score``.
         """
-        queries = queries.where(F.col("vector").isNotNull()).select("group", "query_id", "vector")
+        queries = queries.where(F.col("vector").isNotNull()).select(*_QUERY, "vector")
         # Copies of one vector tie for every query, so only those with the lowest ids can ever be listed.
-        contenders = top_per_group(candidates, ["group", "vector"], ["candidate_id"], self._scorer.keep)
-        contenders = contenders.select("group", "candidate_id", "vector")
-        queries, contenders = map_concurrently(queries.sparkSession, materialize, [queries, contenders])
-
-        sizes = store(_group_sizes(queries, contenders))
-        if sizes.rows.where(F.col("candidates") > self.shard_size).isEmpty():
-            matches = self._search_whole_groups(queries, contenders, sizes)
-        else:
-            matches = self._search_shards(queries, contenders, sizes)
-        return self._best(matches).select("group", "query_id", "position", "candidate_id", "score")
+        candidates = top_per_group(candidates, ["group", "vector"], ["candidate_id"], self._scorer.keep)
+        candidates = candidates.select("group", "candidate_id", "vector")
+        queries, candidates = map_concurrently(queries.sparkSession, materialize, [queries, candidates])
+
+        sizes = _group_sizes(queries, candidates)
+        queries = _with_sizes(queries, sizes, ["group"], "visits")
+        candidates = _with_sizes(candidates, sizes, ["group"], "candidates")
+        is_large = F.col("candidates") > self.shard_size
+        matches = self._search_whole_groups(queries.where(~is_large), candidates.where(~is_large))
+        if large_visits := sizes.rows.where(is_large).agg(F.sum("visits")).first()[0]:
+            tasks = math.ceil(large_visits / self.tile_size)
+            matches = matches.union(self._search_shards(queries.where(is_large), candidates.where(is_large), tasks))
+        return matches.drop("rounded_score")
 
     @property
     def _scorer(self) -> TileScorer:
-        return TileScorer(self.metric, self.k + self.exclude_self, self.digits)
-
-    def _search_whole_groups(self, queries: DataFrame, candidates: DataFrame, sizes: StoredTable) -> DataFrame:
-        only_shard = F.lit(0).alias("shard")
-        visits = queries.select("*", only_shard, F.lit(_NO_FLOOR).alias("floor"))
-        return self._score(visits, candidates.select("*", only_shard), sizes.select("group", only_shard, "visits"))
-
-    def _search_shards(self, queries: DataFrame, candidates: DataFrame, sizes: StoredTable) -> DataFrame:
-        shards = materialize(self._cut_into_shards(candidates, sizes))
-        outlines = store(self._outlines(shards, len(queries.select("vector").first().vector)))
-        evenly = queries.repartition(queries.count() // self.tile_size + 1, "query_id")
-        routes = self._with_bounds(evenly, outlines)
-
-        first_choices = routes.groupBy("query_id", "group", "vector").agg(F.max_by("shard", "promise").alias("shard"))
-        first_visits = materialize(first_choices.withColumn("floor", F.lit(_NO_FLOOR)))
-        first_matches = materialize(self._best(self._score(first_visits, shards)))
-
-        secured = first_matches.where(F.col("position") == self.k).select("group", "query_id", "score")
-        informed = first_visits.join(secured, ["group", "query_id"], "left").select(
-            "group",
-            "query_id",
-            "vector",
-            F.col("shard").alias("visited"),
-            F.coalesce("score", "floor").alias("floor"),
+        return TileScorer(self.k, self.metric, self.exclude_self, self.digits)
+
+    def _search_whole_groups(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        visits = queries.withColumns({"shard": F.lit(0), "floor": F.lit(_NO_FLOOR)})
+        return self._score(visits, candidates.withColumn("shard", F.lit(0)))
+
+    def _search_shards(self, queries: DataFrame, candidates: DataFrame, tasks: int) -> DataFrame:
+        """``tasks`` share the routing, whose work grows with the number of shards and not with the bytes read."""
+        shards = cut_into_shards(candidates, self.metric, len(queries.first().vector), self.shard_size)
+        routes = shards.routes(queries.repartition(tasks, "query_id"))
+        choices = routes.groupBy(*_QUERY, "vector").agg(F.max_by("shard", "promise").alias("shard"))
+        first_visits = materialize(choices.withColumn("floor", F.lit(_NO_FLOOR)))
+        first_matches = materialize(self._visit(first_visits, shards))
+
+        secured = first_matches.where(F.col("position") == self.k).select(*_QUERY, "score")
+        informed = null_safe_join(first_visits, secured, _QUERY, "left").select(
+            *_QUERY, "vector", F.col("shard").alias("visited"), F.coalesce("score", "floor").alias("floor")
         )
-        margin = 2 * self._scorer.tolerance() * F.greatest(F.abs("floor"), F.lit(1.0))
+        margin = 2 * self._scorer.tolerance * F.greatest(F.abs("floor"), F.lit(1.0))
         worthwhile = (F.col("shard") != F.col("visited")) & (F.col("bound") >= F.col("floor") - margin)
-        further = self._with_bounds(informed.repartition(queries.count() // self.tile_size + 1, "query_id"), outlines)
-        further_visits = materialize(further.where(worthwhile).select(*first_visits.columns))
-        return first_matches.drop("position").unionByName(self._score(further_visits, shards))
-
-    def _cut_into_shards(self, candidates: DataFrame, sizes: StoredTable) -> DataFrame:
-        """Equal shards of like vectors: alike in their largest coordinates for the cosine, else in length."""
-        if self.metric == COSINE:
-            axes = F.transform("vector", lambda value, axis: F.struct((-value).alias("value"), axis.alias("axis")))
-            likeness = F.slice(F.array_sort(axes)["axis"], 1, 4)
-        else:
-            likeness = norm("vector")
-        ordered = group_row_number(
-            candidates.withColumn("likeness", likeness), ["group"], ["likeness", "candidate_id"], "place", start=0
-        )
-        shard = F.floor(F.col("place") / F.col("candidates") * F.ceil(F.col("candidates") / self.shard_size))
-        sized = lookup_join(ordered, sizes.select("group", "candidates"), ["group"], "inner")
-        return sized.select("group", shard.cast("int").alias("shard"), "candidate_id", "vector")
-
-    def _outlines(self, shards: DataFrame, length: int) -> DataFrame:
-        """For each shard, a ball that holds its vectors and the length of the longest."""
-        points = shards.select(*_SHARD, self._point().alias("point"))
-        centres = points.groupBy(*_SHARD).agg(mean_vector("point", length).alias("centre"))
-        return (
-            lookup_join(points, centres, _SHARD)
-            .groupBy(*_SHARD, "centre")
-            .agg(
-                F.sqrt(F.max(squared_distance("point", "centre"))).alias("radius"),
-                F.max(norm("point")).alias("longest"),
-            )
-        )
+        further = shards.routes(informed.repartition(tasks, "query_id")).where(worthwhile)
+        further_matches = self._visit(materialize(further.select(*first_visits.columns)), shards)
+        best_first = [F.desc("rounded_score"), "candidate_id"]
+        return top_per_group(first_matches.union(further_matches), _QUERY, best_first, self.k)
 
-    def _with_bounds(self, queries: DataFrame, outlines: StoredTable) -> DataFrame:
-        """Pair each query with the shards of its group. No score there can exceed ``bound``."""
-        measured = queries.withColumn("point", self._point()).withColumn("length", norm("point"))
-        routes = lookup_join(measured, outlines, ["group"], "inner").withColumn("promise", dot_product("point", "centre"))
-        dot = F.least(F.col("promise") + F.col("length") * F.col("radius"), F.col("length") * F.col("longest"))
-        dot = F.coalesce(dot, F.lit(_NO_FLOOR))
-        bounds = {COSINE: F.greatest(1 + dot, F.lit(0.0)), SIGMOID_DOT: 1 / (1 + F.exp(-dot)), DOT: dot}
-        return routes.withColumn("bound", bounds[self.metric])
-
-    def _point(self) -> Column:
-        """The vector whose dot products decide the score."""
-        if self.metric != COSINE:
-            return F.col("vector")
-        return let(
-            norm("vector"),
-            lambda length: F.transform("vector", lambda value: F.when(length > 0, value / length).otherwise(0.0)),
-        )
+    def _visit(self, visits: DataFrame, shards: VectorShards) -> DataFrame:
+        demand = store(group_count(visits, SHARD, "visits"))
+        return self._score(*(_with_sizes(side, demand, SHARD, "visits") for side in (visits, shards.candidates)))
 
-    def _score(self, visits: DataFrame, shards: DataFrame, demand: StoredTable | None = None) -> DataFrame:
+    def _score(self, visits: DataFrame, candidates: DataFrame) -> DataFrame:
         """Cut each shard's visitors into tiles, copy the shard to every tile, and score them there."""
-        demand = demand or store(visits.groupBy(*_SHARD).agg(F.count("*").alias("visits")))
-        tiles = demand.select(*_SHARD, F.ceil(F.col("visits") / self.tile_size).alias("tiles"), "visits")
 
-        def tiled(df: DataFrame, tile: Column, *columns: str):
-            sized = lookup_join(df, tiles, _SHARD, "inner", frequency="visits")
-            return sized.select(*_SHARD, tile.alias("tile"), "vector", *columns).groupBy(*_SHARD, "tile")
+        def tiled(df: DataFrame, tile: Column, *columns: str) -> GroupedData:
+            return df.select(*SHARD, tile.alias("tile"), "vector", *columns).groupBy(*SHARD, "tile")
 
-        visitors = tiled(visits, F.pmod(F.xxhash64("query_id"), "tiles"), "query_id", "floor")
-        copies = tiled(shards, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)), "candidate_id")
+        tiles = F.ceil(F.col("visits") / self.tile_size)
+        visitors = tiled(visits, F.pmod(F.xxhash64("query_id"), tiles), "query_id", "floor")
+        copies = tiled(candidates, F.explode(F.sequence(F.lit(0), tiles - 1)), "candidate_id")
         schema = (
-            StructType([visits.schema["group"], visits.schema["query_id"], shards.schema["candidate_id"]])
+            StructType([visits.schema["group"], visits.schema["query_id"]])
+            .add("position", "integer")
+            .add(candidates.schema["candidate_id"])
             .add("score", "double")
             .add("rounded_score", "double")
         )
         scorer = self._scorer
         return visitors.cogroup(copies).applyInArrow(lambda tile, shard: scorer.best_matches(tile, shard), schema)
 
-    def _best(self, matches: DataFrame) -> DataFrame:
-        if self.exclude_self:
-            matches = matches.where(F.col("candidate_id") != F.col("query_id"))
-        return top_per_group(matches, ["query_id", "group"], [F.desc("rounded_score"), "candidate_id"], self.k)
 
-
-def _group_sizes(queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The groups that have both queries and candidates, with the numbers of each."""
+def _group_sizes(queries: DataFrame, candidates: DataFrame) -> StoredTable:
+    """Each group's number of queries, as ``visits``, and of ``candidates``, if it has both."""
     sides = queries.select("group", F.lit(True).alias("is_query")).union(candidates.select("group", F.lit(False)))
-    return (
+    return store(
         sides.groupBy("group")
         .agg(F.count_if("is_query").alias("visits"), F.count_if(~F.col("is_query")).alias("candidates"))
         .where((F.col("visits") > 0) & (F.col("candidates") > 0))
     )
+
+
+def _with_sizes(df: DataFrame, sizes: StoredTable, keys: list[str], own_size: str) -> DataFrame:
+    return lookup_join(df, sizes.select("*", F.col(own_size).alias("_rows")), keys, "inner", frequency="_rows")

@@ -1,82 +1,119 @@
 """Score one tile of a similarity search: some queries against one shard of candidates, as a matrix product."""
 
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 COSINE, SIGMOID_DOT, DOT = "cosine", "sigmoid_dot", "dot"
 
-# Scores held at a time; small enough for the processor's cache.
-_CELLS = 1 << 19
+# The number of dot products held at a time.
+_CELLS = 1 << 20
+# A query's dot products are dealt out to this many bands, and only bands with a high maximum are looked into.
+_BANDS = 256
+# Single precision cannot overflow on vectors shorter than this.
+_SINGLE_PRECISION_LIMIT = 1e15
 
 
 @dataclass(frozen=True)
 class TileScorer:
-    """Finds each query's ``keep`` best candidates: by score rounded to ``digits``, then by candidate id."""
+    """Finds each query's ``k`` best candidates: by score rounded to ``digits``, then by candidate id."""
 
+    k: int
     metric: str
-    keep: int
+    exclude_self: bool
     digits: int | None
 
+    @property
+    def keep(self) -> int:
+        """How many matches to find, given that the query itself may be one of them."""
+        return self.k + self.exclude_self
+
+    @property
+    def tolerance(self) -> float:
+        """Scores further apart than this are never tied, whatever the rounding."""
+        return 1e-12 + (0 if self.digits is None else 10.0**-self.digits)
+
     def best_matches(self, queries: pa.Table, shard: pa.Table) -> pa.Table:
         """Matches that cannot reach the query's ``floor``, a score it has secured elsewhere, are left out."""
         shard = shard.sort_by("candidate_id")
-        points, copy_of = np.unique(self._matrix(queries["vector"]), axis=0, return_inverse=True)
+        points, copy_of = _distinct_rows(self._matrix(queries["vector"]))
         floors = np.full(len(points), np.inf)
         np.minimum.at(floors, copy_of, queries["floor"].to_numpy())
-        candidates = self._matrix(shard["vector"], points.shape[1])
-        scorable = candidates.any(axis=1) if self.metric == COSINE else shard["vector"].is_valid().to_numpy()
+        best, scores = (found[copy_of] for found in self._search(points, floors, shard["vector"]))
+
+        listed = best >= 0
+        if self.exclude_self:
+            own = pc.index_in(queries["query_id"], shard["candidate_id"]).fill_null(-1).to_numpy()
+            listed &= best != own[:, None]
+        positions = listed.cumsum(axis=1, dtype=np.int32)
+        cells = np.nonzero(listed & (positions <= self.k))
+        return pa.table(
+            {
+                "group": queries["group"].take(cells[0]),
+                "query_id": queries["query_id"].take(cells[0]),
+                "position": positions[cells],
+                "candidate_id": shard["candidate_id"].take(best[cells]),
+                "score": scores[cells],
+                "rounded_score": self._rounded(scores[cells]),
+            }
+        )
 
+    def _search(self, points: np.ndarray, floors: np.ndarray, vectors: pa.ChunkedArray) -> list[np.ndarray]:
+        """For each point, the rows of its best candidates (-1 where there are too few) and their scores."""
+        candidates = self._matrix(vectors, points.shape[1])
+        scorable = candidates.any(axis=1) if self.metric == COSINE else vectors.is_valid().to_numpy()
+        askable = points.any(axis=1) | (self.metric != COSINE)
         best = np.full((len(points), self.keep), -1)
         scores = np.zeros(best.shape)
+        for rows, columns in self._shortlists(points, floors, candidates, scorable, askable):
+            # A matrix product rounds differently from cell to cell. Summing each pair on its own gives equal
+            # vectors equal scores, and a pair the same score in both directions.
+            dots = (points[rows] * candidates[columns]).sum(axis=1)
+            exact = self._score(np.where(askable[rows] & scorable[columns], dots, -np.inf))
+            order = np.lexsort((columns, -self._rounded(exact), rows))
+            places = np.arange(len(rows)) - np.searchsorted(rows, rows)
+            kept = places < self.keep
+            best[rows[kept], places[kept]] = columns[order[kept]]
+            scores[rows[kept], places[kept]] = exact[order[kept]]
+        return [best, scores]
+
+    def _shortlists(
+        self, points: np.ndarray, floors: np.ndarray, candidates: np.ndarray, scorable: np.ndarray, askable: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The pairs that may be among the best, by ascending point, from products in single precision.
+
+        ``error`` bounds the rounding of those products, and every threshold is lowered by it.
+        """
+        lengths, longest = np.linalg.norm(points, axis=1), np.linalg.norm(candidates, axis=1).max()
+        precision = np.float32 if max(lengths.max(), longest) < _SINGLE_PRECISION_LIMIT else np.float64
+        error = (points.shape[1] + 2) * np.finfo(precision).eps * lengths * longest
+        bands = min(len(candidates), max(_BANDS, self.keep))
+        padded = np.zeros((points.shape[1], len(candidates) + -len(candidates) % bands), precision)
+        padded[:, : len(candidates)] = candidates.T
+        unscorable = np.append(np.flatnonzero(~scorable), np.arange(len(candidates), padded.shape[1]))
+
         step = max(1, _CELLS // len(candidates))
         for start in range(0, len(points), step):
             part = slice(start, start + step)
-            self._fill(best[part], scores[part], points[part], floors[part], candidates, scorable)
-
-        query_rows, places = np.nonzero(best[copy_of] >= 0)
-        found = (copy_of[query_rows], places)
-        return pa.table(
-            {
-                "group": queries["group"].take(query_rows),
-                "query_id": queries["query_id"].take(query_rows),
-                "candidate_id": shard["candidate_id"].take(best[found]),
-                "score": scores[found],
-                "rounded_score": self._rounded(scores[found]),
-            }
-        )
-
-    def _fill(
-        self,
-        best: np.ndarray,
-        scores: np.ndarray,
-        points: np.ndarray,
-        floors: np.ndarray,
-        candidates: np.ndarray,
-        scorable: np.ndarray,
-    ) -> None:
-        """Shortlist by one matrix product, then settle the order among the few pairs that are left."""
-        dots = points @ candidates.T
-        dots[:, ~scorable] = -np.inf
-        if self.metric == COSINE:
-            dots[~points.any(axis=1)] = -np.inf
-        unsecured = np.isneginf(floors)
-        if len(candidates) > self.keep and unsecured.any():
-            floors[unsecured] = self._score(np.partition(dots[unsecured], -self.keep)[:, -self.keep])
-        rows, columns = np.nonzero(dots >= self._least_dot(floors)[:, None])
-
-        # A matrix product rounds differently from cell to cell. Summing each pair on its own gives equal
-        # vectors equal scores, and a pair the same score in both directions.
-        exact = (points[rows] * candidates[columns]).sum(axis=1)
-        shortlisted = self._score(np.where(np.isneginf(dots[rows, columns]), -np.inf, exact))
-        order = np.lexsort((-self._rounded(shortlisted), rows))
-        places = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        kept = places < self.keep
-        best[rows[kept], places[kept]] = columns[order][kept]
-        scores[rows[kept], places[kept]] = shortlisted[order][kept]
+            rough = points[part].astype(precision) @ padded
+            rough[:, unscorable] = -np.inf
+            rough[~askable[part]] = -np.inf
+            banded = rough.reshape(len(rough), -1, bands)
+            maxima, secured = banded.max(axis=1), floors[part]
+            if bands >= self.keep:
+                reached = np.partition(maxima, -self.keep)[:, -self.keep] - error[part]
+                secured = np.maximum(secured, self._score(reached))
+            least = (self._least_dot(secured) - error[part])[:, None]
+            rows, band = np.nonzero(maxima >= least)
+            hits, depth = np.nonzero(banded[rows, :, band] >= least[rows])
+            columns = depth * bands + band[hits]
+            real = columns < len(candidates)
+            yield start + rows[hits][real], columns[real]
 
     def _matrix(self, vectors: pa.ChunkedArray, length: int | None = None) -> np.ndarray:
         """One row for each vector: zeros for a missing one, and of unit length for the cosine."""
@@ -99,20 +136,23 @@ class TileScorer:
 
     def _least_dot(self, scores: np.ndarray) -> np.ndarray:
         """A dot product below which a pair can neither beat nor tie with the given score."""
-        lowered = scores - self.tolerance() * np.maximum(1, np.abs(scores))
+        lowered = scores - self.tolerance * np.maximum(1, np.abs(scores))
         if self.metric == DOT:
             return lowered
         with np.errstate(divide="ignore", invalid="ignore"):
             dots = lowered - 1 if self.metric == COSINE else np.log(lowered / (1 - lowered))
         return np.where(lowered > 0, dots, -np.inf)
 
-    def tolerance(self) -> float:
-        """Scores further apart than this are never tied, whatever the rounding."""
-        return 1e-12 + (0 if self.digits is None else 10.0**-self.digits)
-
     def _rounded(self, scores: np.ndarray) -> np.ndarray:
         return scores if self.digits is None else np.round(scores, self.digits)
 
 
+def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows, and for each original row the number of the one that it equals."""
+    as_bytes = matrix.view(np.dtype((np.void, matrix.itemsize * matrix.shape[1]))).ravel()
+    _, firsts, copy_of = np.unique(as_bytes, return_index=True, return_inverse=True)
+    return matrix[firsts], copy_of
+
+
 # This is the only code that runs in Python workers. Sending it along spares installing the package there.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

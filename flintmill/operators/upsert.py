@@ -1,10 +1,13 @@
 """Merge updates into a table that has one row for each key."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flintmill.operators.ordering import dedupe_by_key
+
 
 def upsert_keyed(target: DataFrame, updates: DataFrame, key: str, newest_by: Sequence[str] = ()) -> DataFrame:
     """Replace the columns that the updates supply, keep the others, and insert new keys.
@@ -29,3 +32,12 @@ def upsert_keyed(target: DataFrame, updates: DataFrame, key: str, newest_by: Seq
 
     packed = updates.select(key, F.struct(*supplied).alias("_update"))
     return target.join(packed, key, "full_outer").select(*map(merged, target.columns))
+
+
+def latest_updates(batches: Sequence[DataFrame], key: str, newest_by: Sequence[str] = ()) -> DataFrame:
+    """One batch that has the effect of upserting the given ones in turn. They must supply the same columns."""
+    if len(batches) == 1:
+        return batches[0]
+    numbered = [batch.withColumn("_batch", F.lit(number)) for number, batch in enumerate(batches)]
+    newest_first = [F.desc(column) for column in (*newest_by, "_batch")]
+    return dedupe_by_key(reduce(DataFrame.unionByName, numbered), [key], newest_first).drop("_batch")

@@ -1,0 +1,78 @@
+"""Cut a very large group of vectors into shards, and bound the score that a query can reach in each.
+
+Like vectors share a shard. Every shard is outlined by a ball that holds its vectors and by the length of the
+longest, and both limit its dot products with any query.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from flintmill.functions.arrays import dot_product, mean_vector, norm, squared_distance
+from flintmill.functions.columns import let
+from flintmill.operators.joins import lookup_join
+from flintmill.operators.ordering import group_row_number
+from flintmill.operators.tile_scoring import COSINE, DOT, SIGMOID_DOT
+from flintmill.workspace import StoredTable, materialize, store
+
+SHARD = ["group", "shard"]
+
+
+@dataclass(frozen=True)
+class VectorShards:
+    """The ``candidates`` with their ``shard``, and one row of ``outlines`` for each shard."""
+
+    metric: str
+    dimensions: int
+    candidates: DataFrame
+    outlines: StoredTable
+
+    def routes(self, queries: DataFrame) -> DataFrame:
+        """Each query with the shards of its group.
+
+        No score in a shard exceeds its ``bound``, and high ones are likeliest where its ``promise`` is greatest.
+        """
+        points = queries.withColumn("point", _point(self.metric, self.dimensions))
+        measured = points.withColumn("length", norm("point", self.dimensions))
+        routes = lookup_join(measured, self.outlines, ["group"], "inner")
+        routes = routes.withColumn("promise", dot_product("point", "centre", self.dimensions))
+        within_ball = F.col("promise") + F.col("length") * F.col("radius")
+        dot = F.coalesce(F.least(within_ball, F.col("length") * F.col("longest")), F.lit(float("-inf")))
+        bounds = {COSINE: F.greatest(1 + dot, F.lit(0.0)), SIGMOID_DOT: 1 / (1 + F.exp(-dot)), DOT: dot}
+        return routes.withColumn("bound", bounds[self.metric])
+
+
+def cut_into_shards(candidates: DataFrame, metric: str, dimensions: int, shard_size: int) -> VectorShards:
+    """Shard rows of ``group``, ``candidate_id``, ``vector`` and ``candidates``, the size of their group."""
+    if metric == COSINE:
+        axes = F.transform("vector", lambda value, axis: F.struct((-value).alias("value"), axis.alias("axis")))
+        likeness = F.slice(F.array_sort(axes)["axis"], 1, 4)
+    else:
+        likeness = norm("vector", dimensions)
+    alike = candidates.withColumn("likeness", likeness)
+    ordered = group_row_number(alike, ["group"], ["likeness", "candidate_id"], "place", start=0)
+    shard = F.floor(F.col("place") / F.col("candidates") * F.ceil(F.col("candidates") / shard_size))
+    sharded = materialize(ordered.select("group", shard.cast("int").alias("shard"), "candidate_id", "vector"))
+
+    points = sharded.select(*SHARD, _point(metric, dimensions).alias("point"))
+    centres = points.groupBy(*SHARD).agg(mean_vector("point", dimensions).alias("centre"))
+    outlines = (
+        lookup_join(points, centres, SHARD)
+        .groupBy(*SHARD, "centre")
+        .agg(
+            F.sqrt(F.max(squared_distance("point", "centre", dimensions))).alias("radius"),
+            F.max(norm("point", dimensions)).alias("longest"),
+        )
+    )
+    return VectorShards(metric, dimensions, sharded, store(outlines))
+
+
+def _point(metric: str, dimensions: int) -> Column:
+    """The vector whose dot products decide the score."""
+    if metric != COSINE:
+        return F.col("vector")
+    return let(
+        norm("vector", dimensions),
+        lambda length: F.transform("vector", lambda value: F.when(length > 0, value / length).otherwise(0.0)),
+    )

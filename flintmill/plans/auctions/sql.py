@@ -37,11 +37,13 @@ LANDED_FIELDS = """
 
 _TYPED_LINES = rf"""
     WITH lines AS (
-        SELECT line, fields, [CASE WHEN regexp_full_match(field, '[+-]?\d+') THEN field END FOR field IN fields] AS integers
+        SELECT line, fields,
+               [CASE WHEN regexp_full_match(field, '[+-]?\d+') THEN field END FOR field IN fields] AS integers
         FROM ({LANDED_FIELDS}) WHERE folder = 'auctions' AND line_no > 1
     ), typed AS (
         SELECT line, fields, try_cast(integers[1] AS BIGINT) AS auctionid, try_cast(fields[2] AS DOUBLE) AS bid,
-               try_cast(fields[3] AS DOUBLE) AS bidtime, fields[4] AS bidder, try_cast(integers[5] AS INT) AS bidderrate,
+               try_cast(fields[3] AS DOUBLE) AS bidtime, fields[4] AS bidder,
+               try_cast(integers[5] AS INT) AS bidderrate,
                try_cast(fields[6] AS DOUBLE) AS openbid, try_cast(fields[7] AS DOUBLE) AS price, fields[8] AS item,
                try_cast(integers[9] AS INT) AS daystolive
         FROM lines

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintmill.functions.numeric import finite_or_zero, zero_if_missing
-from flintmill.ml.clustering import cluster_kmeans, silhouette_by_group, sweep_cluster_count
+from flintmill.ml.clustering import cluster_kmeans, sweep_cluster_count
 from flintmill.ml.inspection import model_coefficients
+from flintmill.ml.silhouette import silhouette_by_group
 from flintmill.operators.correlation import correlation_matrix
 from flintmill.operators.ordering import global_row_number
 from flintmill.operators.profiling import null_profile, quantile_buckets

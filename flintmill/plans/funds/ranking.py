@@ -17,6 +17,7 @@ from flintmill.operators.ranking import Criterion, composite_rank, dense_ranks
 from flintmill.plans.funds.records import HORIZONS, RECORD_IDS, RECORD_SCHEMA, flatten_funds
 from flintmill.sources.json_files import scan_json
 from flintmill.sources.reports import write_csv_reports
+from flintmill.workspace import materialize
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +44,9 @@ _OWN_RETURNS = tuple(f"fund_growth_{horizon}" for horizon in HORIZONS)
 OFFSET_HURDLES = ("fund_growth_10y", "cat_growth_1y", "cat_growth_3y", "cat_growth_5y", "cat_growth_7y")
 ALIGNED_HURDLES = tuple(f"cat_growth_{horizon}" for horizon in HORIZONS)
 
+# The columns that a fund's total rank depends on.
+RANKED_COLUMNS = ("run_date", *(criterion.column for criterion in CRITERIA), "risk", *_OWN_RETURNS, *OFFSET_HURDLES[1:])
+
 
 def growth_wins(hurdles: Sequence[str] = OFFSET_HURDLES) -> Column:
     """How many of the fund's five returns beat their hurdle."""
@@ -100,7 +104,9 @@ def run_ranking_job(
     records = scan_json(spark, records_path, RECORD_SCHEMA)
     if run_date:
         records = records.where(F.col("run_date") == run_date)
-    ranked = rank_funds(flatten_funds(records)).select(*RECORD_IDS, "run_date", *REPORT_COLUMNS)
+    # Ranking reads its input twice, and parsing JSON costs far more than storing the few columns that it needs.
+    funds = materialize(flatten_funds(records).select(*RECORD_IDS, "name", "rating", *RANKED_COLUMNS))
+    ranked = rank_funds(funds).select(*RECORD_IDS, "run_date", *REPORT_COLUMNS)
     order = ["total_rank", *RECORD_IDS]
     reported = write_csv_reports(ranked, reports_path, "mf", REPORT_COLUMNS, order, single_file, mode)
     logger.info("Fund ranking finished; the reports are in %s.", reports_path)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flintmill.concurrency import run_concurrently
 from flintmill.filesystem import join_path
-from flintmill.functions.numeric import finite_or_zero
+from flintmill.functions.arrays import zero_non_finite
 from flintmill.ml.clustering import Segmentation, cluster_kmeans
 from flintmill.ml.inspection import describe_model
 from flintmill.ml.metrics import regression_scores
@@ -35,11 +35,12 @@ class FundFeatures:
 
     def vectors(self) -> DataFrame:
         """Each fund's ``features``, unscaled. An infinite value counts as 0, like a missing one."""
-        numbers = F.transform(F.array(*self.names), finite_or_zero)
-        return self.rows.select(*KEY, "name", "category", "total_rank", array_to_vector(numbers).alias("features"))
+        numbers = self.rows.select(*KEY, "name", "category", "total_rank", F.array(*self.names).alias("features"))
+        return numbers.withColumn("features", array_to_vector(zero_non_finite("features")))
 
 
 def fund_features(records: DataFrame) -> FundFeatures:
+    """Describe each nested record by its measures, then its ranks, then the indexes of its labels."""
     funds = flatten_funds(records)
     ranked, dictionary = run_concurrently(
         records.sparkSession, lambda: rank_funds(funds), lambda: learn_label_indexes(funds)

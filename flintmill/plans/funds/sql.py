@@ -63,7 +63,8 @@ TOTAL_RANKS = f"""
 """
 
 TOP_TEN = f"""
-    SELECT run_date, row_number() OVER (PARTITION BY run_date ORDER BY rating DESC, total_rank, record_id)::INT AS position,
+    SELECT run_date,
+           row_number() OVER (PARTITION BY run_date ORDER BY rating DESC, total_rank, record_id)::INT AS position,
            record_id, name, rating, total_rank
     FROM ({TOTAL_RANKS})
     QUALIFY position <= 10
@@ -130,7 +131,8 @@ CATEGORY_SILHOUETTES = f"""
                avg(pow(list_distance(p.point, q.point), 2)) FILTER (p.record_id <> q.record_id) AS distance
         FROM points p, points q GROUP BY ALL
     ), sides AS (
-        SELECT record_id, category, min(distance) FILTER (category = other) AS a, min(distance) FILTER (category <> other) AS b
+        SELECT record_id, category,
+               min(distance) FILTER (category = other) AS a, min(distance) FILTER (category <> other) AS b
         FROM distances GROUP BY ALL
     ), scores AS (
         SELECT category, CASE WHEN b IS NULL THEN NULL WHEN a IS NULL OR greatest(a, b) = 0 THEN 0

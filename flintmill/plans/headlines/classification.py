@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +15,9 @@ from flintmill.ml.metrics import confusion
 from flintmill.ml.naive_bayes import fit_term_naive_bayes
 from flintmill.ml.tabular import Examples, audit_input, prepare_examples
 from flintmill.ml.text import hashed_term_weights, text_pipeline
+from flintmill.ml.training import class_counts
 from flintmill.ml.word_vectors import embed_words
-from flintmill.operators.sampling import held_out_rows, split_rows, training_rows
+from flintmill.operators.sampling import held_out_rows, sample_stratified, split_rows, training_rows
 from flintmill.sources.csv_files import FREE_TEXT, scan_csv
 from flintmill.sources.tables import literal_table
 from flintmill.workspace import materialize
@@ -34,11 +37,21 @@ TRAIN_SHARE = 0.7
 SPLIT_SEED = 11
 FOLDS = 2
 
+_COMPARISON_SCHEMA = """
+    vectorizer string, classifier string, skipped boolean, used_rows bigint, test_rows bigint, accuracy_pct double
+"""
+
 
 def is_usable() -> Column:
+    """Whether a headline has a title and one of the known categories."""
     return F.col("title").isNotNull() & F.col("category").isin(*CATEGORIES)
 
 
+def balance_categories(headlines: DataFrame, seed: int = 0) -> DataFrame:
+    """A repeatable sample of the usable headlines that takes the rarest category at a higher rate."""
+    return sample_stratified(headlines.where(is_usable()), KEY, "category", BALANCING_RATES, seed)
+
+
 def tokenize(headlines: DataFrame, stop_words: Sequence[str] | None = None, index_labels: bool = False) -> DataFrame:
     """The usable headlines with ``clean_text``, ``words`` and ``tokens``, and on request their ``label``."""
     usable = headlines.where(is_usable())
@@ -46,23 +59,11 @@ def tokenize(headlines: DataFrame, stop_words: Sequence[str] | None = None, inde
 
 
 def split_documents(headlines: DataFrame) -> DataFrame:
-    """The stored tokens of the usable headlines, their ``split``, and the category's place in ``CATEGORIES``."""
-    label = F.array_position(F.lit(list(CATEGORIES)), F.col("category")) - 1
-    documents = tokenize(headlines).select(*KEY, "category", label.alias("label"), "tokens")
+    """The stored ``tokens`` of the usable headlines, with their category and ``split``."""
+    documents = tokenize(headlines).select(*KEY, "category", "tokens")
     return materialize(split_rows(documents, KEY, TRAIN_SHARE, SPLIT_SEED))
 
 
-def hashed_examples(documents: DataFrame) -> dict[str, Examples]:
-    """The titles as hashed term counts and as their TF-IDF weights, with rarity taken from training rows."""
-    hashed = hashed_term_weights(HASH_BUCKETS).fit(training_rows(documents)).transform(documents)
-    stored = materialize(hashed.drop("tokens"))
-    buckets = [f"bucket_{bucket}" for bucket in range(HASH_BUCKETS)]
-    return {
-        vectorizer: Examples(stored.withColumnRenamed(column, "features"), KEY, "label", buckets)
-        for vectorizer, column in (("hashed_counts", "counts"), ("tf_idf", "weights"))
-    }
-
-
 def mean_word_vectors(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
     """Replace each title's tokens by the three numbers of its mean word vector."""
     embedded = embed_words(learn_from, KEY, len(WORD_VECTOR_AXES)).embed(documents)
@@ -70,49 +71,82 @@ def mean_word_vectors(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
     return materialize(embedded.withColumns(axes).drop("vector"))
 
 
-def word_vector_examples(documents: DataFrame) -> dict[str, Examples]:
-    """The titles as mean word vectors, learned and rescaled on the training rows."""
-    rescaling = prepare_features(WORD_VECTOR_AXES, treat_skew=False, clip=True)
-    embedded = mean_word_vectors(documents, learn_from=training_rows(documents))
-    return {"word_vectors": prepare_examples(embedded, rescaling, KEY, "label")}
+@dataclass(frozen=True)
+class Corpus:
+    """Split documents whose ``label`` is their category's place among the training ``categories``, or -1."""
+
+    documents: DataFrame
+    categories: list[str]
+
+    def hashed_examples(self) -> dict[str, Examples]:
+        """The titles as hashed term counts and as their TF-IDF weights, with rarity taken from training rows."""
+        hashing = hashed_term_weights(HASH_BUCKETS).fit(training_rows(self.documents))
+        hashed = materialize(hashing.transform(self.documents).drop("tokens"))
+        buckets = [f"bucket_{bucket}" for bucket in range(HASH_BUCKETS)]
+        return {
+            form: Examples(hashed.withColumnRenamed(column, "features"), KEY, "label", len(self.categories), buckets)
+            for form, column in (("hashed_counts", "counts"), ("tf_idf", "weights"))
+        }
+
+    def word_vector_examples(self) -> dict[str, Examples]:
+        """The titles as mean word vectors, learned and rescaled on the training rows."""
+        embedded = mean_word_vectors(self.documents, learn_from=training_rows(self.documents))
+        rescaling = prepare_features(WORD_VECTOR_AXES, treat_skew=False, clip=True)
+        return {"word_vectors": prepare_examples(embedded, rescaling, KEY, "label", len(self.categories))}
+
+
+def build_corpus(headlines: DataFrame) -> Corpus:
+    """Tokenize and split the usable headlines, and number the categories that occur in training."""
+    documents = split_documents(headlines)
+    categories = list(class_counts(training_rows(documents), "category"))
+    return Corpus(documents.withColumn("label", F.array_position(F.lit(categories), F.col("category")) - 1), categories)
 
 
 def run_classification_job(
-    spark: SparkSession, headlines_path: str, families: Sequence[Family] = ALL_FAMILIES
+    spark: SparkSession, headlines_path: str, families: Sequence[Family] = ALL_FAMILIES, balanced: bool = False
 ) -> DataFrame:
-    """Read headlines from CSV, and give the held-out accuracy of each classifier on each vector form."""
-    headlines = materialize(scan_csv(spark, headlines_path, HEADLINE_SCHEMA, FREE_TEXT))
-    used_rows, documents = run_concurrently(
-        spark, lambda: audit_input(headlines, is_usable(), "category"), lambda: split_documents(headlines)
+    """Read headlines from CSV, and give the held-out accuracy of each classifier on each vector form.
+
+    All usable headlines take part, unless ``balanced`` asks for the sample that evens out the categories.
+    """
+    headlines = scan_csv(spark, headlines_path, HEADLINE_SCHEMA, FREE_TEXT)
+    headlines = materialize(balance_categories(headlines) if balanced else headlines)
+    used_rows, corpus = run_concurrently(
+        spark, lambda: audit_input(headlines, is_usable(), "category"), lambda: build_corpus(headlines)
     )
-    test_rows, hashed, embedded = run_concurrently(
-        spark, held_out_rows(documents).count, lambda: hashed_examples(documents), lambda: word_vector_examples(documents)
-    )
-    forms = hashed | embedded
-    comparisons = map_concurrently(spark, lambda examples: examples.compare(families, FOLDS), forms.values())
-    return literal_table(
-        spark,
-        [
+    test_rows = held_out_rows(corpus.documents).count()
+
+    def compare_on(form: tuple[str, Examples]) -> list[tuple]:
+        vectorizer, examples = form
+        return [
             (vectorizer, classifier, test is None, used_rows, test_rows, test and test.accuracy_pct)
-            for vectorizer, outcomes in zip(forms, comparisons)
-            for classifier, _, test, _ in outcomes
-        ],
-        "vectorizer string, classifier string, skipped boolean, used_rows bigint, test_rows bigint, accuracy_pct double",
+            for classifier, _, test, _ in examples.compare(families, FOLDS)
+        ]
+
+    hashed, embedded = run_concurrently(
+        spark,
+        lambda: map_concurrently(spark, compare_on, corpus.hashed_examples().items()),
+        lambda: map_concurrently(spark, compare_on, corpus.word_vector_examples().items()),
     )
+    return literal_table(spark, chain(*hashed, *embedded), _COMPARISON_SCHEMA)
 
 
 def classify_one_vs_rest(headlines: DataFrame) -> DataFrame:
     """Predict every usable headline with one tuned logistic model for each category, on hashed TF-IDF."""
-    examples = hashed_examples(split_documents(headlines))["tf_idf"]
+    corpus = build_corpus(headlines)
+    logger.info("One model for each of the categories %s, in this order.", corpus.categories)
+    examples = corpus.hashed_examples()["tf_idf"]
     scored = examples.tune(ONE_VS_REST, FOLDS).model.transform(examples.rows)
-    category = F.lit(list(CATEGORIES))[F.col("prediction").cast("int")]
+    category = F.lit(corpus.categories)[F.col("prediction").cast("int")]
     return _reported(scored.select(*KEY, "split", "category", category.alias("prediction")))
 
 
 def classify_naive_bayes(headlines: DataFrame) -> DataFrame:
     """Predict every usable headline by naive Bayes over the whole vocabulary of the training rows."""
     _, documents = run_concurrently(
-        headlines.sparkSession, lambda: audit_input(headlines, is_usable(), "category"), lambda: split_documents(headlines)
+        headlines.sparkSession,
+        lambda: audit_input(headlines, is_usable(), "category"),
+        lambda: split_documents(headlines),
     )
     model = fit_term_naive_bayes(training_rows(documents), "category")
     return _reported(materialize(model.predict(documents.select(*KEY, "split", "category", "tokens"))))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from flintmill.ml.features import FeatureScaler
 from flintmill.ml.text import hashed_term_weights, learn_vocabulary, tf_idf
 from flintmill.operators.relational import frequency_table
-from flintmill.operators.sampling import sample_stratified
 from flintmill.plans.headlines import classification
 from flintmill.plans.headlines.classification import KEY, tokenize
 from flintmill.sources.tables import load_table
@@ -21,8 +20,7 @@ def headline_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def headline_stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample that takes the rarest category at a higher rate."""
-    complete = _headlines(spark, data_dir).select(*KEY, "title", "category").dropna()
-    return sample_stratified(complete, KEY, "category", classification.BALANCING_RATES, seed=0)
+    return classification.balance_categories(_headlines(spark, data_dir)).select(*KEY, "title", "category")
 
 
 def headline_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from flintmill.ml.classifiers import ALL_FAMILIES, LOGISTIC, Family, score_binar
 from flintmill.ml.features import prepare_features
 from flintmill.ml.metrics import confusion
 from flintmill.ml.selection import Dependence, chi_square_ranking
-from flintmill.ml.tabular import PreparedExamples, audit_input, prepare_examples
+from flintmill.ml.tabular import Examples, audit_input, prepare_examples
 from flintmill.operators.cleaning import all_finite
 from flintmill.operators.sampling import TRAIN, held_out_rows, split_rows
 from flintmill.sources.csv_files import scan_csv
@@ -32,27 +33,33 @@ CONTINUOUS_FEATURES = ("age", "trestbps", "chol", "thalach", "oldpeak")
 TRAIN_SHARE = 0.8
 SPLIT_SEED = 0
 
+_ACCURACY_FIELDS = "used_rows bigint, test_rows bigint, correct_rows bigint, accuracy_pct double"
+
+
+def read_exams(spark: SparkSession, path: str) -> DataFrame:
+    """Exams from CSV files with a header."""
+    return scan_csv(spark, path, EXAM_SCHEMA)
+
 
 def is_usable() -> Column:
+    """Whether an exam has all its measurements and a diagnosis."""
     return all_finite(FEATURES) & F.col("target").isin(0, 1)
 
 
-def split_examples(exams: DataFrame, features: Sequence[str] = FEATURES, clip: bool = False) -> PreparedExamples:
+def split_examples(exams: DataFrame, features: Sequence[str] = FEATURES, clip: bool = False) -> Examples:
     """The usable exams, a fifth of them held out, with features prepared on the others."""
     split = split_rows(exams.where(is_usable()), KEY, TRAIN_SHARE, SPLIT_SEED)
     return prepare_examples(split, prepare_features(features, clip=clip), KEY, "target")
 
 
-def whole_examples(exams: DataFrame, treat_and_rescale: bool = True) -> PreparedExamples:
+def whole_examples(exams: DataFrame, preparation: Pipeline) -> Examples:
     """All usable exams as training rows, for models that are read rather than tested."""
-    everything = exams.where(is_usable()).withColumn("split", F.lit(TRAIN))
-    pipeline = prepare_features(FEATURES, treat_skew=treat_and_rescale, rescale=treat_and_rescale)
-    return prepare_examples(everything, pipeline, KEY, "target")
+    return prepare_examples(exams.where(is_usable()).withColumn("split", F.lit(TRAIN)), preparation, KEY, "target")
 
 
-def predict_disease(exams: DataFrame, family: Family, clip: bool = False) -> DataFrame:
+def predict_disease(exams: DataFrame, family: Family) -> DataFrame:
     """Tune one kind of classifier, and give every usable exam its ``probability`` and ``prediction``."""
-    examples = split_examples(exams, clip=clip)
+    examples = split_examples(exams)
     scored = score_binary(examples.tune(family).model, examples.rows).drop("features")
     test = confusion(held_out_rows(scored), "target")
     logger.info(
@@ -65,6 +72,7 @@ def predict_disease(exams: DataFrame, family: Family, clip: bool = False) -> Dat
 
 
 def rank_features(exams: DataFrame) -> list[Dependence]:
+    """The features by their dependence on the diagnosis, strongest first."""
     return chi_square_ranking(exams.where(is_usable()), FEATURES, "target", CONTINUOUS_FEATURES)
 
 
@@ -79,34 +87,27 @@ def refit_on_best_features(exams: DataFrame, sizes: Sequence[int]) -> DataFrame:
         test = outcome.held_out
         return top_k, features, used_rows, test.rows, test.correct, test.accuracy_pct
 
-    return literal_table(
-        spark,
-        map_concurrently(spark, refit, sizes),
-        "top_k int, features array<string>, used_rows bigint, test_rows bigint, correct_rows bigint, accuracy_pct double",
-    )
+    schema = f"top_k int, features array<string>, {_ACCURACY_FIELDS}"
+    return literal_table(spark, map_concurrently(spark, refit, sizes), schema)
 
 
 def run_classification_job(
     spark: SparkSession, exams_path: str, models_path: str, families: Sequence[Family] = ALL_FAMILIES
 ) -> DataFrame:
-    """Tune the classifiers on exams from CSV, save each best model, and return their held-out accuracy.
-
-    ``<models_path>/<classifier>`` can be loaded with ``PipelineModel.load`` and applied to raw exams.
-    """
-    exams = materialize(scan_csv(spark, exams_path, EXAM_SCHEMA))
+    """Tune the classifiers on exams from CSV, save each best model, and return their held-out accuracy."""
+    exams = materialize(read_exams(spark, exams_path))
     # Clipping keeps held-out rows from going negative, which naive Bayes cannot score.
     used_rows, examples = run_concurrently(
         spark, lambda: audit_input(exams, is_usable(), "target"), lambda: split_examples(exams, clip=True)
     )
-    outcomes = examples.compare(families)
-    map_concurrently(
-        spark, lambda best: examples.save_scorer(best.tuned.model, join_path(models_path, best.classifier)), outcomes
-    )
-    return literal_table(
-        spark,
-        [
-            (name, tuned.describe_setting(), used_rows, test.rows, test.correct, test.accuracy_pct)
-            for name, tuned, test, _ in outcomes
-        ],
-        "classifier string, best_setting string, used_rows bigint, test_rows bigint, correct_rows bigint, accuracy_pct double",
-    )
+    rows = [
+        (classifier, tuned.describe_setting(), used_rows, test.rows, test.correct, test.accuracy_pct)
+        for classifier, tuned, test, _ in examples.compare(families, models_path=models_path)
+    ]
+    return literal_table(spark, rows, f"classifier string, best_setting string, {_ACCURACY_FIELDS}")
+
+
+def score_exams(exams: DataFrame, models_path: str, classifier: str) -> DataFrame:
+    """Predict raw exams with a model that the classification job saved. Missing values take the training mean."""
+    scorer = PipelineModel.load(join_path(models_path, classifier))
+    return scorer.transform(exams).select(*KEY, F.col("prediction").cast("int"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from flintmill.concurrency import map_concurrently
 from flintmill.ml import classifiers
 from flintmill.ml.classifiers import Family, Setting
-from flintmill.ml.features import prepare_features
+from flintmill.ml.features import assemble_features, prepare_features
 from flintmill.ml.inspection import feature_importances, model_coefficients
 from flintmill.ml.tabular import Examples
 from flintmill.operators.profiling import column_quantiles, distribution_profile, null_profile
@@ -18,6 +18,7 @@ from flintmill.operators.sampling import held_out_rows
 from flintmill.plans.heart import classification
 from flintmill.plans.heart.classification import FEATURES
 from flintmill.sources.tables import literal_table, load_table
+from flintmill.workspace import scratch_folder
 
 
 def heart_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,8 @@ def heart_selected_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heart_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every fold's confusion counts and score for each depth of a random forest, and which depth won."""
-    tuned = classification.whole_examples(_exams(spark, data_dir), treat_and_rescale=False).tune(classifiers.RANDOM_FOREST)
+    examples = classification.whole_examples(_exams(spark, data_dir), assemble_features(FEATURES))
+    tuned = examples.tune(classifiers.RANDOM_FOREST)
     rows = [
         (
             trial.setting["maxDepth"],
@@ -98,6 +100,13 @@ def heart_decision_tree_predictions(spark: SparkSession, data_dir: str) -> DataF
     return classification.predict_disease(_exams(spark, data_dir), classifiers.DECISION_TREE)
 
 
+def heart_saved_model_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every exam, incomplete and undiagnosed ones too, as predicted by a logistic model saved and loaded again."""
+    exams, models_path = _exams(spark, data_dir), scratch_folder(spark, "models")
+    classification.split_examples(exams).compare([classifiers.LOGISTIC], models_path=models_path)
+    return classification.score_exams(exams, models_path, classifiers.LOGISTIC.name)
+
+
 def heart_prediction_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logistic model's held-out exams by diagnosis, by prediction and by both, to show which way it errs."""
     breakdowns = {"target": ["target"], "prediction": ["prediction"], "target_prediction": ["target", "prediction"]}
@@ -107,7 +116,7 @@ def heart_prediction_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 def heart_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intercepts and coefficients of the linear classifiers, fitted to all usable exams."""
     models = _fit_each(
-        classification.whole_examples(_exams(spark, data_dir)),
+        classification.whole_examples(_exams(spark, data_dir), prepare_features(FEATURES)),
         [
             (classifiers.LOGISTIC, {"maxIter": 20}),
             (classifiers.LINEAR_SVC, {"regParam": 0.01, "maxIter": 15}),
@@ -127,7 +136,7 @@ def heart_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def heart_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each feature matters to the three tree classifiers, fitted to all usable exams."""
     models = _fit_each(
-        classification.whole_examples(_exams(spark, data_dir), treat_and_rescale=False),
+        classification.whole_examples(_exams(spark, data_dir), assemble_features(FEATURES)),
         [
             (classifiers.DECISION_TREE, {}),
             (classifiers.RANDOM_FOREST, {"maxDepth": 5}),

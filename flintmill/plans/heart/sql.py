@@ -58,7 +58,8 @@ CHI_SQUARE_RANKING = f"""
     ), categorized AS (
         SELECT feature, target,
                CASE WHEN feature IN ('age', 'trestbps', 'chol', 'thalach', 'oldpeak')
-                    THEN (SELECT count(*) FROM cuts WHERE cuts.feature = cells.feature AND cut <= x) ELSE x END AS category
+                    THEN (SELECT count(*) FROM cuts WHERE cuts.feature = cells.feature AND cut <= x)
+                    ELSE x END AS category
         FROM cells
     ), expected AS (
         SELECT feature, category, target, in_category * in_target / (SELECT max(n) FROM cells) AS e

@@ -90,7 +90,10 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def area_under_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the fare alone, and the sex alone, tell survivors from the others."""
     scores = _passengers(spark, data_dir).select("survived", "fare", survival.women_survive().alias("female"))
-    return exact_auc(scores.unpivot("survived", ["fare", "female"], "scorer", "score"), "survived", "score", ["scorer"])
+    # A row of nulls counts for nothing, but keeps both scorers in the result when there are no passengers.
+    padded = scores.union(literal_table(spark, [(None, None, None)], "survived int, fare double, female int"))
+    stacked = padded.unpivot("survived", ["fare", "female"], "scorer", "score")
+    return exact_auc(stacked, "survived", "score", ["scorer"])
 
 
 def _passengers(spark: SparkSession, data_dir: str) -> DataFrame:

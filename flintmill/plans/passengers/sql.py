@@ -52,7 +52,8 @@ UNRULED_ROWS = """
 
 BASELINE_METRICS = """
     WITH scored AS (
-        SELECT survived AS label, coalesce(sex = 'female', false)::INT AS prediction FROM passengers WHERE survived IN (0, 1)
+        SELECT survived AS label, coalesce(sex = 'female', false)::INT AS prediction
+        FROM passengers WHERE survived IN (0, 1)
     ), per_label AS (
         SELECT label, count(*) AS actual, count_if(label = prediction) AS hits,
                (SELECT count(*) FROM scored other WHERE other.prediction = scored.label) AS predicted
@@ -70,7 +71,8 @@ AREAS_UNDER_ROC = """
         SELECT 'fare' AS scorer, survived, CASE WHEN NOT isnan(fare) THEN fare END AS score FROM passengers
         UNION ALL SELECT 'female', survived, coalesce(sex = 'female', false)::INT FROM passengers
     ), pairs AS (
-        SELECT scorer, avg(CASE WHEN p.score > n.score THEN 1 WHEN p.score = n.score THEN 0.5 WHEN p.score < n.score THEN 0 END) AS auc
+        SELECT scorer, avg(CASE WHEN p.score > n.score THEN 1 WHEN p.score = n.score THEN 0.5
+                                WHEN p.score < n.score THEN 0 END) AS auc
         FROM scores p JOIN scores n USING (scorer) WHERE p.survived = 1 AND n.survived = 0 GROUP BY scorer
     )
     SELECT scorer, count(score) FILTER (survived = 1) AS positives, count(score) FILTER (survived = 0) AS negatives, auc

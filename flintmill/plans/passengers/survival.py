@@ -13,10 +13,10 @@ from flintmill.concurrency import run_concurrently
 from flintmill.functions.numeric import flag
 from flintmill.functions.text import extract_title
 from flintmill.ml.classifiers import LOGISTIC, MODEL_SEED, RANDOM_FOREST, Family, score_binary
-from flintmill.ml.features import prepare_features
+from flintmill.ml.features import assemble_features, prepare_features
 from flintmill.ml.metrics import exact_auc
-from flintmill.ml.rules import Rule, RuleAugmented
-from flintmill.ml.tabular import prepare_examples
+from flintmill.ml.rules import Rule, RuleAugmented, exclude_ruled_rows
+from flintmill.ml.tabular import Examples
 from flintmill.ml.training import stable_layout
 from flintmill.operators.cleaning import all_finite, impute_by_group, recode_values
 from flintmill.operators.profiling import null_counts
@@ -57,6 +57,7 @@ SURVIVAL_RULES = (
 
 
 def is_labelled() -> Column:
+    """Whether it is known if the passenger survived."""
     return F.col("survived").isin(0, 1)
 
 
@@ -66,6 +67,7 @@ def women_survive() -> Column:
 
 
 def add_titles(passengers: DataFrame) -> DataFrame:
+    """Add the ``title`` in each name, with rare titles folded into common ones."""
     common_title = {rare: title for title, rare_titles in TITLE_GROUPS.items() for rare in rare_titles}
     return recode_values(passengers.withColumn("title", extract_title("name")), "title", common_title)
 
@@ -79,14 +81,15 @@ def derive_features(passengers: DataFrame) -> DataFrame:
 
 def predict_survival(passengers: DataFrame, seed: int = 0) -> DataFrame:
     """One row for each passenger with complete features and each of a logistic model and a random forest."""
-    complete = materialize(derive_features(passengers).where(all_finite(FEATURES)).select(*KEY, "survived", *FEATURES))
+    complete = derive_features(passengers).where(all_finite(FEATURES))
+    assembled = assemble_features(FEATURES).fit(complete).transform(complete)
+    assembled = materialize(assembled.select(*KEY, "survived", "features"))
 
     def predict(family: Family, train_share: float) -> DataFrame:
-        split = split_rows(complete, KEY, train_share, seed)
+        split = split_rows(assembled, KEY, train_share, seed)
         split = split.withColumn("split", F.when(is_labelled(), F.col("split")).otherwise("unlabelled"))
-        pipeline = prepare_features(FEATURES, treat_skew=False, rescale=False)
-        examples = prepare_examples(split, pipeline, KEY, "survived")
-        scored = score_binary(examples.tune(family).model, examples.rows)
+        examples = Examples(split, KEY, "survived", classes=2, feature_names=FEATURES)
+        scored = score_binary(examples.tune(family).model, split)
         return scored.select(*KEY, F.lit(family.name).alias("model"), "split", "survived", "probability", "prediction")
 
     logistic, forest = run_concurrently(
@@ -129,7 +132,8 @@ def boosted_base_model() -> Estimator:
 
 def predict_with_rules(passengers: DataFrame, rules: Sequence[Rule], base: Estimator) -> DataFrame:
     """Decide by the rules where one matches, and elsewhere by a model of the labelled rows that none decides."""
-    labelled = passengers.where(is_labelled())
-    with cached(stable_layout(labelled, KEY, labelled.count())) as training:
+    open_cases = exclude_ruled_rows(passengers.where(is_labelled()), rules)
+    with cached(stable_layout(open_cases, KEY)) as training:
         model = RuleAugmented(base, rules).fit(training)
-    return model.transform(passengers).select(*KEY, "rule_no", *[F.col(name).cast("int") for name in ("rule_result", "prediction")])
+    verdicts = [F.col(name).cast("int") for name in ("rule_result", "prediction")]
+    return model.transform(passengers).select(*KEY, "rule_no", *verdicts)

@@ -88,10 +88,7 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated pair of reviewer and product, with the rating that the factor model gives it."""
-    ratings = _ratings(spark, data_dir)
-    model = recommendation.fit_recommender(ratings)
-    recommendation.report_fit(model, ratings)
-    return model.predict(recommendation.rated_pairs(ratings))
+    return recommendation.predict_known(_ratings(spark, data_dir))
 
 
 def rating_holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

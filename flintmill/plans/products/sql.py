@@ -25,13 +25,15 @@ FIRST_REFRIGERATORS = f"""
 """
 
 LOAD_RECONCILIATION = """
-    SELECT count(*) AS source_rows, count(DISTINCT asin) AS source_keys, count(DISTINCT asin) AS target_rows, true AS agree
+    SELECT count(*) AS source_rows, count(DISTINCT asin) AS source_keys, count(DISTINCT asin) AS target_rows,
+           true AS agree
     FROM products
 """
 
 UPSERTED_CATALOG = f"""
     SELECT asin, title, main_category, model_factor, model_version, model_timestamp,
-           CASE WHEN listed.asin IS NULL THEN 'inserted' WHEN updates.asin IS NULL THEN 'kept' ELSE 'updated' END AS outcome
+           CASE WHEN listed.asin IS NULL THEN 'inserted' WHEN updates.asin IS NULL THEN 'kept'
+                ELSE 'updated' END AS outcome
     FROM ({CATALOG_RECORDS}) listed FULL JOIN ({NEWEST_VECTORS}) updates USING (asin)
 """
 
@@ -73,6 +75,7 @@ PRODUCT_MEAN_SCORES = """
         FROM reviews WHERE isfinite(overall)
     )
     SELECT count(*) AS reviews, sqrt(avg(pow(stars - prediction, 2))) AS rmse,
-           CASE WHEN min(stars) < max(stars) THEN 1 - sum(pow(stars - prediction, 2)) / sum(pow(stars - mean, 2)) END AS r2
+           CASE WHEN min(stars) < max(stars)
+                THEN 1 - sum(pow(stars - prediction, 2)) / sum(pow(stars - mean, 2)) END AS r2
     FROM scored
 """

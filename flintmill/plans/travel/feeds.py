@@ -25,25 +25,26 @@ MESSAGE_TEXT_SCHEMA = "msg_offset bigint, key_text string, value_text string"
 def travel_entries(responses: DataFrame) -> DataFrame:
     """One row for each entry of a response's ``travel_history``. Cut, HTML and error bodies give no rows."""
     entries = F.posexplode(envelope_entries("body", "travel_history", ENTRY_SCHEMA))
-    return responses.select("response_id", entries.alias("entry_no", "entry")).select("response_id", "entry_no", "entry.*")
+    numbered = responses.select("response_id", entries.alias("entry_no", "entry"))
+    return numbered.select("response_id", "entry_no", "entry.*")
 
 
-def timeline(entries: DataFrame, pid: str | None = None) -> DataFrame:
-    """Everyone's entries, or one person's, by ``started_at``. Those without a readable start come first."""
-    if pid is not None:
-        entries = entries.where(F.col("pid") == pid)
-    timed = entries.withColumns({"started_at": parse_day_first("timefrom"), "ended_at": parse_day_first("timeto")})
+def timed_entries(entries: DataFrame) -> DataFrame:
+    """The entries with ``started_at`` and ``ended_at``, stored because a sort would parse them twice."""
+    times = {"started_at": parse_day_first("timefrom"), "ended_at": parse_day_first("timeto")}
+    return materialize(entries.withColumns(times))
+
+
+def timeline(timed: DataFrame) -> DataFrame:
+    """The entries by ``started_at``. Those without a readable start come first."""
     return timed.orderBy(F.asc_nulls_first("started_at"), "response_id", "entry_no")
 
 
 def run_timeline_job(responses: DataFrame, pid: str, person_path: str) -> DataFrame:
-    """Write one person's timeline as CSV, and return everyone's.
-
-    The entries are stored first, because a sort reads its input twice and parsing is the costly part.
-    """
-    entries = materialize(travel_entries(responses))
-    write_csv(timeline(entries, pid), person_path)
-    return timeline(entries)
+    """Write one person's timeline as CSV, and return everyone's."""
+    timed = timed_entries(travel_entries(responses))
+    write_csv(timeline(timed.where(F.col("pid") == pid)), person_path)
+    return timeline(timed)
 
 
 def publish_entries(entries: DataFrame, topic: Topic) -> None:

@@ -1,6 +1,7 @@
 """Queries over the table ``travel_feeds``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flintmill.functions.json_text import encode_json
 from flintmill.plans.travel import feeds
@@ -26,7 +27,8 @@ def travel_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def travel_person_timeline(spark: SparkSession, data_dir: str, pid: str = TRACED_PID) -> DataFrame:
     """Where one person has been, in time order."""
-    return feeds.timeline(feeds.travel_entries(_responses(spark, data_dir)), pid)
+    own_entries = feeds.travel_entries(_responses(spark, data_dir)).where(F.col("pid") == pid)
+    return feeds.timeline(feeds.timed_entries(own_entries))
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:

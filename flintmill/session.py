@@ -10,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # The JVM never compiles a longer method, so Spark does better to run such a stage operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every column operation multiplies the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -7,12 +7,13 @@ go there too; see :mod:`flintmill.sources.object_store`.
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flintmill.functions.columns import quoted
-from flintmill.functions.numeric import DECIMAL_PATTERN, INTEGER_PATTERN
+from flintmill.functions.numeric import DECIMAL_PATTERN, INTEGER_PATTERN, first_match
 
 Options = Mapping[str, str] | None
 
@@ -29,35 +30,61 @@ FREE_TEXT = {"multiLine": "true", "lineSep": "\n", "nullValue": "\0null\0"}
 
 _KEEP_BAD_LINES = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line"}
 
+# The inferred types, narrowest first, each with the kinds of value that it can hold.
+_COVERED_TYPES = {
+    "int": {"int"},
+    "bigint": {"int", "bigint"},
+    "double": {"int", "bigint", "double"},
+    "boolean": {"boolean"},
+}
+
 
 def scan_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, options: Options = None
 ) -> DataFrame:
     """Read all files below ``path``, matching fields by position. Without a schema, one is inferred first."""
-    return _reader(spark, options).schema(schema or infer_csv_schema(spark, path, options)).csv(path)
+    return _reader(spark, options).schema(schema or profile_csv(spark, path, options).schema).csv(path)
+
+
+@dataclass(frozen=True)
+class CsvProfile:
+    """The inferred ``schema`` of some CSV files, and their number of ``rows``."""
+
+    schema: StructType
+    rows: int
 
 
-def infer_csv_schema(spark: SparkSession, path: str, options: Options = None) -> StructType:
+def profile_csv(spark: SparkSession, path: str, options: Options = None) -> CsvProfile:
     """Give each column the first of int, bigint, double and boolean that fits all its values, else string.
 
     Spark's ``inferSchema`` is more generous than is safe: it takes the platform '3D' for a number, and does
-    not look at lines that repeat the header.
+    not look at lines that repeat the header. A folder without files has no columns.
     """
-    text = _reader(spark, options).csv(path)
-
-    def narrowest_type(value: Column) -> Column:
-        integer = value.rlike(rf"\A{INTEGER_PATTERN}\z")
-        fits = {
-            "int": integer & value.try_cast("int").isNotNull(),
-            "bigint": integer & value.try_cast("bigint").isNotNull(),
-            "double": value.rlike(rf"\A{DECIMAL_PATTERN}\z"),
-            "boolean": value.rlike(r"(?i)\A(?:true|false)\z"),
-        }
-        fitting = [F.when(F.bool_and(F.when(value.isNotNull(), fit)), name) for name, fit in fits.items()]
-        return F.coalesce(*fitting, F.lit("string"))
-
-    types = text.agg(*[narrowest_type(F.col(quoted(name))) for name in text.columns]).first()
-    return StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in zip(text.columns, types)))
+    try:
+        text = _reader(spark, options).csv(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return CsvProfile(StructType(), 0)
+    cells = text.select(F.posexplode(F.array("*")).alias("position", "value"))
+    counts = cells.groupBy("position", _narrowest_type(F.col("value")).alias("kind")).count().collect()
+    fields = []
+    for position, name in enumerate(text.columns):
+        found = {row.kind for row in counts if row.position == position and row.kind}
+        data_type = next((kind for kind, covered in _COVERED_TYPES.items() if found and found <= covered), "string")
+        fields.append(f"{quoted(name)} {data_type}")
+    return CsvProfile(StructType.fromDDL(", ".join(fields)), sum(row["count"] for row in counts if row.position == 0))
+
+
+def _narrowest_type(value: Column) -> Column:
+    width = first_match([(value.try_cast(kind).isNotNull(), kind) for kind in ("int", "bigint")], "double")
+    cases = [
+        (value.rlike(rf"\A{INTEGER_PATTERN}\z"), width),
+        (value.rlike(rf"\A{DECIMAL_PATTERN}\z"), "double"),
+        (value.rlike(r"\A(?i:true|false)\z"), "boolean"),
+        (value.isNotNull(), "string"),
+    ]
+    return first_match(cases)
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,8 @@ from flintmill.filesystem import join_path, matching_paths
 
 
 class Entry(NamedTuple):
+    """One finished folder of a series."""
+
     number: int
     kind: str
     path: str
@@ -22,6 +24,7 @@ class FolderSeries:
     root: str
 
     def write(self, df: DataFrame, number: int, kind: str) -> None:
+        """Add an attempt at ``number``. It counts once its success marker is there."""
         folder = join_path(self.root, f"{kind}-{number:08d}-{uuid.uuid4().hex}")
         df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
 

@@ -1,11 +1,12 @@
 """A Parquet table with one record for each key, which can be replaced or updated while others read it."""
 
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from flintmill.operators.upsert import upsert_keyed
+from flintmill.operators.upsert import latest_updates, upsert_keyed
 from flintmill.sources.folder_series import Entry, FolderSeries
 from flintmill.sources.tables import literal_table
 
@@ -40,12 +41,16 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not affect the result. Empty before the first write."""
-        table = literal_table(self.spark, [], self.schema)
+        table, change_sets = literal_table(self.spark, [], self.schema), []
         for entry in self._current_entries():
             if entry.kind == _SNAPSHOT:
                 table = self.spark.read.schema(self.schema).parquet(entry.path)
             else:
-                table = upsert_keyed(table, self.spark.read.parquet(entry.path), self.key, self.newest_by)
+                change_sets.append(self.spark.read.parquet(entry.path))
+        # Change sets that supply the same columns are merged first, so the snapshot is shuffled once for all.
+        for _, alike in groupby(change_sets, key=lambda changes: changes.columns):
+            updates = latest_updates(list(alike), self.key, self.newest_by)
+            table = upsert_keyed(table, updates, self.key, self.newest_by)
         return table
 
     def _current_entries(self) -> list[Entry]:

@@ -19,6 +19,7 @@ class ObjectStore:
     read_ahead: str | None = None
 
     def options(self) -> dict[str, str]:
+        """The settings as options for a Spark reader or writer."""
         settings = {
             "fs.s3a.endpoint": self.endpoint,
             "fs.s3a.access.key": self.access_key,

@@ -13,6 +13,7 @@ from flintmill.workspace import store
 
 
 def report_folder(root: str, prefix: str, run_date: datetime.date) -> str:
+    """Where one day's report goes."""
     return join_path(root, f"{prefix}-{run_date:%d-%m-%Y}")
 
 

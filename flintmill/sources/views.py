@@ -33,9 +33,8 @@ def sql_on_files(
     ``columns`` declares them as in ``CREATE TABLE``. Without it the format decides, which for CSV means that
     whichever line is read first fixes the number of fields.
     """
-    settings = ", ".join(
-        f"{_string_literal(name)} = {_string_literal(value)}" for name, value in {**(options or {}), "path": path}.items()
-    )
+    options = {**(options or {}), "path": path}
+    settings = ", ".join(f"{_string_literal(name)} = {_string_literal(value)}" for name, value in options.items())
     declared = f"({columns})" if columns else ""
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY VIEW {quoted(view)} {declared} USING {quoted(file_format)} OPTIONS ({settings})"

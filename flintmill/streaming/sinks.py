@@ -16,6 +16,7 @@ from flintmill.sources.tables import literal_table
 
 
 def start_stream(writer: DataStreamWriter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+    """Start a configured writer with a checkpoint, continuously or until it has caught up."""
     triggered = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     return triggered.option("checkpointLocation", checkpoint).start()
 
@@ -60,7 +61,9 @@ def read_batches(spark: SparkSession, path: str, columns: str) -> DataFrame:
     return spark.read.schema(schema).parquet(*folders) if folders else literal_table(spark, [], schema)
 
 
-def stream_to_console(stream: DataFrame, checkpoint: str, interval: str | None = None, rows: int = 20) -> StreamingQuery:
+def stream_to_console(
+    stream: DataFrame, checkpoint: str, interval: str | None = None, rows: int = 20
+) -> StreamingQuery:
     """Print the first rows of each batch.
 
     Spark's console sink gathers the whole batch in one process before it prints; this fetches only ``rows``.

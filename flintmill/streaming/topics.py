@@ -25,19 +25,24 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_options(self) -> dict[str, str]:
+        """The connector's options for subscribing."""
         address = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
         return {**address, "startingOffsets": "earliest", **self.options}
 
     def write_options(self) -> dict[str, str]:
+        """The connector's options for publishing."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
+        """The stream of the topic's messages."""
         return spark.readStream.format("kafka").options(**self.read_options()).load()
 
     def publish(self, messages: DataFrame) -> None:
+        """Send a table of messages."""
         messages.write.format("kafka").options(**self.write_options()).save()
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer of a stream of messages. Kafka may get a batch twice after a failure."""
         return messages.writeStream.format("kafka").options(**self.write_options())
 
 
@@ -52,15 +57,18 @@ class FolderTopic:
     max_files_per_batch: int | None = None
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
+        """The stream of the topic's messages."""
         reader = spark.readStream.schema(MESSAGE_SCHEMA)
         if self.max_files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
         return reader.parquet(self.path)
 
     def publish(self, messages: DataFrame) -> None:
+        """Add a table of messages to the folder."""
         messages.write.mode("append").parquet(self.path)
 
     def stream_writer(self, messages: DataFrame) -> DataStreamWriter:
+        """A writer of a stream of messages. The folder gets each batch exactly once."""
         return messages.writeStream.format("parquet").option("path", self.path)
 
 

@@ -31,6 +31,7 @@ class StoredTable:
     folder: str
 
     def size_bytes(self) -> int:
+        """The size of the stored files, by which Spark itself decides what to broadcast."""
         return folder_bytes(self.rows.sparkSession, self.folder)
 
     def select(self, *columns: Column | str) -> StoredTable:

@@ -147,7 +147,8 @@ def _products(rng: random.Random) -> list[tuple]:
 def _product_vectors(rng: random.Random) -> list[tuple]:
     def vector() -> list | None:
         spread = [rng.uniform(-1, 1) for _ in range(25)]
-        usual = [spread, spread, spread, [9 * value for value in spread], [0.5] * 25, [2.0] * 25, [-1.0] * 25, [0.0] * 25]
+        constant = [[value] * 25 for value in (0.5, 2.0, -1.0, 0.0)]
+        usual = [spread, spread, spread, [9 * value for value in spread], *constant]
         return rng.choice([*usual, None, spread[:24], [None, *spread[1:]], [NAN, *spread[1:]], [INF, *spread[1:]]])
 
     models = [("old", 100), ("new-a", 200), ("new-b", 200)]
@@ -171,7 +172,8 @@ def _travel_entries() -> list[dict]:
     times = ["1/2/2025", " 01/02/2025 3:04:05 ", "29/02/2024 23.59", "29/02/2025", "31/04/2025 10:00", "1/13/2025"]
     times += ["1/2/25", "1/2/2025 24:00", "1/2/2025 1:60", "1/2/2025 1:2:60", "1/2/2025  1:02", "1/2/2025 1.02.03"]
     times += ["2025-02-01", "1/2/2025\n", "\u0661/2/2025", "", None]
-    entries = [{"pid": "P35", "address": 'Café "\U0001f68c"\nGate 2', "timefrom": time, "timeto": "9/9/2025 9:9"} for time in times]
+    address = 'Café "\U0001f68c"\nGate 2'
+    entries = [{"pid": "P35", "address": address, "timefrom": time, "timeto": "9/9/2025 9:9"} for time in times]
     return [*entries, {}, {"pid": 35, "PID": "ignored", "extra": {"pid": "nested"}}, {"address": ""}]
 
 
@@ -188,7 +190,8 @@ def _travel_messages(rng: random.Random) -> list[tuple]:
     values = [json.dumps(entry, ensure_ascii=False).encode() for entry in _travel_entries()]
     values += [None, b"", b" ", b"null", b"7", b'[{"pid": "P1"}]', b'{"pid": "P1"', b'{"pid": "P1"}}', b"{'pid': 'P1'}"]
     sent_at = datetime.datetime(2025, 3, 1)
-    return [(3 * number, sent_at, rng.choice([None, b"", "clé".encode()]), value) for number, value in enumerate(values)]
+    keys = [None, b"", "clé".encode()]
+    return [(3 * number, sent_at, rng.choice(keys), value) for number, value in enumerate(values)]
 
 
 def _auction_bids(rng: random.Random) -> list[tuple]:
@@ -212,6 +215,7 @@ def _auction_bids(rng: random.Random) -> list[tuple]:
 def _landed_lines(rng: random.Random) -> list[tuple]:
     bid_header = "auctionid,bid,bidtime,bidder,bidderrate,openbid,price,item,daystolive"
     game_header = "Rank,Name,Platform,Year,Genre,Publisher,NA_Sales,EU_Sales,JP_Sales,Other_Sales,Global_Sales"
+    play_header = "EventID,CustomerID,TrackID,Mobile"
     files = {
         "auctions-0.csv": [
             bid_header,
@@ -240,10 +244,18 @@ def _landed_lines(rng: random.Random) -> list[tuple]:
             "5, Long ,64, 2008,Race,,1,1,1,1,2,surplus",
         ],
         "games-1.csv": [game_header, "3000000000,Yearless,64,,Race,,1,1,1,1,2"],
-        "listeners-0.csv": ["\ufeffCustID,Name,Gender", '1,"Doe, A",F', '1,"Doe, A",F', "02,B,f", ",C,M", "3,D,", "9,E,X"],
+        "listeners-0.csv": [
+            "\ufeffCustID,Name,Gender",
+            '1,"Doe, A",F',
+            '1,"Doe, A",F',
+            "02,B,f",
+            ",C,M",
+            "3,D,",
+            "9,E,X",
+        ],
         "listeners-1.csv": ["CustID,Name,Gender", "CustID,Name,Gender", "x,F,M"],
-        "plays-0.csv": ["\ufeffEventID,CustomerID,TrackID,Mobile", "1,1,5,true", "1,1,5,true", "2,2,5,FALSE", "3,,5,"],
-        "plays-1.csv": ["EventID,CustomerID,TrackID,Mobile", "4,3,bad,true", "5,7,5,true", "6,1.0,5,true", "7,x,5,true"],
+        "plays-0.csv": ["\ufeff" + play_header, "1,1,5,true", "1,1,5,true", "2,2,5,FALSE", "3,,5,"],
+        "plays-1.csv": [play_header, "4,3,bad,true", "5,7,5,true", "6,1.0,5,true", "7,x,5,true"],
         "people-0.json": [
             '{"id": 1, "name": "Z\\u00e9", "address": {"city": "A", "state": "B", "geo": {"lat": 1}}, "tags": ["x"]}',
             '{"id": "pending", "name": "", "address": {"city": "C"}, "tags": [], "score": 1, "remark": null}',
@@ -257,16 +269,22 @@ def _landed_lines(rng: random.Random) -> list[tuple]:
         ],
     }
     return [
-        (name, number, name.split("-")[0], line) for name, lines in files.items() for number, line in enumerate(lines, 1)
+        (name, number, name.split("-")[0], line)
+        for name, lines in files.items()
+        for number, line in enumerate(lines, start=1)
     ]
 
 
 def _documents(rng: random.Random) -> list[tuple]:
     texts = [None, "", " \n", "The the the,\tthe", "one\r\ntwo\rthree\n\nfour\r", "\U0001f600 \U0001f600 \uff5e"]
-    texts += ["abcdefghijK abcdefghijk abcdefghij abcdefghijk", "\U0001f600" * 11, "ΟΔΟΣ İstanbul no\u00a0break\u2003wide"]
+    texts += ["abcdefghijK abcdefghijk abcdefghij abcdefghijk", "\U0001f600" * 11]
+    texts += ["ΟΔΟΣ İstanbul no\u00a0break\u2003wide"]
     return [(number, text) for number, text in enumerate([*texts, texts[3]])]
 
 
 def _customers(rng: random.Random) -> list[tuple]:
     keys = [-(2**40), -1, 0, *range(1, 30), 2**40]
-    return [(key, rng.choice(ODD_TEXT), rng.choice([None, 3]), rng.choice([None, -0.1]), rng.choice(ODD_TEXT)) for key in keys]
+    return [
+        (key, rng.choice(ODD_TEXT), rng.choice([None, 3]), rng.choice([None, -0.1]), rng.choice(ODD_TEXT))
+        for key in keys
+    ]

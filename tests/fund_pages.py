@@ -27,24 +27,28 @@ def awkward_pages() -> list[tuple]:
 
     def listing(*rows: str) -> str:
         hidden = "<!-- <tbody></tbody> --><script>'<tbody>'</script>"
-        return json.dumps({"html_data": f"{hidden}<table><tbody>{''.join(rows)}</tbody><tbody>{fund(99)}</tbody></table>"})
+        bodies = f"<tbody>{''.join(rows)}</tbody><tbody>{fund(99)}</tbody>"
+        return json.dumps({"html_data": f"{hidden}<table>{bodies}</table>"})
 
     def chart(grades: object, shares: object) -> str:
         return json.dumps({"categories": grades, "series": [{"data": shares}, 7]})
 
     facts = [row("House", '<abbr>x</abbr><A HREF=/h> Öz &amp; Sons-2 </A>'), *[row("k", "v")] * 3, row("Risk", " Low")]
     facts += [*[row("k", "v")] * 3, row("Grade", "&nbsp;Low\n"), row("Return", "&lt;b&gt;&apos;&#x1F600;&amp;lt;")]
-    returns = row("Fund", "", *range(6), "&nbsp;", "+1.5", "<span title='<td>'>--</span>", "1,204.50", "-1e2", ".5", "9")
+    figures = ["+1.5", "<span title='<td>'>--</span>", "1,204.50", "-1e2", ".5", "9"]
+    returns = row("Fund", "", *range(6), "&nbsp;", *figures)
+    upper_case = table("?", returns, row(), returns).upper().replace("&NBSP;", "&nbsp;")
     risk = row("Fund", "NaN", "inf", "1d", "5.", "n/a", " -0.25 ")
     holdings = [row(number, f" Bond {number % 3} " if number else "") for number in range(11)]
     whole = (
-        '<SCRIPT>"<table id=\'risk-measures-table\'></table>"</SCRIPT ><!-- <table id="debt-holdings-table"></table> -->'
+        '<SCRIPT>"<table id=\'risk-measures-table\'></table>"</SCRIPT >'
+        + '<!-- <table id="debt-holdings-table"></table> -->'
         + '<table data-id="basic-investment-table" title=\'id="basic-investment-table"\'></table>'
         + table("basic-investment-table-old", row("x"))
         + table("BASIC-INVESTMENT-TABLE", row("x"))
         + table("basic-investment-table", *facts)
-        + table("trailing-returns-table", returns, row(), returns).upper().replace("TRAILING-RETURNS-TABLE", "trailing-returns-table").replace("&NBSP;", "&nbsp;")
-        + table("risk-measures-table", risk, risk, risk, row()).replace('id="risk-measures-table"', "class=a ID = risk-measures-table")
+        + upper_case.replace("?", "trailing-returns-table")
+        + table("?", risk, risk, risk, row()).replace('id="?"', "class=a ID = risk-measures-table")
         + table("debt-holdings-table", "<tr><th>Debt</th></tr>", *holdings, row("twelfth"))
         + table("debt-holdings-table", row(1, "second table"))
         + "<p>" + "filler <i>text</i> " * 20_000 + "</p>"
@@ -75,6 +79,7 @@ def awkward_pages() -> list[tuple]:
         row("", '<a href="/funds">Short</a>', "", "", "<a title>X</a>", *[""] * 6),
         row("", "<a href=/funds/7/x>No category</a>", *[""] * 8),
     ]
+    odd_chart = chart(["b", "AAA", "B", "b", "", "é", "n"], [1, "66.5", None, 4.25, "--", 1e-7, 2, 9])
     pages = [
         ("listing", "/list/1", 200, listing(fund(8))),
         ("listing", "/list/1", 200, listing(*odd_funds)),
@@ -93,7 +98,7 @@ def awkward_pages() -> list[tuple]:
         ("detail", "/funds/5/f?a=1&b=2", 200, ""),
         ("detail", "/funds/9/f?a=1&b=2", 200, ragged),
         ("credit", "/credit/1", 200, chart(["AAA"], [1])),
-        ("credit", "/other/1", 200, chart(["b", "AAA", "B", "b", "", "é", "n"], [1, "66.5", None, 4.25, "--", 1e-7, 2, 9])),
+        ("credit", "/other/1", 200, odd_chart),
         ("credit", "/credit/2", 200, chart(["AAA", "AA"], [1])),
         ("credit", "/credit/3", 200, chart(["AAA", 7], [1, 2])),
         ("credit", "/credit/4", 200, chart(["AAA", None], [1, 2])),
@@ -167,7 +172,9 @@ def fetched(pages: list[dict], kind: str) -> list[dict]:
 
 
 def read_listings(pages: list[dict]) -> list[tuple]:
-    readable = [page for page in fetched(pages, "listing") if isinstance(_json_object(page["body"]).get("html_data"), str)]
+    readable = [
+        page for page in fetched(pages, "listing") if isinstance(_json_object(page["body"]).get("html_data"), str)
+    ]
     funds = []
     for page in {(page["run_date"], page["url"]): page for page in readable}.values():
         body = _parse(json.loads(page["body"])["html_data"]).find(".//tbody")

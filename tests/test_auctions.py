@@ -58,6 +58,7 @@ def test_the_report_reads_any_item_name_from_csv(spark, awkward_dir, tmp_path):
 def test_the_export_holds_exactly_the_good_lines(spark, awkward_dir, tmp_path, caplog):
     landing, target = landed_folder(awkward_dir, "auctions", tmp_path), tmp_path / "export"
     with caplog.at_level(logging.INFO, "flintmill"):
-        exported = bids.run_export_job(spark, landing, target.as_uri(), ObjectStore("store.example").options(), max_files=2)
+        options = ObjectStore("store.example").options()
+        exported = bids.run_export_job(spark, landing, target.as_uri(), options, max_files=2)
     assert_matches_sql(exported, sql.LANDED_BIDS, awkward_dir)
     assert len(list(target.glob("*.csv"))) <= 2 and "7 malformed lines" in caplog.text

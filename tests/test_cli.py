@@ -18,7 +18,8 @@ def test_the_command_line_overrides_the_configuration_file(tmp_path):
     config = tmp_path / "export.json"
     config.write_text(json.dumps({"landing": "in", "target": "out", "overwrite": True, "store-option": {"a.b": "c=d"}}))
     args = cli.parse_arguments(["export-auctions", "--target", "elsewhere", "--config", str(config)])
-    assert (args.landing, args.target, args.mode, args.store_option) == ("in", "elsewhere", "overwrite", [("a.b", "c=d")])
+    assert (args.landing, args.target, args.mode) == ("in", "elsewhere", "overwrite")
+    assert args.store_option == [("a.b", "c=d")]
 
 
 def test_a_missing_path_is_an_error(capsys):
@@ -28,7 +29,8 @@ def test_a_missing_path_is_an_error(capsys):
 
 
 def test_funds_are_extracted_with_paths_from_a_configuration_file(spark, awkward_dir, tmp_path):
-    paths = {"pages": f"{awkward_dir}/fund_pages.parquet", "records": f"{tmp_path}/records", "damage": f"{tmp_path}/damage"}
+    paths = {name: f"{tmp_path}/{name}" for name in ("records", "damage")}
+    paths["pages"] = f"{awkward_dir}/fund_pages.parquet"
     (tmp_path / "paths.json").write_text(json.dumps(paths))
     cli.main(["extract-funds", "--config", str(tmp_path / "paths.json"), "--run-date", "2025-03-02"])
     assert [day.name for day in tmp_path.glob("records/run_date=*")] == ["run_date=2025-03-02"]
@@ -38,7 +40,8 @@ def test_one_day_is_ranked_from_json_into_one_report_file(spark, awkward_dir, tm
     records, reports, result = (tmp_path / name for name in ("records", "reports", "result"))
     append_json(load_table(spark, awkward_dir, "fund_records"), str(records), ["run_date"])
     day = datetime.date(2025, 3, 2)
-    cli.main(f"rank-funds --records {records} --reports {reports} --run-date {day} --single-file --result {result}".split())
+    command = f"rank-funds --records {records} --reports {reports} --run-date {day} --single-file --result {result}"
+    cli.main(command.split())
 
     ranked = spark.read.parquet(str(result)).drop("page_id", "row_no")
     assert_matches_sql(ranked, f"SELECT * FROM ({funds_sql.TOTAL_RANKS}) WHERE run_date = '{day}'", awkward_dir)
@@ -46,10 +49,11 @@ def test_one_day_is_ranked_from_json_into_one_report_file(spark, awkward_dir, tm
     assert report.parent.name == "mf-02-03-2025"
     with report.open(encoding="utf-8", newline="") as file:
         header, *lines = csv.reader(file)
-    assert lines == [[str(row[column]) for column in header] for row in ranked.orderBy("total_rank", "record_id").collect()]
+    in_order = ranked.orderBy("total_rank", "record_id").collect()
+    assert lines == [[str(row[column]) for column in header] for row in in_order]
     assert header == ["name", "rating", "total_rank"]
 
 
 def test_a_named_query_is_run_on_a_folder_of_tables(spark, awkward_dir, tmp_path):
-    cli.main(f"query --area documents --name word_count --tables {awkward_dir} --result {tmp_path}/words".split())
+    cli.main(f"query --name word_count --tables {awkward_dir} --result {tmp_path}/words".split())
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/words"), documents_sql.WORD_COUNTS, awkward_dir)

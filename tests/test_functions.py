@@ -94,8 +94,13 @@ def test_day_first_times(spark):
 
 def test_json_must_be_one_whole_object(spark):
     decoded = json_text.decode_json("x", StructType.fromDDL("a string, n int"))
-    cases = {' {"a": 7, "n": 1, "z": []} ': ("7", 1), '{"n": "text", "a": "x"}': ("x", None), '{"A": "x"}': (None, None)}
-    rejected = ['{"a": "x"', '{"a": "x"} 1', '{"a": "x"}]', '{"a": "x"},{}', '[{"a": "x"}]', "{'a': 'x'}", "", "7", None]
+    cases = {
+        ' {"a": 7, "n": 1, "z": []} ': ("7", 1),
+        '{"n": "text", "a": "x"}': ("x", None),
+        '{"A": "x"}': (None, None),
+    }
+    rejected = ['{"a": "x"', '{"a": "x"} 1', '{"a": "x"}]', '{"a": "x"},{}', '[{"a": "x"}]', "{'a': 'x'}"]
+    rejected += ["", "7", None]
     check(spark, decoded, cases | dict.fromkeys(rejected))
 
 

@@ -54,7 +54,8 @@ def test_each_day_is_appended_with_its_damage_report(spark, awkward_dir, tmp_pat
     records, damage = str(tmp_path / "records"), str(tmp_path / "damage")
     per_day = Counter(record[2] for record in fund_pages.read_records(read_rows(awkward_dir, "fund_pages")))
     for day, funds in per_day.items():
-        assert extraction.run_extraction_job(load_table(spark, awkward_dir, "fund_pages"), records, damage, day).count() == funds
+        pages = load_table(spark, awkward_dir, "fund_pages")
+        assert extraction.run_extraction_job(pages, records, damage, day).count() == funds
     assert spark.read.text(records).count() == per_day.total()
 
     expected = queries.fund_damaged_sections(spark, awkward_dir)
@@ -64,7 +65,8 @@ def test_each_day_is_appended_with_its_damage_report(spark, awkward_dir, tmp_pat
 
 def test_extracted_funds_are_ranked_within_their_day(spark, awkward_dir):
     ranked = queries.fund_pages_to_ranking(spark, awkward_dir).collect()
-    assert sorted(row[:2] for row in ranked) == [fund[:2] for fund in fund_pages.read_listings(read_rows(awkward_dir, "fund_pages"))]
+    listed = fund_pages.read_listings(read_rows(awkward_dir, "fund_pages"))
+    assert sorted(row[:2] for row in ranked) == [fund[:2] for fund in listed]
     ranks = {(row.run_date.day, row.row_no): row.total_rank for row in ranked}
     # On the second day only the listing is known: third on cost, first on the other seven criteria.
     assert ranks[2, 1] == ranks[2, 2] == 3 + 7 + 3 + 10

@@ -42,7 +42,8 @@ def test_ranking_neither_shuffles_the_records_nor_reads_unused_columns(spark, sa
 def test_growth_scores_worked_by_hand(spark):
     schema = ", ".join(f"{owner}_growth_{horizon} double" for owner in ("fund", "cat") for horizon in HORIZONS)
     rows = [[0.0] * 10, [5, 4, 3, 2, 1, 0, 0, 0, 0, 0], [1, 2, 3, 4, 5, 9, 9, 9, 9, 9], [9, 7, 8, 8, 0, 8, 6, 9, 9, 0]]
-    scores = literal_table(spark, rows, schema).select(ranking.growth_score(), ranking.growth_score(ranking.ALIGNED_HURDLES))
+    funds = literal_table(spark, rows, schema)
+    scores = funds.select(ranking.growth_score(), ranking.growth_score(ranking.ALIGNED_HURDLES))
     assert scores.collect() == [(10, 10), (1, 1), (14, 14), (7, 7)]
 
 

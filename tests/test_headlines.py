@@ -63,7 +63,8 @@ def test_naive_bayes_picks_the_category_with_the_highest_score(spark, data_dir):
     for row in rows:
         known = [token for token in tokens[row.headline_id] if token in vocabulary]
         scores = {
-            category: math.log(count + 1) + sum(math.log((terms[category][token] + 1) / sizes[category]) for token in known)
+            category: math.log(count + 1)
+            + sum(math.log((terms[category][token] + 1) / sizes[category]) for token in known)
             for category, count in titles.items()
         }
         assert scores[row.prediction] == pytest.approx(max(scores.values()), abs=1e-9)

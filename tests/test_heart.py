@@ -56,7 +56,7 @@ def test_the_job_saves_models_that_reproduce_its_accuracy(spark, sample_dir, exa
         for family in classifiers.ALL_FAMILIES
     ]
     with caplog.at_level(logging.INFO, "flintmill"):
-        report = classification.run_classification_job(spark, str(tmp_path / "exams"), str(tmp_path / "models"), families)
+        report = classification.run_classification_job(spark, f"{tmp_path}/exams", f"{tmp_path}/models", families)
     assert all(phrase in caplog.text for phrase in ("Nulls per column", "rows dropped", "is negative", "419 weights"))
 
     test = held_out_rows(exams)

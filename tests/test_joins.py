@@ -24,7 +24,8 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, threshold, strategy,
 
 @pytest.mark.parametrize("hot_key", [0, None])
 def test_identical_rows_of_a_hot_key_are_spread_over_the_tasks(spark, large_table_plans, hot_key):
-    facts = spark.range(24_000, numPartitions=8).select(F.when(F.col("id") % 2 == 1, F.col("id")).otherwise(hot_key).alias("id"))
+    key = F.when(F.col("id") % 2 == 1, F.col("id")).otherwise(hot_key)
+    facts = spark.range(24_000, numPartitions=8).select(key.alias("id"))
     joined = lookup_join(facts, spark.range(24_000).withColumn("double", 2 * F.col("id")), ["id"])
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("double")).collect()
     assert sum(total for _, _, total in tasks) == 2 * sum(range(1, 24_000, 2))
@@ -45,7 +46,8 @@ def test_the_broadcast_limit_is_read_in_any_unit(spark, setting, limit):
 
 def test_joined_pairs_are_counted_with_their_repeats(spark):
     left = literal_table(spark, [(1,), (1,), (1,), (2,), (None,), (9,)], "id int")
-    right = literal_table(spark, [(1, "a"), (1, "a"), (1, None), (2, "a"), (None, "b"), (8, "c")], "id int, kind string")
+    kinds = [(1, "a"), (1, "a"), (1, None), (2, "a"), (None, "b"), (8, "c")]
+    right = literal_table(spark, kinds, "id int, kind string")
     assert_same_rows(count_joined_pairs(left, right, "id", ["kind"]), [("a", 7), (None, 3)])
 
 

@@ -5,7 +5,8 @@ from tests.support import assert_same_rows, landed_folder
 
 
 def test_games_are_counted_by_the_year_as_written(spark, awkward_dir, tmp_path):
-    assert files.games_per_year(spark, landed_folder(awkward_dir, "games", tmp_path)).collect() == [("2008", 2), (" 2008", 1)]
+    years = files.games_per_year(spark, landed_folder(awkward_dir, "games", tmp_path))
+    assert years.collect() == [("2008", 2), (" 2008", 1)]
 
 
 def test_plays_are_paired_with_every_line_of_their_listener(spark, awkward_dir, tmp_path):

@@ -14,12 +14,13 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from flintmill.ml import classifiers, training
-from flintmill.ml.clustering import silhouette_by_group, sweep_cluster_count
+from flintmill.ml.clustering import sweep_cluster_count
 from flintmill.ml.features import FeatureScaler, prepare_features
 from flintmill.ml.metrics import confusion, exact_auc, regression_scores
 from flintmill.ml.naive_bayes import fit_term_naive_bayes
 from flintmill.ml.recommender import Recommender
 from flintmill.ml.rules import Rule, RuleAugmented
+from flintmill.ml.silhouette import silhouette_by_group
 from flintmill.ml.text import count_terms, text_pipeline
 from flintmill.ml.tuning import compare_classifiers, cross_validate
 from flintmill.ml.word_vectors import embed_words
@@ -50,7 +51,9 @@ def blobs(spark):
 def test_skew_is_treated_only_where_the_curve_stays_finite(spark):
     tail = [0.0] * 90 + [1.0] * 8 + [9.0, 500.0]
     table = literal_table(
-        spark, [(x, -x, x - 1, 800 - x, 0.1) for x in tail], "right double, left double, low double, high double, flat double"
+        spark,
+        [(x, -x, x - 1, 800 - x, 0.1) for x in tail],
+        "right double, left double, low double, high double, flat double",
     )
     model = FeatureScaler(inputCols=table.columns).fit(table)
     assert [treatment.curve for treatment in model.treatments] == ["log", "exp", None, None, None]
@@ -86,7 +89,7 @@ def test_a_shortened_ensemble_equals_one_that_stopped_there(checkerboard):
 
 def test_binary_families_are_skipped_and_one_vs_rest_stays_in_the_jvm(blobs):
     families = [classifiers.LINEAR_SVC, replace(classifiers.ONE_VS_REST, grid={"regParam": (0.1,)})]
-    with training.training_set(blobs, ["id"]) as rows:
+    with training.training_set(blobs, ["id"], classes=3) as rows:
         skipped, fitted = compare_classifiers(rows, blobs, families=families)
     assert skipped.held_out is None and "two classes" in skipped.skipped_because
     assert fitted.held_out.accuracy == 1
@@ -150,7 +153,9 @@ def test_the_silhouette_equals_the_pairwise_one(spark, max_inline_groups):
             own = distances[row, labels == label].sum() / others
             nearest = min(distances[row, labels == other].mean() for other in set(labels) - {label})
             scores[row] = (nearest - own) / max(own, nearest)
-    expected = [(label, int((labels == label).sum()), scores[labels == label].mean(), scores.mean()) for label in range(7)]
+    expected = [
+        (label, int((labels == label).sum()), scores[labels == label].mean(), scores.mean()) for label in range(7)
+    ]
 
     table = literal_table(spark, zip(labels.tolist(), *points.T.tolist()), "g int, x double, y double")
     assert_same_rows(silhouette_by_group(table, "g", ["x", "y"], max_inline_groups), expected)
@@ -176,7 +181,8 @@ def test_a_saved_text_pipeline_serves_unlabelled_titles(spark, tmp_path):
 
 
 def test_terms_are_counted_without_a_shuffle(spark):
-    documents = literal_table(spark, [(1, list("babcb")), (2, []), (3, None), (4, ["a"])], "id int, tokens array<string>")
+    rows = [(1, list("babcb")), (2, []), (3, None), (4, ["a"])]
+    documents = literal_table(spark, rows, "id int, tokens array<string>")
     counted = count_terms(documents, ["id"])
     assert_same_rows(counted, [(1, "a", 1), (1, "b", 3), (1, "c", 1), (4, "a", 1)])
     assert "Exchange" not in physical_plan(counted)
@@ -221,7 +227,10 @@ def test_words_beyond_the_trained_ones_take_their_vectors_from_context(spark, to
 def test_dealing_out_a_hot_item_keeps_the_held_out_error_low(spark, large_table_plans):
     rng = np.random.default_rng(12)
     stars = rng.uniform(0.5, 1.5, size=(600, 2)) @ rng.uniform(0.5, 1.5, size=(2, 30))
-    cells = [(f"u{user}", f"i{item}", stars[user, item], item == 0 or rng.random() < 0.3) for user, item in np.ndindex(600, 30)]
+    cells = [
+        (f"u{user}", f"i{item}", stars[user, item], item == 0 or rng.random() < 0.3)
+        for user, item in np.ndindex(600, 30)
+    ]
     ratings = literal_table(spark, cells, "user string, item string, stars double, seen boolean")
     recommender = Recommender(rank=2, iterations=8, penalty=0.01, max_ratings_per_slot=250)
     model = recommender.fit(ratings.where("seen"), "user", "item", "stars")

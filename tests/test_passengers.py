@@ -45,7 +45,8 @@ def test_both_models_come_close_to_a_converged_one(spark, sample_dir, tmp_path,
     for _, rows in predictions.merge(complete).groupby("model"):
         assert ((rows["split"] == "unlabelled") == rows["survived"].isna()).all()
         train, test = ((rows["split"] == part).to_numpy() for part in ("train", "test"))
-        converged = logistic_accuracy(rows[list(survival.FEATURES)].to_numpy(float), rows["survived"].to_numpy(), train, test)
+        features = rows[list(survival.FEATURES)].to_numpy(float)
+        converged = logistic_accuracy(features, rows["survived"].to_numpy(), train, test)
         assert (rows["prediction"] == rows["survived"])[test].mean() >= converged - 0.05
 
 

@@ -43,10 +43,12 @@ def test_malformed_lines_are_dropped_whichever_columns_are_read(spark, tmp_path)
 
 
 def test_inferred_types_fit_every_value(spark, tmp_path):
-    lines = ["\ufeffsmall,big,huge,flag,empty,platform,a.b", "1,3000000000,1,TRUE,,3D,N/A", f"-2,1,{'9' * 30},false,,64,1"]
+    header = "\ufeffsmall,big,huge,flag,empty,platform,a.b"
+    lines = [header, "1,3000000000,1,TRUE,,3D,N/A", f"-2,1,{'9' * 30},false,,64,1"]
     (tmp_path / "a.csv").write_text("\n".join(lines), encoding="utf-8")
     types = {"small": "int", "big": "bigint", "huge": "double", "flag": "boolean"}
-    assert dict(csv_files.scan_csv(spark, str(tmp_path)).dtypes) == types | dict.fromkeys(["empty", "platform", "a.b"], "string")
+    types |= dict.fromkeys(["empty", "platform", "a.b"], "string")
+    assert dict(csv_files.scan_csv(spark, str(tmp_path)).dtypes) == types
 
 
 def test_an_export_replaces_its_target_only_on_request(spark, tmp_path):
@@ -110,7 +112,8 @@ def test_credentials_are_passed_on_but_never_printed():
 
 def test_sql_over_views_and_files(spark, tmp_path):
     views = {"evens": spark.range(0, 10, 2), "triples": spark.range(0, 10, 3)}
-    joined = sql_over_views(spark, views, "SELECT id FROM evens JOIN triples USING (id) WHERE id > :least", {"least": 0})
+    query = "SELECT id FROM evens JOIN triples USING (id) WHERE id > :least"
+    joined = sql_over_views(spark, views, query, {"least": 0})
     assert joined.collect() == [(6,)]
 
     folder = tmp_path / "it's here"

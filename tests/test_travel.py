@@ -44,7 +44,8 @@ def test_responses_reach_the_files_once_across_runs(spark, awkward_dir, tmp_path
 def test_every_message_gives_one_row(spark, awkward_dir, tmp_path):
     def fields(value):
         try:
-            return [None if (field := json.loads(value).get(name)) is None else str(field) for name in feeds.ENTRY_FIELDS]
+            entry = json.loads(value)
+            return [None if entry.get(name) is None else str(entry[name]) for name in feeds.ENTRY_FIELDS]
         except (ValueError, TypeError, AttributeError):
             return [None] * 4
 
