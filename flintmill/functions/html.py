@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flintmill.functions.columns import ColumnOrName, let
+from flintmill.functions.text import find_pattern
 
 _NAME_END = r"(?=[\s/>])"
 _QUOTED = r""""[^"]*+"|'[^']*+'"""
@@ -38,12 +39,12 @@ def table_by_id(markup: ColumnOrName, table_id: str) -> Column:
     """The first table with exactly this id, or null."""
     wanted = f"(?-i:{re.escape(table_id)})"
     has_id = rf"""{_EARLIER_ATTRIBUTES}id\s*+=\s*+(?:"{wanted}"|'{wanted}'|{wanted}(?=[\s>]))"""
-    return F.regexp_substr(markup, F.lit(_element_pattern("table", has_id)))
+    return find_pattern(markup, _element_pattern("table", has_id))
 
 
 def first_element(markup: ColumnOrName, tag: str) -> Column:
     """The start tag and content of the first ``tag`` element, or null."""
-    return F.regexp_substr(markup, F.lit(_element_pattern(tag)))
+    return find_pattern(markup, _element_pattern(tag))
 
 
 def elements(markup: ColumnOrName, tag: str) -> Column:

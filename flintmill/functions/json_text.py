@@ -42,4 +42,4 @@ def encode_json(columns: Sequence[ColumnOrName]) -> Column:
 
 def variant_string(value: Column) -> Column:
     """The text of a variant that is a JSON string; null for numbers, objects and every other kind."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    return let(value, lambda variant: F.when(F.schema_of_variant(variant) == "STRING", variant.cast("string")))

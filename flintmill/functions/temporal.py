@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flintmill.functions.columns import ColumnOrName, let
+from flintmill.functions.text import find_pattern
 
 _DATE = r"[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"
 _TIME = r"[0-9]{1,2}(?::[0-9]{1,2}(?::[0-5]?[0-9])?|\.[0-9]{1,2})"
@@ -20,5 +21,5 @@ def parse_day_first(text: ColumnOrName) -> Column:
         day, month, year, *time = (F.get(numbers, position) for position in range(6))
         return F.try_make_timestamp_ntz(year, month, day, *(F.coalesce(part, F.lit(0)) for part in time))
 
-    accepted = F.regexp_substr(F.trim(text), F.lit(rf"\A{_DATE}(?: {_TIME})?\z"))
+    accepted = find_pattern(F.trim(text), rf"\A{_DATE}(?: {_TIME})?\z")
     return let(F.split(F.translate(accepted, " :.", "///"), "/").cast("array<int>"), timestamp)

@@ -3,7 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flintmill.functions.columns import ColumnOrName
+from flintmill.functions.columns import ColumnOrName, let
+
+
+def find_pattern(text: ColumnOrName, pattern: str) -> Column:
+    """The first match of a pattern, or null. Inside a condition, ``regexp_substr`` would search twice."""
+    return let(F.regexp_extract(text, pattern, 0), lambda found: F.when(found != "", found))
 
 
 def trim_white_space(text: ColumnOrName) -> Column:

@@ -17,7 +17,7 @@ from flintmill.operators.tile_scoring import DOT
 from flintmill.workspace import StoredTable, materialize, store
 
 
-def silhouette_by_group(df: DataFrame, group: str, features: Sequence[str], max_inline_groups: int = 256) -> DataFrame:
+def silhouette_by_group(df: DataFrame, group: str, features: Sequence[str], max_inline_groups: int = 32) -> DataFrame:
     """Each group's ``members`` and mean ``silhouette``, beside the ``overall`` mean. Null is not a group.
 
     With up to ``max_inline_groups`` groups every task holds all the centres; with more, a tiled vector search

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from flintmill.operators.relational import cached, group_count
 from flintmill.operators.sampling import assign_folds
+from flintmill.workspace import checkpointed
 
 # Models keep something for every class in one process, so a label must not have more values than this.
 MAX_CLASSES = 1000
@@ -29,9 +30,13 @@ def training_tasks(spark: SparkSession, rows: int, cost_per_row: int = 1) -> int
 
 
 def stable_layout(df: DataFrame, keys: Sequence[str], cost_per_row: int = 1) -> DataFrame:
-    """Partition and order rows by key. Seeded fits then draw the same rows again after an executor is lost."""
+    """Partition and order rows by key, so that seeded fits do not depend on how the input was laid out.
+
+    The result is checkpointed. MLlib samples and deals out rows by position, and Spark aborts such a step
+    after losing an executor if the rows come straight from a shuffle.
+    """
     tasks = training_tasks(df.sparkSession, count_training_rows(df), cost_per_row)
-    return df.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    return checkpointed(df.repartition(tasks, *keys).sortWithinPartitions(*keys))
 
 
 def count_training_rows(df: DataFrame) -> int:

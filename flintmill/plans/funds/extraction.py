@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flintmill.concurrency import run_concurrently
-from flintmill.functions.columns import let
 from flintmill.functions.html import visible_markup
 from flintmill.functions.urls import last_segment, path_segment, resolve_link
 from flintmill.operators.joins import lookup_join
@@ -19,30 +18,46 @@ from flintmill.operators.ordering import dedupe_by_key
 from flintmill.plans.funds import pages as layout
 from flintmill.plans.funds.records import RECORD_SCHEMA
 from flintmill.sources.json_files import append_json, scan_json
-from flintmill.workspace import materialize
+from flintmill.workspace import StoredTable, materialize, store
 
 logger = logging.getLogger(__name__)
 
-DETAIL_SECTIONS = {
-    "attributes": layout.attributes_section,
-    "returns": layout.returns_section,
-    "risk_measures": layout.risk_section,
-    "holdings": layout.holdings_section,
+LISTING, DETAIL, CREDIT = "listing", "detail", "credit"
+
+# What can be read from the pages: the kind of page that holds each part, and how it is found in the body.
+PARTS = {
+    "funds": (LISTING, layout.listed_funds),
+    "attributes": (DETAIL, layout.attributes_section),
+    "returns": (DETAIL, layout.returns_section),
+    "risk_measures": (DETAIL, layout.risk_section),
+    "holdings": (DETAIL, layout.holdings_section),
+    "credit": (CREDIT, layout.credit_section),
 }
+DETAIL_SECTIONS = tuple(part for part, (kind, _) in PARTS.items() if kind == DETAIL)
+SECTIONS = (*DETAIL_SECTIONS, "credit")
 LISTING_COLUMNS = ("name", "link", "rating", "category", "category_code", "asset_value", "expense_ratio")
 ATTRIBUTES = ("fund_house", "risk", "risk_grade", "return_grade")
 
 _PAGE = ("page_id", "run_date", "url")
 
 
-def extract_listing(pages: DataFrame) -> DataFrame:
-    """One row for each fund in the day's last readable fetch of every listing."""
+def parse_pages(pages: DataFrame, parts: Sequence[str] = tuple(PARTS)) -> DataFrame:
+    """One row for each successful fetch that holds any of the parts, with a column for each part.
+
+    A part is null on pages of other kinds, so one scan serves them all.
+    """
+    wanted = {part: PARTS[part] for part in parts}
+    kinds = sorted({kind for kind, _ in wanted.values()})
+    fetched = pages.where(F.col("kind").isin(kinds) & (F.col("status") == 200) & F.col("body").isNotNull())
+    visible = fetched.withColumn("body", F.when(_is(DETAIL), visible_markup("body")).otherwise(F.col("body")))
+    return visible.select(
+        *_PAGE, "kind", *[F.when(_is(kind), read("body")).alias(part) for part, (kind, read) in wanted.items()]
+    )
 
-    def funds_if_readable(markup: Column) -> Column:
-        return F.when(markup.isNotNull(), F.array(layout.listed_funds(markup)))
 
-    funds = F.explode(let(layout.listing_markup("body"), funds_if_readable))
-    listings = _latest(_fetched(pages, "listing").select(*_PAGE, funds.alias("funds")), "url")
+def listing_rows(parsed: DataFrame) -> DataFrame:
+    """One row for each fund in the day's last readable fetch of every listing."""
+    listings = _latest(parsed.where(F.col("funds").isNotNull()).select(*_PAGE, "funds"), "url")
     return listings.select(*_PAGE, F.inline("funds")).select(
         "page_id",
         "row_no",
@@ -53,24 +68,21 @@ def extract_listing(pages: DataFrame) -> DataFrame:
     )
 
 
-def extract_details(pages: DataFrame, sections: Sequence[str] = tuple(DETAIL_SECTIONS)) -> DataFrame:
-    """One row for each fetch of a detail page, with a column for each of the sections."""
-    visible = _fetched(pages, "detail").select(*_PAGE, visible_markup("body").alias("markup"))
-    return visible.select(*_PAGE, *[DETAIL_SECTIONS[name]("markup").alias(name) for name in sections])
-
-
-def extract_credit_mix(pages: DataFrame) -> DataFrame:
-    """One row for each fetch of a credit chart, with the section ``credit``."""
-    return _fetched(pages, "credit").select(*_PAGE, layout.credit_section("body").alias("credit"))
+def assemble_records(parsed: DataFrame) -> DataFrame:
+    """Give each listed fund the day's last detail and credit page. A gap empties only its own fields."""
 
+    def last_fetches(kind: str, address: str, value: Column, *sections: str) -> StoredTable:
+        fetches = parsed.where(_is(kind)).select("page_id", "run_date", value.alias(address), *sections)
+        return store(_latest(fetches, address).drop("page_id"))
 
-def assemble_records(listing: DataFrame, details: DataFrame, credit: DataFrame) -> DataFrame:
-    """Give each listed fund the day's last detail and credit page. A gap empties only its own fields."""
-    last_details = _latest(details.withColumnRenamed("url", "detail_url"), "detail_url").drop("page_id")
-    last_credit = _latest(credit.withColumn("fund_id", last_segment("url")), "fund_id").drop("page_id", "url")
-    funds = lookup_join(listing, last_details, ["run_date", "detail_url"])
-    funds = lookup_join(funds, last_credit, ["run_date", "fund_id"])
-    states = F.array(*[f"{section}.state" for section in (*DETAIL_SECTIONS, "credit")])
+    details, credit = run_concurrently(
+        parsed.sparkSession,
+        lambda: last_fetches(DETAIL, "detail_url", F.col("url"), *DETAIL_SECTIONS),
+        lambda: last_fetches(CREDIT, "fund_id", last_segment("url"), "credit"),
+    )
+    funds = lookup_join(listing_rows(parsed), credit, ["run_date", "fund_id"])
+    funds = lookup_join(funds, details, ["run_date", "detail_url"])
+    states = F.array(*[f"{section}.state" for section in SECTIONS])
     return funds.select(
         "page_id",
         "row_no",
@@ -87,15 +99,10 @@ def assemble_records(listing: DataFrame, details: DataFrame, credit: DataFrame)
     )
 
 
-def damaged_sections(details: DataFrame, credit: DataFrame) -> DataFrame:
+def damaged_sections(parsed: DataFrame) -> DataFrame:
     """Each damaged ``section`` with its page, so that the page can be fetched again."""
-
-    def states(extracted: DataFrame, sections: Sequence[str]) -> DataFrame:
-        flat = extracted.select(*_PAGE, *[F.col(f"{section}.state").alias(section) for section in sections])
-        return flat.unpivot(list(_PAGE), list(sections), "section", "state")
-
-    every_section = states(details, list(DETAIL_SECTIONS)).union(states(credit, ["credit"]))
-    return every_section.where(F.col("state") == layout.DAMAGED).drop("state")
+    states = [F.struct(F.lit(section).alias("section"), F.col(f"{section}.state")) for section in SECTIONS]
+    return parsed.select(*_PAGE, F.inline(F.array(*states))).where(F.col("state") == layout.DAMAGED).drop("state")
 
 
 def run_extraction_job(
@@ -107,25 +114,19 @@ def run_extraction_job(
     """
     spark = pages.sparkSession
     on_date = F.col("run_date") == run_date if run_date else F.lit(True)
-    pages = pages.where(on_date)
     logger.info("Fund extraction started for %s.", run_date or "all dates")
-    listing, details, credit = run_concurrently(
-        spark,
-        lambda: materialize(extract_listing(pages)),
-        lambda: materialize(extract_details(pages)),
-        lambda: materialize(extract_credit_mix(pages)),
-    )
+    parsed = materialize(parse_pages(pages.where(on_date)))
     run_concurrently(
         spark,
-        lambda: append_json(assemble_records(listing, details, credit), records_path, ["run_date"]),
-        lambda: append_json(damaged_sections(details, credit), damage_path, ["run_date"]),
+        lambda: append_json(assemble_records(parsed), records_path, ["run_date"]),
+        lambda: append_json(damaged_sections(parsed), damage_path, ["run_date"]),
     )
     logger.info("Fund extraction finished; damaged sections are listed in %s.", damage_path)
     return scan_json(spark, records_path, RECORD_SCHEMA).where(on_date)
 
 
-def _fetched(pages: DataFrame, kind: str) -> DataFrame:
-    return pages.where((F.col("kind") == kind) & (F.col("status") == 200) & F.col("body").isNotNull())
+def _is(kind: str) -> Column:
+    return F.col("kind") == kind
 
 
 def _latest(fetches: DataFrame, address: str) -> DataFrame:

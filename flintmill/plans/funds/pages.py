@@ -23,13 +23,11 @@ OK, MISSING, DAMAGED = "ok", "missing", "damaged"
 TOP_HOLDINGS = 11
 
 
-def listing_markup(body: ColumnOrName) -> Column:
-    """The HTML inside a listing response; null unless the body is well-formed JSON with a string there."""
-    return variant_string(decode_json(body, StructType().add("html_data", VariantType()))["html_data"])
+def listed_funds(body: ColumnOrName) -> Column:
+    """The funds in a listing response; null unless it is well-formed JSON with a string under ``html_data``.
 
-
-def listed_funds(markup: Column) -> Column:
-    """The funds in a listing's table. Adverts and other rows without ten cells and two links are passed over."""
+    Adverts and other rows of that HTML's table that lack ten cells and two links are passed over.
+    """
 
     def fund(cells: Column, row_no: Column) -> Column:
         fund_link, category_link = first_element(cells[1], "a"), first_element(cells[4], "a")
@@ -46,8 +44,11 @@ def listed_funds(markup: Column) -> Column:
         )
         return F.when(F.size(cells) >= 10, F.when(fund_link.isNotNull() & category_link.isNotNull(), fields))
 
-    rows = cell_grid(first_element(visible_markup(markup), "tbody"))
-    return F.filter(F.transform(rows, fund), lambda listed: listed.isNotNull())
+    def funds(markup: Column) -> Column:
+        rows = cell_grid(F.coalesce(first_element(visible_markup(markup), "tbody"), F.lit("")))
+        return F.when(markup.isNotNull(), F.array_compact(F.transform(rows, fund)))
+
+    return let(variant_string(decode_json(body, StructType().add("html_data", VariantType()))["html_data"]), funds)
 
 
 def attributes_section(markup: ColumnOrName) -> Column:

@@ -140,40 +140,38 @@ def fund_rank_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fund_listing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row for each fund in the stored listings."""
-    return extraction.extract_listing(_pages(spark, data_dir))
+    return extraction.listing_rows(_parsed_pages(spark, data_dir, "funds"))
 
 
 def fund_page_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fund house, risk and grades from each stored detail page."""
-    return _detail_section(spark, data_dir, "attributes").select("page_id", "state", "content.*")
+    return _section(spark, data_dir, "attributes").select("page_id", "state", "content.*")
 
 
 def fund_page_returns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trailing returns of the fund and its category from each stored detail page."""
-    return _fund_and_category(_detail_section(spark, data_dir, "returns"))
+    return _fund_and_category(_section(spark, data_dir, "returns"))
 
 
 def fund_page_risk_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk measures of the fund and its category from each stored detail page."""
-    return _fund_and_category(_detail_section(spark, data_dir, "risk_measures"))
+    return _fund_and_category(_section(spark, data_dir, "risk_measures"))
 
 
 def fund_page_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top holdings, in page order, from each stored detail page."""
     holdings = F.coalesce("content", F.array()).alias("top_holdings")
-    return _detail_section(spark, data_dir, "holdings").select("page_id", "state", holdings)
+    return _section(spark, data_dir, "holdings").select("page_id", "state", holdings)
 
 
 def fund_credit_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The credit grades and their portfolio shares from each stored chart response."""
-    charts = extraction.extract_credit_mix(_pages(spark, data_dir))
-    return charts.select("page_id", "credit.state", *_grades_and_shares("credit.content"))
+    return _section(spark, data_dir, "credit").select("page_id", "state", *_grades_and_shares("content"))
 
 
 def fund_damaged_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sections of stored pages that are incomplete, as a list of what to fetch again."""
-    pages = _pages(spark, data_dir)
-    return extraction.damaged_sections(extraction.extract_details(pages), extraction.extract_credit_mix(pages))
+    return extraction.damaged_sections(_parsed_pages(spark, data_dir, *extraction.SECTIONS))
 
 
 def fund_extraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,6 +215,10 @@ def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "fund_pages", spread=True)
 
 
+def _parsed_pages(spark: SparkSession, data_dir: str, *parts: str) -> DataFrame:
+    return extraction.parse_pages(_pages(spark, data_dir), parts)
+
+
 def _credit_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     shares = F.col("credit_rating")
     return _records(spark, data_dir).select(
@@ -224,8 +226,8 @@ def _credit_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _detail_section(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
-    return extraction.extract_details(_pages(spark, data_dir), [section]).select("page_id", f"{section}.*")
+def _section(spark: SparkSession, data_dir: str, section: str) -> DataFrame:
+    return _parsed_pages(spark, data_dir, section).select("page_id", f"{section}.*")
 
 
 def _fund_and_category(section: DataFrame) -> DataFrame:

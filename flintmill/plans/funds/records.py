@@ -1,6 +1,7 @@
 """The nested fund record, and its flat forms."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from flintmill.operators.cleaning import zero_missing
@@ -11,6 +12,12 @@ HORIZONS = ("1y", "3y", "5y", "7y", "10y")
 RISK_MEASURES = ("mean", "std_dev", "sharpe", "sortino", "beta", "alpha")
 LABEL_COLUMNS = ("category", "category_code", "fund_house", "risk", "risk_grade", "return_grade")
 
+_NUMBER_GROUPS = {
+    "fund_growth": HORIZONS,
+    "cat_growth": HORIZONS,
+    "fund_risk": RISK_MEASURES,
+    "category_risk": RISK_MEASURES,
+}
 _RETURNS = "struct<" + ", ".join(f"`{horizon}`: double" for horizon in HORIZONS) + ">"
 _RISK = "struct<" + ", ".join(f"{measure}: double" for measure in RISK_MEASURES) + ">"
 
@@ -29,8 +36,12 @@ RECORD_SCHEMA = f"""
 
 
 def flatten_funds(records: DataFrame) -> DataFrame:
-    """One column for each nested field and for the AAA and AA shares. Missing numbers become 0."""
-    flat = flatten_nested(lift_map_keys(records, "credit_rating", {"AAA": "aaa", "AA": "aa"}))
+    """One column for each nested field and for the AAA and AA shares. Missing numbers become 0.
+
+    Nested fields come in their declared order, whatever order the input has them in.
+    """
+    ordered = {group: F.struct(*[f"{group}.`{name}`" for name in names]) for group, names in _NUMBER_GROUPS.items()}
+    flat = flatten_nested(lift_map_keys(records.withColumns(ordered), "credit_rating", {"AAA": "aaa", "AA": "aa"}))
     return zero_missing(flat, measure_columns(flat))
 
 

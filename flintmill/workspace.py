@@ -20,7 +20,7 @@ from flintmill.filesystem import folder_bytes, join_path, make_transient_folder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
-_run_folders_lock = threading.Lock()
+_run_folders_lock = threading.RLock()
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class StoredTable:
         """Some of the stored rows. The size of the whole remains their bound."""
         return StoredTable(self.rows.where(condition), self.folder)
 
-    def partition(self, column: str, value: int) -> StoredTable:
+    def partition(self, column: str, value: int | str) -> StoredTable:
         """One partition of a table that was stored with ``partition_by=column``."""
         rows = self.rows.where(F.col(column) == value).drop(column)
         return StoredTable(rows, join_path(self.folder, f"{column}={value}"))
@@ -61,13 +61,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return store(df).rows
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` with their lineage cut, in the very partitions and order that they have now."""
+    context = df.sparkSession.sparkContext
+    with _run_folders_lock:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(scratch_folder(df.sparkSession, "checkpoints"))
+    return df.checkpoint()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path that every executor can reach. What is written there goes when the application ends."""
-    root = shared_root(spark)
-    run = (spark.sparkContext.applicationId, root)
+    run = (spark.sparkContext.applicationId, spark.conf.get(SHARED_FOLDER_SETTING, ""))
     with _run_folders_lock:
         if run not in _run_folders:
-            _run_folders[run] = make_transient_folder(spark, root, f"flintmill-{uuid.uuid4().hex}")
+            _run_folders[run] = make_transient_folder(spark, shared_root(spark), f"flintmill-{uuid.uuid4().hex}")
     return join_path(_run_folders[run], f"{purpose}-{uuid.uuid4().hex}")
 
 

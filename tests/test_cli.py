@@ -2,16 +2,27 @@
 
 import csv
 import datetime
+import inspect
 import json
+import re
+import shlex
+import tempfile
+from pathlib import Path
 
 import pytest
 
 from flintmill import cli
+from flintmill.cli.batch_jobs import BATCH_JOBS
+from flintmill.cli.stream_jobs import STREAM_JOBS
 from flintmill.plans.documents import sql as documents_sql
 from flintmill.plans.funds import sql as funds_sql
+from flintmill.plans.named import named_queries
+from flintmill.plans.products.queries import similar_products
+from flintmill.plans.travel import sql as travel_sql
+from flintmill.plans.travel.feeds import read_ingested
 from flintmill.sources.json_files import append_json
 from flintmill.sources.tables import load_table
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows
 
 
 def test_the_command_line_overrides_the_configuration_file(tmp_path):
@@ -57,3 +68,53 @@ def test_one_day_is_ranked_from_json_into_one_report_file(spark, awkward_dir, tm
 def test_a_named_query_is_run_on_a_folder_of_tables(spark, awkward_dir, tmp_path):
     cli.main(f"query --name word_count --tables {awkward_dir} --result {tmp_path}/words".split())
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/words"), documents_sql.WORD_COUNTS, awkward_dir)
+
+
+def run_job(spark, tmp_path, command):
+    """The result of a batch job, as written by --result."""
+    result = tempfile.mkdtemp(dir=tmp_path) + "/result"
+    cli.main([*shlex.split(command), "--result", result])
+    return spark.read.parquet(result)
+
+
+@pytest.mark.parametrize("job", [*BATCH_JOBS.jobs, *STREAM_JOBS.jobs], ids=lambda job: job.name)
+def test_every_job_declares_the_options_that_it_reads(job):
+    needed = [option for option in job.options if option.settings.get("required")]
+    values = [f"--{option.name}={option.settings.get('choices', ['1'])[0]}" for option in needed]
+    args = cli.parse_arguments([job.name, *values])
+    assert set(re.findall(r"args\.(\w+)", inspect.getsource(job.run))) <= vars(args).keys()
+
+
+def test_the_documentation_lists_every_named_query():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", page, re.MULTILINE)) == named_queries().keys()
+
+
+def test_a_catalogue_is_loaded_updated_from_a_stream_and_searched(spark, awkward_dir, tmp_path):
+    append_json(load_table(spark, awkward_dir, "products"), f"{tmp_path}/products", compression="gzip")
+    load_table(spark, awkward_dir, "product_vectors").write.parquet(f"{tmp_path}/updates")
+    catalog = f"--catalog {tmp_path}/catalog"
+    run_job(spark, tmp_path, f"load-catalog --products {tmp_path}/products {catalog}")
+    cli.main(f"upsert-vectors --updates {tmp_path}/updates {catalog} --checkpoint {tmp_path}/checkpoint".split())
+
+    (record,) = run_job(spark, tmp_path, f"find-products {catalog} --value p1").collect()
+    assert (record.main_category, record.model_version) == ("Single", "old")
+
+    expected = similar_products(spark, awkward_dir).where("position <= 2")
+    asin = expected.where("position = 2").orderBy("score").tail(1)[0].asin
+    similar = run_job(spark, tmp_path, f"find-similar {catalog} --asin {asin} --size 2")
+    assert_same_rows(similar.select("asin", "score"), expected.where(expected.asin == asin)["asin", "score"].collect())
+
+
+def test_sql_runs_over_named_views(spark, awkward_dir, tmp_path):
+    command = f"sql --view bids={awkward_dir}/auction_bids.parquet --query 'SELECT item FROM bids WHERE auctionid = 5'"
+    assert run_job(spark, tmp_path, command).collect() == [("no price",)]
+
+
+def test_travel_entries_go_through_a_topic_into_files(spark, awkward_dir, tmp_path):
+    load_table(spark, awkward_dir, "travel_feeds").write.parquet(f"{tmp_path}/responses")
+    topic = f"--topic {tmp_path}/topic"
+    cli.main(f"publish-travel --responses {tmp_path}/responses {topic} --checkpoint {tmp_path}/published".split())
+    cli.main(f"ingest-travel {topic} --entries {tmp_path}/entries --checkpoint {tmp_path}/ingested".split())
+    entries = read_ingested(spark, f"{tmp_path}/entries").drop("msg_offset")
+    assert_matches_sql(entries, f"SELECT pid, address, timefrom, timeto FROM ({travel_sql.ENTRIES})", awkward_dir)

@@ -3,6 +3,7 @@
 import datetime
 import math
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -82,6 +83,23 @@ def test_a_vector_is_whole_and_finite(spark):
     check(spark, arrays.is_vector("x", 2), cases, "array<float>")
 
 
+@pytest.mark.parametrize("length", [2, 300])
+def test_vector_arithmetic_at_any_length(spark, length):
+    left, right = [3.0, 4.0] * (length // 2), [1.0] * length
+    measures = F.array(
+        arrays.dot_product("x.a", "x.b", length),
+        arrays.squared_distance("x.a", "x.b", length),
+        arrays.norm("x.b", length),
+    )
+    expected = [7 * length / 2, 13 * length / 2, math.sqrt(length)]
+    check(spark, measures, [({"a": left, "b": right}, expected)], "struct<a: array<float>, b: array<float>>")
+
+
+def test_non_finite_elements_become_zero(spark):
+    cases = [([1.0, 2.0], [1.0, 2.0]), ([NAN, 2.0], [0.0, 2.0]), ([-INF, 2.0], [0.0, 2.0]), ([], [])]
+    check(spark, arrays.zero_non_finite("x"), cases, "array<double>")
+
+
 def test_day_first_times(spark):
     cases = {
         "1/2/2025": datetime.datetime(2025, 2, 1),

@@ -75,6 +75,7 @@ def test_extracted_funds_are_ranked_within_their_day(spark, awkward_dir):
 
 
 def test_pages_are_filtered_at_the_scan_and_parsed_in_place(spark, sample_dir):
-    plan = physical_plan(extraction.extract_details(load_table(spark, sample_dir, "fund_pages")))
+    pages = load_table(spark, sample_dir, "fund_pages")
+    plan = physical_plan(extraction.parse_pages(pages, extraction.DETAIL_SECTIONS))
     assert "EqualTo(kind,detail), EqualTo(status,200)" in plan
     assert "Exchange" not in plan and "Python" not in plan

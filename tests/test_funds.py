@@ -5,9 +5,10 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flintmill.plans.funds import queries, ranking, segmentation, sql
-from flintmill.plans.funds.records import HORIZONS
+from flintmill.plans.funds.records import HORIZONS, flatten_funds
 from flintmill.sources.tables import literal_table, load_table
 from tests.baselines import squared_distances, stands_near
 from tests.support import assert_matches_sql, physical_plan, read_rows, sql_cases
@@ -117,3 +118,19 @@ def test_the_rank_model_is_linear_and_explains_held_out_funds(features, points):
     inputs = np.delete(points, features.names.index("total_rank"), axis=1)
     assert predictions == pytest.approx(inputs @ regression.model.coefficients.toArray() + regression.model.intercept)
     assert np.mean((ranks - predictions)[splits == "test"] ** 2) < 0.1 * ranks[splits == "test"].var()
+
+
+def test_the_order_of_nested_fields_does_not_matter(spark, awkward_dir):
+    funds = load_table(spark, awkward_dir, "fund_records")
+    backwards = F.struct(*[F.col("fund_growth")[horizon].alias(horizon) for horizon in reversed(HORIZONS)])
+    assert_matches_sql(flatten_funds(funds.withColumn("fund_growth", backwards)), sql.FLAT_FUNDS, awkward_dir)
+
+
+def test_segments_and_the_rank_model_cope_with_infinite_measures(spark, awkward_dir):
+    centres = queries.fund_segment_centres(spark, awkward_dir).toPandas()
+    assert len(centres) == 3 * 44 and np.isfinite(centres["value"]).all()
+    assert centres.groupby("cluster")["members"].first().sum() == len(read_rows(awkward_dir, "fund_records"))
+
+    terms = dict(queries.fund_rank_coefficients(spark, awkward_dir).collect())
+    assert set(terms) == {"intercept", *centres["feature"]} - {"total_rank"}
+    assert np.isfinite(list(terms.values())).all()

@@ -10,7 +10,7 @@ import pytest
 from flintmill.ml import classifiers
 from flintmill.plans.headlines import classification, queries, sql
 from flintmill.sources.csv_files import write_csv
-from flintmill.sources.tables import load_table
+from flintmill.sources.tables import literal_table, load_table
 from tests.baselines import squared_distances
 from tests.support import assert_matches_sql, read_rows, sql_cases
 
@@ -87,3 +87,14 @@ def test_the_comparison_covers_every_vector_form(spark, sample_dir, tmp_path):
     commonest = 100 * max(categories.values()) / categories.total()
     accuracies = [row.accuracy_pct for row in report[::2]]
     assert min(accuracies) >= commonest - 6 and max(accuracies) >= commonest + 5
+
+
+def test_any_two_categories_count_as_two_classes(spark, tmp_path):
+    """The titles are made up for the test."""
+    titles = {"b": "Shares fall as banks merge", "t": "New phone gets faster chip", "junk": "Unusable"}
+    rows = [(number, title, None, category) for number, (category, title) in enumerate([*titles.items()] * 40)]
+    write_csv(literal_table(spark, rows, classification.HEADLINE_SCHEMA), str(tmp_path / "headlines"))
+    families = [replace(classifiers.LINEAR_SVC, grid={"maxIter": (5,)}), replace(classifiers.NAIVE_BAYES, grid={})]
+    report = classification.run_classification_job(spark, str(tmp_path / "headlines"), families)
+    hashed = report.where("vectorizer = 'hashed_counts'").select("classifier", "skipped", "used_rows", "accuracy_pct")
+    assert hashed.collect() == [("linear_svc", False, 80, 100), ("naive_bayes", False, 80, 100)]

@@ -2,6 +2,7 @@
 
 import logging
 import math
+from collections import Counter
 from dataclasses import replace
 
 import numpy as np
@@ -113,3 +114,20 @@ def test_importances_sum_to_one_and_favour_telling_features(spark, sample_dir):
     importances = queries.heart_feature_importances(spark, sample_dir).toPandas()
     assert importances.groupby("model")["importance"].sum().tolist() == pytest.approx([1, 1, 1])
     assert not set(importances.query("position == 1")["feature"]) & {"fbs", "restecg", "chol"}
+
+
+@pytest.mark.parametrize("query", [queries.heart_perceptron_predictions, queries.heart_decision_tree_predictions])
+def test_other_models_stay_within_reach_of_the_logistic_one(spark, sample_dir, exams, query):
+    assert confusion(held_out_rows(query(spark, sample_dir)), "target").accuracy >= converged_accuracy(exams) - 0.07
+
+
+def test_a_saved_model_predicts_incomplete_exams_too(spark, awkward_dir):
+    predicted = dict(queries.heart_saved_model_predictions(spark, awkward_dir).collect())
+    assert predicted.keys() == {exam["exam_id"] for exam in read_rows(awkward_dir, "heart_records")}
+    assert set(predicted.values()) == {0, 1}
+    usable = queries.heart_logistic_predictions(spark, awkward_dir).collect()
+    assert all(predicted[row.exam_id] == row.prediction for row in usable)
+
+    pairs = queries.heart_prediction_breakdown(spark, awkward_dir).where("breakdown = 'target_prediction'").collect()
+    held_out = Counter((row.target, row.prediction) for row in usable if row.split == "test")
+    assert {(row.target, row.prediction): row.exams for row in pairs} == held_out

@@ -33,6 +33,14 @@ def test_identical_rows_of_a_hot_key_are_spread_over_the_tasks(spark, large_tabl
     assert max(rows for _, rows, _ in tasks) < 24_000 / 5
 
 
+def test_a_hot_key_keeps_all_its_lookup_rows(spark, large_table_plans):
+    facts = spark.range(400, numPartitions=8).withColumn("key", F.least("id", F.lit(1)))
+    lookup = literal_table(spark, [(0, "a", 1), (1, "b", 399), (1, "c", 399)], "key bigint, label string, facts bigint")
+    joined = lookup_join(facts, lookup, ["key"], frequency="facts")
+    assert joined.columns == ["id", "key", "label"]
+    assert_same_rows(joined.groupBy("label").count(), [("a", 1), ("b", 399), ("c", 399)])
+
+
 def test_an_outer_lookup_is_refused(spark):
     with pytest.raises(ValueError, match="full"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")

@@ -26,6 +26,10 @@ def test_csv_folders_are_described(spark, awkward_dir, tmp_path):
     assert_same_rows(files.describe_csv_folders(spark, folders), expected)
 
 
+def test_a_folder_without_files_has_no_columns(spark, tmp_path):
+    assert files.describe_csv_folders(spark, {"empty": str(tmp_path)}).collect() == []
+
+
 def test_raw_csv_is_queried_as_text(spark, awkward_dir, tmp_path):
     query = "SELECT c1, c3, c7 FROM raw_lines WHERE c0 IN ('Rank', '1', '4')"
     found = files.query_raw_csv(spark, landed_folder(awkward_dir, "games", tmp_path), 11, query)

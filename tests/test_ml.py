@@ -14,7 +14,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from flintmill.ml import classifiers, training
-from flintmill.ml.clustering import sweep_cluster_count
+from flintmill.ml.clustering import cluster_kmeans, sweep_cluster_count
 from flintmill.ml.features import FeatureScaler, prepare_features
 from flintmill.ml.metrics import confusion, exact_auc, regression_scores
 from flintmill.ml.naive_bayes import fit_term_naive_bayes
@@ -87,6 +87,28 @@ def test_a_shortened_ensemble_equals_one_that_stopped_there(checkerboard):
     assert shortened.featureImportances == short.featureImportances
 
 
+def test_a_converged_model_serves_only_the_limits_that_it_stayed_within(checkerboard):
+    with training.training_set(checkerboard, ["id"]) as rows:
+        converged = classifiers.LOGISTIC.fit(rows, {"maxIter": 100})
+        needed = converged.summary.totalIterations
+        limited = classifiers.LOGISTIC.fit(rows, {"maxIter": needed})
+    assert classifiers.if_converged(converged, {"maxIter": needed}) is converged
+    assert classifiers.if_converged(converged, {"maxIter": needed - 1}) is None
+    assert limited.coefficients.toArray() == pytest.approx(converged.coefficients.toArray())
+
+
+def test_a_single_row_is_fitted_without_trials(blobs):
+    with training.training_set(blobs.where("id = 1"), ["id"]) as rows:
+        tuned = cross_validate(classifiers.DECISION_TREE, rows)
+    assert not tuned.trials and tuned.model.transform(blobs).first().prediction == 1
+
+
+def test_training_rows_are_laid_out_alike_and_no_longer_depend_on_a_shuffle(blobs):
+    first, second = (training.stable_layout(table.select("id"), ["id"]) for table in (blobs, blobs.repartition(7)))
+    assert first.collect() == second.collect()
+    assert "Exchange" not in physical_plan(second)
+
+
 def test_binary_families_are_skipped_and_one_vs_rest_stays_in_the_jvm(blobs):
     families = [classifiers.LINEAR_SVC, replace(classifiers.ONE_VS_REST, grid={"regParam": (0.1,)})]
     with training.training_set(blobs, ["id"], classes=3) as rows:
@@ -172,6 +194,11 @@ def test_the_sweep_prefers_the_true_number_of_clusters(blobs):
     assert sorted(sweep[3].members.values()) == [50, 50, 50]
 
 
+def test_identical_rows_form_one_cluster(spark):
+    segmentation = cluster_kmeans(examples(spark, np.full((5, 3), 2.5), [0] * 5), ["id"], k=3)
+    assert segmentation.centres == [[2.5] * 3] and segmentation.members[0] == 5 and segmentation.silhouette is None
+
+
 def test_a_saved_text_pipeline_serves_unlabelled_titles(spark, tmp_path):
     titles = literal_table(spark, [("The U.S. and THEM", "b"), ("x", "e"), ("y", "e")], "title string, kind string")
     text_pipeline("title", "kind", stop_words=["Them"]).fit(titles).save(str(tmp_path / "model"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from flintmill.operators import profiling, relational, reshaping, sampling
 from flintmill.operators.correlation import correlation_matrix
-from flintmill.operators.upsert import upsert_keyed
+from flintmill.operators.upsert import latest_updates, upsert_keyed
 from flintmill.sources.tables import literal_table
 from tests.support import INF, NAN, assert_same_rows
 
@@ -117,3 +117,18 @@ def test_an_upsert_replaces_keeps_and_inserts(spark):
     assert_same_rows(upsert_keyed(once, updates, "key"), expected)
     with pytest.raises(ValueError, match="colour"):
         upsert_keyed(target, updates.withColumn("colour", F.lit("red")), "key")
+
+
+@pytest.mark.parametrize("newest_by", [(), ("version",)])
+def test_merged_batches_have_the_effect_of_upserting_them_in_turn(spark, newest_by):
+    rng, schema = random.Random(13), "key int, stock int, version int"
+
+    def batch():
+        rows = [(key, rng.choice([None, *range(9)]), rng.choice([None, 1, 2])) for key in rng.sample(range(40), 25)]
+        return literal_table(spark, rows, schema)
+
+    target, *batches = (batch() for _ in range(4))
+    at_once = upsert_keyed(target, latest_updates(batches, "key", newest_by), "key", newest_by)
+    for updates in batches:
+        target = upsert_keyed(target, updates, "key", newest_by)
+    assert_same_rows(at_once, target.collect())

@@ -4,12 +4,14 @@ import logging
 import math
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from flintmill.ml.rules import Rule
 from flintmill.plans.passengers import queries, sql, survival
 from flintmill.sources.csv_files import write_csv
-from flintmill.sources.tables import load_table
+from flintmill.sources.tables import literal_table, load_table
 from tests.baselines import logistic_accuracy
-from tests.support import NAN, assert_matches_sql, read_rows, sql_cases
+from tests.support import NAN, assert_matches_sql, assert_same_rows, read_rows, sql_cases
 
 
 @sql_cases(
@@ -61,3 +63,14 @@ def test_rules_see_the_values_as_recorded_and_everyone_is_predicted(spark, awkwa
         matches = {1: passenger["sex"] == "female", 2: sibsp > 3, 3: age < 6, 4: fare >= 200, 6: age > 20}
         assert row.rule_no == max((number for number, holds in matches.items() if holds), default=None)
         assert row.prediction in ((rules[row.rule_no - 1].result,) if row.rule_no else (0, 1))
+
+
+def test_held_out_scores_leave_out_the_training_rows(spark):
+    rows = [("test", 1, 0.9, 1), ("test", 1, 0.4, 0), ("test", 0, 0.6, 1), ("test", 0, 0.1, 0), ("train", 0, 1.0, 1)]
+    predictions = literal_table(spark, rows, "split string, survived int, probability double, prediction int")
+    assert survival.held_out_scores(predictions.withColumn("model", F.lit("m"))).collect() == [("m", 4, 0.5, 0.75)]
+
+
+def test_both_scorers_are_listed_without_passengers(spark, sample_dir, tmp_path):
+    load_table(spark, sample_dir, "passengers").limit(0).write.parquet(str(tmp_path / "passengers.parquet"))
+    assert_same_rows(queries.area_under_roc(spark, str(tmp_path)), [("fare", 0, 0, None), ("female", 0, 0, None)])
