@@ -10,10 +10,13 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flintmill.cli.batch_jobs import BATCH_JOBS
 from flintmill.cli.stream_jobs import STREAM_JOBS
+from flintmill.filesystem import require_new
 from flintmill.session import build_session
 
 _ROWS_SHOWN = 50
@@ -24,11 +27,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parse_arguments(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flintmill").setLevel(logging.INFO)
-    result = args.run(build_session(f"flintmill {args.job}", args.master), args)
+    try:
+        _run(build_session(f"flintmill {args.job}", args.master), args)
+    except (AnalysisException, FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(f"flintmill {args.job}: {error}") from error
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    result_path = getattr(args, "result", None)
+    if result_path:
+        require_new(spark, result_path)
+    result = args.run(spark, args)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
-    elif args.result:
-        result.write.parquet(args.result)
+    elif result_path:
+        result.write.parquet(result_path)
     else:
         result.show(_ROWS_SHOWN, truncate=60)
 

@@ -22,6 +22,7 @@ from flintmill.sources.views import sql_over_views
 BATCH_JOBS = JobGroup(optional("result", "new folder for the whole result as Parquet; by default some rows are shown"))
 job = BATCH_JOBS.job
 
+_ASIN = required("asin", "id of the product")
 _CATALOG = required("catalog", "folder of the catalogue")
 _EXAMS = required("exams", "CSV exams")
 _PRODUCTS = required("products", "JSON products, gzipped or not")
@@ -100,21 +101,28 @@ def recommend(spark: SparkSession, args: Namespace) -> DataFrame:
     return recommendation.run_recommendation_job(spark, args.products, args.reviews, args.catalog)
 
 
+@job(_CATALOG, _ASIN)
+def fetch_product(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch one catalogue record by its id."""
+    return catalog.fetch_record(spark, args.catalog, args.asin)
+
+
 @job(
     _CATALOG,
     required("value", "keyword to match exactly"),
-    optional("field", "column to match; by default the product id", default="asin"),
+    optional("field", "column to match; by default the main category", default="main_category"),
     optional("size", "most records to return", type=int, default=10),
 )
 def find_products(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Fetch catalogue records by id or by exact keyword."""
-    return catalog.lookup_records(catalog.open_catalog(spark, args.catalog).read(), args.field, args.value, args.size)
+    """Fetch catalogue records by exact keyword."""
+    records = catalog.existing_catalog(spark, args.catalog).read()
+    return catalog.lookup_records(records, args.field, args.value, args.size)
 
 
-@job(_CATALOG, required("asin", "id of the product"), optional("size", "products to list", type=int, default=5))
+@job(_CATALOG, _ASIN, optional("size", "products to list", type=int, default=5))
 def find_similar(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the products most like one product, from the catalogue's stored vectors."""
-    records = catalog.open_catalog(spark, args.catalog).read()
+    records = catalog.existing_catalog(spark, args.catalog).read()
     return recommendation.describe_similar(records, args.size, F.col("asin") == args.asin).orderBy("position")
 
 

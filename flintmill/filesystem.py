@@ -20,12 +20,18 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def require_new(spark: SparkSession, location: str) -> None:
+    """Raise ``FileExistsError`` now, rather than when hours of work are about to be written there."""
+    file_system, path = _locate(spark, location)
+    if file_system.exists(path):
+        raise FileExistsError(f"{location} exists already.")
+
+
 def make_transient_folder(spark: SparkSession, parent: str, name: str) -> str:
     """Create a folder that must not exist yet, and have it removed when the application ends."""
     folder = join_path(parent, name)
+    require_new(spark, folder)
     file_system, path = _locate(spark, folder)
-    if file_system.exists(path):
-        raise FileExistsError(folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder

@@ -30,8 +30,8 @@ _ENDED_BY = {
 
 
 def visible_markup(html: ColumnOrName) -> Column:
-    """The page without comments, scripts and styles, any of which may quote tables that are not shown."""
-    hidden = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z))"
+    """The page without declarations, comments, scripts and styles, which may quote tables that are not shown."""
+    hidden = rf"(?is)<(?:!--.*?(?:-->|\z)|(script|style){_NAME_END}.*?(?:</\1\s*>|\z)|[!?][^>]*+>)"
     return F.regexp_replace(html, hidden, "")
 
 

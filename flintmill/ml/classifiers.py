@@ -22,7 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flintmill.ml.training import TrainingSet
+from flintmill.ml.training import TrainingSet, concurrent_fits
 
 Setting = Mapping[str, float]
 
@@ -50,7 +50,8 @@ class Family:
 
     def fit(self, training: TrainingSet, setting: Setting, without_fold: int | None = None) -> Model:
         """Fit one setting to all training rows, or to all but one fold."""
-        return self.build(training, **setting).fit(training.without_fold(without_fold))
+        with training.fit_slots:
+            return self.build(training, **setting).fit(training.without_fold(without_fold))
 
 
 class HighestMargin(OneVsRestModel):
@@ -95,7 +96,8 @@ def _logistic(training: TrainingSet, **setting: float) -> Estimator:
 
 
 def _one_vs_rest(training: TrainingSet, **setting: float) -> Estimator:
-    return LogisticOneVsRest(classifier=LogisticRegression(**setting), parallelism=min(training.classes, 4))
+    room = concurrent_fits(training.rows.sparkSession, sum(training.fold_sizes))
+    return LogisticOneVsRest(classifier=LogisticRegression(**setting), parallelism=min(room, 4))
 
 
 def _linear_svc(training: TrainingSet, **setting: float) -> Estimator:

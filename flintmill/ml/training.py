@@ -4,6 +4,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Semaphore
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,11 @@ def training_tasks(spark: SparkSession, rows: int, cost_per_row: int = 1) -> int
     return max(2, worthwhile, math.ceil(rows / _MAX_ROWS_PER_TASK))
 
 
+def concurrent_fits(spark: SparkSession, rows: int) -> int:
+    """How many copies of the rows the cluster has room for. Small fits run side by side, large ones in turn."""
+    return max(1, _MAX_ROWS_PER_TASK * spark.sparkContext.defaultParallelism // rows)
+
+
 def stable_layout(df: DataFrame, keys: Sequence[str], cost_per_row: int = 1) -> DataFrame:
     """Partition and order rows by key, so that seeded fits do not depend on how the input was laid out.
 
@@ -59,12 +65,16 @@ def class_counts(df: DataFrame, label: str) -> dict[object, int]:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows of ``features``, ``label`` and ``fold``, with the numbers of features, classes and fold rows."""
+    """Cached rows of ``features``, ``label`` and ``fold``, with the numbers of features, classes and fold rows.
+
+    Every fit caches its own copy of the rows, so it must hold one of the ``fit_slots`` while it runs.
+    """
 
     rows: DataFrame
     features: int
     classes: int
     fold_sizes: Sequence[int]
+    fit_slots: Semaphore
 
     def fold(self, number: int) -> DataFrame:
         """The rows of one fold."""
@@ -86,4 +96,6 @@ def training_set(
     examples = assign_folds(stable_layout(labelled, keys), keys, folds, seed)
     with cached(examples.select("features", "label", "fold")) as held:
         sizes = dict(held.groupBy("fold").count().collect())
-        yield TrainingSet(held, held.first().features.size, classes, [sizes.get(fold, 0) for fold in range(folds)])
+        fold_sizes = [sizes.get(fold, 0) for fold in range(folds)]
+        slots = Semaphore(concurrent_fits(df.sparkSession, sum(fold_sizes)))
+        yield TrainingSet(held, held.first().features.size, classes, fold_sizes, slots)

@@ -1,8 +1,8 @@
 """Choose a classifier's setting by cross-validation, and compare tuned classifiers on held-out rows.
 
 MLlib's ``CrossValidator`` works through the folds one after another, fits every setting from scratch, and
-keeps one number for each. Here all fits run side by side, settings that differ only in their length share one
-fit, and every fold's confusion counts are kept.
+keeps one number for each. Here as many fits run side by side as there is room for, settings that differ only in
+their length share one fit, and every fold's confusion counts are kept.
 """
 
 from collections.abc import Callable, Sequence

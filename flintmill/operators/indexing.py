@@ -7,7 +7,7 @@ customer ids. The dictionary here is built, stored and applied by Spark.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintmill.operators.joins import lookup_join
@@ -37,6 +37,10 @@ class StringDictionary:
         """Add, as ``name``, the value of ``column`` that the numbers in ``index`` stand for."""
         return lookup_join(df, self._section(column, name, index), [index], frequency="_rows")
 
+    def save(self, path: str) -> None:
+        """Write the entries to a new folder, so that later runs can encode their rows in the same way."""
+        self.entries().write.parquet(path)
+
     def _section(self, column: str, value_name: str, index_name: str) -> StoredTable:
         return self.table.partition("column_number", self.columns.index(column)).select(
             F.col("value").alias(value_name), F.col("index").alias(index_name), F.col("rows").alias("_rows")
@@ -53,3 +57,11 @@ def index_strings(df: DataFrame, columns: Sequence[str]) -> StringDictionary:
     )
     indexed = group_row_number(counts, ["column_number"], [F.desc("rows"), "value"], "index", start=0)
     return StringDictionary(tuple(columns), store(indexed, partition_by="column_number"))
+
+
+def load_dictionary(spark: SparkSession, path: str, columns: Sequence[str]) -> StringDictionary:
+    """The given columns of a dictionary that was saved."""
+    number = F.array_position(F.lit(list(columns)), F.col("column_name")).cast("int") - 1
+    entries = spark.read.parquet(path).where(F.col("column_name").isin(*columns))
+    numbered = entries.select(number.alias("column_number"), "value", "rows", "index")
+    return StringDictionary(tuple(columns), store(numbered, partition_by="column_number"))

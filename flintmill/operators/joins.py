@@ -1,18 +1,16 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flintmill.workspace import StoredTable, materialize, store
+from flintmill.session import broadcast_limit, shuffle_partitions
+from flintmill.workspace import StoredTable, ensure_stored, materialize
 
 # No piece of a key is left larger than an average task's rows divided by this.
 _PIECES_PER_TASK = 4
 
-_BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
-
 
 def lookup_join(
     facts: DataFrame,
@@ -31,7 +29,7 @@ def lookup_join(
     """
     if how not in ("left", "inner"):
         raise ValueError(f"A lookup join is 'left' or 'inner', not {how!r}.")
-    stored = lookup if isinstance(lookup, StoredTable) else store(lookup)
+    stored = ensure_stored(lookup)
     details = stored.rows.drop(frequency) if frequency else stored.rows
     if stored.size_bytes() <= broadcast_limit(facts.sparkSession):
         return null_safe_join(facts, F.broadcast(details), keys, how)
@@ -44,7 +42,7 @@ def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     Each holds more than ``1 / pieces`` of the facts, so there are fewer than ``pieces`` of them whatever the data.
     """
-    pieces = _PIECES_PER_TASK * int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_TASK * shuffle_partitions(counts.sparkSession)
     share = F.try_divide("_facts", counts.agg(F.sum("_facts")).scalar())
     hot = counts.withColumn("_salts", F.ceil(share * pieces).cast("int")).where(F.col("_salts") > 1)
     return materialize(hot.groupBy(*keys).agg(F.max("_salts").alias("_salts")))
@@ -98,10 +96,3 @@ def value_grid(df: DataFrame, rows: str, columns: str, strip_size: int = 1024) -
 
     tile = [f"_{rows}_strip", f"_{columns}_strip"]
     return tiled(rows, columns).join(tiled(columns, rows).hint("shuffle_hash"), tile).select(rows, columns)
-
-
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative where broadcasts are switched off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(amount) * _BYTE_UNITS[unit]

@@ -3,6 +3,7 @@
 import math
 from collections.abc import Callable, Mapping, Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ DEFAULT_RANK_ERROR = 0.0001
 
 Statistic = Callable[[str], Column]
 
+# One task merges all the sketches of a column, so no more than this many are made.
+_MAX_SKETCHES = 10_000
+
 _STACKED = "column_number int, value double"
 _DESCRIPTION = {"value_count": F.count, "mean": F.avg, "stddev": F.stddev_samp, "minimum": F.min, "maximum": F.max}
 
@@ -74,15 +78,17 @@ def _with_quantiles(
     fractions: Mapping[str, float],
     rank_error: float,
 ) -> DataFrame:
-    def sketch(value: str) -> Column:
-        # Twice the accuracy asked for leaves room for the error that merging sketches adds.
-        return F.percentile_approx(value, list(fractions.values()), math.ceil(2 / rank_error))
-
-    profile = column_statistics(df, columns, {**statistics, "_quantiles": sketch})
+    sketch = partial(_sketch, fractions=list(fractions.values()), rank_error=rank_error)
+    profile = column_statistics(df.coalesce(_MAX_SKETCHES), columns, {**statistics, "_quantiles": sketch})
     named = {name: F.col("_quantiles")[position] for position, name in enumerate(fractions)}
     return profile.withColumns(named).drop("_quantiles")
 
 
+def _sketch(value: str, fractions: list[float], rank_error: float) -> Column:
+    # Twice the accuracy asked for leaves room for the error that merging sketches adds.
+    return F.percentile_approx(value, fractions, math.ceil(2 / rank_error))
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> dict[str, list[float]]:
     """For each column with values, those at the ascending positions ``ceil(fraction * n)``, counted from 1.
 
@@ -114,7 +120,7 @@ def quantile_buckets(
 ) -> DataFrame:
     """Add a bucket number from 0, with about equally many rows in each. Ties can leave fewer buckets."""
     fractions = [step / buckets for step in range(1, buckets)]
-    (cut_points,) = df.agg(F.percentile_approx(column, fractions, math.ceil(2 / rank_error))).first()
+    (cut_points,) = df.coalesce(_MAX_SKETCHES).agg(_sketch(column, fractions, rank_error)).first()
     return df.withColumn(name, bucket_number(column, cut_points or []))
 
 

@@ -20,10 +20,13 @@ from flintmill.operators.ordering import top_per_group
 from flintmill.operators.relational import group_count
 from flintmill.operators.tile_scoring import COSINE, DOT, SIGMOID_DOT, TileScorer
 from flintmill.operators.vector_shards import SHARD, VectorShards, cut_into_shards
-from flintmill.workspace import StoredTable, materialize, store
+from flintmill.session import shuffle_partitions
+from flintmill.workspace import StoredTable, ensure_stored, materialize, store
 
 _QUERY = ["query_id", "group"]
 _NO_FLOOR = float("-inf")
+# Up to this many copies of a shard are made by the task that reads it.
+_COPIES_IN_PLACE = 8
 
 
 @dataclass(frozen=True)
@@ -46,24 +49,26 @@ class VectorSearch:
         if self.metric not in (COSINE, SIGMOID_DOT, DOT):
             raise ValueError(f"Unknown metric {self.metric!r}.")
 
-    def top_matches(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    def top_matches(self, queries: DataFrame | StoredTable, candidates: DataFrame) -> DataFrame:
         """Match ``(group, query_id, vector)`` rows with ``(group, candidate_id, vector)`` rows.
 
         Ids must be unique within a group, and all vectors equally long. Queries without a vector get no rows.
         The result has ``group``, ``query_id``, ``position``, ``candidate_id`` and the unrounded ``score``.
         """
-        queries = queries.where(F.col("vector").isNotNull()).select(*_QUERY, "vector")
         # Copies of one vector tie for every query, so only those with the lowest ids can ever be listed.
-        candidates = top_per_group(candidates, ["group", "vector"], ["candidate_id"], self._scorer.keep)
-        candidates = candidates.select("group", "candidate_id", "vector")
-        queries, candidates = map_concurrently(queries.sparkSession, materialize, [queries, candidates])
+        contenders = top_per_group(candidates, ["group", "vector"], ["candidate_id"], self._scorer.keep)
+        stored = map_concurrently(candidates.sparkSession, ensure_stored, [queries, contenders])
+        queries = stored[0].rows.where(F.col("vector").isNotNull()).select(*_QUERY, "vector")
+        candidates = stored[1].rows.select("group", "candidate_id", "vector")
 
         sizes = _group_sizes(queries, candidates)
+        is_large = F.col("candidates") > self.shard_size
+        most_visits, large_visits = sizes.rows.agg(F.max("visits"), F.sum(F.when(is_large, F.col("visits")))).first()
         queries = _with_sizes(queries, sizes, ["group"], "visits")
         candidates = _with_sizes(candidates, sizes, ["group"], "candidates")
-        is_large = F.col("candidates") > self.shard_size
-        matches = self._search_whole_groups(queries.where(~is_large), candidates.where(~is_large))
-        if large_visits := sizes.rows.where(is_large).agg(F.sum("visits")).first()[0]:
+
+        matches = self._search_whole_groups(queries.where(~is_large), candidates.where(~is_large), most_visits or 0)
+        if large_visits:
             tasks = math.ceil(large_visits / self.tile_size)
             matches = matches.union(self._search_shards(queries.where(is_large), candidates.where(is_large), tasks))
         return matches.drop("rounded_score")
@@ -72,7 +77,9 @@ class VectorSearch:
     def _scorer(self) -> TileScorer:
         return TileScorer(self.k, self.metric, self.exclude_self, self.digits)
 
-    def _search_whole_groups(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    def _search_whole_groups(self, queries: DataFrame, candidates: DataFrame, most_visits: int) -> DataFrame:
+        if most_visits > _COPIES_IN_PLACE * self.tile_size:
+            candidates = _dealt_out(candidates)
         visits = queries.withColumns({"shard": F.lit(0), "floor": F.lit(_NO_FLOOR)})
         return self._score(visits, candidates.withColumn("shard", F.lit(0)))
 
@@ -97,7 +104,8 @@ class VectorSearch:
 
     def _visit(self, visits: DataFrame, shards: VectorShards) -> DataFrame:
         demand = store(group_count(visits, SHARD, "visits"))
-        return self._score(*(_with_sizes(side, demand, SHARD, "visits") for side in (visits, shards.candidates)))
+        visited = lookup_join(shards.candidates, demand, SHARD, "inner")
+        return self._score(_with_sizes(visits, demand, SHARD, "visits"), _dealt_out(visited))
 
     def _score(self, visits: DataFrame, candidates: DataFrame) -> DataFrame:
         """Cut each shard's visitors into tiles, copy the shard to every tile, and score them there."""
@@ -131,3 +139,8 @@ def _group_sizes(queries: DataFrame, candidates: DataFrame) -> StoredTable:
 
 def _with_sizes(df: DataFrame, sizes: StoredTable, keys: list[str], own_size: str) -> DataFrame:
     return lookup_join(df, sizes.select("*", F.col(own_size).alias("_rows")), keys, "inner", frequency="_rows")
+
+
+def _dealt_out(candidates: DataFrame) -> DataFrame:
+    """Let all tasks share the copying of shards that are read by few tasks and needed by many tiles."""
+    return candidates.repartition(shuffle_partitions(candidates.sparkSession), "candidate_id")

@@ -40,6 +40,8 @@ class TileScorer:
 
     def best_matches(self, queries: pa.Table, shard: pa.Table) -> pa.Table:
         """Matches that cannot reach the query's ``floor``, a score it has secured elsewhere, are left out."""
+        if not queries.num_rows:
+            return pa.table({})
         shard = shard.sort_by("candidate_id")
         points, copy_of = _distinct_rows(self._matrix(queries["vector"]))
         floors = np.full(len(points), np.inf)

@@ -11,12 +11,13 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flintmill.filesystem import require_new
 from flintmill.functions.numeric import Band, band_score, flag, map_values
 from flintmill.operators.ordering import top_per_group
 from flintmill.operators.ranking import Criterion, composite_rank, dense_ranks
 from flintmill.plans.funds.records import HORIZONS, RECORD_IDS, RECORD_SCHEMA, flatten_funds
 from flintmill.sources.json_files import scan_json
-from flintmill.sources.reports import write_csv_reports
+from flintmill.sources.reports import report_folder, write_csv_reports
 from flintmill.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -32,6 +33,7 @@ CRITERIA = (
     Criterion("std_dev_rank", "fund_risk_std_dev"),
 )
 RANK_COLUMNS = (*(criterion.name for criterion in CRITERIA), "risk_rank", "growth_score", "total_rank")
+REPORT_PREFIX = "mf"
 REPORT_COLUMNS = ("name", "rating", "total_rank")
 
 # The bands of the expense ratio and of the AA share, both in percent. Values above the last band score 4.
@@ -103,11 +105,13 @@ def run_ranking_job(
     logger.info("Fund ranking started for %s.", run_date or "all dates")
     records = scan_json(spark, records_path, RECORD_SCHEMA)
     if run_date:
+        if mode == "errorifexists":
+            require_new(spark, report_folder(reports_path, REPORT_PREFIX, run_date))
         records = records.where(F.col("run_date") == run_date)
     # Ranking reads its input twice, and parsing JSON costs far more than storing the few columns that it needs.
     funds = materialize(flatten_funds(records).select(*RECORD_IDS, "name", "rating", *RANKED_COLUMNS))
     ranked = rank_funds(funds).select(*RECORD_IDS, "run_date", *REPORT_COLUMNS)
     order = ["total_rank", *RECORD_IDS]
-    reported = write_csv_reports(ranked, reports_path, "mf", REPORT_COLUMNS, order, single_file, mode)
-    logger.info("Fund ranking finished; the reports are in %s.", reports_path)
+    reported = write_csv_reports(ranked, reports_path, REPORT_PREFIX, REPORT_COLUMNS, order, single_file, mode)
+    logger.info("Fund ranking finished.")
     return reported

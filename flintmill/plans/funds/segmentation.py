@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flintmill.concurrency import run_concurrently
-from flintmill.filesystem import join_path
+from flintmill.filesystem import join_path, require_new
 from flintmill.functions.arrays import zero_non_finite
 from flintmill.ml.clustering import Segmentation, cluster_kmeans
 from flintmill.ml.inspection import describe_model
@@ -64,6 +64,8 @@ def segment_centres(features: FundFeatures, segmentation: Segmentation) -> DataF
 def run_segmentation_job(records: DataFrame, output_path: str, segments: int = 3) -> DataFrame:
     """Cluster the funds, write ``centres`` and ``members`` below ``output_path``, and return the members."""
     spark = records.sparkSession
+    members_path, centres_path = join_path(output_path, "members"), join_path(output_path, "centres")
+    require_new(spark, members_path)
     features, nulls = run_concurrently(spark, lambda: fund_features(records), lambda: null_counts(records))
     logger.info("Columns that hold nulls: %s.", nulls)
 
@@ -72,11 +74,10 @@ def run_segmentation_job(records: DataFrame, output_path: str, segments: int = 3
     logger.info("Segment sizes %s, silhouette %s.", segmentation.members, segmentation.silhouette)
 
     members = segmentation.model.transform(vectors).drop("features")
-    members_path = join_path(output_path, "members")
     run_concurrently(
         spark,
         lambda: members.write.parquet(members_path, partitionBy="cluster"),
-        lambda: segment_centres(features, segmentation).write.parquet(join_path(output_path, "centres")),
+        lambda: segment_centres(features, segmentation).write.parquet(centres_path),
     )
     return spark.read.schema(members.schema).parquet(members_path)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintmill.concurrency import map_concurrently, run_concurrently
-from flintmill.filesystem import join_path
+from flintmill.filesystem import join_path, require_new
 from flintmill.ml.classifiers import ALL_FAMILIES, LOGISTIC, Family, score_binary
 from flintmill.ml.features import prepare_features
 from flintmill.ml.metrics import confusion
@@ -95,6 +95,7 @@ def run_classification_job(
     spark: SparkSession, exams_path: str, models_path: str, families: Sequence[Family] = ALL_FAMILIES
 ) -> DataFrame:
     """Tune the classifiers on exams from CSV, save each best model, and return their held-out accuracy."""
+    require_new(spark, models_path)
     exams = materialize(read_exams(spark, exams_path))
     # Clipping keeps held-out rows from going negative, which naive Bayes cannot score.
     used_rows, examples = run_concurrently(

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from flintmill.concurrency import map_concurrently, run_concurrently
 from flintmill.operators.joins import count_joined_pairs
 from flintmill.operators.relational import group_count
-from flintmill.sources.csv_files import DIALECT, profile_csv, scan_csv
+from flintmill.sources.csv_files import DIALECT, scan_csv, scan_csv_inferred
 from flintmill.sources.json_files import profile_json_paths, scan_json_strict
 from flintmill.sources.tables import literal_table
 from flintmill.sources.text_files import scan_text
@@ -32,11 +32,8 @@ def describe_csv_folders(spark: SparkSession, folders: Mapping[str, str]) -> Dat
     """The columns, inferred types and row count of each named folder of CSV files."""
 
     def describe(folder: str) -> list[tuple]:
-        profile = profile_csv(spark, folders[folder])
-        return [
-            (folder, position, field.name, field.dataType.simpleString(), profile.rows)
-            for position, field in enumerate(profile.schema)
-        ]
+        scan = scan_csv_inferred(spark, folders[folder])
+        return [(folder, position, *column, scan.row_count) for position, column in enumerate(scan.rows.dtypes)]
 
     columns = [column for described in map_concurrently(spark, describe, folders) for column in described]
     schema = "folder string, position int, column_name string, data_type string, row_count bigint"

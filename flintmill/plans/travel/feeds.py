@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from flintmill.filesystem import join_path
 from flintmill.functions.json_text import decode_json, envelope_entries
 from flintmill.functions.temporal import parse_day_first
+from flintmill.operators.ordering import group_row_number
 from flintmill.sources.csv_files import write_csv
 from flintmill.streaming.sinks import read_committed, start_stream, stream_to_files
 from flintmill.streaming.topics import Topic, json_messages
@@ -21,6 +22,8 @@ ENTRY_FIELDS = ("pid", "address", "timefrom", "timeto")
 ENTRY_SCHEMA = StructType([StructField(name, StringType()) for name in ENTRY_FIELDS])
 MESSAGE_TEXT_SCHEMA = "msg_offset bigint, key_text string, value_text string"
 
+_TIME_ORDER = ("started_at", "response_id", "entry_no")
+
 
 def travel_entries(responses: DataFrame) -> DataFrame:
     """One row for each entry of a response's ``travel_history``. Cut, HTML and error bodies give no rows."""
@@ -37,7 +40,12 @@ def timed_entries(entries: DataFrame) -> DataFrame:
 
 def timeline(timed: DataFrame) -> DataFrame:
     """The entries by ``started_at``. Those without a readable start come first."""
-    return timed.orderBy(F.asc_nulls_first("started_at"), "response_id", "entry_no")
+    return timed.orderBy(*_TIME_ORDER)
+
+
+def personal_timelines(timed: DataFrame) -> DataFrame:
+    """Number each person's entries in time order as ``stop_no``, however many one person has."""
+    return group_row_number(timed, ["pid"], _TIME_ORDER, "stop_no")
 
 
 def run_timeline_job(responses: DataFrame, pid: str, person_path: str) -> DataFrame:

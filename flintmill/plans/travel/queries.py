@@ -1,7 +1,6 @@
 """Queries over the table ``travel_feeds``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flintmill.functions.json_text import encode_json
 from flintmill.plans.travel import feeds
@@ -20,15 +19,14 @@ def travel_feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.withColumn("message", encode_json(feeds.ENTRY_FIELDS))
 
 
-def travel_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def travel_timeline_job(spark: SparkSession, data_dir: str, pid: str = TRACED_PID) -> DataFrame:
     """All entries in time order. The traced person's timeline is written out along the way."""
-    return feeds.run_timeline_job(_responses(spark, data_dir), TRACED_PID, scratch_folder(spark, "timeline"))
+    return feeds.run_timeline_job(_responses(spark, data_dir), pid, scratch_folder(spark, "timeline"))
 
 
-def travel_person_timeline(spark: SparkSession, data_dir: str, pid: str = TRACED_PID) -> DataFrame:
-    """Where one person has been, in time order."""
-    own_entries = feeds.travel_entries(_responses(spark, data_dir)).where(F.col("pid") == pid)
-    return feeds.timeline(feeds.timed_entries(own_entries))
+def travel_person_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each person has been, with their stops numbered in time order."""
+    return feeds.personal_timelines(feeds.timed_entries(feeds.travel_entries(_responses(spark, data_dir))))
 
 
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,10 @@ def _day_first(column: str) -> str:
 
 TIMELINE = f"SELECT *, {_day_first('timefrom')} AS started_at, {_day_first('timeto')} AS ended_at FROM ({ENTRIES})"
 
-PERSON_TIMELINE = f"SELECT * FROM ({TIMELINE}) WHERE pid = 'P35'"
+PERSON_TIMELINE = f"""
+    SELECT *, row_number() OVER (PARTITION BY pid ORDER BY started_at NULLS FIRST, response_id, entry_no) AS stop_no
+    FROM ({TIMELINE})
+"""
 
 PUBLISHED_MESSAGES = f"""
     SELECT *, json_object('pid', pid, 'address', address, 'timefrom', timefrom, 'timeto', timeto)::VARCHAR AS message

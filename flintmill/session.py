@@ -1,5 +1,6 @@
 """A Spark session with the settings that the jobs are tuned for. Any other session works too."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_BYTE_UNITS = {"": 1, "k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40, "p": 1 << 50}
+
 
 def build_session(
     app_name: str = "flintmill", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -25,3 +28,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative where broadcasts are switched off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    amount, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(amount) * _BYTE_UNITS[unit]
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many partitions the session gives a shuffle before small ones are merged."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

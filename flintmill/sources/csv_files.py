@@ -6,6 +6,7 @@ go there too; see :mod:`flintmill.sources.object_store`.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from flintmill.functions.columns import quoted
 from flintmill.functions.numeric import DECIMAL_PATTERN, INTEGER_PATTERN, first_match
+from flintmill.operators.relational import group_count
 
 Options = Mapping[str, str] | None
 
@@ -43,18 +45,18 @@ def scan_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, options: Options = None
 ) -> DataFrame:
     """Read all files below ``path``, matching fields by position. Without a schema, one is inferred first."""
-    return _reader(spark, options).schema(schema or profile_csv(spark, path, options).schema).csv(path)
+    return _reader(spark, options).schema(schema).csv(path) if schema else scan_csv_inferred(spark, path, options).rows
 
 
 @dataclass(frozen=True)
-class CsvProfile:
-    """The inferred ``schema`` of some CSV files, and their number of ``rows``."""
+class InferredScan:
+    """The ``rows`` of some CSV files under their inferred types, and the ``row_count`` found on the way."""
 
-    schema: StructType
-    rows: int
+    rows: DataFrame
+    row_count: int
 
 
-def profile_csv(spark: SparkSession, path: str, options: Options = None) -> CsvProfile:
+def scan_csv_inferred(spark: SparkSession, path: str, options: Options = None) -> InferredScan:
     """Give each column the first of int, bigint, double and boolean that fits all its values, else string.
 
     Spark's ``inferSchema`` is more generous than is safe: it takes the platform '3D' for a number, and does
@@ -65,15 +67,17 @@ def profile_csv(spark: SparkSession, path: str, options: Options = None) -> CsvP
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
-        return CsvProfile(StructType(), 0)
+        return InferredScan(spark.range(0).select(), 0)
     cells = text.select(F.posexplode(F.array("*")).alias("position", "value"))
-    counts = cells.groupBy("position", _narrowest_type(F.col("value")).alias("kind")).count().collect()
-    fields = []
-    for position, name in enumerate(text.columns):
-        found = {row.kind for row in counts if row.position == position and row.kind}
+    tallies = group_count(cells.withColumn("kind", _narrowest_type(F.col("value"))), ["position", "kind"]).collect()
+
+    def typed(position: int, name: str) -> Column:
+        found = {tally.kind for tally in tallies if tally.position == position and tally.kind}
         data_type = next((kind for kind, covered in _COVERED_TYPES.items() if found and found <= covered), "string")
-        fields.append(f"{quoted(name)} {data_type}")
-    return CsvProfile(StructType.fromDDL(", ".join(fields)), sum(row["count"] for row in counts if row.position == 0))
+        return F.col(quoted(name)).cast(data_type).alias(name)
+
+    rows = text.select(*starmap(typed, enumerate(text.columns)))
+    return InferredScan(rows, sum(tally.rows for tally in tallies if tally.position == 0))
 
 
 def _narrowest_type(value: Column) -> Column:

@@ -3,7 +3,8 @@
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from flintmill.operators.upsert import latest_updates, upsert_keyed
@@ -29,6 +30,10 @@ class KeyedTable:
     newest_by: tuple[str, ...] = ()
     max_change_sets: int = 8
 
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+        return bool(self._current_entries())
+
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, one for each key, the whole table. Columns that they lack are null."""
         self._write(rows.to(self.schema), _SNAPSHOT)
@@ -41,12 +46,19 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not affect the result. Empty before the first write."""
+        return self._merged(F.lit(True))
+
+    def fetch(self, key: object) -> DataFrame:
+        """One key's record, or no row. Unlike a filter on the whole table, this one reaches the scans."""
+        return self._merged(F.col(self.key) == key)
+
+    def _merged(self, wanted_keys: Column) -> DataFrame:
         table, change_sets = literal_table(self.spark, [], self.schema), []
         for entry in self._current_entries():
             if entry.kind == _SNAPSHOT:
-                table = self.spark.read.schema(self.schema).parquet(entry.path)
+                table = self.spark.read.schema(self.schema).parquet(entry.path).where(wanted_keys)
             else:
-                change_sets.append(self.spark.read.parquet(entry.path))
+                change_sets.append(self.spark.read.parquet(entry.path).where(wanted_keys))
         # Change sets that supply the same columns are merged first, so the snapshot is shuffled once for all.
         for _, alike in groupby(change_sets, key=lambda changes: changes.columns):
             updates = latest_updates(list(alike), self.key, self.newest_by)

@@ -1,6 +1,7 @@
 """Ordered CSV reports, one folder for each day."""
 
 import datetime
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from flintmill.filesystem import join_path
 from flintmill.sources.csv_files import write_csv
 from flintmill.workspace import store
 
+logger = logging.getLogger(__name__)
+
 
 def report_folder(root: str, prefix: str, run_date: datetime.date) -> str:
     """Where one day's report goes."""
@@ -36,8 +39,12 @@ def write_csv_reports(
 
     def write_day(run_date: datetime.date) -> None:
         report = by_day.where(F.col("run_date") == run_date).orderBy(*order_by).select(*columns)
-        write_csv(report.coalesce(1) if single_file else report, report_folder(root, prefix, run_date), mode)
+        folder = report_folder(root, prefix, run_date)
+        write_csv(report.coalesce(1) if single_file else report, folder, mode)
+        logger.info("Wrote the report %s.", folder)
 
     days = [row.run_date for row in by_day.select("run_date").distinct().collect()]
+    if not days:
+        logger.warning("There are no rows to report; nothing was written to %s.", root)
     map_concurrently(df.sparkSession, write_day, days)
     return by_day

@@ -42,7 +42,7 @@ class StoredTable:
         """Some of the stored rows. The size of the whole remains their bound."""
         return StoredTable(self.rows.where(condition), self.folder)
 
-    def partition(self, column: str, value: int | str) -> StoredTable:
+    def partition(self, column: str, value: int) -> StoredTable:
         """One partition of a table that was stored with ``partition_by=column``."""
         rows = self.rows.where(F.col(column) == value).drop(column)
         return StoredTable(rows, join_path(self.folder, f"{column}={value}"))
@@ -56,6 +56,11 @@ def store(df: DataFrame, partition_by: str | None = None) -> StoredTable:
     return StoredTable(spark.read.schema(df.schema).parquet(folder), folder)
 
 
+def ensure_stored(table: DataFrame | StoredTable) -> StoredTable:
+    """Store a table unless that has been done."""
+    return table if isinstance(table, StoredTable) else store(table)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """The rows of ``df`` with their lineage cut."""
     return store(df).rows

@@ -97,8 +97,9 @@ def test_a_catalogue_is_loaded_updated_from_a_stream_and_searched(spark, awkward
     run_job(spark, tmp_path, f"load-catalog --products {tmp_path}/products {catalog}")
     cli.main(f"upsert-vectors --updates {tmp_path}/updates {catalog} --checkpoint {tmp_path}/checkpoint".split())
 
-    (record,) = run_job(spark, tmp_path, f"find-products {catalog} --value p1").collect()
+    (record,) = run_job(spark, tmp_path, f"fetch-product {catalog} --asin p1").collect()
     assert (record.main_category, record.model_version) == ("Single", "old")
+    assert run_job(spark, tmp_path, f"find-products {catalog} --value Single").collect() == [(*record, 1)]
 
     expected = similar_products(spark, awkward_dir).where("position <= 2")
     asin = expected.where("position = 2").orderBy("score").tail(1)[0].asin
@@ -106,6 +107,20 @@ def test_a_catalogue_is_loaded_updated_from_a_stream_and_searched(spark, awkward
     assert_same_rows(similar.select("asin", "score"), expected.where(expected.asin == asin)["asin", "score"].collect())
 
 
+@pytest.mark.parametrize(
+    "command, complaint",
+    [
+        ("fetch-product --catalog {0} --asin P1", "no catalogue"),
+        ("classify-exams --exams {0}/unread --models {0}", "exists already"),
+        ("count-games --games {0}/unread --result {0}", "exists already"),
+        ("count-games --games {0}/missing", "PATH_NOT_FOUND"),
+    ],
+)
+def test_a_wrong_path_ends_the_job_before_its_work_starts(spark, tmp_path, command, complaint):
+    with pytest.raises(SystemExit, match=complaint):
+        cli.main(command.format(tmp_path).split())
+
+
 def test_sql_runs_over_named_views(spark, awkward_dir, tmp_path):
     command = f"sql --view bids={awkward_dir}/auction_bids.parquet --query 'SELECT item FROM bids WHERE auctionid = 5'"
     assert run_job(spark, tmp_path, command).collect() == [("no price",)]

@@ -126,6 +126,11 @@ def test_encoded_json_spells_nulls_out(spark):
     check(spark, json_text.encode_json(["x"]), {None: '{"x":null}', 'a"\n': '{"x":"a\\"\\n"}'})
 
 
+def test_hidden_markup_is_removed(spark):
+    cases = {"<!DOCTYPE html>a<!-- <td> -->b<?x?>c<STYLE>td{}</style>d": "abcd", "a<script>never closed": "a"}
+    check(spark, html.visible_markup("x"), cases)
+
+
 def test_cells_end_at_the_next_tag_when_end_tags_are_left_out(spark):
     texts = F.transform(html.cell_grid("x"), lambda cells: F.transform(cells, html.inner_text))
     check(spark, texts, {"<table><tr><th>h<TD>a<td>b<th>h<tr><td>c</table>d": [["a", "b"], ["c"]]})

@@ -5,7 +5,8 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from flintmill.operators.joins import broadcast_limit, count_joined_pairs, lookup_join, value_grid
+from flintmill.operators.joins import count_joined_pairs, lookup_join, value_grid
+from flintmill.session import broadcast_limit
 from flintmill.sources.tables import literal_table
 from tests.support import assert_same_rows, physical_plan, sql_settings
 

@@ -122,6 +122,13 @@ def test_binary_families_are_skipped_and_one_vs_rest_stays_in_the_jvm(blobs):
     assert "Python" not in physical_plan(predicted)
 
 
+def test_large_training_sets_get_more_tasks_and_fewer_fits_at_a_time(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert training.training_tasks(spark, 1000) == 2 and training.concurrent_fits(spark, 1000) >= 100
+    assert training.training_tasks(spark, cores * 10**8) == 100 * cores
+    assert training.concurrent_fits(spark, cores * 10**8) == 1
+
+
 def test_training_needs_rows_and_few_classes(spark, blobs):
     with pytest.raises(ValueError, match="no rows"), training.training_set(blobs.limit(0), ["id"]):
         pass

@@ -8,7 +8,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from flintmill.operators.indexing import index_strings
+from flintmill.operators.indexing import index_strings, load_dictionary
 from flintmill.operators.ordering import (
     dedupe_by_key,
     global_row_number,
@@ -114,3 +114,10 @@ def test_string_indexes_go_by_frequency_and_map_back(spark, large_table_plans):
     restored = dictionary.restore_labels(encoded, "tag", "tag_index", "restored")
     known = [("c", 0, "c"), ("c", 0, "c"), ("a", 1, "a"), ("b", 2, "b")]
     assert_same_rows(restored, [*known, (None, None, None), ("new", None, None)])
+
+
+def test_a_saved_dictionary_encodes_later_rows_alike(spark, tmp_path):
+    table = literal_table(spark, [("a", "y"), ("b", "y"), ("b", "x")], "tag string, shelf string")
+    index_strings(table, ["tag", "shelf"]).save(str(tmp_path / "dictionary"))
+    loaded = load_dictionary(spark, str(tmp_path / "dictionary"), ["shelf"])
+    assert_same_rows(loaded.encode(table.select("shelf")), [("y", 0), ("y", 0), ("x", 1)])

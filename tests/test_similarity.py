@@ -58,6 +58,11 @@ def test_the_search_is_exact(spark, items, metric, exclude_self, shard_size):
     assert_same_rows(search.top_matches(*tables(spark, items)), brute_force(search, items))
 
 
+def test_one_shard_may_be_copied_to_many_tiles(spark, items):
+    search = VectorSearch(5, "sigmoid_dot", digits=9, tile_size=3)
+    assert_same_rows(search.top_matches(*tables(spark, items)), brute_force(search, items))
+
+
 def test_shards_may_be_smaller_than_k(spark, items, large_table_plans):
     search = VectorSearch(5, "cosine", exclude_self=True, digits=9, shard_size=3, tile_size=100)
     assert_same_rows(search.top_matches(*tables(spark, items)), brute_force(search, items))
