@@ -3,11 +3,12 @@
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flintmill.ml.training import class_counts
 from flintmill.operators.joins import lookup_join
+from flintmill.operators.ordering import top_per_group
 from flintmill.workspace import StoredTable, store
 
 
@@ -38,6 +39,21 @@ class TermNaiveBayes:
             .select(*keep, F.element_at(F.lit(self.classes), best).alias("prediction"))
         )
 
+    def telling_terms(self, k: int) -> DataFrame:
+        """For each ``label``, the ``k`` terms that speak most for it.
+
+        ``log_ratio`` is a term's log likelihood under that class less its highest under any other. It is null
+        where there is no other class.
+        """
+
+        def evidence(number: int) -> Column:
+            others = F.filter("log_likelihoods", lambda _, position: position != number)
+            log_ratio = F.col("log_likelihoods")[number] - F.array_max(others)
+            return F.struct(F.lit(self.classes[number]).alias("label"), log_ratio.alias("log_ratio"))
+
+        by_class = self.terms.rows.select("term", F.inline(F.array(*map(evidence, range(len(self.classes))))))
+        return top_per_group(by_class, ["label"], [F.round("log_ratio", 9).desc(), "term"], k)
+
 
 def fit_term_naive_bayes(documents: DataFrame, label: str, smoothing: float = 1.0) -> TermNaiveBayes:
     """Learn from documents with ``tokens``. Priors and term counts are both smoothed, as MLlib does."""

@@ -6,10 +6,11 @@ variance, so no two points are ever paired.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flintmill.functions.arrays import dot_product, squared_distance
+from flintmill.functions.columns import quoted
 from flintmill.operators.joins import lookup_join
 from flintmill.operators.relational import group_count
 from flintmill.operators.similarity import VectorSearch
@@ -20,14 +21,18 @@ from flintmill.workspace import StoredTable, materialize, store
 def silhouette_by_group(df: DataFrame, group: str, features: Sequence[str], max_inline_groups: int = 32) -> DataFrame:
     """Each group's ``members`` and mean ``silhouette``, beside the ``overall`` mean. Null is not a group.
 
-    With up to ``max_inline_groups`` groups every task holds all the centres; with more, a tiled vector search
+    With up to ``max_inline_groups`` groups the centres are constants of the plan; with more, a tiled vector search
     finds each point's nearest other group.
     """
     dimensions = len(features)
     labelled = df.where(F.col(group).isNotNull()).select(F.col(group).alias("label"), *features)
     groups = store(_group_shapes(labelled, features))
-    find_nearest = _nearest_by_scanning if groups.rows.count() <= max_inline_groups else _nearest_by_search
-    measured = find_nearest(labelled.select("label", F.array(*features).alias("point")), groups, dimensions)
+    first_groups = groups.rows.take(max_inline_groups + 1)
+    points = labelled.withColumn("point", F.array(*features))
+    if len(first_groups) <= max_inline_groups:
+        measured = points.withColumns({"copies": F.lit(1), "nearest": _nearest_of(first_groups, features)})
+    else:
+        measured = _nearest_by_search(points, groups, dimensions)
 
     own = _mean_distance("shape", dimensions) * F.col("members") / F.greatest(F.col("members") - 1, F.lit(1))
     ratio = F.try_divide(F.col("nearest") - F.col("own"), F.greatest("nearest", "own"))
@@ -59,15 +64,14 @@ def _mean_distance(shape: str, dimensions: int) -> Column:
     return squared_distance("point", f"{shape}.centre", dimensions) + F.col(f"{shape}.variance")
 
 
-def _nearest_by_scanning(points: DataFrame, groups: StoredTable, dimensions: int) -> DataFrame:
-    def distance_if_foreign(other: Column) -> Column:
-        offsets = [F.col("point")[axis] - other["centre"][axis] for axis in range(dimensions)]
-        return F.when(other["label"] != F.col("label"), sum((offset * offset for offset in offsets), other["variance"]))
+def _nearest_of(groups: Sequence[Row], features: Sequence[str]) -> Column:
+    """The least mean distance to any of the groups other than the row's own; null if there is none."""
 
-    all_groups = groups.rows.agg(F.collect_list(F.struct("label", "shape.*"))).scalar()
-    nearest = F.array_min(F.transform("all_groups", distance_if_foreign))
-    measured = points.withColumn("all_groups", all_groups).withColumns({"copies": F.lit(1), "nearest": nearest})
-    return measured.drop("all_groups")
+    def distance_if_foreign(group: Row) -> Column:
+        squares = [f"pow({quoted(name)} - double('{value}'), 2)" for name, value in zip(features, group.shape.centre)]
+        return F.when(F.col("label") != group.label, F.expr(" + ".join(squares)) + group.shape.variance)
+
+    return F.least(*map(distance_if_foreign, groups)) if len(groups) > 1 else F.lit(None).cast("double")
 
 
 def _nearest_by_search(points: DataFrame, groups: StoredTable, dimensions: int) -> DataFrame:

@@ -1,6 +1,5 @@
 """Pearson correlation of every pair of columns."""
 
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -8,25 +7,27 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flintmill.concurrency import run_concurrently
+from flintmill.operators.profiling import collect_statistics
 from flintmill.sources.tables import literal_table
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row for each ordered pair of columns, which must hold no nulls.
+    """One row for each ordered pair of columns.
 
-    ``correlation`` is null where either column is constant or holds a value that is not finite. The others are
+    ``correlation`` is null where either column is constant or holds anything but finite numbers. The others are
     brought to a common range first, because MLlib takes any column with a tiny variance for a constant.
     """
-    numbers = df.select(*[F.col(column).cast("double") for column in columns])
-    lows, highs = numbers.agg(F.array(*map(F.min, columns)), F.array(*map(F.max, columns))).first()
+    ranges = {"finite": F.count, "low": F.min, "high": F.max}
+    rows, profiles = run_concurrently(df.sparkSession, df.count, lambda: collect_statistics(df, columns, ranges))
     varying = {
         column: (F.col(column) - low) / (high - low)
-        for column, low, high in zip(columns, lows, highs)
-        if low is not None and low < high and math.isfinite(high - low)
+        for column, finite, low, high in profiles
+        if finite == rows > 0 and low < high
     }
     coefficients = {}
     if varying:
-        vectors = numbers.select(array_to_vector(F.array(*varying.values())).alias("vector"))
+        vectors = df.select(array_to_vector(F.array(*varying.values())).alias("vector"))
         matrix = Correlation.corr(vectors, "vector").first()[0].toArray().clip(-1, 1).tolist()
         coefficients = {(a, b): value for a, row in zip(varying, matrix) for b, value in zip(varying, row)}
     pairs = [(a, b, coefficients.get((a, b))) for a in columns for b in columns]

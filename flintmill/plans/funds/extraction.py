@@ -15,6 +15,7 @@ from flintmill.functions.html import visible_markup
 from flintmill.functions.urls import last_segment, path_segment, resolve_link
 from flintmill.operators.joins import lookup_join
 from flintmill.operators.ordering import dedupe_by_key
+from flintmill.operators.relational import except_distinct
 from flintmill.plans.funds import pages as layout
 from flintmill.plans.funds.records import RECORD_SCHEMA
 from flintmill.sources.json_files import append_json, scan_json
@@ -47,8 +48,7 @@ def parse_pages(pages: DataFrame, parts: Sequence[str] = tuple(PARTS)) -> DataFr
     A part is null on pages of other kinds, so one scan serves them all.
     """
     wanted = {part: PARTS[part] for part in parts}
-    kinds = sorted({kind for kind, _ in wanted.values()})
-    fetched = pages.where(F.col("kind").isin(kinds) & (F.col("status") == 200) & F.col("body").isNotNull())
+    fetched = _fetched(pages, sorted({kind for kind, _ in wanted.values()}))
     visible = fetched.withColumn("body", F.when(_is(DETAIL), visible_markup("body")).otherwise(F.col("body")))
     return visible.select(
         *_PAGE, "kind", *[F.when(_is(kind), read("body")).alias(part) for part, (kind, read) in wanted.items()]
@@ -71,14 +71,14 @@ def listing_rows(parsed: DataFrame) -> DataFrame:
 def assemble_records(parsed: DataFrame) -> DataFrame:
     """Give each listed fund the day's last detail and credit page. A gap empties only its own fields."""
 
-    def last_fetches(kind: str, address: str, value: Column, *sections: str) -> StoredTable:
-        fetches = parsed.where(_is(kind)).select("page_id", "run_date", value.alias(address), *sections)
+    def last_fetches(kind: str, address: str, *sections: str) -> StoredTable:
+        fetches = parsed.where(_is(kind)).select("page_id", "run_date", _address().alias(address), *sections)
         return store(_latest(fetches, address).drop("page_id"))
 
     details, credit = run_concurrently(
         parsed.sparkSession,
-        lambda: last_fetches(DETAIL, "detail_url", F.col("url"), *DETAIL_SECTIONS),
-        lambda: last_fetches(CREDIT, "fund_id", last_segment("url"), "credit"),
+        lambda: last_fetches(DETAIL, "detail_url", *DETAIL_SECTIONS),
+        lambda: last_fetches(CREDIT, "fund_id", "credit"),
     )
     funds = lookup_join(listing_rows(parsed), credit, ["run_date", "fund_id"])
     funds = lookup_join(funds, details, ["run_date", "detail_url"])
@@ -105,6 +105,21 @@ def damaged_sections(parsed: DataFrame) -> DataFrame:
     return parsed.select(*_PAGE, F.inline(F.array(*states))).where(F.col("state") == layout.DAMAGED).drop("state")
 
 
+def unfetched_pages(pages: DataFrame) -> DataFrame:
+    """The pages that a day's listings call for but that have no successful fetch on that day.
+
+    ``address`` is the URL of a detail page, or the fund id of a credit page.
+    """
+
+    def address(kind: str, value: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(value).alias("address"))
+
+    listed = listing_rows(parse_pages(pages, ["funds"]))
+    needed = listed.select("run_date", F.inline(F.array(address(DETAIL, "detail_url"), address(CREDIT, "fund_id"))))
+    delivered = _fetched(pages, [DETAIL, CREDIT]).select("run_date", "kind", _address())
+    return except_distinct(needed.dropna(), delivered)
+
+
 def run_extraction_job(
     pages: DataFrame, records_path: str, damage_path: str, run_date: datetime.date | None = None
 ) -> DataFrame:
@@ -125,6 +140,15 @@ def run_extraction_job(
     return scan_json(spark, records_path, RECORD_SCHEMA).where(on_date)
 
 
+def _fetched(pages: DataFrame, kinds: list[str]) -> DataFrame:
+    return pages.where(F.col("kind").isin(kinds) & (F.col("status") == 200) & F.col("body").isNotNull())
+
+
+def _address() -> Column:
+    """What ties a page to a listed fund: the fund id for a credit page, else the URL."""
+    return F.when(_is(CREDIT), last_segment("url")).otherwise(F.col("url"))
+
+
 def _is(kind: str) -> Column:
     return F.col("kind") == kind
 

@@ -73,6 +73,11 @@ def fund_top_ten(spark: SparkSession, data_dir: str) -> DataFrame:
     return best.select("run_date", "position", "record_id", *ranking.REPORT_COLUMNS)
 
 
+def fund_rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each fund's total rank moved from one daily report to the next."""
+    return ranking.rank_changes(ranking.rank_funds(fund_flatten(spark, data_dir)))
+
+
 def fund_band_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's expense and credit bands, and its rank within the credit band."""
     banded = ranking.rank_within_bands(fund_flatten(spark, data_dir))
@@ -174,6 +179,11 @@ def fund_damaged_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     return extraction.damaged_sections(_parsed_pages(spark, data_dir, *extraction.SECTIONS))
 
 
+def fund_unfetched_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The detail and credit pages that listed funds need and that the day's crawl did not deliver."""
+    return extraction.unfetched_pages(_pages(spark, data_dir))
+
+
 def fund_extraction_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The extracted records as read back from their JSON files, with each group of numbers as a list."""
 

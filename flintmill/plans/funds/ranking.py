@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flintmill.filesystem import require_new
@@ -77,6 +77,21 @@ def best_funds(ranked: DataFrame, k: int = 10) -> DataFrame:
     return top_per_group(ranked, ["run_date"], [F.desc("rating"), "total_rank", "record_id"], k)
 
 
+def rank_changes(ranked: DataFrame) -> DataFrame:
+    """Each fund's total rank by day, and its ``change`` since the last earlier day on which it was listed.
+
+    A fund is known by its link. Of several records on one day the best counts, so a fund has one row a day.
+    """
+    daily = ranked.groupBy("link", "run_date").agg(F.min("total_rank").alias("total_rank"))
+    earlier = Window.partitionBy("link").orderBy("run_date")
+    return daily.withColumns(
+        {
+            "previous_date": F.lag("run_date").over(earlier),
+            "change": F.col("total_rank") - F.lag("total_rank").over(earlier),
+        }
+    )
+
+
 def rank_within_bands(funds: DataFrame) -> DataFrame:
     """Add the expense and credit bands, and ``band_rank``: the day's rank by AAA share within the credit band."""
     banded = funds.withColumns(

@@ -70,6 +70,15 @@ TOP_TEN = f"""
     QUALIFY position <= 10
 """
 
+RANK_CHANGES = f"""
+    WITH daily AS (
+        SELECT link, run_date, min(total_rank) AS total_rank
+        FROM fund_records JOIN ({CRITERION_RANKS}) USING (record_id, run_date) GROUP BY ALL
+    )
+    SELECT today.*, earlier.run_date AS previous_date, today.total_rank - earlier.total_rank AS change
+    FROM daily today ASOF LEFT JOIN daily earlier ON today.link = earlier.link AND today.run_date > earlier.run_date
+"""
+
 BAND_RANKS = f"""
     WITH banded AS (
         SELECT *,

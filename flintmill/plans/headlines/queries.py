@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintmill.ml.features import FeatureScaler
+from flintmill.ml.naive_bayes import fit_term_naive_bayes
 from flintmill.ml.text import hashed_term_weights, learn_vocabulary, tf_idf
 from flintmill.operators.relational import frequency_table
 from flintmill.plans.headlines import classification
@@ -76,5 +77,11 @@ def headline_naive_bayes_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.classify_naive_bayes(_headlines(spark, data_dir))
 
 
+def headline_telling_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty terms that speak most for each category, under naive Bayes fitted to all usable titles."""
+    model = fit_term_naive_bayes(headline_tokens(spark, data_dir), "category")
+    return model.telling_terms(20).select(F.col("label").alias("category"), "position", "term", "log_ratio")
+
+
 def _headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "headlines")

@@ -45,3 +45,21 @@ TERM_WEIGHTS = f"""
            count(*) * ln(((SELECT count(*) FROM ({WORDS})) + 1) / (count(*) OVER (PARTITION BY term) + 1)) AS tf_idf
     FROM ({_OCCURRENCES}) GROUP BY headline_id, term
 """
+
+TELLING_TERMS = f"""
+    WITH titles AS ({TOKENS}), uses AS (
+        SELECT category, term, count(*) AS n FROM (SELECT category, unnest(tokens) AS term FROM titles) GROUP BY ALL
+    ), likelihoods AS (
+        SELECT category, term, ln((coalesce(n, 0) + 1) / sum(coalesce(n, 0) + 1) OVER (PARTITION BY category)) AS own
+        FROM (SELECT * FROM (SELECT DISTINCT category FROM titles), (SELECT DISTINCT term FROM uses))
+        LEFT JOIN uses USING (category, term)
+    ), ratios AS (
+        SELECT a.category, a.term, a.own - max(b.own) AS log_ratio
+        FROM likelihoods a LEFT JOIN likelihoods b ON a.term = b.term AND a.category <> b.category
+        GROUP BY a.category, a.term, a.own
+    )
+    SELECT category,
+           row_number() OVER (PARTITION BY category ORDER BY round(log_ratio, 9) DESC, term)::INT AS position,
+           term, log_ratio
+    FROM ratios QUALIFY position <= 20
+"""

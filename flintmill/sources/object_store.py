@@ -6,6 +6,8 @@ The cluster must provide Hadoop's S3A connector.
 
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame, SparkSession
+
 
 @dataclass(frozen=True)
 class ObjectStore:
@@ -31,3 +33,7 @@ class ObjectStore:
             "fs.s3a.impl.disable.cache": "true",
         }
         return {name: str(value) for name, value in settings.items() if value is not None}
+
+    def scan_parquet(self, spark: SparkSession, uri: str) -> DataFrame:
+        """Read Parquet files from this store. For CSV, pass :meth:`options` to ``scan_csv``."""
+        return spark.read.options(**self.options()).parquet(uri)

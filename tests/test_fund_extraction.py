@@ -50,6 +50,17 @@ def test_records_survive_the_json_files(spark, data_dir, pages):
     assert_same_rows(queries.fund_extraction_job(spark, data_dir), fund_pages.read_records(pages))
 
 
+def test_pages_without_a_successful_fetch_are_listed_once(spark, data_dir, pages):
+    needed = set()
+    for _, _, day, *_, detail_url, fund_id in fund_pages.read_listings(pages):
+        needed |= {(day, "detail", detail_url), (day, "credit", fund_id)}
+    needed -= {(page["run_date"], "detail", page["url"]) for page in fund_pages.fetched(pages, "detail")}
+    needed -= {(page["run_date"], "credit", page["url"].split("/")[-1]) for page in fund_pages.fetched(pages, "credit")}
+    expected = [page for page in needed if None not in page]
+    assert expected
+    assert_same_rows(queries.fund_unfetched_pages(spark, data_dir), expected)
+
+
 def test_each_day_is_appended_with_its_damage_report(spark, awkward_dir, tmp_path, large_table_plans):
     records, damage = str(tmp_path / "records"), str(tmp_path / "damage")
     per_day = Counter(record[2] for record in fund_pages.read_records(read_rows(awkward_dir, "fund_pages")))

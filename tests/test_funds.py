@@ -19,6 +19,7 @@ from tests.support import assert_matches_sql, physical_plan, read_rows, sql_case
     (queries.fund_growth_score, sql.GROWTH_SCORES),
     (queries.fund_criterion_ranks, sql.CRITERION_RANKS),
     (queries.fund_top_ten, sql.TOP_TEN),
+    (queries.fund_rank_changes, sql.RANK_CHANGES),
     (queries.fund_band_ranks, sql.BAND_RANKS),
     (queries.fund_credit_position, sql.CREDIT_POSITIONS),
     (queries.fund_category_counts, sql.CATEGORY_COUNTS),

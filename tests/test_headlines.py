@@ -21,6 +21,7 @@ from tests.support import assert_matches_sql, read_rows, sql_cases
     (queries.headline_tokens, sql.TOKENS),
     (queries.headline_vocabulary, sql.VOCABULARY),
     (queries.headline_tf_idf, sql.TERM_WEIGHTS),
+    (queries.headline_telling_terms, sql.TELLING_TERMS),
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
     assert_matches_sql(query(spark, data_dir), statement, data_dir)

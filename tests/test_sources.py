@@ -110,6 +110,11 @@ def test_credentials_are_passed_on_but_never_printed():
     assert database.quote("a`b") == "`a``b`"
 
 
+def test_store_options_leave_other_file_systems_alone(spark, awkward_dir):
+    customers = ObjectStore("store.example").scan_parquet(spark, Path(awkward_dir, "customer.parquet").as_uri())
+    assert_same_rows(customers, load_table(spark, awkward_dir, "customer").collect())
+
+
 def test_sql_over_views_and_files(spark, tmp_path):
     views = {"evens": spark.range(0, 10, 2), "triples": spark.range(0, 10, 3)}
     query = "SELECT id FROM evens JOIN triples USING (id) WHERE id > :least"
