@@ -75,7 +75,7 @@ def add_titles(passengers: DataFrame) -> DataFrame:
 def derive_features(passengers: DataFrame) -> DataFrame:
     """Add the title and the family features, and fill missing ages and ports."""
     filled = impute_by_group(add_titles(passengers), "age", "title", TYPICAL_AGES).fillna({"embarked": USUAL_PORT})
-    family_size = F.col("sibsp") + F.col("parch")
+    family_size = F.try_add("sibsp", "parch")
     return filled.withColumns({"family_size": family_size, "alone": flag(family_size == 0)})
 
 

@@ -12,7 +12,7 @@ from flintmill.sources.csv_files import write_csv
 from flintmill.sources.object_store import ObjectStore
 from flintmill.sources.tables import load_table
 from tests.baselines import stands_near
-from tests.support import assert_matches_sql, landed_folder, physical_plan, read_rows, sql_cases
+from tests.support import assert_matches_sql, check_query, landed_folder, physical_plan, read_rows, sql_cases
 
 
 @sql_cases(
@@ -26,7 +26,7 @@ from tests.support import assert_matches_sql, landed_folder, physical_plan, read
     (queries.auction_rejected_lines, sql.REJECTED_LINES),
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+    check_query(query(spark, data_dir), statement, data_dir)
 
 
 def test_the_summary_covers_the_finite_values(spark, data_dir):

@@ -2,7 +2,7 @@
 
 from flintmill.plans.documents import queries, sql
 from flintmill.plans.documents.lines import words_per_line
-from tests.support import assert_matches_sql, assert_same_rows, sql_cases
+from tests.support import assert_same_rows, check_query, sql_cases
 
 
 @sql_cases(
@@ -11,7 +11,7 @@ from tests.support import assert_matches_sql, assert_same_rows, sql_cases
     (queries.largest_words, sql.LAST_THREE_WORDS),
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+    check_query(query(spark, data_dir), statement, data_dir)
 
 
 def test_lines_end_in_three_ways_and_blank_ones_stay(spark, tmp_path):

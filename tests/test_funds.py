@@ -11,7 +11,7 @@ from flintmill.plans.funds import queries, ranking, segmentation, sql
 from flintmill.plans.funds.records import HORIZONS, flatten_funds
 from flintmill.sources.tables import literal_table, load_table
 from tests.baselines import squared_distances, stands_near
-from tests.support import assert_matches_sql, physical_plan, read_rows, sql_cases
+from tests.support import assert_matches_sql, check_query, physical_plan, read_rows, sql_cases
 
 
 @sql_cases(
@@ -28,7 +28,7 @@ from tests.support import assert_matches_sql, physical_plan, read_rows, sql_case
     (queries.fund_category_silhouette, sql.CATEGORY_SILHOUETTES),
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+    check_query(query(spark, data_dir), statement, data_dir)
 
 
 def test_ranks_are_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, large_table_plans):

@@ -12,7 +12,7 @@ from flintmill.plans.headlines import classification, queries, sql
 from flintmill.sources.csv_files import write_csv
 from flintmill.sources.tables import literal_table, load_table
 from tests.baselines import squared_distances
-from tests.support import assert_matches_sql, read_rows, sql_cases
+from tests.support import check_query, read_rows, sql_cases
 
 
 @sql_cases(
@@ -24,7 +24,7 @@ from tests.support import assert_matches_sql, read_rows, sql_cases
     (queries.headline_telling_terms, sql.TELLING_TERMS),
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+    check_query(query(spark, data_dir), statement, data_dir)
 
 
 def test_each_category_is_sampled_at_its_own_rate(spark, sample_dir):

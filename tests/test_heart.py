@@ -17,7 +17,7 @@ from flintmill.plans.heart.classification import FEATURES
 from flintmill.sources.csv_files import write_csv
 from flintmill.sources.tables import load_table
 from tests.baselines import logistic_accuracy, stands_near
-from tests.support import assert_matches_sql, read_rows, sql_cases
+from tests.support import check_query, read_rows, sql_cases
 
 
 @sql_cases(
@@ -27,7 +27,7 @@ from tests.support import assert_matches_sql, read_rows, sql_cases
     (queries.heart_chi_square_selection, sql.CHI_SQUARE_RANKING),
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+    check_query(query(spark, data_dir), statement, data_dir)
 
 
 def test_tail_percentiles_stand_near_their_positions(spark, data_dir):

@@ -11,7 +11,7 @@ from flintmill.plans.passengers import queries, sql, survival
 from flintmill.sources.csv_files import write_csv
 from flintmill.sources.tables import literal_table, load_table
 from tests.baselines import logistic_accuracy
-from tests.support import NAN, assert_matches_sql, assert_same_rows, read_rows, sql_cases
+from tests.support import NAN, assert_same_rows, check_query, read_rows, sql_cases
 
 
 @sql_cases(
@@ -25,7 +25,7 @@ from tests.support import NAN, assert_matches_sql, assert_same_rows, read_rows,
     (queries.area_under_roc, sql.AREAS_UNDER_ROC),
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+    check_query(query(spark, data_dir), statement, data_dir)
 
 
 def test_a_fifth_of_every_label_is_held_out(spark, sample_dir):

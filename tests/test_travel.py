@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 from flintmill.plans.travel import feeds, queries, sql
 from flintmill.sources.tables import load_table
 from flintmill.streaming.topics import FolderTopic
-from tests.support import assert_matches_sql, assert_same_rows, physical_plan, read_rows, sql_cases, sql_settings
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    check_query,
+    physical_plan,
+    read_rows,
+    sql_cases,
+    sql_settings,
+)
 
 
 @sql_cases(
@@ -16,7 +24,7 @@ from tests.support import assert_matches_sql, assert_same_rows, physical_plan, r
     (queries.travel_person_timeline, sql.PERSON_TIMELINE),
 )
 def test_query_matches_sql(spark, data_dir, query, statement):
-    assert_matches_sql(query(spark, data_dir), statement, data_dir)
+    check_query(query(spark, data_dir), statement, data_dir)
 
 
 def test_the_timeline_is_in_order_in_any_time_zone(spark, sample_dir):
