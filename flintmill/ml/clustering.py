@@ -32,9 +32,10 @@ class Segmentation:
 
 def cluster_kmeans(df: DataFrame, keys: Sequence[str], k: int, seed: int = 1) -> Segmentation:
     """Cluster the ``features`` of all rows. The model adds ``cluster`` to the rows it is given."""
-    with cached(stable_layout(df.select(*keys, "features"), keys, _COST_PER_ROW)) as points:
-        model = _kmeans(k, seed).fit(points)
-        return _scored(model, points, dict(enumerate(model.summary.clusterSizes)))
+    # Left uncached, the points are cached by MLlib as vectors, which it reads twice as fast as a cached table.
+    points = stable_layout(df.select(*keys, "features"), keys, _COST_PER_ROW)
+    model = _kmeans(k, seed).fit(points)
+    return _scored(model, points, dict(enumerate(model.summary.clusterSizes)))
 
 
 def sweep_cluster_count(
@@ -49,15 +50,13 @@ def sweep_cluster_count(
     """Fit each number of clusters to one sample, or to all rows if that is too small, and score it on all."""
     points = df.select(*keys, "features")
     sample = sample_rows(points, keys, fraction, sample_seed)
-    if sample.count() < min_sample:
-        sample = points
+    fitted = stable_layout(sample if sample.count() >= min_sample else points, keys, _COST_PER_ROW)
 
-    with cached(points), cached(stable_layout(sample, keys, _COST_PER_ROW)) as fitted:
-
-        def segment(k: int) -> Segmentation:
-            model = _kmeans(k, seed).setInitSteps(4).fit(fitted)
-            return _scored(model, points, dict(model.transform(points).groupBy("cluster").count().collect()))
+    def segment(k: int) -> Segmentation:
+        model = _kmeans(k, seed).setInitSteps(4).fit(fitted)
+        return _scored(model, points, dict(model.transform(points).groupBy("cluster").count().collect()))
 
+    with cached(points):
         return dict(zip(counts, map_concurrently(df.sparkSession, segment, counts)))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flintmill.session import broadcast_limit, shuffle_partitions
 from flintmill.workspace import StoredTable, ensure_stored, materialize
 
-# No piece of a key is left larger than an average task's rows divided by this.
+# A key is split once it holds more than an average task's rows divided by this.
 _PIECES_PER_TASK = 4
 
 

@@ -20,7 +20,6 @@ from flintmill.ml.tabular import Examples
 from flintmill.ml.training import stable_layout
 from flintmill.operators.cleaning import all_finite, impute_by_group, recode_values
 from flintmill.operators.profiling import null_counts
-from flintmill.operators.relational import cached
 from flintmill.operators.sampling import held_out_rows, split_rows
 from flintmill.sources.csv_files import FREE_TEXT, scan_csv
 from flintmill.workspace import materialize
@@ -133,7 +132,6 @@ def boosted_base_model() -> Estimator:
 def predict_with_rules(passengers: DataFrame, rules: Sequence[Rule], base: Estimator) -> DataFrame:
     """Decide by the rules where one matches, and elsewhere by a model of the labelled rows that none decides."""
     open_cases = exclude_ruled_rows(passengers.where(is_labelled()), rules)
-    with cached(stable_layout(open_cases, KEY)) as training:
-        model = RuleAugmented(base, rules).fit(training)
+    model = RuleAugmented(base, rules).fit(stable_layout(open_cases, KEY))
     verdicts = [F.col(name).cast("int") for name in ("rule_result", "prediction")]
     return model.transform(passengers).select(*KEY, "rule_no", *verdicts)
