@@ -90,3 +90,7 @@ def test_pages_are_filtered_at_the_scan_and_parsed_in_place(spark, sample_dir):
     plan = physical_plan(extraction.parse_pages(pages, extraction.DETAIL_SECTIONS))
     assert "EqualTo(kind,detail), EqualTo(status,200)" in plan
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_each_listing_is_parsed_once(spark, sample_dir):
+    assert physical_plan(queries.fund_listing_rows(spark, sample_dir)).count("from_json") == 1
