@@ -1,7 +1,8 @@
 """A Spark session with the settings that the jobs are tuned for. Any other session works too."""
 
+import contextlib
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +42,16 @@ def broadcast_limit(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many partitions the session gives a shuffle before small ones are merged."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextlib.contextmanager
+def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Override settings of the session for the jobs that run inside the block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)

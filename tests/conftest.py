@@ -7,9 +7,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from flintmill.session import build_session
+from flintmill.session import build_session, sql_settings
 from tests.awkward_tables import write_awkward_tables
-from tests.support import sql_settings
 
 
 @pytest.fixture(scope="session")

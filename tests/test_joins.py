@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from flintmill.operators.joins import count_joined_pairs, lookup_join, value_grid
-from flintmill.session import broadcast_limit
+from flintmill.session import broadcast_limit, sql_settings
 from flintmill.sources.tables import literal_table
-from tests.support import assert_same_rows, physical_plan, sql_settings
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.mark.parametrize("threshold, strategy", [("10m", "BroadcastHashJoin"), ("-1", "SortMergeJoin")])
