@@ -11,6 +11,7 @@ from flintmill.llm import recipe
 from flintmill.llm.decontamination import find_contamination
 from flintmill.llm.language_model.model import fit_language_model
 from flintmill.llm.line_chunks import remove_repeated_chunks
+from flintmill.llm.main_text.extraction import extract_main_text, fit_extractor, practice_pages
 from flintmill.llm.near_duplicates.grouping import find_near_duplicates
 from flintmill.llm.repeats.removal import remove_repeats
 from flintmill.sources.tables import load_table
@@ -50,6 +51,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", recipe.quality_held_out().alias("held_out"), "score", "predicted")
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, adverts, comments and other clutter."""
+    pages = load_table(spark, data_dir, "pages", spread=True)
+    extracted = extract_main_text(pages, fit_extractor(practice_pages(spark)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words lie in ten consecutive words of a benchmark item, and of which items."""
     docs = load_table(spark, data_dir, "documents", spread=True)
