@@ -60,7 +60,7 @@ class LineChunker:
         def after_minima(rolled: Column) -> Column:
             def cut(value: Column, line: Column) -> Column:
                 lowest = reduce(Column.__and__, [value < F.get(rolled, line + step) for step in steps])
-                return F.when(lowest, line + 1)
+                return F.when(lowest & (line + self.radius + 1 < F.size(rolled)), line + 1)
 
             return F.array_compact(F.transform(rolled, cut))
 
