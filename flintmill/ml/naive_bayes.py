@@ -33,7 +33,7 @@ class TermNaiveBayes:
         ]
         best = F.array_position("scores", F.array_max("scores")).cast("int")
         return (
-            lookup_join(occurrences, self.terms, ["term"])
+            lookup_join(occurrences, self.terms, ["term"], frequency="occurrences")
             .groupBy(*keep)
             .agg(F.array(*scores).alias("scores"))
             .select(*keep, F.element_at(F.lit(self.classes), best).alias("prediction"))
@@ -70,4 +70,6 @@ def fit_term_naive_bayes(documents: DataFrame, label: str, smoothing: float = 1.
     )
     totals = counts.rows.agg(*[F.sum(F.col(column) + smoothing) for column in columns]).first()
     likelihoods = [F.log((F.col(column) + smoothing) / total) for column, total in zip(columns, totals)]
-    return TermNaiveBayes(classes, log_priors, counts.select("term", F.array(*likelihoods).alias("log_likelihoods")))
+    occurrences = sum(map(F.col, columns)).alias("occurrences")
+    terms = counts.select("term", F.array(*likelihoods).alias("log_likelihoods"), occurrences)
+    return TermNaiveBayes(classes, log_priors, terms)

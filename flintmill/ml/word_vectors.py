@@ -1,28 +1,30 @@
-"""A vector for every word of a corpus, learned from the words around it."""
+"""A vector for every word of a corpus, learned from the words around it.
+
+The vectors are the leading axes of the table of co-occurrence counts, as in correspondence analysis. They are
+found by subspace iteration: in each pass every word takes the mean vector of its neighbours, which is one join,
+and the axes are then made uncorrelated again. The vocabulary stays a table throughout, so it has no limit.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Word2Vec
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flintmill.functions.arrays import mean_vector
-from flintmill.ml.training import stable_layout, training_tasks
 from flintmill.operators.joins import lookup_join
-from flintmill.operators.relational import group_count
 from flintmill.workspace import StoredTable, materialize, store
 
 # How many words on either side count as a word's context.
 WINDOW = 5
 
-_COST_PER_ROW = 5
+# Axes beyond the wanted ones make those converge in fewer passes.
+_SPARE_AXES = 3
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """A table of ``term`` and ``vector``, each of ``size`` numbers."""
+    """A table of ``term``, its ``vector`` of ``size`` numbers, and its number of ``uses`` in the corpus."""
 
     table: StoredTable
     size: int
@@ -41,54 +43,57 @@ class WordVectors:
             for axis in range(self.size)
         ]
         vector = F.array(*[F.coalesce(mean, F.lit(0.0)) for mean in means])
-        return lookup_join(occurrences, self.table, ["term"]).groupBy(*keep).agg(vector.alias("vector"))
-
-
-def embed_words(
-    documents: DataFrame,
-    keys: Sequence[str],
-    size: int = 3,
-    passes: int = 1,
-    seed: int = 0,
-    max_trained_words: int = 100_000,
-) -> WordVectors:
-    """Learn skip-gram vectors from documents with ``tokens``, leaving no word out.
-
-    MLlib's ``Word2Vec`` holds its vocabulary in every task, so it trains at most ``max_trained_words`` of the
-    most frequent words. Any rarer word gets the mean vector of the trained words around its occurrences, which
-    is a join and needs no bound.
+        known = lookup_join(occurrences, self.table, ["term"], frequency="uses")
+        return known.groupBy(*keep).agg(vector.alias("vector"))
+
+
+def embed_words(documents: DataFrame, size: int = 3, passes: int = 6, seed: int = 0) -> WordVectors:
+    """Learn a vector for every one of the documents' ``tokens``, however rare.
+
+    Each mean is damped as if the word had a typical word's number of further neighbours at the origin. Without
+    that, a few rare words that occur only with each other would claim an axis for themselves.
     """
-    words = materialize(group_count(documents.select(F.explode("tokens").alias("term")), ["term"], "occurrences"))
-    frequent = words.select("occurrences").orderBy(F.desc("occurrences")).limit(max_trained_words + 1)
-    found, fewest, most = frequent.agg(F.count("*"), F.min("occurrences"), F.max("occurrences")).first()
-    min_count = fewest + 1 if found > max_trained_words else 1
-    if not found or most < min_count:
-        return WordVectors(store(words.select("term", F.array_repeat(F.lit(0.0), size).alias("vector"))), size)
-
-    skip_gram = Word2Vec(
-        inputCol="tokens",
-        vectorSize=size,
-        windowSize=WINDOW,
-        minCount=min_count,
-        maxIter=passes,
-        numPartitions=training_tasks(documents.sparkSession, documents.count(), _COST_PER_ROW),
-        seed=seed,
-    ).fit(stable_layout(documents.select(*keys, "tokens"), keys, _COST_PER_ROW))
-    trained = store(
-        skip_gram.getVectors().select(F.col("word").alias("term"), vector_to_array(F.col("vector")).alias("vector"))
-    )
-    if min_count == 1:
-        return WordVectors(trained, size)
-    return WordVectors(store(trained.rows.union(_vectors_from_context(documents, trained, size))), size)
-
-
-def _vectors_from_context(documents: DataFrame, trained: StoredTable, size: int) -> DataFrame:
+    pairs = materialize(_co_occurrences(documents))
+    total, words = pairs.agg(F.sum("times"), F.count_if(F.col("term") == F.col("context"))).first()
+    damping = max(1.0, (total or 0) / max(words, 1))
+    axes = [f"axis_{number}" for number in range(size + _SPARE_AXES)]
+    means = [(F.sum(F.col("times") * F.col(axis)) / (F.sum("times") + damping)).alias(axis) for axis in axes]
+    counts = F.sum("uses").alias("uses"), F.sum("times").alias("neighbours"), F.count("*").alias("n")
+
+    located = pairs.withColumns({axis: F.xxhash64(F.lit(f"{seed}:{axis}"), "context") / 2.0**63 for axis in axes})
+    for remaining in reversed(range(passes)):
+        table = store(located.groupBy("term").agg(*counts, *means))
+        principal = _principal_axes(table.rows, axes)
+        if remaining:
+            named = [coordinate.alias(axis) for coordinate, axis in zip(principal, axes)]
+            contexts = table.select(F.col("term").alias("context"), "n", *named)
+            located = lookup_join(pairs, contexts, ["context"], frequency="n")
+    return WordVectors(table.select("term", F.array(*principal[:size]).alias("vector"), "uses"), size)
+
+
+def _co_occurrences(documents: DataFrame) -> DataFrame:
+    """How many ``times`` each ``context`` word stands near each ``term``. Its row with itself has its ``uses``."""
     occurrences = documents.select("tokens", F.posexplode("tokens").alias("at", "term"))
-    first = F.greatest(F.col("at") - WINDOW, F.lit(0))
-    context = F.slice("tokens", first + 1, F.col("at") - first + WINDOW + 1)
-    untrained = lookup_join(occurrences.select("term", context.alias("context")), trained, ["term"])
-    neighbours = untrained.where(F.col("vector").isNull()).select(
-        F.col("term").alias("rare_term"), F.explode("context").alias("term")
-    )
-    mean = F.transform(mean_vector("vector", size), lambda value: F.coalesce(value, F.lit(0.0)))
-    return lookup_join(neighbours, trained, ["term"]).groupBy("rare_term").agg(mean)
+    window = F.sequence(F.greatest(F.col("at") - WINDOW, F.lit(0)), F.least(F.col("at") + WINDOW, F.size("tokens") - 1))
+    nearby = occurrences.withColumn("near", F.explode(window)).withColumn("context", F.col("tokens")[F.col("near")])
+    is_own = F.col("near") == F.col("at")
+    return nearby.groupBy("term", "context").agg(F.count_if(~is_own).alias("times"), F.count_if(is_own).alias("uses"))
+
+
+def _principal_axes(words: DataFrame, axes: Sequence[str]) -> list[Column]:
+    """The words' coordinates on uncorrelated axes with mean 0 and variance 1, the one that varied most first."""
+
+    def mean(value: str) -> str:
+        return f"coalesce(try_divide(sum(neighbours * {value}), sum(neighbours)), 0)"
+
+    products = [f"{min(one, other)} * {max(one, other)}" for one in axes for other in axes]
+    (moments,) = words.selectExpr(f"array({', '.join(map(mean, [*axes, *products]))})").first()
+    centre, *second = np.reshape(moments, (-1, len(axes)))
+    variances, directions = np.linalg.eigh(second - np.outer(centre, centre))
+    # An axis without variance holds nothing but rounding noise. The sign of a direction is arbitrary until fixed.
+    scales = np.where(variances > 1e-12 * variances[-1] + 1e-30, variances, np.inf) ** -0.5
+    weights = (directions * np.copysign(scales, directions.sum(axis=0))).T[::-1]
+    return [
+        F.expr(" + ".join(f"({axis} - {shift:.17e}) * {weight:.17e}" for axis, shift, weight in zip(axes, centre, row)))
+        for row in weights
+    ]
