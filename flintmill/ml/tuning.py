@@ -48,11 +48,13 @@ class Tuned:
 def cross_validate(family: Family, training: TrainingSet) -> Tuned:
     """Pick the setting with the highest mean weighted F1, the earliest on ties, and refit it.
 
-    With a single setting, or so few rows that all lie in one fold, the first setting is fitted without trials.
+    A single setting is fitted without trials. Raises ``ValueError`` if the rows are so few that all lie in one fold.
     """
     spark, settings = training.rows.sparkSession, family.settings
-    if len(settings) == 1 or max(training.fold_sizes) == sum(training.fold_sizes):
+    if len(settings) == 1:
         return Tuned(family.fit(training, settings[0]), settings[0])
+    if max(training.fold_sizes) == sum(training.fold_sizes):
+        raise ValueError(f"{sum(training.fold_sizes)} rows in one fold are too few to cross-validate {family.name}.")
 
     folds = range(len(training.fold_sizes))
     refit, results = run_concurrently(

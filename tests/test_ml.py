@@ -4,6 +4,7 @@ import math
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes, OneVsRestModel
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from flintmill.ml import classifiers, training
 from flintmill.ml.clustering import cluster_kmeans, sweep_cluster_count
 from flintmill.ml.features import FeatureScaler, prepare_features
+from flintmill.ml.least_squares import solve_block
 from flintmill.ml.metrics import confusion, exact_auc, regression_scores
 from flintmill.ml.naive_bayes import fit_term_naive_bayes
 from flintmill.ml.recommender import Recommender
@@ -244,12 +246,42 @@ def test_naive_bayes_by_joins_agrees_with_mllib(spark, topics, large_table_plans
     assert_same_rows(fit_term_naive_bayes(topics, "label").predict(documents), expected)
 
 
-def test_words_beyond_the_trained_ones_take_their_vectors_from_context(spark, topics):
-    model = embed_words(topics, ["id"], max_trained_words=20)
-    vectors = {term: np.array(vector) for term, vector in model.table.rows.collect()}
-    centres = np.array([np.mean([vectors[f"{label}-{word}"] for word in range(6)], axis=0) for label in (0, 1)])
+def test_every_one_of_very_many_words_gets_a_vector_near_those_of_its_topic(spark, large_table_plans):
+    def word(name):
+        return F.concat_ws("-", F.col("id") % 2, name)
+
+    common = [word(F.pmod(F.xxhash64("id", F.lit(place)), F.lit(6))) for place in range(3)]
+    rare = word(F.col("id") + 6), word(-F.col("id") - 1)
+    documents = spark.range(51_000).select(F.array(*common, *rare).alias("tokens"))
+    terms, vectors, _ = zip(*embed_words(documents).table.rows.collect())
+    sides = {(term[0], vector[0] > 0) for term, vector in zip(terms, vectors)}
+    assert len(terms) == 102_012 and np.abs(vectors)[:, 0].min() > 0.1
+    assert sides in ({("0", True), ("1", False)}, {("0", False), ("1", True)})
+
+
+def test_word_vectors_span_the_leading_axes_of_the_co_occurrences(spark):
+    rng = np.random.default_rng(9)
+    on_topic = rng.integers(0, 5, (800, 4)) + np.arange(800)[:, None] % 4 * 5
+    texts = np.where(rng.random((800, 4)) < 0.8, on_topic, rng.integers(0, 20, (800, 4)))
+    counts = sum(np.outer(bag, bag) - np.diag(bag) for bag in (np.bincount(text, minlength=20) for text in texts))
+    scale = counts.sum(axis=1, keepdims=True) ** -0.5
+    leading = scale * np.linalg.eigh(scale * counts * scale.T).eigenvectors[:, -4:-1]
+
+    documents = literal_table(spark, [([f"{word:02}" for word in text],) for text in texts], "tokens array<string>")
+    vectors = np.array([row.vector for row in sorted(embed_words(documents).table.rows.collect())])
+    assert np.linalg.lstsq(leading, vectors)[1].sum() < 0.01 * (vectors**2).sum()
+
+
+@pytest.mark.parametrize("texts, words", [([], 0), ([[], ["alone"], ["alone"], ["too"]], 2)])
+def test_words_without_neighbours_lie_at_the_origin(spark, texts, words):
+    documents = literal_table(spark, [(text,) for text in texts], "tokens array<string>")
+    assert [row.vector for row in embed_words(documents, passes=2).table.rows.collect()] == [[0, 0, 0]] * words
+
+
+def test_a_document_gets_the_mean_vector_of_its_known_words(spark, topics):
+    model = embed_words(topics)
+    vectors = {row.term: np.array(row.vector) for row in model.table.rows.collect()}
     assert len(vectors) == 412
-    assert all(np.linalg.norm(centres - vector, axis=1).argmin() == int(term[0]) for term, vector in vectors.items())
 
     tokens = ["0-1", "1-2", "1-2", "0-5"]
     documents = literal_table(spark, enumerate([tokens, ["new", *tokens[::-1]], []]), "id int, tokens array<string>")
@@ -258,7 +290,25 @@ def test_words_beyond_the_trained_ones_take_their_vectors_from_context(spark, to
     assert empty == [0, 0, 0]
 
 
-def test_dealing_out_a_hot_item_keeps_the_held_out_error_low(spark, large_table_plans):
+def test_splitting_a_hot_item_changes_no_factor(spark, large_table_plans):
+    rng = np.random.default_rng(12)
+    stars = rng.uniform(0.5, 1.5, size=(900, 2)) @ rng.uniform(0.5, 1.5, size=(2, 11))
+    cells = [
+        (f"u{user}", f"i{item}", stars[user, item], item == 0 or rng.random() < 0.2)
+        for user, item in np.ndindex(900, 11)
+    ]
+    ratings = literal_table(spark, cells, "user string, item string, stars double, seen boolean")
+    whole, split = (
+        Recommender(4, iterations=2, block_ratings=size).fit(ratings.where("seen"), "user", "item", "stars")
+        for size in (10_000, 250)
+    )
+    assert split.items.rows.where("ratings > 250").select("item", "ratings").collect() == [("i0", 900)]
+    for sides in ((whole.users, split.users), (whole.items, split.items)):
+        factors, split_factors = ([row.factors for row in sorted(side.rows.collect())] for side in sides)
+        assert np.allclose(factors, split_factors, atol=1e-5)
+
+
+def test_dealing_out_a_hot_item_keeps_the_held_out_error_low(spark):
     rng = np.random.default_rng(12)
     stars = rng.uniform(0.5, 1.5, size=(600, 2)) @ rng.uniform(0.5, 1.5, size=(2, 30))
     cells = [
@@ -266,10 +316,27 @@ def test_dealing_out_a_hot_item_keeps_the_held_out_error_low(spark, large_table_
         for user, item in np.ndindex(600, 30)
     ]
     ratings = literal_table(spark, cells, "user string, item string, stars double, seen boolean")
-    recommender = Recommender(rank=2, iterations=8, penalty=0.01, max_ratings_per_slot=250)
+    recommender = Recommender(rank=2, iterations=8, penalty=0.01, block_ratings=250)
     model = recommender.fit(ratings.where("seen"), "user", "item", "stars")
 
     assert model.items.rows.count() == 30 and model.items.rows.where("item = 'i0'").first().ratings == 600
     predicted = model.predict(ratings).withColumn("hot", F.col("item") == "i0")
     for score in regression_scores(predicted, "stars", by=["seen", "hot"]).collect():
         assert score.rmse < stars.std() / 4
+
+
+def test_every_ids_factors_are_its_non_negative_least_squares_solution():
+    rng = np.random.default_rng(13)
+    ids = rng.zipf(1.5, 6000) % 1500
+    partners, stars = rng.normal(0.3, 0.5, (6000, 25)).astype(np.float32), rng.integers(1, 6, 6000)
+    block = {"id": ids, "ratings": np.bincount(ids)[ids], "rating": stars, "factors": list(partners)}
+    for row in solve_block(pa.table(block), penalty=0.01).to_pylist():
+        own, factors = ids == row["id"], np.array(row["factors"])
+        slope = partners[own].T @ (partners[own] @ factors - stars[own]) / own.sum() + 0.01 * factors
+        assert factors.min() >= 0 and slope.min() > -1e-5 and np.abs(slope * factors).max() < 1e-5
+
+
+def test_rows_that_fill_only_one_fold_cannot_be_cross_validated(spark):
+    with training.training_set(examples(spark, np.ones((1, 2)), [1]), ["id"]) as rows:
+        with pytest.raises(ValueError, match="too few"):
+            cross_validate(classifiers.RANDOM_FOREST, rows)
