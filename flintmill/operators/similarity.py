@@ -1,13 +1,12 @@
 """Exact top-k vector search within groups, without ever forming a row for each pair.
 
 A group's queries are cut into tiles and its candidates into shards, both of bounded size. Each task multiplies
-one tile by one shard and returns only the best few matches of each query. A group of several shards is searched
-in two steps: every query first visits its most promising shard, and the k-th score found there rules out all
-shards whose vectors are too short or too far away to reach it. Nothing is approximated; where the vectors
-allow no shard to be ruled out, all are visited.
+tiles by one shard and returns only the best few matches of each query. A group of several shards is searched
+in two steps, block by block: every tile first visits its most promising shard, and the lowest k-th score found
+there rules out all shards whose vectors are too short or too far away to reach it. Nothing is approximated;
+where the vectors allow no shard to be ruled out, all are visited.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -17,16 +16,17 @@ from pyspark.sql.types import StructType
 from flintmill.concurrency import map_concurrently
 from flintmill.operators.joins import lookup_join, null_safe_join
 from flintmill.operators.ordering import top_per_group
-from flintmill.operators.relational import group_count
 from flintmill.operators.tile_scoring import COSINE, DOT, SIGMOID_DOT, TileScorer
-from flintmill.operators.vector_shards import SHARD, VectorShards, cut_into_shards
+from flintmill.operators.vector_blocks import cut_into_blocks, routes_between
 from flintmill.session import shuffle_partitions
 from flintmill.workspace import StoredTable, ensure_stored, materialize, store
 
-_QUERY = ["query_id", "group"]
+_QUERY, _TILE, _SHARD = ["query_id", "group"], ["group", "tile"], ["group", "shard"]
 _NO_FLOOR = float("-inf")
 # Up to this many copies of a shard are made by the task that reads it.
 _COPIES_IN_PLACE = 8
+# In a group of several shards, this many tiles share each copy of a shard.
+_TILES_PER_STRIP = 8
 
 
 @dataclass(frozen=True)
@@ -69,8 +69,7 @@ class VectorSearch:
 
         matches = self._search_whole_groups(queries.where(~is_large), candidates.where(~is_large), most_visits or 0)
         if large_visits:
-            tasks = math.ceil(large_visits / self.tile_size)
-            matches = matches.union(self._search_shards(queries.where(is_large), candidates.where(is_large), tasks))
+            matches = matches.union(self._search_shards(queries.where(is_large), candidates.where(is_large)))
         return matches.drop("rounded_score")
 
     @property
@@ -78,53 +77,68 @@ class VectorSearch:
         return TileScorer(self.k, self.metric, self.exclude_self, self.digits)
 
     def _search_whole_groups(self, queries: DataFrame, candidates: DataFrame, most_visits: int) -> DataFrame:
+        """Cut each group's queries into tiles, copy its candidates to every tile, and score them there."""
         if most_visits > _COPIES_IN_PLACE * self.tile_size:
-            candidates = _dealt_out(candidates)
-        visits = queries.withColumns({"shard": F.lit(0), "floor": F.lit(_NO_FLOOR)})
-        return self._score(visits, candidates.withColumn("shard", F.lit(0)))
-
-    def _search_shards(self, queries: DataFrame, candidates: DataFrame, tasks: int) -> DataFrame:
-        """``tasks`` share the routing, whose work grows with the number of shards and not with the bytes read."""
-        shards = cut_into_shards(candidates, self.metric, len(queries.first().vector), self.shard_size)
-        routes = shards.routes(queries.repartition(tasks, "query_id"))
-        choices = routes.groupBy(*_QUERY, "vector").agg(F.max_by("shard", "promise").alias("shard"))
-        first_visits = materialize(choices.withColumn("floor", F.lit(_NO_FLOOR)))
-        first_matches = materialize(self._visit(first_visits, shards))
-
-        secured = first_matches.where(F.col("position") == self.k).select(*_QUERY, "score")
-        informed = null_safe_join(first_visits, secured, _QUERY, "left").select(
-            *_QUERY, "vector", F.col("shard").alias("visited"), F.coalesce("score", "floor").alias("floor")
+            candidates = _dealt_out(candidates, "candidate_id")
+
+        def tiled(df: DataFrame, tile: Column, *columns: Column | str) -> GroupedData:
+            return df.select("group", tile.alias("tile"), "vector", *columns).groupBy("group", "tile")
+
+        tiles, scorer = F.ceil(F.col("visits") / self.tile_size), self._scorer
+        visitors = tiled(queries, F.pmod(F.xxhash64("query_id"), tiles), "query_id", F.lit(_NO_FLOOR).alias("floor"))
+        copies = tiled(candidates, F.explode(F.sequence(F.lit(0), tiles - 1)), "candidate_id")
+        return visitors.cogroup(copies).applyInArrow(
+            lambda tile, shard: scorer.best_matches(tile, shard), _match_schema(queries, candidates)
         )
+
+    def _search_shards(self, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        dimensions = len(queries.first().vector)
+        tiles, shards = map_concurrently(
+            queries.sparkSession,
+            lambda side: cut_into_blocks(*side, self.metric, dimensions),
+            [(queries, "query_id", "tile", self.tile_size), (candidates, "candidate_id", "shard", self.shard_size)],
+        )
+        routes = routes_between(tiles, shards, self.metric, dimensions)
+        first_routes = materialize(routes.groupBy(*_TILE).agg(F.max_by("shard", "promise").alias("shard")))
+        unbounded = tiles.members.withColumn("floor", F.lit(_NO_FLOOR))
+        first_matches = materialize(self._visit(first_routes, unbounded, shards.members))
+
+        secured = first_matches.where(F.col("position") == self.k).select(*_QUERY, F.col("score").alias("floor"))
+        informed = materialize(null_safe_join(tiles.members, secured, _QUERY, "left").fillna({"floor": _NO_FLOOR}))
+        floors = informed.groupBy(*_TILE).agg(F.min("floor").alias("floor"))
+        progress = null_safe_join(floors, first_routes.withColumnRenamed("shard", "visited"), _TILE)
         margin = 2 * self._scorer.tolerance * F.greatest(F.abs("floor"), F.lit(1.0))
         worthwhile = (F.col("shard") != F.col("visited")) & (F.col("bound") >= F.col("floor") - margin)
-        further = shards.routes(informed.repartition(tasks, "query_id")).where(worthwhile)
-        further_matches = self._visit(materialize(further.select(*first_visits.columns)), shards)
-        best_first = [F.desc("rounded_score"), "candidate_id"]
-        return top_per_group(first_matches.union(further_matches), _QUERY, best_first, self.k)
+        further_routes = materialize(null_safe_join(routes, progress, _TILE).where(worthwhile).select(*_TILE, "shard"))
 
-    def _visit(self, visits: DataFrame, shards: VectorShards) -> DataFrame:
-        demand = store(group_count(visits, SHARD, "visits"))
-        visited = lookup_join(shards.candidates, demand, SHARD, "inner")
-        return self._score(_with_sizes(visits, demand, SHARD, "visits"), _dealt_out(visited))
+        matches = first_matches.union(self._visit(further_routes, informed, shards.members))
+        return top_per_group(matches, _QUERY, [F.desc("rounded_score"), "candidate_id"], self.k)
 
-    def _score(self, visits: DataFrame, candidates: DataFrame) -> DataFrame:
-        """Cut each shard's visitors into tiles, copy the shard to every tile, and score them there."""
+    def _visit(self, routes: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
+        """Score the listed pairs of a ``tile`` and a ``shard``. Either travels as a single row."""
+        strips = routes.withColumn("strip", F.floor(F.col("tile") / _TILES_PER_STRIP))
 
-        def tiled(df: DataFrame, tile: Column, *columns: str) -> GroupedData:
-            return df.select(*SHARD, tile.alias("tile"), "vector", *columns).groupBy(*SHARD, "tile")
+        def sent(members: DataFrame, block: list[str], destinations: DataFrame) -> GroupedData:
+            fields = F.struct(*members.drop(*block).columns)
+            packed = _dealt_out(members, *block).groupBy(*block).agg(F.collect_list(fields).alias("members"))
+            copies = null_safe_join(packed, destinations, block)
+            return copies.toDF(*copies.columns).groupBy(*_SHARD, "strip")
 
-        tiles = F.ceil(F.col("visits") / self.tile_size)
-        visitors = tiled(visits, F.pmod(F.xxhash64("query_id"), tiles), "query_id", "floor")
-        copies = tiled(candidates, F.explode(F.sequence(F.lit(0), tiles - 1)), "candidate_id")
-        schema = (
-            StructType([visits.schema["group"], visits.schema["query_id"]])
-            .add("position", "integer")
-            .add(candidates.schema["candidate_id"])
-            .add("score", "double")
-            .add("rounded_score", "double")
-        )
         scorer = self._scorer
-        return visitors.cogroup(copies).applyInArrow(lambda tile, shard: scorer.best_matches(tile, shard), schema)
+        both = sent(queries, _TILE, strips).cogroup(sent(candidates, _SHARD, strips.drop("tile").distinct()))
+        return both.applyInArrow(
+            lambda tiles, shard: scorer.best_packed_matches(tiles, shard), _match_schema(queries, candidates)
+        )
+
+
+def _match_schema(queries: DataFrame, candidates: DataFrame) -> StructType:
+    return (
+        StructType([queries.schema["group"], queries.schema["query_id"]])
+        .add("position", "integer")
+        .add(candidates.schema["candidate_id"])
+        .add("score", "double")
+        .add("rounded_score", "double")
+    )
 
 
 def _group_sizes(queries: DataFrame, candidates: DataFrame) -> StoredTable:
@@ -141,6 +155,6 @@ def _with_sizes(df: DataFrame, sizes: StoredTable, keys: list[str], own_size: st
     return lookup_join(df, sizes.select("*", F.col(own_size).alias("_rows")), keys, "inner", frequency="_rows")
 
 
-def _dealt_out(candidates: DataFrame) -> DataFrame:
-    """Let all tasks share the copying of shards that are read by few tasks and needed by many tiles."""
-    return candidates.repartition(shuffle_partitions(candidates.sparkSession), "candidate_id")
+def _dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Let all tasks share the copying of rows that are read by few tasks and needed by many."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)

@@ -65,6 +65,12 @@ class TileScorer:
             }
         )
 
+    def best_packed_matches(self, tiles: pa.Table, shard: pa.Table) -> pa.Table:
+        """The same for several tiles and a shard that each come as one row, with a list of their ``members``."""
+        queries, candidates = (pa.Table.from_struct_array(pc.list_flatten(side["members"])) for side in (tiles, shard))
+        group = tiles["group"].take(np.zeros(queries.num_rows, int))
+        return self.best_matches(queries.append_column("group", group), candidates)
+
     def _search(self, points: np.ndarray, floors: np.ndarray, vectors: pa.ChunkedArray) -> list[np.ndarray]:
         """For each point, the rows of its best candidates (-1 where there are too few) and their scores."""
         candidates = self._matrix(vectors, points.shape[1])
@@ -156,5 +162,5 @@ def _distinct_rows(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return matrix[firsts], copy_of
 
 
-# This is the only code that runs in Python workers. Sending it along spares installing the package there.
+# Sending this code along with each task spares installing the package on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -7,7 +7,7 @@ import pytest
 
 from flintmill.operators.similarity import VectorSearch
 from flintmill.sources.tables import literal_table
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, read_rows
 
 
 def tables(spark, items):
@@ -72,16 +72,23 @@ def test_distant_shards_are_never_visited(spark, monkeypatch):
     rng = np.random.default_rng(5)
     clustered = np.repeat(np.eye(8), 20, axis=0) + rng.normal(scale=0.02, size=(160, 8))
     items = [("all", f"{number:03}", vector) for number, vector in enumerate(clustered.tolist())]
-    visits, score = [], VectorSearch._score
+    visits, visit = [], VectorSearch._visit
 
-    def counting(search, visitors, *rest):
-        visits.append(visitors.count())
-        return score(search, visitors, *rest)
+    def counting(search, routes, *rest):
+        visits.append(routes.count())
+        return visit(search, routes, *rest)
 
-    monkeypatch.setattr(VectorSearch, "_score", counting)
-    search = VectorSearch(3, "cosine", digits=9, shard_size=20)
+    monkeypatch.setattr(VectorSearch, "_visit", counting)
+    search = VectorSearch(3, "cosine", digits=9, shard_size=20, tile_size=10)
+    assert_same_rows(search.top_matches(*tables(spark, items)), brute_force(search, items))
+    assert visits == [16, 0]
+
+
+def test_the_sample_vectors_as_one_category_of_many_shards(spark, sample_dir):
+    vectors = [row["model_factor"] for row in read_rows(sample_dir, "product_vectors")]
+    items = [("all", f"{number:04}", vector) for number, vector in enumerate(vectors) if len(vector or ()) == 25]
+    search = VectorSearch(10, "cosine", exclude_self=True, digits=9, shard_size=40, tile_size=30)
     assert_same_rows(search.top_matches(*tables(spark, items)), brute_force(search, items))
-    assert sum(visits) == len(items)
 
 
 def test_an_unknown_metric_is_refused():
