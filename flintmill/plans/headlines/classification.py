@@ -18,7 +18,7 @@ from flintmill.ml.text import hashed_term_weights, text_pipeline
 from flintmill.ml.training import class_counts
 from flintmill.ml.word_vectors import embed_words
 from flintmill.operators.sampling import held_out_rows, sample_stratified, split_rows, training_rows
-from flintmill.sources.csv_files import FREE_TEXT, scan_csv
+from flintmill.sources.csv_files import FREE_TEXT, scan_csv_by_header
 from flintmill.sources.tables import literal_table
 from flintmill.workspace import materialize
 
@@ -66,7 +66,7 @@ def split_documents(headlines: DataFrame) -> DataFrame:
 
 def mean_word_vectors(documents: DataFrame, learn_from: DataFrame) -> DataFrame:
     """Replace each title's tokens by the three numbers of its mean word vector."""
-    embedded = embed_words(learn_from, KEY, len(WORD_VECTOR_AXES)).embed(documents)
+    embedded = embed_words(learn_from, len(WORD_VECTOR_AXES)).embed(documents)
     axes = {name: F.col("vector")[axis] for axis, name in enumerate(WORD_VECTOR_AXES)}
     return materialize(embedded.withColumns(axes).drop("vector"))
 
@@ -109,7 +109,7 @@ def run_classification_job(
 
     All usable headlines take part, unless ``balanced`` asks for the sample that evens out the categories.
     """
-    headlines = scan_csv(spark, headlines_path, HEADLINE_SCHEMA, FREE_TEXT)
+    headlines = scan_csv_by_header(spark, headlines_path, HEADLINE_SCHEMA, FREE_TEXT)
     headlines = materialize(balance_categories(headlines) if balanced else headlines)
     used_rows, corpus = run_concurrently(
         spark, lambda: audit_input(headlines, is_usable(), "category"), lambda: build_corpus(headlines)

@@ -16,7 +16,7 @@ from flintmill.ml.selection import Dependence, chi_square_ranking
 from flintmill.ml.tabular import Examples, audit_input, prepare_examples
 from flintmill.operators.cleaning import all_finite
 from flintmill.operators.sampling import TRAIN, held_out_rows, split_rows
-from flintmill.sources.csv_files import scan_csv
+from flintmill.sources.csv_files import scan_csv_by_header
 from flintmill.sources.tables import literal_table
 from flintmill.workspace import materialize
 
@@ -38,7 +38,7 @@ _ACCURACY_FIELDS = "used_rows bigint, test_rows bigint, correct_rows bigint, acc
 
 def read_exams(spark: SparkSession, path: str) -> DataFrame:
     """Exams from CSV files with a header."""
-    return scan_csv(spark, path, EXAM_SCHEMA)
+    return scan_csv_by_header(spark, path, EXAM_SCHEMA)
 
 
 def is_usable() -> Column:

@@ -21,7 +21,7 @@ from flintmill.ml.training import stable_layout
 from flintmill.operators.cleaning import all_finite, impute_by_group, recode_values
 from flintmill.operators.profiling import null_counts
 from flintmill.operators.sampling import held_out_rows, split_rows
-from flintmill.sources.csv_files import FREE_TEXT, scan_csv
+from flintmill.sources.csv_files import FREE_TEXT, scan_csv_by_header
 from flintmill.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -110,7 +110,7 @@ def held_out_scores(predictions: DataFrame) -> DataFrame:
 
 def run_survival_job(spark: SparkSession, passengers_path: str, seed: int = 0) -> DataFrame:
     """Read passengers from CSV, train both models, log how they do, and return their predictions."""
-    passengers = materialize(scan_csv(spark, passengers_path, PASSENGER_SCHEMA, FREE_TEXT))
+    passengers = materialize(scan_csv_by_header(spark, passengers_path, PASSENGER_SCHEMA, FREE_TEXT))
     predictions, nulls, dropped = run_concurrently(
         spark,
         lambda: predict_survival(passengers, seed),

@@ -4,18 +4,21 @@ Every function takes a path or URI, and ``options`` for Spark's reader or writer
 go there too; see :mod:`flintmill.sources.object_store`.
 """
 
-from collections.abc import Mapping
+import csv
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import starmap
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flintmill.functions.columns import quoted
 from flintmill.functions.numeric import DECIMAL_PATTERN, INTEGER_PATTERN, first_match
 from flintmill.operators.relational import group_count
+from flintmill.sources.tables import literal_table
 
 Options = Mapping[str, str] | None
 
@@ -28,7 +31,7 @@ DIALECT = {
 
 # Reader options for free text: a quoted field may span lines, and "" is an empty string rather than a null.
 # A file can then no longer be split between tasks, so large inputs should come as many files.
-FREE_TEXT = {"multiLine": "true", "lineSep": "\n", "nullValue": "\0null\0"}
+FREE_TEXT = {"multiLine": "true", "nullValue": "\0null\0"}
 
 _KEEP_BAD_LINES = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_line"}
 
@@ -45,7 +48,63 @@ def scan_csv(
     spark: SparkSession, path: str, schema: StructType | str | None = None, options: Options = None
 ) -> DataFrame:
     """Read all files below ``path``, matching fields by position. Without a schema, one is inferred first."""
-    return _reader(spark, options).schema(schema).csv(path) if schema else scan_csv_inferred(spark, path, options).rows
+    if not schema:
+        return scan_csv_inferred(spark, path, options).rows
+    if not _spans_lines(options):
+        return _reader(spark, options).schema(schema).csv(path)
+    return _scan_each_layout(spark, path, schema, options, lambda reader, *_: reader.schema(schema).csv(path))
+
+
+def scan_csv_by_header(spark: SparkSession, path: str, schema: str, options: Options = None) -> DataFrame:
+    """Read all files below ``path``, finding each column by its name in each file's own header.
+
+    Case, spaces and underscores in names do not count, so 'PassengerId' is ``passenger_id``. Further columns are
+    ignored. Raises ``ValueError`` if a header lacks a column or has it twice.
+    """
+    wanted = {_plain_name(field.name): field for field in StructType.fromDDL(schema)}
+
+    def scan(reader: DataFrameReader, header: str, example: str) -> DataFrame:
+        separator = (options or {}).get("sep", ",")
+        names = [_plain_name(name) for name in next(csv.reader([header.strip()], delimiter=separator))]
+        if unclear := [field.name for name, field in wanted.items() if names.count(name) != 1]:
+            raise ValueError(f"The header of {example} must name each of these columns once: {', '.join(unclear)}.")
+        fields = [wanted.get(name, StructField(f"_ignored_{at}", StringType())) for at, name in enumerate(names)]
+        return reader.schema(StructType(fields)).csv(path)
+
+    return _scan_each_layout(spark, path, schema, options, scan)
+
+
+def _scan_each_layout(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    options: Options,
+    scan: Callable[[DataFrameReader, str, str], DataFrame],
+) -> DataFrame:
+    """Scan together the files that have the same header and line end, given one of them as an example.
+
+    Where fields may span lines, the parser must be told the line end: if it guesses, it rewrites those in fields.
+    """
+    lines = _reader(spark, options).text(path, lineSep="\n")
+    leading = lines.where((F.col("_metadata.file_block_start") == 0) & F.col("value").rlike(r"\S"))
+    headers = leading.groupBy(F.col("_metadata.file_path").alias("file")).agg(F.first("value").alias("header"))
+    layouts = sorted(headers.groupBy("header").agg(F.collect_list("file")).collect())
+
+    nothing, parts = literal_table(spark, [], schema), []
+    for header, files in layouts:
+        line_end = {"lineSep": "\r\n" if header.endswith("\r") else "\n"} if _spans_lines(options) else {}
+        rows = scan(_reader(spark, options).options(**line_end), header, files[0])
+        own = rows.where(F.col("_metadata.file_path").isin(files)) if len(layouts) > 1 else rows
+        parts.append(own.select(*map(quoted, nothing.columns)))
+    return reduce(DataFrame.union, parts) if parts else nothing
+
+
+def _spans_lines(options: Options) -> bool:
+    return (options or {}).get("multiLine") == "true"
+
+
+def _plain_name(name: str) -> str:
+    return "".join(filter(str.isalnum, name)).lower()
 
 
 @dataclass(frozen=True)
