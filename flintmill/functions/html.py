@@ -12,7 +12,8 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flintmill.functions.columns import ColumnOrName, let
+from flintmill.functions.columns import ColumnOrName
+from flintmill.functions.entities import decode_entities
 from flintmill.functions.text import find_pattern
 
 _NAME_END = r"(?=[\s/>])"
@@ -63,7 +64,7 @@ def attribute(element: ColumnOrName, name: str) -> Column:
         rf"(?i)\A<[a-z0-9]++{_EARLIER_ATTRIBUTES}{re.escape(name)}(?=[\s/>=])"
         r"""(?:\s*+=\s*+["']?+)?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
     )
-    return decode_entities(F.get(F.regexp_extract_all(element, F.lit(pattern), 1), 0))
+    return decode_entities(F.get(F.regexp_extract_all(element, F.lit(pattern), 1), 0), in_attribute=True)
 
 
 def inner_text(markup: ColumnOrName) -> Column:
@@ -71,18 +72,6 @@ def inner_text(markup: ColumnOrName) -> Column:
     return decode_entities(F.regexp_replace(markup, rf"</?[A-Za-z]{_TAG_REST}", ""))
 
 
-def decode_entities(text: Column) -> Column:
-    """Decode numeric references, ``&apos;`` and the named entities of HTML 4, with a library Spark ships."""
-
-    def decoded(encoded: Column) -> Column:
-        unterminated = r"&(#[0-9]++|#[xX][0-9a-fA-F]++|(?:amp|lt|gt|quot|nbsp)(?![\w=]))(?!;)"
-        standard = F.replace(F.regexp_replace(encoded, unterminated, "&$1;"), F.lit("&apos;"), F.lit("&#39;"))
-        unescape = F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4")
-        return F.coalesce(F.when(encoded.contains("&"), F.try_reflect(*unescape, standard)), encoded)
-
-    return let(text, decoded)
-
-
 def _element_pattern(tag: str, attributes: str = "") -> str:
     boundary = rf"/?(?:{_ENDED_BY.get(tag, tag)}){_NAME_END}"
     content = rf"(?:[^<]++|<(?!{boundary})(?:[a-z]{_TAG_REST})?+)*+"

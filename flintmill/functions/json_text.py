@@ -4,26 +4,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from flintmill.functions.columns import ColumnOrName, let
+from flintmill.functions.columns import ColumnOrName, as_column, let
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "_end_of_text"
 
 
 def decode_json(text: ColumnOrName, schema: StructType) -> Column:
     """The declared fields of a JSON object, or null unless the whole text is one well-formed object.
 
-    A field of the wrong type is null and leaves the others alone. ``from_json`` stops reading at the first
-    closing brace, so the text is parsed inside a wrapper whose last field is reached only if nothing is cut
-    off and nothing trails.
+    A field of the wrong type is null and leaves the others alone, and a repeated key takes its last value.
     """
-    wrapper = StructType().add("documents", ArrayType(schema)).add("complete", BooleanType())
-    wrapped = F.concat(F.lit('{"documents":['), text, F.lit('],"complete":true}'))
-    return let(
-        F.from_json(wrapped, wrapper, _STANDARD_JSON),
-        lambda parsed: F.when(parsed.complete & (F.size(parsed.documents) == 1), parsed.documents[0]),
-    )
+    return let(_whole_object(text, schema), lambda decoded: decoded.dropFields(_END_MARK))
+
+
+def is_json_object(text: ColumnOrName) -> Column:
+    """Whether the whole text is one well-formed JSON object."""
+    return _whole_object(text, StructType()).isNotNull()
+
+
+def _whole_object(text: ColumnOrName, schema: StructType) -> Column:
+    """``from_json`` stops reading at the first closing brace, so the text is parsed as the first of two elements.
+
+    The second is reached only if nothing is cut off and nothing trails. It holds the text's own hash, which
+    keeps the text from supplying it.
+    """
+    pair = ArrayType(StructType([*schema, StructField(_END_MARK, LongType())]))
+
+    def decoded(whole: Column) -> Column:
+        mark = F.xxhash64(whole)
+        wrapped = F.concat(F.lit("["), whole, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
+        return let(
+            F.from_json(wrapped, pair, _STANDARD_JSON),
+            lambda parsed: F.when(F.get(parsed, 1)[_END_MARK] == mark, parsed[0]),
+        )
+
+    return let(as_column(text), decoded)
 
 
 def envelope_entries(body: ColumnOrName, field: str, entry_schema: StructType) -> Column:

@@ -95,13 +95,20 @@ def credit_section(body: ColumnOrName) -> Column:
 
     def content(chart: Column) -> Column:
         grades = F.transform(chart["categories"], variant_string)
-        shares = F.coalesce(F.try_variant_get(chart["series"], "$[0].data", "array<string>"), F.array())
+        listed = F.try_variant_get(chart["series"], "$[0].data", "array<string>")
+        shares = F.coalesce(F.when(chart["series"].isNull(), _first_series(body)).otherwise(listed), F.array())
         return let(F.struct(grades.alias("grades"), shares.alias("shares")), _pair_grades)
 
     chart_schema = StructType().add("categories", ArrayType(VariantType())).add("series", VariantType())
     return _section(F.lit(True), let(decode_json(body, chart_schema), content))
 
 
+def _first_series(body: ColumnOrName) -> Column:
+    """The first series' data, read apart from the other series: a variant cannot hold any that repeats a key."""
+    series = decode_json(body, StructType.fromDDL("series array<string>"))["series"]
+    return decode_json(F.get(series, 0), StructType.fromDDL("data array<string>"))["data"]
+
+
 def _pair_grades(lists: Column) -> Column:
     grades, shares = lists["grades"], lists["shares"]
 

@@ -1,14 +1,17 @@
 """JSON lines, plain or compressed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
-from flintmill.functions.json_text import decode_json
+from flintmill.functions.json_text import decode_json, is_json_object
 from flintmill.functions.numeric import first_match
+from flintmill.session import sql_settings
 from flintmill.sources.text_files import scan_text
 from flintmill.workspace import materialize
 
@@ -28,8 +31,69 @@ def scan_json(spark: SparkSession, path: str, schema: StructType | str | None =
 
 def scan_json_strict(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Exactly one row for each line that is not blank: all nulls unless it is one well-formed JSON object."""
-    lines = scan_text(spark, path).where(F.col("line").rlike(r"\S"))
-    return lines.select(decode_json("line", schema).alias("record")).select("record.*")
+    return _filled_lines(spark, path).select(decode_json("line", schema).alias("record")).select("record.*")
+
+
+def scan_json_fields(spark: SparkSession, path: str, schema: str, source_names: Mapping[str, str]) -> DataFrame:
+    """Read just the columns of ``schema``. ``source_names`` says what the files call those that they name otherwise."""
+    wanted = StructType.fromDDL(schema)
+    if unknown := source_names.keys() - set(wanted.names):
+        raise ValueError(f"Only {wanted.names} can be renamed, not {sorted(unknown)}.")
+    declared = StructType([StructField(source_names.get(field.name, field.name), field.dataType) for field in wanted])
+    return scan_json(spark, path, declared).toDF(*wanted.names)
+
+
+@dataclass(frozen=True)
+class InferredJson:
+    """The nested ``schema`` of some JSON lines, and their ``rows`` with one column for each of its leaves."""
+
+    schema: StructType
+    rows: DataFrame
+
+
+def scan_json_inferred(spark: SparkSession, path: str, max_columns: int = 2000) -> InferredJson:
+    """Load every line that is not blank under the schema of all lines, joining nested names by underscores.
+
+    A line that is not one well-formed object is kept whole in a last column, ``corrupt_line``. Raises
+    ``ValueError`` beyond ``max_columns``, which suggests that keys hold data.
+    """
+    lines = _filled_lines(spark, path)
+    leaves = sorted(_profile_leaves(lines, "line").select("keys", "data_type").take(max_columns + 1))
+    if len(leaves) > max_columns:
+        raise ValueError(f"The lines at {path} have more than {max_columns} distinct fields.")
+    schema = _nested(leaves)
+    if not leaves:
+        return InferredJson(schema, lines.select(F.when(~is_json_object("line"), F.col("line")).alias("corrupt_line")))
+    # Keys may differ in case alone, so fields are picked by their place.
+    records = lines.withColumn("record", decode_json("line", schema).cast(_numbered(schema)))
+    corrupt_line = F.when(F.isnull("record"), F.col("line")).alias("corrupt_line")
+    return InferredJson(schema, records.select(*_leaf_columns(F.col("record"), schema), corrupt_line))
+
+
+def _filled_lines(spark: SparkSession, path: str) -> DataFrame:
+    return scan_text(spark, path).where(F.col("line").rlike(r"\S"))
+
+
+def _nested(leaves: Sequence[tuple[list[str], str]]) -> DataType:
+    """The type that has these sorted leaves, each given by its keys and its own type."""
+    if leaves and not leaves[0][0]:
+        return DataType.fromDDL(leaves[0][1])
+    members = groupby(leaves, key=lambda leaf: leaf[0][0])
+    return StructType([StructField(key, _nested([(keys[1:], kind) for keys, kind in own])) for key, own in members])
+
+
+def _numbered(kind: DataType) -> DataType:
+    if not isinstance(kind, StructType):
+        return kind
+    return StructType([StructField(str(place), _numbered(field.dataType)) for place, field in enumerate(kind)])
+
+
+def _leaf_columns(record: Column, schema: StructType, prefix: str = "") -> Iterator[Column]:
+    for place, field in enumerate(schema):
+        if isinstance(field.dataType, StructType):
+            yield from _leaf_columns(record[str(place)], field.dataType, f"{prefix}{field.name}_")
+        else:
+            yield record[str(place)].alias(prefix + field.name)
 
 
 def append_json(df: DataFrame, path: str, partition_by: Sequence[str] = (), compression: str = "none") -> None:
@@ -44,14 +108,20 @@ def profile_json_paths(lines: DataFrame, column: str = "line") -> DataFrame:
     levels touches a single example of each shape. Paths stay rows throughout: they may differ only in case,
     and there may be more of them than a schema could hold.
     """
-    objects = lines.where(decode_json(column, StructType()).isNotNull())
-    shapes = (
-        objects.groupBy(F.schema_of_variant(F.try_parse_json(column)))
-        .agg(F.first(column).alias("example"), F.count("*").alias("lines"))
-        .select(F.lit(None).cast("string").alias("path"), F.try_parse_json("example").alias("value"), "lines")
-    )
+    return _profile_leaves(lines, column).select(F.array_join("keys", ".").alias("path"), "data_type", "filled")
+
+
+def _profile_leaves(lines: DataFrame, column: str) -> DataFrame:
     is_object = F.col("kind").startswith("OBJECT")
-    levels = [materialize(_members(shapes))]
+    # A key that an object repeats takes its last value, as it does when the line is loaded.
+    with sql_settings(lines.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        shapes = (
+            lines.where(is_json_object(column))
+            .groupBy(F.schema_of_variant(F.try_parse_json(column)))
+            .agg(F.first(column).alias("example"), F.count("*").alias("lines"))
+            .select(F.array().cast("array<string>").alias("keys"), F.try_parse_json("example").alias("value"), "lines")
+        )
+        levels = [materialize(_members(shapes))]
     while not levels[-1].where(is_object).isEmpty():
         levels.append(materialize(_members(levels[-1].where(is_object))))
 
@@ -63,7 +133,7 @@ def profile_json_paths(lines: DataFrame, column: str = "line") -> DataFrame:
     data_type = first_match([(all_values_are(pattern), name) for name, pattern in _LEAF_TYPES.items()], "string")
     return (
         reduce(DataFrame.union, levels)
-        .groupBy("path")
+        .groupBy("keys")
         .agg(
             data_type.alias("data_type"),
             F.sum(F.when(filled, F.col("lines")).otherwise(0)).alias("filled"),
@@ -75,6 +145,6 @@ def profile_json_paths(lines: DataFrame, column: str = "line") -> DataFrame:
 
 
 def _members(objects: DataFrame) -> DataFrame:
-    members = objects.select("path", "lines", F.explode(F.col("value").cast("map<string,variant>")))
+    members = objects.select("keys", "lines", F.explode(F.col("value").cast("map<string,variant>")))
     kind = F.coalesce(F.schema_of_variant("value"), F.lit("VOID"))
-    return members.select(F.concat_ws(".", "path", "key").alias("path"), "value", "lines", kind.alias("kind"))
+    return members.select(F.array_append("keys", F.col("key")).alias("keys"), "value", "lines", kind.alias("kind"))

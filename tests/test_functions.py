@@ -2,6 +2,8 @@
 
 import datetime
 import math
+from html import unescape
+from html.entities import html5
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,9 +118,10 @@ def test_json_must_be_one_whole_object(spark):
         ' {"a": 7, "n": 1, "z": []} ': ("7", 1),
         '{"n": "text", "a": "x"}': ("x", None),
         '{"A": "x"}': (None, None),
+        '{"a": "x", "a": "y"}': ("y", None),
     }
     rejected = ['{"a": "x"', '{"a": "x"} 1', '{"a": "x"}]', '{"a": "x"},{}', '[{"a": "x"}]', "{'a': 'x'}"]
-    rejected += ["", "7", None]
+    rejected += ["", "7", "null", None, '{"a":"x"}],"y":[1', '{"a":"x"},{"_end_of_text":1}]']
     check(spark, decoded, cases | dict.fromkeys(rejected))
 
 
@@ -152,5 +155,12 @@ def test_entities_are_decoded_once(spark):
         "&amp;lt; &#x1F600; &apos;&eacute;&nbsp;": "&lt; \U0001f600 'é\xa0",
         "a &amp b &#38 c": "a & b & c",
         "R&D; 1 < 2 &unknown;": "R&D; 1 < 2 &unknown;",
+        "&AMP;&lpar;&percnt; &#146;&#150; &#x110000;&#0;&#99999999999;&amp;": "&(% ’– \ufffd\ufffd\ufffd&",
     }
     check(spark, html.inner_text("x"), cases)
+    check(spark, html.attribute("x", "href"), {"<a href='?a&copy=1&amp;b&copy'>": "?a&copy=1&b©"})
+
+
+def test_every_named_entity_is_decoded_as_by_the_standard_library(spark):
+    texts = [f"a&{name}b &{name}" for name in html5] + ["&notit; &&# &#x; &#xFEFF;&#00065&#XD800;"]
+    check(spark, html.inner_text("x"), {text: unescape(text) for text in texts})

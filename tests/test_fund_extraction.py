@@ -5,9 +5,10 @@ from collections import Counter
 import pytest
 
 from flintmill.plans.funds import extraction, queries
+from flintmill.plans.funds.pages import credit_section
 from flintmill.sources.tables import load_table
 from tests import fund_pages
-from tests.support import assert_same_rows, physical_plan, read_rows
+from tests.support import assert_same_rows, evaluate, physical_plan, read_rows
 
 
 @pytest.fixture
@@ -94,3 +95,10 @@ def test_pages_are_filtered_at_the_scan_and_parsed_in_place(spark, sample_dir):
 
 def test_each_listing_is_parsed_once(spark, sample_dir):
     assert physical_plan(queries.fund_listing_rows(spark, sample_dir)).count("from_json") == 1
+
+
+def test_a_key_that_a_series_repeats_does_not_damage_the_credit_mix(spark):
+    """The chart responses are made up for the test."""
+    series = ['[{"data":[60,40]},{"name":"a","name":"b"}]', '[{"data":[1],"data":[60,40]}]']
+    bodies = [f'{{"categories":["AAA","AA"],"series":{listed}}}' for listed in series]
+    assert evaluate(spark, credit_section("x"), bodies) == [("ok", {"AAA": 60, "AA": 40})] * 2
