@@ -1,5 +1,8 @@
 """The few file system calls that the DataFrame API lacks, for any URI that Hadoop can reach."""
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -20,10 +23,32 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or [])
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether a file or folder is there. Its parent is not listed to find out."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def read_small_file(spark: SparkSession, location: str) -> str:
+    """The whole text of a file of metadata."""
+    file_system, path = _locate(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def publish_small_file(spark: SparkSession, location: str, text: str) -> None:
+    """Write a new file of metadata, which readers see either whole or not at all."""
+    file_system, draft = _locate(spark, f"{location}.{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, False)) as stream:
+        stream.write(text.encode())
+    require_new(spark, location)
+    if not file_system.rename(draft, _locate(spark, location)[1]):
+        raise OSError(f"{location} could not be written.")
+
+
 def require_new(spark: SparkSession, location: str) -> None:
     """Raise ``FileExistsError`` now, rather than when hours of work are about to be written there."""
-    file_system, path = _locate(spark, location)
-    if file_system.exists(path):
+    if path_exists(spark, location):
         raise FileExistsError(f"{location} exists already.")
 
 

@@ -1,26 +1,41 @@
 """A Parquet table with one record for each key, which can be replaced or updated while others read it."""
 
+import json
+import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from flintmill.filesystem import folder_bytes, join_path, path_exists, publish_small_file, read_small_file
 from flintmill.operators.upsert import latest_updates, upsert_keyed
-from flintmill.sources.folder_series import Entry, FolderSeries
 from flintmill.sources.tables import literal_table
 
 _SNAPSHOT, _CHANGES = "snapshot", "changes"
 
 
+class _Part(NamedTuple):
+    """A folder of the table, with the columns that it supplies."""
+
+    kind: str
+    folder: str
+    columns: list[str]
+    size_bytes: int
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """The latest snapshot at ``path``, merged with the change sets written after it.
+    """A snapshot at ``path``, merged with the change sets written after it.
 
-    An upsert writes only its own rows, so its cost follows the update and not the table. Once
-    ``max_change_sets`` have piled up they are folded into a new snapshot. A failed write leaves the table as
-    it was. Superseded folders are left to the store's retention rules. There must be one writer at a time.
+    An upsert writes only its own rows. Once ``max_change_sets`` have piled up, the latest are merged with each
+    other. The snapshot is rewritten only when the changes have reached ``rewrite_ratio`` of its bytes, so the
+    cost of a stream follows its updates and not the table. Each write ends with a numbered list of the live
+    folders, so a failed one leaves the table as it was, and superseded folders are never looked at again. They
+    are left to the store's retention rules. There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -29,47 +44,84 @@ class KeyedTable:
     key: str
     newest_by: tuple[str, ...] = ()
     max_change_sets: int = 8
+    rewrite_ratio: float = 0.5
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
-        return bool(self._current_entries())
+        return self._versions() > 0
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, one for each key, the whole table. Columns that they lack are null."""
-        self._write(rows.to(self.schema), _SNAPSHOT)
+        self._commit([self._write(rows.to(self.schema), _SNAPSHOT)])
 
     def upsert(self, updates: DataFrame) -> None:
         """Apply one update for each key: the columns supplied are replaced and the others kept."""
-        self._write(updates.to(StructType([self.schema[column] for column in updates.columns])), _CHANGES)
-        if sum(entry.kind == _CHANGES for entry in self._current_entries()) >= self.max_change_sets:
-            self.replace(self.read())
+        parts = [*self._live_parts(), self._write(updates.to(self._fields(updates.columns)), _CHANGES)]
+        is_crowded = sum(part.kind == _CHANGES for part in parts) >= self.max_change_sets
+        self._commit(self._compacted(parts) if is_crowded else parts)
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not affect the result. Empty before the first write."""
-        return self._merged(F.lit(True))
+        return self._merged(self._live_parts(), F.lit(True))
 
     def fetch(self, key: object) -> DataFrame:
         """One key's record, or no row. Unlike a filter on the whole table, this one reaches the scans."""
-        return self._merged(F.col(self.key) == key)
-
-    def _merged(self, wanted_keys: Column) -> DataFrame:
-        table, change_sets = literal_table(self.spark, [], self.schema), []
-        for entry in self._current_entries():
-            if entry.kind == _SNAPSHOT:
-                table = self.spark.read.schema(self.schema).parquet(entry.path).where(wanted_keys)
-            else:
-                change_sets.append(self.spark.read.parquet(entry.path).where(wanted_keys))
+        return self._merged(self._live_parts(), F.col(self.key) == key)
+
+    def _merged(self, parts: list[_Part], wanted_keys: Column) -> DataFrame:
+        table = literal_table(self.spark, [], self.schema)
         # Change sets that supply the same columns are merged first, so the snapshot is shuffled once for all.
-        for _, alike in groupby(change_sets, key=lambda changes: changes.columns):
-            updates = latest_updates(list(alike), self.key, self.newest_by)
-            table = upsert_keyed(table, updates, self.key, self.newest_by)
+        for (kind, _), alike in groupby(parts, key=lambda part: (part.kind, part.columns)):
+            rows = latest_updates([self._scan(part).where(wanted_keys) for part in alike], self.key, self.newest_by)
+            table = rows if kind == _SNAPSHOT else upsert_keyed(table, rows, self.key, self.newest_by)
         return table
 
-    def _current_entries(self) -> list[Entry]:
-        entries = FolderSeries(self.path).entries(self.spark)
-        latest_snapshot = max((entry.number for entry in entries if entry.kind == _SNAPSHOT), default=0)
-        return [entry for entry in entries if entry.number >= latest_snapshot]
+    def _compacted(self, parts: list[_Part]) -> list[_Part]:
+        """Fewer parts with the same rows. Change sets with different columns can only meet in a snapshot."""
+        *older, newest = parts
+        recent = [newest]
+        while older and (older[-1].kind, older[-1].columns) == (_CHANGES, newest.columns):
+            # A large change set waits for the newer ones to catch up, so that no row is rewritten often.
+            if len(recent) > 1 and older[-1].size_bytes > _bytes(recent, _CHANGES):
+                break
+            recent.insert(0, older.pop())
+        if len(recent) == 1 or _bytes(parts, _CHANGES) >= self.rewrite_ratio * _bytes(parts, _SNAPSHOT):
+            return [self._write(self._merged(parts, F.lit(True)), _SNAPSHOT)]
+        return [*older, self._write(latest_updates([*map(self._scan, recent)], self.key, self.newest_by), _CHANGES)]
+
+    def _fields(self, columns: list[str]) -> StructType:
+        return StructType([self.schema[column] for column in columns])
+
+    def _scan(self, part: _Part) -> DataFrame:
+        return self.spark.read.schema(self._fields(part.columns)).parquet(join_path(self.path, part.folder))
+
+    def _write(self, rows: DataFrame, kind: str) -> _Part:
+        folder = f"{kind}-{uuid.uuid4().hex}"
+        rows.write.parquet(join_path(self.path, folder))
+        return _Part(kind, folder, rows.columns, folder_bytes(self.spark, join_path(self.path, folder)))
+
+    def _live_parts(self) -> list[_Part]:
+        versions = self._versions()
+        listed = json.loads(read_small_file(self.spark, self._listing(versions - 1))) if versions else []
+        return [_Part(**part) for part in listed]
+
+    def _commit(self, parts: list[_Part]) -> None:
+        publish_small_file(self.spark, self._listing(self._versions()), json.dumps([part._asdict() for part in parts]))
+
+    def _versions(self) -> int:
+        """The number of finished writes, found by doubling and halving instead of listing a folder."""
+
+        def is_missing(version: int) -> bool:
+            return not path_exists(self.spark, self._listing(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, key=is_missing)
+
+    def _listing(self, version: int) -> str:
+        return join_path(self.path, "versions", f"{version:08d}.json")
+
 
-    def _write(self, rows: DataFrame, kind: str) -> None:
-        number = max((entry.number for entry in self._current_entries()), default=-1) + 1
-        FolderSeries(self.path).write(rows, number, kind)
+def _bytes(parts: list[_Part], kind: str) -> int:
+    return sum(part.size_bytes for part in parts if part.kind == kind)

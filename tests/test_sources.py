@@ -2,6 +2,7 @@
 
 import datetime
 import gzip
+from itertools import product
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -33,6 +34,42 @@ def test_any_text_survives_a_csv_round_trip(spark, texts):
     assert_same_rows(csv_files.scan_csv(spark, path, schema, csv_files.FREE_TEXT), rows)
 
 
+def test_line_ends_and_byte_order_marks_may_differ_from_file_to_file(spark, tmp_path):
+    lines = ["id,note,kind", '1,"a\r\nb\nc",b', '2,,"x\r"', "3,plain,"]
+    for number, (mark, line_end) in enumerate(product(["", "\ufeff"], ["\n", "\r\n"])):
+        (tmp_path / f"part {number}.csv").write_bytes((mark + line_end.join([*lines, ""])).encode())
+    for scan in (csv_files.scan_csv, csv_files.scan_csv_by_header):
+        rows = scan(spark, str(tmp_path), "id int, note string, kind string", csv_files.FREE_TEXT)
+        assert_same_rows(rows, [(1, "a\r\nb\nc", "b"), (2, None, "x\r"), (3, "plain", None)] * 4)
+
+
+def test_columns_are_found_in_each_files_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("exam_id,age\n1,63\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'Age,"other, unused",ExamId\r\n41,x,2\r\n'))
+    (tmp_path / "empty.csv").touch()
+    assert_same_rows(csv_files.scan_csv_by_header(spark, str(tmp_path), "exam_id int, age int"), [(1, 63), (2, 41)])
+    (tmp_path / "c.csv").write_text("exam_id,sex\n3,1\n")
+    with pytest.raises(ValueError, match=r"c\.csv .* age"):
+        csv_files.scan_csv_by_header(spark, str(tmp_path), "exam_id int, age int")
+
+
+def test_json_without_a_schema_keeps_rare_fields_repeated_keys_and_bad_lines(spark, tmp_path):
+    lines = ['{"id":1,"a":{"b.c":1}}', '{"id":"x","id":2,"ID":true,"rare":["r"]}', "", '{"a":{"b.c":2.5}}', '{"id":']
+    (tmp_path / "a.json").write_text("\n".join(lines))
+    rows = json_files.scan_json_inferred(spark, str(tmp_path)).rows
+    assert rows.columns == ["ID", "a_b.c", "id", "rare", "corrupt_line"]
+    expected = [(None, 1.0, 1, None, None), (True, None, 2, ["r"], None), (None, 2.5, None, None, None)]
+    assert_same_rows(rows, [*expected, (None, None, None, None, '{"id":')])
+    with pytest.raises(ValueError, match="more than 3"):
+        json_files.scan_json_inferred(spark, str(tmp_path), max_columns=3)
+
+
+def test_json_fields_are_picked_under_their_names_in_the_files(spark, tmp_path):
+    (tmp_path / "a.json.gz").write_bytes(gzip.compress(b'{"userID":"07 ","stars":5,"x":1}\n{"stars":4.5}\n'))
+    picked = json_files.scan_json_fields(spark, str(tmp_path), "user string, stars float", {"user": "userID"})
+    assert picked.columns == ["user", "stars"] and picked.collect() == [("07 ", 5), (None, 4.5)]
+
+
 def test_malformed_lines_are_dropped_whichever_columns_are_read(spark, tmp_path):
     bad = ["id,price", "2,$5", "2.5,1", "3", "4,1,1"]
     (tmp_path / "a.csv").write_text("\n".join(["id,price", "1,2.5", "", ",", *bad]))
@@ -150,6 +187,16 @@ def test_a_keyed_table_merges_compacts_and_ignores_failed_writes(spark, tmp_path
     assert_same_rows(table.read(), [("z", None, None, None)])
 
 
+def test_many_small_upserts_leave_a_large_snapshot_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), StructType.fromDDL("id long, title string, stock int"), "id")
+    table.replace(spark.range(20_000).withColumn("title", F.sha2(F.col("id").cast("string"), 256)))
+    for number in range(50):
+        table.upsert(literal_table(spark, [(number % 20, number)], "id long, stock int"))
+    assert len(list(tmp_path.glob("snapshot-*"))) == 1
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= table.max_change_sets
+    assert_same_rows(table.read().dropna().select("id", "stock"), [(number % 20, number) for number in range(30, 50)])
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     stored = workspace.store(spark.range(10))
     assert Path(stored.folder).is_relative_to(spark.conf.get("spark.checkpoint.dir"))
