@@ -45,7 +45,7 @@ def _hot_keys(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     pieces = _PIECES_PER_TASK * shuffle_partitions(counts.sparkSession)
     share = F.try_divide("_facts", counts.agg(F.sum("_facts")).scalar())
     hot = counts.withColumn("_salts", F.ceil(share * pieces).cast("int")).where(F.col("_salts") > 1)
-    return materialize(hot.groupBy(*keys).agg(F.max("_salts").alias("_salts")))
+    return materialize(hot.repartition(1).groupBy(*keys).agg(F.max("_salts").alias("_salts")))
 
 
 def _salted_join(facts: DataFrame, details: DataFrame, hot_keys: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

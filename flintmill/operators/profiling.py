@@ -18,9 +18,6 @@ DEFAULT_RANK_ERROR = 0.0001
 
 Statistic = Callable[[str], Column]
 
-# One task merges all the sketches of a column, so no more than this many are made.
-_MAX_SKETCHES = 10_000
-
 _STACKED = "column_number int, value double"
 _DESCRIPTION = {"value_count": F.count, "mean": F.avg, "stddev": F.stddev_samp, "minimum": F.min, "maximum": F.max}
 
@@ -79,11 +76,19 @@ def _with_quantiles(
     rank_error: float,
 ) -> DataFrame:
     sketch = partial(_sketch, fractions=list(fractions.values()), rank_error=rank_error)
-    profile = column_statistics(df.coalesce(_MAX_SKETCHES), columns, {**statistics, "_quantiles": sketch})
+    profile = column_statistics(_for_sketching(df, columns), columns, {**statistics, "_quantiles": sketch})
     named = {name: F.col("_quantiles")[position] for position, name in enumerate(fractions)}
     return profile.withColumns(named).drop("_quantiles")
 
 
+def _for_sketching(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The columns in one partition for each core, because a single task has to merge a column's sketches.
+
+    Unlike ``coalesce``, the shuffle leaves the scan before it with all its tasks.
+    """
+    return df.select(*map(quoted, columns)).repartition(df.sparkSession.sparkContext.defaultParallelism)
+
+
 def _sketch(value: str, fractions: list[float], rank_error: float) -> Column:
     # Twice the accuracy asked for leaves room for the error that merging sketches adds.
     return F.percentile_approx(value, fractions, math.ceil(2 / rank_error))
@@ -120,7 +125,7 @@ def quantile_buckets(
 ) -> DataFrame:
     """Add a bucket number from 0, with about equally many rows in each. Ties can leave fewer buckets."""
     fractions = [step / buckets for step in range(1, buckets)]
-    (cut_points,) = df.coalesce(_MAX_SKETCHES).agg(_sketch(column, fractions, rank_error)).first()
+    (cut_points,) = _for_sketching(df, [column]).agg(_sketch(column, fractions, rank_error)).first()
     return df.withColumn(name, bucket_number(column, cut_points or []))
 
 

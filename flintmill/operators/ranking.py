@@ -8,10 +8,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flintmill.functions.columns import quoted
 from flintmill.functions.numeric import first_match
 from flintmill.operators.joins import lookup_join
 from flintmill.operators.ordering import group_row_number
-from flintmill.workspace import StoredTable, store
+from flintmill.session import broadcast_limit
+from flintmill.workspace import StoredTable, materialize, store
 
 
 @dataclass(frozen=True)
@@ -27,12 +29,13 @@ def dense_ranks(df: DataFrame, criteria: Sequence[Criterion], within: Sequence[s
     """Add each criterion's rank, equal to ``dense_rank`` over a window partitioned by ``within``.
 
     A dense rank depends on the distinct values alone. One pass collects them for all criteria, they are
-    numbered in parallel, and each row looks its ranks up. The rows themselves are never sorted, and they are
-    shuffled only for a criterion with too many distinct values to broadcast.
+    numbered in parallel, and each row looks its ranks up. The rows themselves are never sorted. Criteria with
+    too many distinct values to broadcast share one join, so the rows are shuffled once at most.
 
     ``df`` is read twice; materialize it first if it is costly to compute.
     """
-    ranked_values = _rank_distinct_values(df, criteria, within)
+    ranked_values, limit = _rank_distinct_values(df, criteria, within), broadcast_limit(df.sparkSession)
+    ranked, large = df, {}
     for number, criterion in enumerate(criteria):
         ranks = ranked_values.partition("criterion", number).select(
             *within,
@@ -40,8 +43,13 @@ def dense_ranks(df: DataFrame, criteria: Sequence[Criterion], within: Sequence[s
             F.col("_rank").alias(criterion.name),
             "_rows",
         )
-        df = lookup_join(df, ranks, [*within, criterion.column], frequency="_rows")
-    return df
+        if ranks.size_bytes() <= limit:
+            ranked = lookup_join(ranked, ranks, [*within, criterion.column], frequency="_rows")
+        else:
+            large[number] = criterion
+    if large:
+        ranked = _join_ranks(ranked, ranked_values, large, within)
+    return ranked.select(*map(quoted, df.columns), *(criterion.name for criterion in criteria))
 
 
 def composite_rank(
@@ -57,6 +65,21 @@ def composite_rank(
     return ranked.withColumn(name, reduce(operator.add, terms))
 
 
+def _join_ranks(
+    df: DataFrame, ranked_values: StoredTable, criteria: Mapping[int, Criterion], within: Sequence[str]
+) -> DataFrame:
+    """Look up the ranks of narrow cells, one for each row and criterion, and gather them by row again."""
+    numbered = materialize(df.withColumn("_serial", F.monotonically_increasing_id()))
+    which = F.col("criterion")
+    values = {f"_value_{n}": F.when(which == n, F.col(criterion.column)) for n, criterion in criteria.items()}
+    keys = ["criterion", *within, *values]
+    cells = numbered.withColumn("criterion", F.explode(F.lit(list(criteria)))).withColumns(values)
+    ranks = ranked_values.where(which.isin(*criteria)).select(*keys, "_rank", "_rows")
+    by_row = lookup_join(cells.select("_serial", *keys), ranks, keys, frequency="_rows").groupBy("_serial")
+    gathered = [F.max(F.when(which == n, F.col("_rank"))).alias(criterion.name) for n, criterion in criteria.items()]
+    return numbered.join(by_row.agg(*gathered), "_serial")
+
+
 def _rank_distinct_values(df: DataFrame, criteria: Sequence[Criterion], within: Sequence[str]) -> StoredTable:
     """Every criterion keeps a column of its own, so values are compared in their own type and direction."""
     values = {f"_value_{number}": criterion for number, criterion in enumerate(criteria)}

@@ -121,3 +121,11 @@ def test_a_saved_dictionary_encodes_later_rows_alike(spark, tmp_path):
     index_strings(table, ["tag", "shelf"]).save(str(tmp_path / "dictionary"))
     loaded = load_dictionary(spark, str(tmp_path / "dictionary"), ["shelf"])
     assert_same_rows(loaded.encode(table.select("shelf")), [("y", 0), ("y", 0), ("x", 1)])
+
+
+def test_shuffles_do_not_grow_with_the_criteria_that_are_too_large_to_broadcast(spark, rows, large_table_plans):
+    def shuffles(count):
+        ranked = dense_ranks(literal_table(spark, rows, SCHEMA), [Criterion(f"r{n}", "points") for n in range(count)])
+        return physical_plan(ranked).count(") Exchange")
+
+    assert shuffles(8) == shuffles(2) <= 4
