@@ -15,16 +15,18 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flintmill.cli.batch_jobs import BATCH_JOBS
+from flintmill.cli.options import Job
 from flintmill.cli.stream_jobs import STREAM_JOBS
 from flintmill.filesystem import require_new
 from flintmill.session import build_session
 
 _ROWS_SHOWN = 50
+_JOBS = (*BATCH_JOBS.jobs, *STREAM_JOBS.jobs)
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Job] = _JOBS) -> None:
     """Run the job that the arguments name, then write or show its result, or wait for its stream."""
-    args = parse_arguments(argv)
+    args = parse_arguments(argv, jobs)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flintmill").setLevel(logging.INFO)
     try:
@@ -46,13 +48,13 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(_ROWS_SHOWN, truncate=60)
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
+def parse_arguments(argv: Sequence[str] | None = None, jobs: Sequence[Job] = _JOBS) -> argparse.Namespace:
     """The options of the configuration file, if one is named, overlaid with those of the command line."""
     config_parser = argparse.ArgumentParser(add_help=False, allow_abbrev=False)
     config_parser.add_argument("--config")
     known, given = config_parser.parse_known_args(argv)
     configured = _options_from_file(known.config) if known.config else []
-    return _build_parser().parse_args([*given[:1], *configured, *given[1:]])
+    return _build_parser(jobs).parse_args([*given[:1], *configured, *given[1:]])
 
 
 def _options_from_file(path: str) -> list[str]:
@@ -67,10 +69,10 @@ def _options_from_file(path: str) -> list[str]:
     return options
 
 
-def _build_parser() -> argparse.ArgumentParser:
+def _build_parser(jobs: Sequence[Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("flintmill", description=__doc__)
     subparsers = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for job in (*BATCH_JOBS.jobs, *STREAM_JOBS.jobs):
+    for job in jobs:
         subparser = subparsers.add_parser(job.name, help=job.run.__doc__, description=job.run.__doc__)
         subparser.set_defaults(run=job.run)
         for option in job.options:

@@ -5,7 +5,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flintmill.cli.options import JobGroup, optional, overwrite, pairs, required, run_date, switch
+from flintmill.cli.options import JobGroup, optional, overwrite, pairs, required, result, run_date, switch
 from flintmill.ml.classifiers import ALL_FAMILIES
 from flintmill.plans.auctions import bids
 from flintmill.plans.funds import extraction, ranking, segmentation
@@ -13,19 +13,22 @@ from flintmill.plans.headlines import classification as headlines
 from flintmill.plans.heart import classification as heart
 from flintmill.plans.landing import files
 from flintmill.plans.named import named_queries
-from flintmill.plans.passengers import survival
+from flintmill.plans.passengers import submission, survival
 from flintmill.plans.products import catalog, recommendation
 from flintmill.plans.travel import feeds
 from flintmill.sources.database import Database, scan_jdbc
+from flintmill.sources.object_store import ObjectStore
 from flintmill.sources.views import sql_over_views
 
-BATCH_JOBS = JobGroup(optional("result", "new folder for the whole result as Parquet; by default some rows are shown"))
+BATCH_JOBS = JobGroup(result())
 job = BATCH_JOBS.job
 
 _ASIN = required("asin", "id of the product")
 _CATALOG = required("catalog", "folder of the catalogue")
 _EXAMS = required("exams", "CSV exams")
 _PRODUCTS = required("products", "JSON products, gzipped or not")
+_REVIEWS = required("reviews", "JSON reviews, gzipped or not")
+_FIELDS = pairs("field", "asin, reviewer_id or rating, and its field in the files; by default reviewerID and overall")
 
 
 @job(
@@ -83,6 +86,17 @@ def predict_survival(spark: SparkSession, args: Namespace) -> DataFrame:
     return survival.run_survival_job(spark, args.passengers, args.seed)
 
 
+@job(
+    required("training", "CSV passengers with their fate"),
+    required("scoring", "CSV passengers to answer for"),
+    required("submission", "folder of the CSV answers"),
+    overwrite("replace an earlier submission"),
+)
+def submit_survival(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Train on labelled passengers and write an answer for each of the others."""
+    return submission.run_submission_job(spark, args.training, args.scoring, args.submission, args.mode)
+
+
 @job(required("headlines", "CSV headlines"), switch("balanced", "use a sample that evens out the categories"))
 def classify_headlines(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compare eight classifiers on three vector forms of news titles."""
@@ -95,10 +109,18 @@ def load_catalog(spark: SparkSession, args: Namespace) -> DataFrame:
     return catalog.run_catalog_load_job(spark, args.products, args.catalog).read()
 
 
-@job(_PRODUCTS, required("reviews", "JSON reviews, gzipped or not"), _CATALOG)
+@job(_REVIEWS, required("ratings", "folder of the ratings table"), _FIELDS, overwrite("replace an earlier table"))
+def load_ratings(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load reviews into a typed table of ratings."""
+    fields = recommendation.REVIEW_FIELDS | dict(args.field)
+    return recommendation.run_ratings_load_job(spark, args.reviews, args.ratings, fields, args.mode)
+
+
+@job(_PRODUCTS, _REVIEWS, _CATALOG, _FIELDS)
 def recommend(spark: SparkSession, args: Namespace) -> DataFrame:
     """Recreate the catalogue, learn product vectors from ratings, and list similar products."""
-    return recommendation.run_recommendation_job(spark, args.products, args.reviews, args.catalog)
+    fields = recommendation.REVIEW_FIELDS | dict(args.field)
+    return recommendation.run_recommendation_job(spark, args.products, args.reviews, args.catalog, fields=fields)
 
 
 @job(_CATALOG, _ASIN)
@@ -177,6 +199,25 @@ def describe_json(spark: SparkSession, args: Namespace) -> DataFrame:
     return files.describe_json_files(spark, args.path).orderBy("path")
 
 
+@job(required("path", "folder or pattern of JSON lines"))
+def load_json(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Load JSON lines that come without a schema, keeping rare fields and malformed lines."""
+    return files.load_json_files(spark, args.path)
+
+
+@job(
+    required("source", "URI of the Parquet files"),
+    optional("endpoint", "address of the store"),
+    optional("access-key", "keep it in --config; by default the cluster's credentials apply"),
+    optional("secret-key", "keep it in --config"),
+    optional("max-connections", "connections of each executor", type=int),
+)
+def read_store(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Read a whole Parquet data set from an object store."""
+    store = ObjectStore(args.endpoint, args.access_key, args.secret_key, args.max_connections)
+    return store.scan_parquet(spark, args.source)
+
+
 @job(
     required("url", "JDBC address"),
     required("table", "table to read"),

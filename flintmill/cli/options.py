@@ -72,6 +72,11 @@ def overwrite(meaning: str) -> Option:
     return optional("overwrite", meaning, dest="mode", action="store_const", const="overwrite", default="errorifexists")
 
 
+def result() -> Option:
+    """Where a job that ends with a table writes it."""
+    return optional("result", "new folder for the whole result as Parquet; by default some rows are shown")
+
+
 def run_date() -> Option:
     """The one day to work on."""
     return optional("run-date", "YYYY-MM-DD; by default all dates", type=datetime.date.fromisoformat)

@@ -11,7 +11,7 @@ from flintmill.concurrency import map_concurrently, run_concurrently
 from flintmill.operators.joins import count_joined_pairs
 from flintmill.operators.relational import group_count
 from flintmill.sources.csv_files import DIALECT, scan_csv, scan_csv_inferred
-from flintmill.sources.json_files import profile_json_paths, scan_json_strict
+from flintmill.sources.json_files import profile_json_paths, scan_json_inferred, scan_json_strict
 from flintmill.sources.tables import literal_table
 from flintmill.sources.text_files import scan_text
 from flintmill.sources.views import sql_on_files
@@ -45,6 +45,13 @@ def describe_json_files(spark: SparkSession, pattern: str) -> DataFrame:
     return profile_json_paths(scan_text(spark, pattern))
 
 
+def load_json_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """JSON lines without a schema as a table, with a column for every leaf path and one for malformed lines."""
+    scan = scan_json_inferred(spark, pattern)
+    logger.info("Inferred schema: %s.", scan.schema.simpleString())
+    return scan.rows
+
+
 def query_raw_csv(spark: SparkSession, path: str, fields: int, query: str = "SELECT * FROM raw_lines") -> DataFrame:
     """Run SQL on CSV files in place. ``raw_lines`` has the text columns ``c0``, ``c1``, ..., and headers as data."""
     columns = ", ".join(f"c{position} string" for position in range(fields))

@@ -4,10 +4,11 @@ import logging
 import math
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from flintmill.ml.rules import Rule
-from flintmill.plans.passengers import queries, sql, survival
+from flintmill.plans.passengers import queries, sql, submission, survival
 from flintmill.sources.csv_files import write_csv
 from flintmill.sources.tables import literal_table, load_table
 from tests.baselines import logistic_accuracy
@@ -65,6 +66,36 @@ def test_rules_see_the_values_as_recorded_and_everyone_is_predicted(spark, awkwa
         assert row.prediction in ((rules[row.rule_no - 1].result,) if row.rule_no else (0, 1))
 
 
+def test_the_rule_model_beats_the_commonest_fate_where_no_rule_decides(spark, sample_dir):
+    fates = {row["passenger_id"]: row["survived"] for row in read_rows(sample_dir, "passengers")}
+    rows = queries.passenger_rule_model(spark, sample_dir).collect()
+    assert sorted(row.passenger_id for row in rows) == sorted(fates)
+    assert all(row.prediction == row.rule_result for row in rows if row.rule_no)
+    learned = [(row.prediction, fates[row.passenger_id]) for row in rows if not row.rule_no]
+    assert sum(prediction == fate for prediction, fate in learned) > max(Counter(fate for _, fate in learned).values())
+
+
+def test_both_models_are_scored_above_chance(spark, sample_dir):
+    logistic, forest = sorted(queries.passenger_model_scores(spark, sample_dir).collect())
+    assert (logistic.model, forest.model) == ("logistic", "random_forest") and 0 < logistic.test_rows < forest.test_rows
+    assert min(logistic.accuracy, forest.accuracy, logistic.auc, forest.auc) > 0.55
+
+
+def test_a_submission_answers_everyone_once_and_replaces_an_earlier_one(spark, awkward_dir, tmp_path):
+    training, scoring, written = (str(tmp_path / name) for name in ("training", "scoring", "submission"))
+    passengers = load_table(spark, awkward_dir, "passengers")
+    write_csv(passengers, training)
+    write_csv(passengers.select(*reversed(passengers.drop("survived").columns)), scoring)
+    write_csv(literal_table(spark, [(-1, 1)], "PassengerId long, Survived int"), written)
+    with pytest.raises(ValueError, match="exactly one answer"):
+        submission.check_submission(passengers, written)
+
+    answers = submission.run_submission_job(spark, training, scoring, written, mode="overwrite")
+    described = answers.drop("probability", "prediction")
+    assert_same_rows(described, survival.derive_features(passengers).select(*described.columns).collect())
+    assert all(0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in answers.collect())
+
+
 def test_held_out_scores_leave_out_the_training_rows(spark):
     rows = [("test", 1, 0.9, 1), ("test", 1, 0.4, 0), ("test", 0, 0.6, 1), ("test", 0, 0.1, 0), ("train", 0, 1.0, 1)]
     predictions = literal_table(spark, rows, "split string, survived int, probability double, prediction int")
