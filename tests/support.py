@@ -74,6 +74,15 @@ def physical_plan(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def lose_executors(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as Spark does for an executor that has gone."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(context.getPersistentRDDs()):
+        environment.blockManager().master().removeRdd(rdd_id, True)
+
+
 def _same(value: object, other: object) -> bool:
     if isinstance(value, float) and isinstance(other, float):
         return math.isclose(value, other, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(value) and math.isnan(other))

@@ -78,15 +78,16 @@ def test_one_vs_rest_beats_the_commonest_category(spark, sample_dir):
 
 def test_the_comparison_covers_every_vector_form(spark, sample_dir, tmp_path):
     write_csv(load_table(spark, sample_dir, "headlines"), str(tmp_path / "headlines"))
-    families = [replace(classifiers.LOGISTIC, grid={"maxIter": (20,)}), classifiers.BOOSTED_TREES]
-    report = classification.run_classification_job(spark, str(tmp_path / "headlines"), families).collect()
+    report = classification.run_classification_job(spark, str(tmp_path / "headlines")).collect()
     categories = Counter(row.category for row in queries.headline_tokens(spark, sample_dir).collect())
 
-    assert [row.vectorizer for row in report[::2]] == ["hashed_counts", "tf_idf", "word_vectors"]
-    assert {row.used_rows for row in report} == {categories.total()}
-    assert all(row.skipped and row.accuracy_pct is None for row in report[1::2])
+    forms, names = ["hashed_counts", "tf_idf", "word_vectors"], [family.name for family in classifiers.ALL_FAMILIES]
+    assert [row[:2] for row in report] == [(form, name) for form in forms for name in names]
+    assert {row.used_rows for row in report} == {categories.total()} and len({row.test_rows for row in report}) == 1
+    for row in report:
+        assert row.skipped == (row.accuracy_pct is None) == (row.classifier in ("linear_svc", "boosted_trees"))
     commonest = 100 * max(categories.values()) / categories.total()
-    accuracies = [row.accuracy_pct for row in report[::2]]
+    accuracies = [row.accuracy_pct for row in report if not row.skipped]
     assert min(accuracies) >= commonest - 6 and max(accuracies) >= commonest + 5
 
 

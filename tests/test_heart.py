@@ -6,6 +6,7 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -17,7 +18,7 @@ from flintmill.plans.heart.classification import FEATURES
 from flintmill.sources.csv_files import write_csv
 from flintmill.sources.tables import load_table
 from tests.baselines import logistic_accuracy, stands_near
-from tests.support import check_query, read_rows, sql_cases
+from tests.support import assert_same_rows, check_query, read_rows, sql_cases
 
 
 @sql_cases(
@@ -116,7 +117,46 @@ def test_importances_sum_to_one_and_favour_telling_features(spark, sample_dir):
     assert not set(importances.query("position == 1")["feature"]) & {"fbs", "restecg", "chol"}
 
 
-@pytest.mark.parametrize("query", [queries.heart_perceptron_predictions, queries.heart_decision_tree_predictions])
+def test_importances_are_the_impurity_reductions_of_the_single_trees(spark, sample_dir, tmp_path, monkeypatch):
+    models, fit_each = {}, queries._fit_each
+    monkeypatch.setattr(queries, "_fit_each", lambda *arguments: models.update(fit_each(*arguments)) or models)
+    listed, expected = queries.heart_feature_importances(spark, sample_dir), []
+    for name, model in models.items():
+        model.save(str(tmp_path / name))
+        saved = pq.read_table(tmp_path / name / "data").to_pylist()
+        reductions = np.zeros((1 + max(row.get("treeID", 0) for row in saved), len(FEATURES)))
+        for tree, node in ((row.get("treeID", 0), row.get("nodeData", row)) for row in saved):
+            if node["leftChild"] >= 0:
+                reductions[tree, node["split"]["featureIndex"]] += node["gain"] * node["rawCount"]
+        # Boosted trees count by what they reduce, and the others equally.
+        totals = (reductions if name == "boosted_trees" else reductions / reductions.sum(axis=1)[:, None]).sum(axis=0)
+        ranked = sorted(zip(FEATURES, (totals / totals.sum()).tolist()), key=lambda pair: (-pair[1], pair[0]))
+        expected += [(name, *pair, position) for position, pair in enumerate(ranked, start=1)]
+    assert len(expected) == 39
+    assert_same_rows(listed, expected)
+
+
+def test_every_family_is_tuned_over_its_whole_grid():
+    assert {family.name: dict(family.grid) for family in classifiers.ALL_FAMILIES} == {
+        "logistic": {"maxIter": (10, 15, 20)},
+        "one_vs_rest": {"regParam": (0.1, 0.01)},
+        "linear_svc": {"maxIter": (10, 15), "regParam": (0.1, 0.01)},
+        "naive_bayes": {"smoothing": (0.0, 0.2, 0.4, 0.6)},
+        "random_forest": {"maxDepth": (2, 5, 10)},
+        "boosted_trees": {"maxIter": (10, 15, 50, 100)},
+        "decision_tree": {"maxBins": (10, 20, 40, 80, 100)},
+        "perceptron": {},
+    }
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.heart_perceptron_predictions,
+        queries.heart_decision_tree_predictions,
+        queries.heart_boosted_tree_predictions,
+    ],
+)
 def test_other_models_stay_within_reach_of_the_logistic_one(spark, sample_dir, exams, query):
     assert confusion(held_out_rows(query(spark, sample_dir)), "target").accuracy >= converged_accuracy(exams) - 0.07
 

@@ -10,16 +10,7 @@ from flintmill.plans.heart import classification as heart
 from flintmill.plans.products import queries as products
 from flintmill.plans.products import sql as products_sql
 from flintmill.sources.tables import load_table
-from tests.support import assert_matches_sql
-
-
-def lose_executors(spark):
-    """Forget all shuffle output and cached blocks, as Spark does for an executor that has gone."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for rdd_id in list(context.getPersistentRDDs()):
-        environment.blockManager().master().removeRdd(rdd_id, True)
+from tests.support import assert_matches_sql, lose_executors
 
 
 @pytest.mark.parametrize(
