@@ -137,7 +137,8 @@ class _ForestBuilder(HTMLParser):
         self._end_block()
         _, parent, state = self._open[-1]
         style = self._styles.setdefault((tag, dict(attrs).get("class")), len(self._styles) + 1)
-        self._push(tag, self._add_node(parent, self.nodes[parent][self._DEPTH] + 1, kind, hints, style), state & _LINKED)
+        node = self._add_node(parent, self.nodes[parent][self._DEPTH] + 1, kind, hints, style)
+        self._push(tag, node, state & _LINKED)
 
     def handle_endtag(self, tag: str) -> None:
         self._close_innermost(_HEADINGS if tag in _HEADINGS else (tag,))

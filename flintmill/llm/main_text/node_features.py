@@ -124,7 +124,8 @@ class _Nodes:
         """The first of the likeliest first-level headings: a site's name tends to be a link in a header."""
         forest = self.forest
         in_content, in_header = (forest.above(marked) > 0 for marked in (self.is_content, self.is_header))
-        return forest.best_of_page((forest.kind == Kind.HEADLINE) * (3 + 2 * in_content - in_header - self.link_density))
+        likelihood = 3 + 2 * in_content - in_header - self.link_density
+        return forest.best_of_page((forest.kind == Kind.HEADLINE) * likelihood)
 
     def _find_core(self) -> np.ndarray:
         """The container with the most prose of its own, which counts for less the further it is from the headline."""

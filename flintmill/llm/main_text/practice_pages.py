@@ -36,8 +36,8 @@ class _Site(random.Random):
         if self._chance(0.08):
             columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
         top = self._some(0.3, self._notice) + self._some(0.6, self._header, self._menu) + self._some(0.4, self._advert)
-        bottom = self._some(0.2, self._form, self._advert) + self._some(0.9, self._footer) + self._some(0.2, self._notice)
-        return self._wrapped(top + self._wrapped("".join(columns)) + bottom)
+        bottom = self._some(0.2, self._form, self._advert) + self._some(0.9, self._footer)
+        return self._wrapped(top + self._wrapped("".join(columns)) + bottom + self._some(0.2, self._notice))
 
     def _article(self) -> str:
         tag = self.choices(["h1", "h2", ""], [16, 2, 2])[0]
@@ -135,7 +135,8 @@ class _Site(random.Random):
             return f'<{tag} class="{name}">{author.format(self._words(1, 3))}{self._remark()}</{tag}>'
 
         title = self._some(0.6, lambda: f"<h3>{self._words(1, 3)}</h3>")
-        return self._part(Hint.COMMENTS, title + self._several(1, 6, comment) + self._some(0.3, self._form), surely=surely)
+        thread = title + self._several(1, 6, comment) + self._some(0.3, self._form)
+        return self._part(Hint.COMMENTS, thread, surely=surely)
 
     def _advert(self) -> str:
         return self._part(Hint.ADVERT, self._remark() + self._some(0.4, lambda: f" <a>{self._words(1, 4)}</a>"))

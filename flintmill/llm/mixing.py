@@ -52,9 +52,7 @@ def mix_sources(
     totals = units.groupBy("source").agg(F.sum("unit_size").alias("source_size"), F.count("*").alias("group_units"))
     planned = lookup_join(units, source_targets(totals, weights, budget, max_copies), ["source"])
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    fractions = planned.select(
-        *KEY, F.col("source").alias("group"), "group_units", F.col("unit_size").alias("size"), (rate % 1).alias("chance")
-    )
+    fractions = planned.withColumns({"group": F.col("source"), "size": F.col("unit_size"), "chance": rate % 1})
     drawn = pivotal_sample(fractions, KEY, seed, fan_in).withColumn("drawn", F.lit(1))
 
     copies = (F.floor(rate) + F.coalesce("drawn", F.lit(0))).cast("int")
