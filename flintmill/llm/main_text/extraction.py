@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flintmill.filesystem import join_path
 from flintmill.llm.batches import portions
 from flintmill.llm.corpus import add_results, text_of
-from flintmill.llm.main_text.decoding import BoostedTrees, decode, kept_blocks
+from flintmill.llm.main_text.decoding import BoostedTrees, decode, kept_blocks, per_chain
 from flintmill.llm.main_text.dom import Forest
 from flintmill.llm.main_text.node_features import node_features
 from flintmill.llm.main_text.practice_pages import practice_page
@@ -41,7 +41,8 @@ def extract_main_text(pages: DataFrame, trees: BoostedTrees, html_column: str =
         blocks = []
         for _, portion in portions(markup):
             forest = _forest(portion)
-            blocks += kept_blocks(forest, decode(forest, trees.margins(node_features(forest))))
+            margins = per_chain(forest, trees.margins(node_features(forest)))
+            blocks += kept_blocks(forest, decode(forest, margins))
         return pa.array(blocks, pa.list_(pa.string()))
 
     # Spark would otherwise copy the call into a later filter, and parse every page twice.
@@ -49,7 +50,7 @@ def extract_main_text(pages: DataFrame, trees: BoostedTrees, html_column: str =
     return add_results(pages, found, lambda blocks: {"blocks": blocks, "text": F.array_join(blocks, "\n")})
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = 5000, trees: int = 16, depth: int = 7) -> BoostedTrees:
+def fit_extractor(labelled: DataFrame, max_pages: int = 5000, trees: int = 20, depth: int = 6) -> BoostedTrees:
     """Learn from pages with their ``html`` and their main ``text``, one block to a line.
 
     A node is a positive example if it holds one of those lines. At most ``max_pages`` pages are used, drawn by a
@@ -62,7 +63,9 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 5000, trees: int = 16, d
     with cached(nodes.withColumn("features", array_to_vector("features"))) as examples:
         if not examples.count():
             raise ValueError("An extractor cannot be fitted without pages.")
-        boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=10, seed=0)
+        boosting = GBTClassifier(
+            maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=40, featureSubsetStrategy="0.4", seed=0
+        )
         return _flattened(labelled.sparkSession, boosting.fit(examples), depth)
 
 

@@ -31,6 +31,8 @@ class _Nodes:
         self.is_header = (forest.kind == Kind.HEADER) | self._hinted(Hint.HEADER)
         self.is_clutter = (forest.kind >= Kind.FOOTER) | self._hinted(~(Hint.CONTENT | Hint.HEADER))
         self.is_content = (self.is_landmark | self._hinted(Hint.CONTENT)) & ~self.is_clutter
+        # Only within content can a header be the article's own.
+        self.is_clutter |= self.is_header & (forest.above(self.is_content) == 0)
         # A name such as 'has-sidebar' on something that holds the page's headline describes a mere wrapper.
         self.is_firm_clutter = self.is_clutter & (forest.below(np.isin(forest.kind, [Kind.HEADLINE, Kind.MAIN])) == 0)
         self.in_clutter = forest.above(self.is_firm_clutter) > 0
@@ -88,7 +90,7 @@ class _Nodes:
         return [
             self.in_clutter,
             forest.above(self.is_clutter),
-            forest.above(self.is_header),
+            forest.above(self.is_header & ~self.is_content & (forest.above(forest.kind == Kind.ARTICLE) == 0)),
             in_content,
             in_content[header],
             forest.above(forest.kind == Kind.ARTICLE),
@@ -118,7 +120,10 @@ class _Nodes:
                 _share(self.clean_prose[branch], self.clean_prose[fork]),
             ]
         story = forest.best_of_page((holds[1] & (holds[0] | (self.headline == self.root))) * forest.depth)
-        return [*features, (story <= self.index) & (self.index < forest.end[story])]
+        in_story = (story <= self.index) & (self.index < forest.end[story]) & ~self.in_clutter
+        article = forest.nearest(forest.kind == Kind.ARTICLE)
+        in_main_article = (article != self.root) & (holds[0] | holds[1])[article] & ~self.in_clutter
+        return [*features, in_story, in_story | holds[1], in_main_article]
 
     def _find_headline(self) -> np.ndarray:
         """The first of the likeliest first-level headings: a site's name tends to be a link in a header."""

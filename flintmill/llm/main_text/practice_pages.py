@@ -10,6 +10,9 @@ from collections.abc import Callable
 
 from flintmill.llm.main_text.markup import HINT_WORDS, Hint
 
+# How often a site uses a semantic tag for a part, and how often a telling class name.
+_HABITS = (1, 1), (1, 0.9), (1, 0.3), (0.5, 0.8), (0, 1), (0, 0.8), (0, 0), (0, 0)
+
 
 def practice_page(seed: int) -> tuple[str, str]:
     """A page's markup and its main text, one block to a line."""
@@ -21,22 +24,25 @@ class _Site(random.Random):
     def __init__(self, seed: int) -> None:
         super().__init__(seed)
         self.main_blocks: list[str] = []
-        self._semantic, self._named = self.choice([(1, 1), (1, 0.9), (1, 0.3), (0.5, 0.8), (0, 1), (0, 0.8), (0, 0)])
+        self._semantic, self._named = self.choice(_HABITS)
         self._paragraph_tag = self.choices(["p", "div", "br"], [14, 2, 1])[0]
         self._paragraph_class = self._word()
         self._punctuated = self._chance(0.85)
+        self._in_table = self._chance(0.03 if self._semantic else 0.2)
 
     def page(self) -> str:
         if self._chance(0.08):
-            return self.choice([self._article, self._prose, self._main_text])()
-        column = self._some(0.2, self._menu, self._advert) + (self._article() if self._chance(0.95) else "")
+            return self._wrapped(self.choice([self._article, self._prose, self._paragraph, self._main_text])())
+        lacks_article = self._semantic + self._named > 1.5 and self._chance(0.1)
+        column = self._some(0.2, self._menu, self._advert) + ("" if lacks_article else self._article())
         column += self._some(0.4, self._comments, self._links, self._advert)
         column = self._part(Hint.CONTENT, column, "main") if self._chance(0.55) else column
-        columns = [self._some(0.2, self._sidebar), column, self._some(0.45, self._sidebar)]
-        if self._chance(0.08):
-            columns = ["<table><tr>", *(f"<td>{cell}</td>" for cell in columns), "</tr></table>"]
+        columns = [self._some(0.25, self._sidebar), column, self._some(0.45, self._sidebar)]
         top = self._some(0.3, self._notice) + self._some(0.6, self._header, self._menu) + self._some(0.4, self._advert)
         bottom = self._some(0.2, self._form, self._advert) + self._some(0.9, self._footer)
+        if self._in_table:
+            rows = ("".join(f"<td>{cell}</td>" for cell in row) for row in ([top], columns, [bottom]))
+            return f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
         return self._wrapped(top + self._wrapped("".join(columns)) + bottom + self._some(0.2, self._notice))
 
     def _article(self) -> str:
@@ -60,7 +66,7 @@ class _Site(random.Random):
 
     def _prose(self) -> str:
         makers = self._paragraph, self._heading, self._list, self._quotation, self._table, self._insert
-        further = self.choices(makers, [28, 3, 2, 2, 1, 3], k=self.choice([0, 1, 2, 3, 5, 8, 12, 24]))
+        further = self.choices(makers, [28, 3, 2, 2, 1, 3], k=self.choice([0, 0, 1, 1, 2, 3, 4, 5, 8, 12, 20, 70]))
         return self._paragraph() + "".join(make() for make in further)
 
     def _paragraph(self) -> str:
@@ -102,6 +108,7 @@ class _Site(random.Random):
             lambda: self._part(hint, self._remark(), surely=True),
             lambda: self.choice([f'<p class="{name}">{text}</p>', f'<p><span class="{name}">{text}</span></p>']),
             lambda: f"<div hidden>{text}</div>",
+            lambda: self._part(hint, f"<a>{text}</a>"),
             self._links,
             self._form,
         )
@@ -157,7 +164,7 @@ class _Site(random.Random):
 
     def _wrapped(self, markup: str) -> str:
         """Put boxes around markup, some under a misleading name."""
-        for _ in range(self.choice([0, 0, 1, 2, 3])):
+        for _ in range(self.choice([0, 0, 0, 1, 1, 2, 3, 8])):
             misleading = "<h1>" in markup and bool(self.main_blocks) and self._chance(0.2)
             name = self._name(self.choice([Hint.SIDEBAR, Hint.ADVERT, Hint.MENU]) if misleading else Hint.CONTENT, 0.5)
             tag = "form" if misleading and self._chance(0.2) else "div"
@@ -168,6 +175,8 @@ class _Site(random.Random):
         """Mark a part as the site's habits allow. One that is ``surely`` marked has a tag or a name at least."""
         tag = semantic_tag if self._chance(self._semantic) else "div"
         name = self._name(hint, self._named / 2 if tag != "div" else 1 if surely else self._named)
+        if self._in_table and not (surely or self._named) and hint in Hint.HEADER | Hint.FOOTER:
+            return markup
         return f'<{tag} class="{name}">{markup}</{tag}>'
 
     def _name(self, hint: Hint, chance: float = 1) -> str:
@@ -181,7 +190,7 @@ class _Site(random.Random):
         return text
 
     def _sentences(self) -> str:
-        return self._words(1, self.choice([3, 12, 30, 30, 60, 60, 120, 400])) + "." * self._punctuated
+        return self._words(1, self.choice([1, 3, 12, 30, 30, 60, 60, 120, 400])) + "." * self._punctuated
 
     def _words(self, least: int, most: int) -> str:
         count = self.randint(least, most)
@@ -189,7 +198,7 @@ class _Site(random.Random):
         return " ".join(distinct + self.choices(distinct, k=count - len(distinct)))
 
     def _word(self) -> str:
-        return "".join(self.choices(string.ascii_lowercase, k=self.randint(4, 8)))
+        return "".join(self.choices(string.ascii_lowercase, k=self.randint(1, 9)))
 
     def _several(self, least: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self.randint(least, most)))
