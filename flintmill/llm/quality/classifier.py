@@ -73,7 +73,6 @@ def fit_quality_classifier(
     def packed_counts(texts: pa.Array) -> pa.Array:
         return pa.array([row.tobytes() for _, portion in portions(texts) for row in count_terms(portion)], pa.binary())
 
-    counted = settle(examples.select("id", "label", packed_counts("text").alias("counts"))).rows
-    rows = sorted(counted.toLocalIterator())
+    rows = sorted(examples.select("id", "label", packed_counts("text").alias("counts")).collect())
     counts = np.frombuffer(b"".join(row.counts for row in rows), np.float32).reshape(-1, TERMS)
     return QualityClassifier(LabelledSpace.fit(counts, np.array([row.label for row in rows]), dimensions), neighbours)

@@ -92,10 +92,11 @@ def line_chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard among eight of near-equal bytes, and as ``slot`` its place within that shard."""
-    return recipe.shard(load_table(spark, data_dir, "documents")).select(
+    docs = load_table(spark, data_dir, "documents").withColumn("text_crc32", F.coalesce(F.crc32("text"), F.lit(0)))
+    return recipe.shard(docs).select(
         "doc_id",
         "size",
-        F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"),
+        "text_crc32",
         F.lit("bytes").alias("law"),
         "shard",
         F.col("position").alias("slot"),
