@@ -86,3 +86,12 @@ def settle(df: DataFrame) -> StoredTable:
     """Finish a step: keep its result in the shared folder, and free the shuffle files that led to it."""
     with sql_settings(df.sparkSession, STEP_SETTINGS):
         return store(df)
+
+
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows with an aggregate that has one row for each key.
+
+    Adaptive execution splits a hot key's rows over many tasks only if both sides of a join come straight from a
+    shuffle. The aggregate is therefore stored first.
+    """
+    return rows.join(settle(summary).rows, key, how)

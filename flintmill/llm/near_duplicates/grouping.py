@@ -5,11 +5,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flintmill.llm.corpus import KEY, Corpus, settle, unused_name
+from flintmill.llm.corpus import KEY, Corpus, join_summary, settle, unused_name
 from flintmill.llm.near_duplicates.components import with_components
 from flintmill.llm.near_duplicates.linking import BucketLinker
 from flintmill.llm.near_duplicates.sketching import Sketcher
-from flintmill.operators.joins import lookup_join
 from flintmill.operators.ordering import dedupe_by_key
 
 
@@ -43,15 +42,15 @@ def find_near_duplicates(
 
     members = _bucket_members(nodes)
     candidates = nodes.join(members, "node", "left_semi").select(*KEY, "node")
-    texts = dedupe_by_key(corpus.keyed(text=corpus.text).join(settle(candidates).rows, KEY), ["node"], KEY)
+    texts = dedupe_by_key(corpus.keyed(text=corpus.text).join(candidates, KEY), ["node"], KEY)
     list_shingles = F.arrow_udf(lambda texts: sketcher.list_shingles(texts), "array<long>")
     sets = settle(texts.select("node", list_shingles("text").alias("shingles"))).rows
     linker = BucketLinker(sets, Fraction(threshold).limit_denominator(1_000_000), block_shingles)
 
-    placed = settle(with_components(nodes.select("node", "id", "digest"), linker.components(members))).rows
-    names = placed.groupBy("component").agg(F.min("id").alias("component_id"), F.count("*").alias("n"))
-    classes = lookup_join(placed, names, ["component"], frequency="n").select("digest", "component_id")
-    by_document = lookup_join(filled.select(*KEY, "size", "digest").distinct(), classes, ["digest"]).drop("digest")
+    placed = with_components(nodes.select("node", "id", "digest"), linker.components(members))
+    names = placed.groupBy("component").agg(F.min("id").alias("component_id"))
+    classes = join_summary(placed, names, "component").select("digest", "component_id")
+    by_document = filled.select(*KEY, "size", "digest").distinct().join(classes, "digest").drop("digest")
 
     def results(found: Column) -> dict[str, Column]:
         component_id = F.coalesce(found["component_id"], corpus.id)
@@ -71,5 +70,5 @@ def one_of_each_class(grouped: DataFrame, id_column: str = "doc_id", text_column
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """One row for each ``bucket`` that a ``node`` shares, with the number of its ``members``."""
     bands = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = settle(bands.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1))
-    return settle(lookup_join(bands, shared.select("*", F.col("members").alias("n")), ["bucket"], "inner", "n")).rows
+    shared = bands.groupBy("bucket").agg(F.count("*").alias("members")).where(F.col("members") > 1)
+    return settle(join_summary(bands, shared, "bucket")).rows

@@ -5,6 +5,7 @@
 2. In buckets that are still open, members leave if their shingles prove that they can link to no other
    component. That empties the buckets of unrelated documents that share a passage.
 3. The rest are compared block against block inside tasks, which return only the links that join components.
+   The blocks of a bucket's largest component never meet each other.
 """
 
 from dataclasses import dataclass
@@ -16,11 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flintmill.llm.batches import offsets
-from flintmill.llm.corpus import settle
+from flintmill.llm.corpus import join_summary, settle
 from flintmill.llm.near_duplicates.components import connected_components, with_components
-from flintmill.operators.joins import lookup_join
 from flintmill.operators.ordering import top_per_group
 
+_MEMBER = ("bucket", "node", "size", "component")
 # However small its set, a member takes this much of a block.
 _LEAST_SHINGLES = 256
 
@@ -34,70 +35,74 @@ class BucketLinker:
     block_shingles: int
 
     def components(self, members: DataFrame) -> DataFrame:
-        """The components of all links among rows of ``bucket``, ``node`` and ``size`` that share a bucket."""
+        """The components of the links within buckets, from rows of ``bucket``, ``members``, ``node``, ``size``."""
         components = connected_components(self._links_to_centres(members))
-        undecided = _in_open_buckets(with_components(members, components))
-        if not undecided.isEmpty():
-            undecided = _in_open_buckets(self._able_to_link(undecided))
-        if undecided.isEmpty():
+        undecided = self._in_open_buckets(with_components(members, components))
+        if undecided is not None:
+            undecided = self._in_open_buckets(self._able_to_link(settle(undecided).rows))
+        if undecided is None:
             return components
         return connected_components(self._links_in_blocks(undecided).union(components))
 
     def _links_to_centres(self, members: DataFrame) -> DataFrame:
-        mates = F.sum("members").over(Window.partitionBy("node"))
-        centres = members.withColumn("mates", mates).groupBy("bucket")
-        centres = centres.agg(F.max_by("node", F.struct("mates", "node")).alias("other"), F.count("*").alias("n"))
-        pairs = lookup_join(members, centres, ["bucket"], frequency="n").where(F.col("node") != F.col("other"))
-        pairs = settle(pairs.select("node", "other").distinct()).rows
-
-        centre_sets = self.sets.toDF("other", "other_shingles").join(pairs.groupBy("other").count(), "other")
-        compared = lookup_join(pairs.join(self.sets, "node"), settle(centre_sets), ["other"], frequency="count")
+        ranked = members.withColumn("mates", F.sum("members").over(Window.partitionBy("node")))
+        centres = ranked.groupBy("bucket").agg(F.max_by("node", F.struct("mates", "node")).alias("other"))
+        pairs = join_summary(members, centres, "bucket").where("node != other").select("node", "other").distinct()
+
+        compared = pairs.join(self.sets, "node").join(self.sets.toDF("other", "other_shingles"), "other")
         overlap = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
         sizes = F.size("shingles").cast("long") + F.size("other_shingles")
         return compared.where(_reaches(self.threshold, overlap, sizes)).select("node", "other")
 
+    def _in_open_buckets(self, members: DataFrame) -> DataFrame | None:
+        """The members of buckets that hold several components, if any do.
+
+        Each comes with its bucket's number of ``mixed_blocks``. Where one block does not suffice, the ``largest``
+        component gets ``own_blocks`` after those.
+        """
+        room = F.greatest("size", F.lit(_LEAST_SHINGLES))
+        loads = members.groupBy("bucket", "component").agg(F.sum(room).alias("load"))
+        is_large = F.sum("load") > self.block_shingles
+        set_apart = F.when(is_large, F.max("load")).otherwise(0)
+        buckets = loads.groupBy("bucket").agg(
+            F.count("*").alias("components"),
+            F.when(is_large, F.max_by("component", "load")).alias("largest"),
+            F.ceil(set_apart / self.block_shingles).alias("own_blocks"),
+            F.ceil((F.sum("load") - set_apart) / self.block_shingles).alias("mixed_blocks"),
+        )
+        still_open = settle(buckets.where(F.col("components") > 1)).rows
+        return None if still_open.isEmpty() else members.select(*_MEMBER).join(still_open, "bucket")
+
     def _able_to_link(self, members: DataFrame) -> DataFrame:
         """Members whose shingles that also occur in other components are enough for a link in their bucket."""
         owned = self.sets.join(members.select("node", "component").distinct(), "node")
         uses = settle(owned).rows.select("node", "component", F.explode("shingles").alias("shingle"))
-        spread = uses.groupBy("shingle").agg(_is_mixed().alias("mixed"), F.count("*").alias("n"))
-        common = settle(spread.where("mixed").drop("mixed"))
-        shared = lookup_join(uses, common, ["shingle"], "inner", "n").groupBy("node").agg(F.count("*").alias("shared"))
+        spread = uses.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("is_common"))
+        common_uses = join_summary(uses, spread.where("is_common"), "shingle")
+        shared = common_uses.groupBy("node").agg(F.count("*").alias("shared"))
         # At best, a partner consists of exactly the shared shingles.
-        hopeful = members.join(settle(shared).rows, "node")
-        hopeful = settle(hopeful.where(_reaches(self.threshold, F.col("shared"), F.col("size") + F.col("shared")))).rows
+        is_hopeful = _reaches(self.threshold, F.col("shared"), F.col("size") + F.col("shared"))
+        hopeful = settle(members.select(*_MEMBER).join(shared, "node").where(is_hopeful)).rows
 
-        parties = hopeful.groupBy("bucket", "component").agg(F.min("size").alias("size"), F.max("members").alias("n"))
-        smallest_two = top_per_group(parties, ["bucket"], ["size", "component"], 2).groupBy("bucket")
-        smallest_two = smallest_two.agg(F.collect_list(F.struct("size", "component")).alias("two"), F.max("n").alias("n"))
-        rival_size = F.array_min(F.filter("two", lambda party: party["component"] != F.col("component"))["size"])
-        promising = _reaches(self.threshold, F.col("shared"), F.col("size") + rival_size)
-        return lookup_join(hopeful, smallest_two, ["bucket"], frequency="n").where(promising).drop("shared", "two")
+        parties = hopeful.groupBy("bucket", "component").agg(F.min("size").alias("size"))
+        smallest_two = top_per_group(parties, ["bucket"], ["size", "component"], 2)
+        rivals = smallest_two.groupBy("bucket").agg(F.collect_list(F.struct("size", "component")).alias("rivals"))
+        rival_size = F.array_min(F.filter("rivals", lambda party: party["component"] != F.col("component"))["size"])
+        can_reach_a_rival = _reaches(self.threshold, F.col("shared"), F.col("size") + rival_size)
+        return join_summary(hopeful, rivals, "bucket").where(can_reach_a_rival)
 
     def _links_in_blocks(self, members: DataFrame) -> DataFrame:
-        blocks = F.ceil(F.col("load") / self.block_shingles)
-        dealt = members.join(self.sets, "node").withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        tiles = dealt.withColumn("facing", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumns(
-            {"low": F.least("block", "facing"), "high": F.greatest("block", "facing")}
-        )
+        is_apart, mixed, own = F.col("component") == F.col("largest"), F.col("mixed_blocks"), F.col("own_blocks")
+        block = F.when(is_apart, mixed + F.pmod(F.xxhash64("node"), own)).otherwise(F.pmod(F.xxhash64("node"), mixed))
+        facing = F.sequence(F.lit(0), F.when(is_apart, mixed).otherwise(mixed + own) - 1)
+        dealt = members.join(self.sets, "node").withColumn("block", block).withColumn("facing", F.explode(facing))
+        tiles = dealt.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
         threshold = self.threshold
         return tiles.groupBy("bucket", "low", "high").applyInArrow(
             lambda tile: _links_in_tile(tile, threshold), "node long, other long"
         )
 
 
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several components, each with the ``load`` of shingles in its bucket."""
-    members = settle(members.drop("load")).rows
-    load = F.sum(F.greatest("size", F.lit(_LEAST_SHINGLES))).alias("load")
-    buckets = members.groupBy("bucket").agg(_is_mixed().alias("mixed"), load, F.count("*").alias("n"))
-    return settle(lookup_join(members, buckets.where("mixed").drop("mixed"), ["bucket"], "inner", "n")).rows
-
-
-def _is_mixed() -> Column:
-    return F.min("component") < F.max("component")
-
-
 def _reaches(threshold: Fraction, overlap: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
     """Whether two sets with this overlap and this sum of sizes are similar enough, in whole numbers."""
     return overlap * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
