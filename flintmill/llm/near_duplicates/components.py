@@ -1,24 +1,30 @@
-"""Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
+"""Connected components by alternating star steps (Kiveris et al., 2014), sped up by contraction inside tasks.
 
-Neither step adds edges or gathers a node's neighbours, and a chain is folded up in logarithmically many steps.
+A task turns the links that it holds into stars around their smallest nodes, which serves as the small-star step.
+The large-star step then moves every node on to its centre's own centre. Neither adds links or gathers a node's
+neighbours, and a chain is folded up in logarithmically many steps.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flintmill.llm.corpus import settle
-from flintmill.operators.joins import lookup_join
+from flintmill.llm.corpus import join_summary, settle
+
+_STARS = "node long, component long"
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` that reaches a smaller one over ``(node, other)`` links, with the smallest as ``component``."""
-    edges = settle(_edges(links, F.col("node"), F.col("other"))).rows
-    while not _are_stars(edges):
-        raised = _with_smallest(edges, "low")
-        edges = settle(_edges(raised, F.col("high"), F.coalesce("smallest", "low"))).rows
-        gathered = _with_smallest(edges, "high").withColumn("end", F.explode(F.array("high", "low")))
-        edges = settle(_edges(gathered, F.col("end"), F.col("smallest"))).rows
-    return edges.toDF("node", "component")
+    stars = _contracted(links.select("node", "other"))
+    while not _are_disjoint(stars):
+        centres = stars.groupBy("node").agg(F.min("component")).toDF("component", "centre")
+        raised = join_summary(stars, centres, "component", "left")
+        stars = _contracted(raised.select("node", F.coalesce("centre", "component")))
+    return stars
 
 
 def with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
@@ -26,18 +32,26 @@ def with_components(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return nodes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
-def _edges(rows: DataFrame, end: Column, other: Column) -> DataFrame:
-    return rows.where(end != other).select(F.greatest(end, other), F.least(end, other)).toDF("high", "low").distinct()
+def _contracted(links: DataFrame) -> DataFrame:
+    """Contract where the links lie, so that a node leaves each task once at most, and again where it arrives."""
+    return settle(links.mapInArrow(_to_stars, _STARS).repartition("node").mapInArrow(_to_stars, _STARS)).rows
 
 
-def _with_smallest(edges: DataFrame, end: str) -> DataFrame:
-    """Add the ``smallest`` of the lower neighbours that one end of each edge has."""
-    ends = edges.select(F.col("high").alias("node"), "low").union(edges.select("low", F.lit(None)))
-    smallest = ends.groupBy(F.col("node").alias(end)).agg(F.min("low").alias("smallest"), F.count("*").alias("degree"))
-    return lookup_join(edges, smallest, [end], frequency="degree")
+def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    links = np.hstack([np.zeros((2, 0), np.int64), *(batch.columns for batch in batches)])
+    nodes, ends = np.unique(links, return_inverse=True)
+    centres = np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(centres, ends.max(axis=0), ends.min(axis=0))
+        while (centres[centres] != centres).any():
+            centres = centres[centres]
+        ends = centres[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    is_leaf = centres != np.arange(len(nodes))
+    yield pa.record_batch({"node": nodes[is_leaf], "component": nodes[centres[is_leaf]]})
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node with a lower neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    return ends.groupBy("node").agg((F.max("is_high") * F.count("*")).alias("n")).where(F.col("n") > 1).isEmpty()
+def _are_disjoint(stars: DataFrame) -> bool:
+    """Whether every leaf occurs just once, and so is neither shared nor the centre of another star."""
+    ends = stars.select(F.posexplode(F.array("component", "node")).alias("is_leaf", "node"))
+    return ends.groupBy("node").agg((F.max("is_leaf") * F.count("*")).alias("n")).where(F.col("n") > 1).isEmpty()
