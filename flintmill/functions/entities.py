@@ -1,6 +1,5 @@
 """Decode the character references of HTML 5 inside the JVM, with the standard library's table of names."""
 
-from collections.abc import Callable
 from html.entities import html5
 
 from pyspark.sql import Column
@@ -34,18 +33,16 @@ def decode_entities(text: Column, in_attribute: bool = False) -> Column:
 
 
 def _decode_start(piece: Column, in_attribute: bool) -> Column:
-    def replaced(pattern: str, meaning: Callable[[Column], Column]) -> Column:
-        return let(
-            F.regexp_extract(piece, f"^&({pattern})", 1),
-            lambda found: F.when(found != "", F.concat(meaning(found), F.substr(piece, F.length(found) + 2))),
-        )
+    """A piece with the reference at its start replaced, under the first reading of it that has a meaning."""
+
+    def replaced(reference: Column) -> Column:
+        numbered = F.when(reference.startswith("#"), _numbered_character(reference))
+        return F.concat(numbered.otherwise(_named_character(reference)), F.substr(piece, F.length(reference) + 2))
 
-    return F.coalesce(
-        replaced("#(?:[0-9]+|[xX][0-9a-fA-F]+);?", _numbered_character),
-        replaced("[A-Za-z0-9]+;", _named_character),
-        replaced(f"(?:{_BARE_NAMES})" + ("(?![A-Za-z0-9=])" if in_attribute else ""), _named_character),
-        piece,
-    )
+    complete = "^&(#(?:[0-9]+|[xX][0-9a-fA-F]+);?|[A-Za-z0-9]+;)"
+    bare = f"^&({_BARE_NAMES})" + ("(?![A-Za-z0-9=])" if in_attribute else "")
+    readings = F.array(*(F.regexp_extract(piece, pattern, 1) for pattern in (complete, bare)))
+    return F.coalesce(F.get(F.array_compact(F.transform(F.array_remove(readings, ""), replaced)), 0), piece)
 
 
 def _named_character(name: Column) -> Column:

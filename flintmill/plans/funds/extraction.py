@@ -57,7 +57,9 @@ def parse_pages(pages: DataFrame, parts: Sequence[str] = tuple(PARTS)) -> DataFr
 
 def listing_rows(parsed: DataFrame) -> DataFrame:
     """One row for each fund in the day's last readable fetch of every listing."""
-    listings = _latest(parsed.where(F.col("funds").isNotNull()).select(*_PAGE, "funds"), "url")
+    # A filter would be pushed below the parsing, and would repeat it.
+    readable = parsed.select(*_PAGE, F.explode(F.array_compact(F.array("funds"))).alias("funds"))
+    listings = _latest(readable, "url")
     return listings.select(*_PAGE, F.inline("funds")).select(
         "page_id",
         "row_no",
