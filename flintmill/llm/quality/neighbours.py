@@ -8,6 +8,8 @@ import numpy as np
 # precision makes no rounding error, so a text's neighbours never depend on the block that it is multiplied in.
 _UNIT = 4000
 _BLOCK_ROWS = 256
+# Cosines are raised to this power, so that two close examples of a rare kind outvote five distant ones.
+_SHARPNESS = 8
 
 
 class LabelledSpace(NamedTuple):
@@ -37,7 +39,7 @@ class LabelledSpace(NamedTuple):
         for start in range(0, len(counts), _BLOCK_ROWS):
             cosines = _latent_vectors(counts[start : start + _BLOCK_ROWS], self.projection) @ self.vectors.T
             rows, voters = np.nonzero(cosines >= np.maximum(np.partition(cosines, last)[:, [last]], 1))
-            weights = cosines[rows, voters].astype(float)
+            weights = cosines[rows, voters].astype(float) ** _SHARPNESS
             ayes, total = (np.bincount(rows, votes, len(cosines)) for votes in (weights * self.labels[voters], weights))
             np.divide(ayes, total, out=scores[start : start + _BLOCK_ROWS], where=total > 0)
         return scores

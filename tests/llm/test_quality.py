@@ -40,7 +40,7 @@ def test_blocked_products_find_the_true_neighbours():
     expected = []
     for cosines in space.vectors.astype(np.int64) @ space.vectors.astype(np.int64).T:
         voters = cosines >= sorted(cosines)[-5]
-        expected.append(np.average(marks[voters], weights=cosines[voters]))
+        expected.append(np.average(marks[voters], weights=cosines[voters] ** 8.0))
     assert space.vote(counts, neighbours=5) == pytest.approx(expected)
 
 
@@ -57,7 +57,14 @@ def test_unlabelled_texts_get_the_label_of_their_kind(spark):
 def test_tied_examples_all_vote_and_repeated_labels_are_averaged(spark):
     docs = corpus(spark, ["the same text"] * 4)
     given = labels(spark, [(0, 1), (1, 0), (2, 0), (3, 1), (3, 0)])
-    assert by_id(fit_quality_classifier(docs, given, neighbours=1).score(docs), "score") == [0.375] * 4
+    classifier = fit_quality_classifier(docs, given, neighbours=1)
+    assert by_id(classifier.score(docs), "score") == [pytest.approx(0.375)] * 4
+
+
+def test_two_examples_of_a_kind_are_enough(spark):
+    docs = corpus(spark, [shouting(seed) if seed in (0, 1, 30) else prose(seed, 60) for seed in range(32)])
+    classifier = fit_quality_classifier(docs, labels(spark, [(seed, int(seed > 1)) for seed in range(30)]))
+    assert by_id(classifier.score(docs, threshold=0.3), "predicted")[30:] == [0, 1]
 
 
 def test_the_examples_are_bounded_and_may_be_missing(spark):
