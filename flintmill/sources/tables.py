@@ -16,13 +16,13 @@ _ROW_GROUP_BYTES = 32 << 20
 def load_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``.
 
-    Ask for ``spread`` before costly per-row work such as parsing. A table too small to occupy every core is
-    then dealt out to all of them; a large one is scanned in place.
+    Ask for ``spread`` before costly per-row work such as parsing. A table with too few bytes and files to occupy
+    every core is then dealt out to all of them; any other is scanned in place.
     """
     path = join_path(data_dir, f"{name}.parquet")
     table = spark.read.parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and folder_bytes(spark, path) < cores * _ROW_GROUP_BYTES:
+    if spread and folder_bytes(spark, path) < cores * _ROW_GROUP_BYTES and len(table.inputFiles()) < cores:
         return table.repartition(cores)
     return table
 
