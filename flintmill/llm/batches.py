@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,31 @@ class Words:
         return pa.Array.from_buffers(pa.binary(), len(self.starts), [None, *map(pa.py_buffer, buffers)])
 
 
+class HashIndex(NamedTuple):
+    """Finds 64-bit hashes in a list by their leading bits, several times faster than by bisection."""
+
+    ordered: np.ndarray
+    places: np.ndarray
+    shift: np.uint64
+    starts: np.ndarray
+
+    @classmethod
+    def of(cls, hashes: np.ndarray) -> "HashIndex":
+        order, bits = np.argsort(hashes), len(hashes).bit_length() + 1
+        shift, ordered = np.uint64(64 - bits), np.append(hashes[order], ~np.uint64(0))
+        starts = np.searchsorted(ordered >> shift, np.arange(1 << bits, dtype=np.uint64))
+        return cls(ordered, np.append(order, -1).astype(np.int32), shift, starts.astype(np.int32))
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each hash in the list; -1 if it is not there."""
+        at = self.starts.take((hashes >> self.shift).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(self.ordered.take(at) < hashes)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.ordered.take(at[behind]) < hashes[behind]]
+        return self.places.take(np.where(self.ordered.take(at) == hashes, at, -1))
+
+
 def portions(texts: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, list[bytes]]]:
     """Whole texts as UTF-8, about ``max_bytes`` at a time, each list with the row number of its first text."""
     sizes = np.maximum(pc.binary_length(texts).to_numpy(), _LEAST_TEXT_BYTES)

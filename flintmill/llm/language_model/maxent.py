@@ -9,10 +9,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from flintmill.llm.batches import GOLDEN, Words, mix, ramps
+from flintmill.llm.batches import GOLDEN, HashIndex, Words, mix, ramps
 from flintmill.llm.language_model.tokens import endings
 
 # The number of classes, and of cells in each.
@@ -21,6 +19,10 @@ CELLS = WIDTH * WIDTH
 
 _BATCH_TOKENS = 1024
 _MAX_LOGIT = 30
+_CLASS_SALTS = mix(np.arange(1, WIDTH + 1, dtype=np.uint64) * GOLDEN)
+_CACHE_LINE = 64
+# Products with these give the sum and the running sums of each line of a matrix.
+_ONES, _TRIANGLE = np.ones(WIDTH, np.float32), np.triu(np.ones((WIDTH, WIDTH), np.float32))
 
 
 @dataclass(frozen=True)
@@ -37,21 +39,22 @@ class Features:
 
     def hashes(self, words: np.ndarray, cells: np.ndarray, depths: np.ndarray) -> np.ndarray:
         """One row for each template. ``depths`` tell how many tokens of the same text come before each."""
-        sequences = [words] * len(self.word_templates) + [cells.astype(np.uint64) + 1] * len(self.cell_templates)
+        sequences = [words] * len(self.word_templates) + [mix(cells.view(np.uint64) + 1)] * len(self.cell_templates)
         hashes = np.zeros((len(sequences), len(words)), np.uint64)
         for number, (sequence, template) in enumerate(zip(sequences, self.word_templates + self.cell_templates)):
             hashes[number] = number + 1
             for distance in template:
-                hashes[number] = mix(hashes[number] * GOLDEN + np.roll(sequence, distance) * (depths >= distance))
+                hashes[number, distance:] += sequence[:-distance] * (depths[distance:] >= distance)
+                hashes[number] *= GOLDEN
         return hashes
 
 
 @dataclass(frozen=True)
 class Predictor:
-    """The ``shortlist``ed words, by hash, have the first cells. Any other word is in the cell of its ending."""
+    """The ``shortlist``ed words have the first cells. Any other word is in the cell of its ending."""
 
     features: Features
-    shortlist: np.ndarray
+    shortlist: HashIndex
     ending_cells: np.ndarray
     masses: np.ndarray
 
@@ -59,43 +62,60 @@ class Predictor:
         """For each token, log10 of the probability of its cell divided by the cell's mass."""
         hashes, cells = self._events(tokens)
         chances = 1 / self.masses[cells]
-        for start in range(0, len(cells), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
-            for _, odds, outcomes in self._softmaxes(weights, hashes[:, batch], cells[batch]):
-                chances[batch] *= odds[outcomes] / np.einsum("ij->i", odds)
+        for batch, rows, priors, outcomes in self._choices(hashes, cells):
+            odds = _odds(weights, rows, priors)
+            chances[batch] *= odds.take(np.arange(0, odds.size, WIDTH) + outcomes) / (odds @ _ONES)
         return np.log10(chances)
 
     def learn(self, weights: np.ndarray, visits: np.ndarray, tokens: Words, rate: float) -> None:
-        """Take gradient steps in place, in shuffled mini-batches. A row's steps shrink with its ``visits``."""
+        """Take a gradient step for every token, in shuffled mini-batches. A row's steps shrink with its ``visits``.
+
+        A softmax's gradient is the true outcome less the expected one. One outcome drawn from the softmax stands
+        in for the expectation without bias, so a step changes two weights of a row instead of all.
+        """
         hashes, cells = self._events(tokens)
-        shuffled = np.random.default_rng(len(cells)).permutation(len(cells))
-        # Scattered additions cost the same for a complex number as for a real one, and so are made in pairs.
-        pairs, columns = weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
-        for start in range(0, len(cells), _BATCH_TOKENS):
-            batch = shuffled[start : start + _BATCH_TOKENS]
-            for rows, odds, outcomes in self._softmaxes(weights, hashes[:, batch], cells[batch]):
-                ascent = odds * (-1 / np.einsum("ij->i", odds))[:, None]
-                ascent[outcomes] += 1
-                np.add.at(visits, rows.ravel(), 1)
-                steps = (rate / np.sqrt(visits[rows] + WIDTH)).astype(np.float32)
-                for row, step in zip(rows, steps):
-                    places = (row * len(columns))[:, None] + columns
-                    np.add.at(pairs, places.ravel(), (ascent * step[:, None]).view(np.complex64).ravel())
+        chance = np.random.default_rng(len(cells))
+        shuffled = chance.permutation(len(cells))
+        for _, rows, priors, outcomes in self._choices(hashes.take(shuffled, axis=1), cells[shuffled]):
+            running = _odds(weights, rows, priors) @ _TRIANGLE
+            drawn = (running > running[:, -1:] * chance.random((len(running), 1), np.float32)).argmax(axis=1)
+            np.add.at(visits, rows.ravel(), visits.dtype.type(1))
+            steps, starts = rate / np.sqrt(visits.take(rows.ravel()) + WIDTH, dtype=np.float32), rows * WIDTH
+            np.add.at(weights.ravel(), (starts + outcomes).ravel(), steps)
+            np.subtract.at(weights.ravel(), (starts + drawn).ravel(), steps)
 
     def _events(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
         words = tokens.hashes()
-        own_cells = pc.index_in(words, pa.array(self.shortlist)).fill_null(-1).to_numpy()
-        cells = np.where(own_cells >= 0, own_cells, self.ending_cells[endings(tokens)])
+        own_cells = self.shortlist.find(words)
+        cells = np.where(own_cells >= 0, own_cells, self.ending_cells.take(endings(tokens))).astype(np.int64)
         return self.features.hashes(words, cells, ramps(tokens.counts)), cells
 
-    def _softmaxes(self, weights: np.ndarray, hashes: np.ndarray, cells: np.ndarray) -> Iterator[tuple]:
-        """For the class and then the cell: the rows of weights used, the unnormalised odds, and the true outcomes."""
-        classes, members = np.divmod(cells, WIDTH)
+    def _choices(self, hashes: np.ndarray, cells: np.ndarray) -> Iterator[tuple]:
+        """For each mini-batch's classes and then its cells: the rows of weights, the priors and the true outcomes."""
+        shift, (classes, members) = np.uint64(64 - self.features.table_bits), np.divmod(cells, WIDTH)
         masses = (self.masses / self.masses.sum()).astype(np.float32).reshape(WIDTH, WIDTH)
-        given_class = hashes + (classes.astype(np.uint64) + 1) * GOLDEN
-        for keys, prior, outcomes in (hashes, masses.sum(axis=1), classes), (given_class, masses[classes], members):
-            rows = (keys >> np.uint64(64 - self.features.table_bits)).view(np.int64)
-            odds = weights.take(rows, axis=0).sum(axis=0)
-            np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
-            odds *= prior
-            yield rows, odds, (np.arange(len(cells)), outcomes)
+        class_masses = np.tile(masses.sum(axis=1), (_BATCH_TOKENS, 1))
+        for start in range(0, len(cells), _BATCH_TOKENS):
+            batch = slice(start, start + _BATCH_TOKENS)
+            keys, chosen = hashes[:, batch], classes[batch]
+            yield batch, (keys >> shift).view(np.int64), class_masses[: len(chosen)], chosen
+            keys = keys + _CLASS_SALTS.take(chosen)
+            yield batch, (keys >> shift).view(np.int64), masses.take(chosen, axis=0), members[batch]
+
+
+def aligned_copy(weights: np.ndarray) -> np.ndarray:
+    """The table with every row at the start of a cache line, which saves a third of the memory traffic."""
+    room = np.empty(weights.nbytes + _CACHE_LINE, np.uint8)
+    table = room[-room.ctypes.data % _CACHE_LINE :][: weights.nbytes].view(np.float32).reshape(weights.shape)
+    table[:] = weights
+    return table
+
+
+def _odds(weights: np.ndarray, rows: np.ndarray, priors: np.ndarray) -> np.ndarray:
+    """The unnormalised softmax of each token, whose features have the given ``rows`` of weights."""
+    odds = weights.take(rows[0], axis=0)
+    for row in rows[1:]:
+        odds += weights.take(row, axis=0)
+    np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
+    odds *= priors
+    return odds

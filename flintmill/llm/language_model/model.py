@@ -10,26 +10,18 @@ are looked up by a join, in which no key can then be hot.
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flintmill.llm.batches import Words, portions
-from flintmill.llm.corpus import KEY, Corpus, add_results, settle, unused_name
-from flintmill.llm.language_model.maxent import CELLS, Features, Predictor
-from flintmill.llm.language_model.tokens import (
-    COUNTING_BYTES,
-    ENDINGS,
-    count_others,
-    count_tokens,
-    endings,
-    places_among,
-    tokenize,
-)
+from flintmill.llm.batches import HashIndex, Words, portions
+from flintmill.llm.corpus import KEY, Corpus, settle, unused_name
+from flintmill.llm.language_model.maxent import CELLS, Features, Predictor, aligned_copy
+from flintmill.llm.language_model.tokens import ENDINGS, count_others, count_tokens, endings, tokenize
 from flintmill.llm.language_model.training import Schedule, train_weights
 
 _SHORTLIST = CELLS // 2
@@ -38,10 +30,11 @@ _SUMS = "tokens double, known double, log_counts double, log_ratios double"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has each training ``word`` with its ``count``; ``frequent`` holds a bounded part of it."""
+    """``vocabulary`` has each training ``word`` with its ``count``; the ``frequent`` ones are at hand."""
 
     vocabulary: DataFrame
-    frequent: pa.Table
+    frequent: HashIndex
+    frequent_counts: np.ndarray
     train_tokens: int
     train_words: int
     predictor: Predictor
@@ -55,33 +48,35 @@ class LanguageModel:
         scores, and an empty table stays empty.
         """
         corpus, context = Corpus(docs, id_column, text_column), docs.sparkSession.sparkContext
-        frequent, rare = context.broadcast(self.frequent), unused_name(docs, "rare")
-        log_total = math.log10(self.train_tokens + self.train_words + 1)
+        frequent, name = context.broadcast(tuple(self.frequent)), unused_name(docs, "sums")
+        tables = context.broadcast((self.weights, np.log10(np.append(self.frequent_counts, 0) + 1)))
+        sums, log_total = F.col(name), math.log10(self.train_tokens + self.train_words + 1)
 
-        def results(sums: Column) -> dict[str, Column]:
-            log_counts = sums["log_counts"] + F.coalesce(F.col(rare)["log_counts"], F.lit(0.0))
+        def results(rare: Column) -> dict[str, Column]:
+            log_counts = sums["log_counts"] + F.coalesce(rare["log_counts"], F.lit(0.0))
             score = log_counts + sums["log_ratios"]
             return {
                 "n_tokens": sums["tokens"].cast("long"),
-                "n_known": sums["known"].cast("long") + F.coalesce(F.col(rare)["known"], F.lit(0)),
+                "n_known": sums["known"].cast("long") + F.coalesce(rare["known"], F.lit(0)),
                 "base_score": log_counts - sums["tokens"] * log_total,
                 "score": score,
                 "perplexity": F.pow(10, -score / sums["tokens"]),
             }
 
-        looked_up = corpus.join(self._rare_word_sums(corpus, frequent), lambda found: {rare: found})
-        sums = _token_sums(corpus.text, self.predictor, context.broadcast(self.weights), frequent)
-        return add_results(looked_up, sums, results).drop(rare)
+        # Texts are scored before the join, so they are shuffled only if the caller selects them.
+        summed = replace(corpus, rows=docs.withColumn(name, _token_sums(corpus.text, self.predictor, frequent, tables)))
+        return summed.join(self._rare_word_sums(corpus, frequent), results).drop(name)
 
     def _rare_word_sums(self, corpus: Corpus, frequent: Broadcast) -> DataFrame:
         def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from count_others(frequent.value["word"], batch)
+                yield from count_others(HashIndex(*frequent.value), batch)
 
         schema = "row_id long, row_tag int, word binary, uses long"
         uses = corpus.keyed(text=corpus.text).mapInArrow(rare_words, schema).repartition("word").distinct()
         log_counts = F.sum(F.col("uses") * F.log10(F.col("count") + 1)).alias("log_counts")
-        return settle(uses.join(self.vocabulary, "word").groupBy(*KEY).agg(F.sum("uses").alias("known"), log_counts)).rows
+        counted = uses.join(self.vocabulary.hint("shuffle_hash"), "word")
+        return settle(counted.groupBy(*KEY).agg(F.sum("uses").alias("known"), log_counts)).rows
 
 
 def fit_language_model(
@@ -108,14 +103,23 @@ def fit_language_model(
 
     predictor = _deal_cells(vocabulary, features)
     weights = train_weights(texts.where("learn"), train_tokens, predictor, schedule)
-    frequent = _most(words, "uses", broadcast_words).combine_chunks()
-    return LanguageModel(vocabulary.select("word", "count"), frequent, train_tokens, train_words, predictor, weights)
+    frequent = _most(words, "uses", broadcast_words)
+    index, counts = HashIndex.of(Words.of(frequent["word"].to_pylist()).hashes()), frequent["count"].to_numpy()
+    known = vocabulary.select("word", "count")
+    return LanguageModel(known, index, counts, train_tokens, train_words, predictor, weights)
 
 
 def _most(words: DataFrame, measure: str, limit: int, max_word_bytes: int = 64) -> pa.Table:
-    """The leading words with their counts. Long ones are passed over, so that the table is bounded in bytes too."""
+    """At most ``limit`` leading words, by falling count. Long ones are passed over, which bounds the bytes too.
+
+    The cut is read off a histogram, because sorting would send that many words from every task to one.
+    """
     short = words.where(F.octet_length("word") <= max_word_bytes)
-    return short.orderBy(F.desc(measure), "word").limit(limit).select("word", "count").toArrow()
+    histogram = short.groupBy(F.col(measure).alias("level")).count()
+    reaching = histogram.withColumn("words", F.sum("count").over(Window.orderBy(F.desc("level"))))
+    lowest = reaching.where(F.col("words") <= limit).agg(F.min("level")).scalar()
+    leading = short.where(F.col(measure) >= lowest).select("word", "count").toArrow()
+    return leading.sort_by([("count", "descending"), ("word", "ascending")])
 
 
 def _deal_cells(vocabulary: DataFrame, features: Features) -> Predictor:
@@ -132,20 +136,20 @@ def _deal_cells(vocabulary: DataFrame, features: Features) -> Predictor:
     masses = np.bincount(ending_cells, ending_masses, CELLS)
     masses[: len(own_masses)] = own_masses
     masses[len(own_masses) : last + 1] += 1
-    return Predictor(features, own.hashes(), ending_cells.astype(np.int16), masses)
+    return Predictor(features, HashIndex.of(own.hashes()), ending_cells.astype(np.int16), masses)
 
 
-def _token_sums(text: Column, predictor: Predictor, weights: Broadcast, frequent: Broadcast) -> Column:
+def _token_sums(text: Column, predictor: Predictor, frequent: Broadcast, tables: Broadcast) -> Column:
     """Sums over a text's tokens, in which the counts of the rare words are still missing."""
 
     @F.arrow_udf(_SUMS)
     def sum_over_tokens(texts: pa.Array) -> pa.Array:
-        counts_or_zero = np.append(frequent.value["count"].to_numpy(), 0)
+        index, weights, log_counts = HashIndex(*frequent.value), aligned_copy(tables.value[0]), tables.value[1]
         sums = [np.zeros((4, 0))]
-        for _, portion in portions(texts, COUNTING_BYTES):
+        for _, portion in portions(texts):
             tokens = tokenize(portion)
-            counts = counts_or_zero[places_among(tokens, frequent.value["word"])]
-            terms = counts > 0, np.log10(counts + 1), predictor.log_ratios(weights.value, tokens)
+            logs = log_counts.take(index.find(tokens.hashes()))
+            terms = logs > 0, logs, predictor.log_ratios(weights, tokens)
             sums.append([tokens.counts, *(np.add.reduceat(term, tokens.bounds[:-1], dtype=float) for term in terms)])
         return pa.StructArray.from_arrays(np.hstack(sums), ["tokens", "known", "log_counts", "log_ratios"])
 

@@ -4,15 +4,14 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from flintmill.llm.batches import Words, portions
+from flintmill.llm.batches import HashIndex, Words, portions
 
 # No UTF-8 text holds this byte.
 END = b"\xff"
 ENDINGS = 1 << 16
 # Words are told apart by their bytes in portions this large, so that a frequent one is handled once in each.
-COUNTING_BYTES = 4 << 20
+_COUNTING_BYTES = 4 << 20
 
 
 def tokenize(texts: Sequence[bytes]) -> Words:
@@ -28,7 +27,7 @@ def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of each ``word`` in rows of ``text``: its ``uses``, and its ``count`` where ``learn`` holds."""
     for batch in batches:
         learn = batch["learn"].to_numpy(zero_copy_only=False)
-        for first, texts in portions(batch["text"], COUNTING_BYTES):
+        for first, texts in portions(batch["text"], _COUNTING_BYTES):
             tokens = tokenize(texts)
             encoded = tokens.to_arrow().dictionary_encode()
             codes, distinct = encoded.indices.to_numpy(), len(encoded.dictionary)
@@ -44,16 +43,11 @@ def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def places_among(tokens: Words, known: pa.Array) -> np.ndarray:
-    """Where each token stands in a list of words; -1 if it is not there."""
-    return pc.index_in(tokens.to_arrow(), known).fill_null(-1).to_numpy()
-
-
-def count_others(known: pa.Array, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def count_others(known: HashIndex, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The ``uses`` in each ``text`` of every ``word`` that is not ``known``, with the row's other columns."""
-    for first, texts in portions(batch["text"], COUNTING_BYTES):
+    for first, texts in portions(batch["text"]):
         tokens = tokenize(texts)
-        unknown = places_among(tokens, known) < 0
+        unknown = known.find(tokens.hashes()) < 0
         encoded = tokens.to_arrow().filter(unknown).dictionary_encode()
         pairs, uses = np.unique(tokens.owners[unknown] << 32 | encoded.indices.to_numpy(), return_counts=True)
         rows = batch.drop_columns("text").take(first + (pairs >> 32))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flintmill.llm.batches import portions
 from flintmill.llm.corpus import STEP_SETTINGS
-from flintmill.llm.language_model.maxent import WIDTH, Predictor
+from flintmill.llm.language_model.maxent import WIDTH, Predictor, aligned_copy
 from flintmill.llm.language_model.tokens import tokenize
 from flintmill.session import sql_settings
 
@@ -68,8 +68,8 @@ def _mixed(changes: DataFrame, groups: int) -> DataFrame:
 def _descend(
     predictor: Predictor, shared: Broadcast, rate: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    weights = shared.value.copy()
-    visits = np.zeros(len(weights), np.int64)
+    weights = aligned_copy(shared.value)
+    visits = np.zeros(len(weights), np.int32)
     for batch in batches:
         for _, texts in portions(batch["text"]):
             predictor.learn(weights, visits, tokenize(texts), rate)
