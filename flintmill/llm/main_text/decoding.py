@@ -33,8 +33,7 @@ class BoostedTrees:
 
 def per_chain(forest: Forest, margins: np.ndarray) -> np.ndarray:
     """The margins scaled so that nested wrappers, which all hold the same text, count as one node together."""
-    is_only_child = (forest.parent == np.arange(len(margins)) - 1) & (forest.end == forest.end[forest.parent])
-    chain = np.cumsum(~is_only_child)
+    chain = np.cumsum(~forest.is_only_child)
     return margins / np.bincount(chain)[chain]
 
 

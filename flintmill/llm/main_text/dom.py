@@ -64,6 +64,10 @@ class Forest:
     def roots(self) -> np.ndarray:
         return np.flatnonzero(self.depth == 0)
 
+    @property
+    def is_only_child(self) -> np.ndarray:
+        return (self.parent == np.arange(len(self.parent)) - 1) & (self.end == self.end[self.parent])
+
     def below(self, values: np.ndarray) -> np.ndarray:
         """The sum over each node and its descendants."""
         running = np.cumulative_sum(values, include_initial=True)
@@ -128,7 +132,8 @@ class _ForestBuilder(HTMLParser):
         kind = BLOCK_KINDS.get(tag, _BOX if "-" in tag and not self._places["p"] else None)
         if kind is None or self._open[-1][2] & _MUTED:
             _, node, state = self._open[-1]
-            self._push(tag, node, state | hints | (_MUTED if tag in _MUTE else _LINKED if tag == "a" else 0))
+            is_link = tag == "a" and "href" in dict(attrs)
+            self._push(tag, node, state | hints | _MUTED * (tag in _MUTE) | _LINKED * is_link)
             return
 
         self._close_innermost(("p",))

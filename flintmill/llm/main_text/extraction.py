@@ -25,6 +25,8 @@ from flintmill.workspace import scratch_folder
 
 # MLlib draws its split points partition by partition, so a fixed layout gives the same trees on any cluster.
 _TRAINING_PARTITIONS = 4
+# Losing a paragraph is worse than keeping a stray line, so close calls go to keeping.
+_BENEFIT_OF_DOUBT = 0.12
 
 
 def extract_main_text(pages: DataFrame, trees: BoostedTrees, html_column: str = "html") -> DataFrame:
@@ -41,7 +43,7 @@ def extract_main_text(pages: DataFrame, trees: BoostedTrees, html_column: str =
         blocks = []
         for _, portion in portions(markup):
             forest = _forest(portion)
-            margins = per_chain(forest, trees.margins(node_features(forest)))
+            margins = per_chain(forest, trees.margins(node_features(forest)) + _BENEFIT_OF_DOUBT)
             blocks += kept_blocks(forest, decode(forest, margins))
         return pa.array(blocks, pa.list_(pa.string()))
 
@@ -50,7 +52,7 @@ def extract_main_text(pages: DataFrame, trees: BoostedTrees, html_column: str =
     return add_results(pages, found, lambda blocks: {"blocks": blocks, "text": F.array_join(blocks, "\n")})
 
 
-def fit_extractor(labelled: DataFrame, max_pages: int = 5000, trees: int = 20, depth: int = 6) -> BoostedTrees:
+def fit_extractor(labelled: DataFrame, max_pages: int = 5000, trees: int = 28, depth: int = 5) -> BoostedTrees:
     """Learn from pages with their ``html`` and their main ``text``, one block to a line.
 
     A node is a positive example if it holds one of those lines. At most ``max_pages`` pages are used, drawn by a
@@ -63,13 +65,11 @@ def fit_extractor(labelled: DataFrame, max_pages: int = 5000, trees: int = 20, d
     with cached(nodes.withColumn("features", array_to_vector("features"))) as examples:
         if not examples.count():
             raise ValueError("An extractor cannot be fitted without pages.")
-        boosting = GBTClassifier(
-            maxIter=trees, maxDepth=depth, stepSize=0.4, minInstancesPerNode=40, featureSubsetStrategy="0.4", seed=0
-        )
+        boosting = GBTClassifier(maxIter=trees, maxDepth=depth, stepSize=0.9, minInstancesPerNode=100, seed=0)
         return _flattened(labelled.sparkSession, boosting.fit(examples), depth)
 
 
-def practice_pages(spark: SparkSession, count: int = 1500) -> DataFrame:
+def practice_pages(spark: SparkSession, count: int = 2000) -> DataFrame:
     """Made-up labelled pages. Add labelled pages of the real crawl to them where there are any."""
 
     def write_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,12 +6,15 @@ from flintmill.llm.main_text.dom import Forest
 from flintmill.llm.main_text.markup import Hint, Kind
 
 _CONTAINER_KINDS = [Kind.BOX, Kind.CELL, Kind.ARTICLE, Kind.MAIN, Kind.FORM]
+# A block of fewer characters outside any paragraph tends to be a label, such as a name or a date.
+_BRIEF = 25
 
 
 def node_features(forest: Forest) -> np.ndarray:
     """One row for each feature and one column for each node."""
     nodes = _Nodes(forest)
-    groups = nodes.own(), nodes.density(), nodes.siblings(), nodes.ancestry(), nodes.bearings()
+    groups = nodes.own(), nodes.density(), nodes.siblings(), nodes.ancestry(), nodes.regions()
+    groups += nodes.bearings(nodes.headline), nodes.bearings(nodes.core)
     return np.array([feature for group in groups for feature in group], np.float32)
 
 
@@ -21,10 +24,14 @@ class _Nodes:
     def __init__(self, forest: Forest) -> None:
         self.forest, self.index = forest, np.arange(len(forest.kind))
         self.root = forest.nearest(forest.depth == 0)
+        # Wrappers around a single node say nothing, so they do not count towards its depth.
+        self.depth = forest.above(~forest.is_only_child)
         self.length = np.fromiter(map(len, forest.texts), np.int64, len(forest.texts))
         self.chars, self.prose = forest.below(self.length), forest.below(self.length - forest.linked)
         self.link_density = 1 - _share(self.prose, self.chars)
         self.blocks = forest.below(forest.kind == Kind.TEXT)
+        is_loose = np.isin(forest.kind[forest.parent], [Kind.BOX, Kind.ARTICLE, Kind.HEADING])
+        self.brief_blocks = forest.below((forest.kind == Kind.TEXT) & is_loose & (self.length < _BRIEF))
         self.lookalikes = _group_sizes(forest.parent << 32 | forest.style)
 
         self.is_landmark = np.isin(forest.kind, [Kind.ARTICLE, Kind.MAIN])
@@ -33,13 +40,13 @@ class _Nodes:
         self.is_content = (self.is_landmark | self._hinted(Hint.CONTENT)) & ~self.is_clutter
         # Only within content can a header be the article's own.
         self.is_clutter |= self.is_header & (forest.above(self.is_content) == 0)
-        # A name such as 'has-sidebar' on something that holds the page's headline describes a mere wrapper.
-        self.is_firm_clutter = self.is_clutter & (forest.below(np.isin(forest.kind, [Kind.HEADLINE, Kind.MAIN])) == 0)
+        self.is_firm_clutter = self.is_clutter & ~self._could_be_wrapper()
         self.in_clutter = forest.above(self.is_firm_clutter) > 0
         self.clean_length = (self.length - forest.linked) * ~self.in_clutter
         self.clean_prose = forest.below(self.clean_length)
-        self.headline = self._find_headline()
-        self.core = self._find_core()
+        headline = self._find_headline()
+        self.core = self._find_core(headline)
+        self.headline = np.where(headline == self.root, self.core, headline)
 
     def own(self) -> list[np.ndarray]:
         """The tag, the attribute tokens, the depth and the place in the page."""
@@ -48,7 +55,7 @@ class _Nodes:
             forest.kind,
             *map(self._hinted, Hint),
             self.is_firm_clutter,
-            forest.depth,
+            self.depth,
             _share(before - before[self.root], self.chars[self.root]),
             _share(before + self.chars - before[self.root], self.chars[self.root]),
         ]
@@ -101,45 +108,68 @@ class _Nodes:
             forest.below(forest.controls)[box],
             self.blocks[box],
             forest.style[box] == forest.style[self.core],
-            forest.depth[box] - forest.depth[self.core],
+            self.depth[box] - self.depth[self.core],
         ]
 
-    def bearings(self) -> list[np.ndarray]:
-        """Where the node lies as seen from the headline and from the core, and what its own branch is like."""
-        forest, features = self.forest, []
-        holds = [(self.index <= mark) & (mark < forest.end) for mark in (self.headline, self.core)]
-        for mark, on_path in zip((self.headline, self.core), holds):
-            fork, branch = forest.nearest(on_path), forest.nearest(on_path[forest.parent])
-            features += [
-                on_path,
-                np.sign(self.index - mark) + 3 * (mark == self.root),
-                forest.depth[mark] - forest.depth[fork],
-                forest.depth - forest.depth[fork],
-                forest.kind[branch],
-                self.link_density[branch],
-                _share(self.clean_prose[branch], self.clean_prose[fork]),
-            ]
-        story = forest.best_of_page((holds[1] & (holds[0] | (self.headline == self.root))) * forest.depth)
-        in_story = (story <= self.index) & (self.index < forest.end[story]) & ~self.in_clutter
-        article = forest.nearest(forest.kind == Kind.ARTICLE)
-        in_main_article = (article != self.root) & (holds[0] | holds[1])[article] & ~self.in_clutter
-        return [*features, in_story, in_story | holds[1], in_main_article]
+    def bearings(self, mark: np.ndarray) -> list[np.ndarray]:
+        """Where the node lies as seen from a landmark, and what its own branch of the page is like."""
+        forest, on_path = self.forest, self._holds(mark)
+        fork, branch = forest.nearest(on_path), forest.nearest(on_path[forest.parent])
+        return [
+            on_path,
+            np.sign(self.index - mark),
+            self.depth[mark] - self.depth[fork],
+            self.depth - self.depth[fork],
+            forest.kind[branch],
+            self.link_density[branch],
+            _share(self.clean_prose[branch], self.clean_prose[fork]),
+            _share(self.brief_blocks[branch], self.blocks[branch]),
+        ]
 
-    def _find_headline(self) -> np.ndarray:
-        """The first of the likeliest first-level headings: a site's name tends to be a link in a header."""
+    def regions(self) -> list[np.ndarray]:
+        """Whether the node belongs to the core, to the story that joins it to the headline, or to their article."""
+        forest, to_headline, to_core = self.forest, self._holds(self.headline), self._holds(self.core)
+        joint = forest.best_of_page((to_headline & to_core) * forest.depth)
+        story = np.where(self.chars[joint] < self.chars[self.root], joint, self.core)
+        article = forest.nearest(forest.kind == Kind.ARTICLE)[self.headline]
+        spine = to_headline | to_core | (self._within(self.headline) & ~self.in_clutter)
+        areas = self._within(self.core), self._within(story), self._within(article) & (article != self.root)
+        spread = self.depth[self.core] - self.depth[joint] - (self.headline == self.core)
+        return [*(spine | (area & ~self.in_clutter) for area in areas), spread]
+
+    def _holds(self, mark: np.ndarray) -> np.ndarray:
+        return (self.index <= mark) & (mark < self.forest.end)
+
+    def _within(self, mark: np.ndarray) -> np.ndarray:
+        return (mark <= self.index) & (self.index < self.forest.end[mark])
+
+    def _could_be_wrapper(self) -> np.ndarray:
+        """A name such as 'has-sidebar' means little on what holds the headline, or content and most of the page."""
         forest = self.forest
-        in_content, in_header = (forest.above(marked) > 0 for marked in (self.is_content, self.is_header))
-        likelihood = 3 + 2 * in_content - in_header - self.link_density
-        return forest.best_of_page((forest.kind == Kind.HEADLINE) * likelihood)
+        is_vague = np.isin(forest.kind, _CONTAINER_KINDS) & ~self._hinted(Hint.COMMENTS)
+        holds_most = (forest.below(self.is_content) > 0) & (_share(self.chars, self.chars[self.root]) > 0.6)
+        return (forest.below(np.isin(forest.kind, [Kind.HEADLINE, Kind.MAIN])) > 0) | (is_vague & holds_most)
 
-    def _find_core(self) -> np.ndarray:
+    def _find_headline(self) -> np.ndarray:
+        """The likeliest first-level heading, or the root. One in the site's header or among links is its name."""
+        forest = self.forest
+        around, in_content = forest.nearest(self.blocks > 1), forest.above(self.is_content & ~self.is_header) > 0
+        among_links = (self.link_density[around] > 0.5) & ~in_content
+        names_site = (forest.above(self.is_header & self.is_clutter) > 0) | among_links
+        doubts = (forest.above(self.is_header) > 0) + self.link_density + self.link_density[around]
+        likelihood = 4 + 2 * in_content + (forest.above(self.is_landmark) > 0) - doubts
+        return forest.best_of_page((forest.kind == Kind.HEADLINE) * ~names_site * likelihood)
+
+    def _find_core(self, headline: np.ndarray) -> np.ndarray:
         """The container with the most prose of its own, which counts for less the further it is from the headline."""
         forest = self.forest
         is_container = np.isin(forest.kind, _CONTAINER_KINDS) & ((self.blocks > 1) | self.is_content)
         own_prose = np.bincount(forest.nearest(is_container), self.clean_length, len(self.index))
-        fork = forest.nearest((self.index <= self.headline) & (self.headline < forest.end))
-        detour = forest.depth[self.headline] - forest.depth[fork] + (forest.end <= self.headline)
-        return forest.best_of_page(own_prose * 0.2 ** np.minimum(detour, 50))
+        fork = forest.nearest(self._holds(headline))
+        detour = self.depth[headline] - self.depth[fork] + (forest.end <= headline)
+        detour += 2 * (forest.depth[fork] < forest.depth[forest.nearest(self.is_landmark)[headline]])
+        is_marked = self.is_content | (forest.above((forest.kind == Kind.ARTICLE) & (self.lookalikes == 1)) > 0)
+        return forest.best_of_page(own_prose * 0.2 ** np.minimum(detour - is_marked, 50))
 
     def _hinted(self, hints: Hint) -> np.ndarray:
         return self.forest.hints & int(hints) != 0

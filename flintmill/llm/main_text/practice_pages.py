@@ -17,7 +17,7 @@ _HABITS = (1, 1), (1, 0.9), (1, 0.3), (0.5, 0.8), (0, 1), (0, 0.8), (0, 0), (0,
 def practice_page(seed: int) -> tuple[str, str]:
     """A page's markup and its main text, one block to a line."""
     site = _Site(seed)
-    return site.page(), "\n".join(site.main_blocks)
+    return site.page().replace("<a>", '<a href="/">'), "\n".join(site.main_blocks)
 
 
 class _Site(random.Random):
@@ -28,30 +28,36 @@ class _Site(random.Random):
         self._paragraph_tag = self.choices(["p", "div", "br"], [14, 2, 1])[0]
         self._paragraph_class = self._word()
         self._punctuated = self._chance(0.85)
+        self._title_tag = self.choices(["h1", "h2", ""], [15, 3, 2])[0]
+        self._nesting = self.choice([0, 0, 0.5])
         self._in_table = self._chance(0.03 if self._semantic else 0.2)
 
     def page(self) -> str:
         if self._chance(0.08):
             return self._wrapped(self.choice([self._article, self._prose, self._paragraph, self._main_text])())
         lacks_article = self._semantic + self._named > 1.5 and self._chance(0.1)
-        column = self._some(0.2, self._menu, self._advert) + ("" if lacks_article else self._article())
+        is_title_apart = self._title_tag == "h1" and not lacks_article and self._chance(0.1)
+        banner = f"<div>{self._title()}</div>" if is_title_apart else ""
+        column = self._some(0.2, self._menu, self._advert) + ("" if lacks_article else self._article(not banner))
         column += self._some(0.4, self._comments, self._links, self._advert)
         column = self._part(Hint.CONTENT, column, "main") if self._chance(0.55) else column
         columns = [self._some(0.25, self._sidebar), column, self._some(0.45, self._sidebar)]
         top = self._some(0.3, self._notice) + self._some(0.6, self._header, self._menu) + self._some(0.4, self._advert)
         bottom = self._some(0.2, self._form, self._advert) + self._some(0.9, self._footer)
         if self._in_table:
-            rows = ("".join(f"<td>{cell}</td>" for cell in row) for row in ([top], columns, [bottom]))
+            rows = ("".join(f"<td>{cell}</td>" for cell in row) for row in ([top + banner], columns, [bottom]))
             return f"<table><tr>{'</tr><tr>'.join(rows)}</tr></table>"
-        return self._wrapped(top + self._wrapped("".join(columns)) + bottom + self._some(0.2, self._notice))
+        return self._wrapped(top + banner + self._wrapped("".join(columns)) + bottom + self._some(0.2, self._notice))
 
-    def _article(self) -> str:
-        tag = self.choices(["h1", "h2", ""], [16, 2, 2])[0]
-        head = f"<{tag}>{self._main(self._words(1, 12))}</{tag}>" if tag else ""
+    def _title(self) -> str:
+        return f"<{self._title_tag}>{self._main(self._words(1, 12))}</{self._title_tag}>" if self._title_tag else ""
+
+    def _article(self, titled: bool = True) -> str:
+        head = self._title() if titled else ""
         head += self._some(0.15, lambda: self._part(Hint.SOCIAL, self._words(2, 6), surely=True))
         if self._chance(0.2):
             head = f"<header>{head}</header>" if self._semantic == 1 else f'<div class="post-header">{head}</div>'
-        if tag == "h1" and self._chance(0.03):
+        if "<h1>" in head and self._chance(0.03):
             body = ""
         elif self._chance(0.2):
             box, name = self.choice(["section", "div"]), self._word()
@@ -61,12 +67,12 @@ class _Site(random.Random):
             body = self._some(0.25, self._paragraph) + self._part(Hint.CONTENT, self._prose())
         else:
             body = self._prose()
-        tail = self._some(0.12, self._insert, lambda: self._comments(surely=True), lambda: self._footer(surely=True))
+        tail = self._some(0.12, self._insert, lambda: self._comments(True), lambda: self._footer(surely=True))
         return self._part(Hint.CONTENT, head + body + tail, "article")
 
     def _prose(self) -> str:
         makers = self._paragraph, self._heading, self._list, self._quotation, self._table, self._insert
-        further = self.choices(makers, [28, 3, 2, 2, 1, 3], k=self.choice([0, 0, 1, 1, 2, 3, 4, 5, 8, 12, 20, 70]))
+        further = self.choices(makers, [28, 3, 2, 2, 1, 3], k=self.choice([0, 0, 1, 1, 2, 3, 4, 5, 8, 12, 16, 40]))
         return self._paragraph() + "".join(make() for make in further)
 
     def _paragraph(self) -> str:
@@ -116,8 +122,10 @@ class _Site(random.Random):
 
     def _header(self) -> str:
         name = self.choice(["<h1><a>{}</a></h1>", "<div>{}</div>", "<a>{}</a>"]).format(self._words(1, 3))
-        if self._chance(0.15):
-            return self._part(Hint.HEADER, f"<h1>{self._words(1, 3)}</h1>{self._remark()}", "header", surely=True)
+        if self._chance(0.12 if self._title_tag == "h1" else 0.6):
+            name, has_menu = f"<h1>{self._words(1, 3)}</h1>", self._chance(0.5)
+            masthead = name + (self._menu() if has_menu else self._remark())
+            return self._part(Hint.HEADER, masthead, "header", surely=not has_menu)
         return self._part(Hint.HEADER, name + self._some(0.4, self._remark, self._menu, self._form), "header")
 
     def _menu(self) -> str:
@@ -131,19 +139,24 @@ class _Site(random.Random):
         return self._part(Hint.SIDEBAR, title + (f"<ul>{links}</ul>" if "<li>" in item else links))
 
     def _sidebar(self) -> str:
-        widgets = self._several(1, 3, lambda: self.choice([self._links, self._remark, self._advert, self._form])())
-        return self._part(Hint.SIDEBAR, widgets, "aside")
+        widgets = self._links, self._teasers, self._remark, self._advert, self._form
+        return self._part(Hint.SIDEBAR, self._several(1, 3, lambda: self.choice(widgets)()), "aside")
+
+    def _teasers(self) -> str:
+        tag = self.choice(["article", "div"])
+        return self._several(2, 3, lambda: f"<{tag}><h3><a>{self._words(3, 12)}</a></h3>{self._remark()}</{tag}>")
 
-    def _comments(self, surely: bool = False) -> str:
+    def _comments(self, in_article: bool = False) -> str:
         tag, name = self.choice(["div", "div", "li", "article"]), self._name(Hint.COMMENTS, self._named)
-        author = self.choice(["<div><a>{}</a></div>", "<b>{}</b> ", "<h4>{}</h4>", ""])
+        author = self.choice(["<div><a>{}</a></div>", "<b>{}</b> ", "<h4>{}</h4>", "<span>{}</span> ", ""])
+        reply = self.choice(["", "<a>reply</a>"])
 
         def comment() -> str:
-            return f'<{tag} class="{name}">{author.format(self._words(1, 3))}{self._remark()}</{tag}>'
+            return f'<{tag} class="{name}">{author.format(self._words(1, 3))}{self._remark()}{reply}</{tag}>'
 
         title = self._some(0.6, lambda: f"<h3>{self._words(1, 3)}</h3>")
-        thread = title + self._several(1, 6, comment) + self._some(0.3, self._form)
-        return self._part(Hint.COMMENTS, thread, surely=surely)
+        thread = title + self._several(1 + in_article, 6, comment) + self._some(0.3, self._form)
+        return self._part(Hint.COMMENTS, thread, surely=in_article and (self._semantic > 0 or not author))
 
     def _advert(self) -> str:
         return self._part(Hint.ADVERT, self._remark() + self._some(0.4, lambda: f" <a>{self._words(1, 4)}</a>"))
@@ -165,7 +178,7 @@ class _Site(random.Random):
     def _wrapped(self, markup: str) -> str:
         """Put boxes around markup, some under a misleading name."""
         for _ in range(self.choice([0, 0, 0, 1, 1, 2, 3, 8])):
-            misleading = "<h1>" in markup and bool(self.main_blocks) and self._chance(0.2)
+            misleading = ("<h1>" in markup or self._named == 1) and self.main_blocks and self._chance(0.2)
             name = self._name(self.choice([Hint.SIDEBAR, Hint.ADVERT, Hint.MENU]) if misleading else Hint.CONTENT, 0.5)
             tag = "form" if misleading and self._chance(0.2) else "div"
             markup = f'<{tag} class="{name}">{markup}</{tag}>'
@@ -177,7 +190,8 @@ class _Site(random.Random):
         name = self._name(hint, self._named / 2 if tag != "div" else 1 if surely else self._named)
         if self._in_table and not (surely or self._named) and hint in Hint.HEADER | Hint.FOOTER:
             return markup
-        return f'<{tag} class="{name}">{markup}</{tag}>'
+        inner = f"<div>{markup}</div>" if self._chance(self._nesting) else markup
+        return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def _name(self, hint: Hint, chance: float = 1) -> str:
         if not self._chance(chance):

@@ -38,7 +38,7 @@ LAYOUTS = {
     "meaningless names": """
         <div class=a1><ul>{menu}</ul></div><div class=a2>@</div>
         <div class=a3><div class=a4><h1>{title}</h1>{first}{rest}</div><div class=a5><p>@</p><ul>{menu}</ul></div></div>
-        <div class=a6><div class=a7><a>ann</a><p>@</p></div><div class=a7><a>bo</a><p>@</p></div></div>
+        <div class=a6><div class=a7><a href=/>ann</a><p>@</p></div><div class=a7><a href=/>bo</a><p>@</p></div></div>
         <div class=a8>&copy; @</div>""",
     "a layout table": """
         <TABLE><TR><TD COLSPAN=3>@<TR><TD><UL>{menu}</UL><TD><H1>{title}</H1>{first}{rest}<TD><P>@
@@ -47,7 +47,7 @@ LAYOUTS = {
         <form id=aspnetForm><input type=hidden><div role=navigation><ul>{menu}</ul></div>
         <div role=main><h1>{title}</h1>{first}{rest}</div><div role=contentinfo>@</div></form>""",
     "clutter inside the article": """
-        <article><header><h1>{title}</h1></header><div class=share-buttons><a>@</a></div><section>{first}</section>
+        <article><header><h1>{title}</h1></header><div class=share-buttons><a href=/>@</a></div><section>{first}</section>
         <p class=advert>@</p><form><p>@</p><input></form><div style="display: none">@</div><section>{rest}</section>
         <footer>@</footer><div id=comments><p>@</p><p>@</p><p>@</p></div></article>""",
     "nothing else": "<h1>{title}</h1>{first}{rest}",
