@@ -38,7 +38,8 @@ LAYOUTS = {
     "meaningless names": """
         <div class=a1><ul>{menu}</ul></div><div class=a2>@</div>
         <div class=a3><div class=a4><h1>{title}</h1>{first}{rest}</div><div class=a5><p>@</p><ul>{menu}</ul></div></div>
-        <div class=a6><div class=a7><a href=/>ann</a><p>@</p></div><div class=a7><a href=/>bo</a><p>@</p></div></div>
+        <div class=a6><div class=a7><a href=/>ann</a><p>@</p></div>
+        <div class=a7><a href=/>bo</a><p>@</p></div></div>
         <div class=a8>&copy; @</div>""",
     "a layout table": """
         <TABLE><TR><TD COLSPAN=3>@<TR><TD><UL>{menu}</UL><TD><H1>{title}</H1>{first}{rest}<TD><P>@
