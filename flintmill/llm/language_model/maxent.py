@@ -1,23 +1,20 @@
 """The arithmetic of the maximum-entropy model on a batch of tokens (Goodman, 2001; Mikolov et al., 2011).
 
-The next token's cell is predicted by two small softmaxes: first its class, then its place in the class. Each
-feature of the history is hashed to one row of weights for either, so a token touches a handful of rows of a
-table of fixed size. The softmaxes tilt the unigram distribution, which is what zero weights give.
+The next token is predicted by a chain of small softmaxes: its class, its cell in the class, and then the branches
+of the cell's tree down to the word. Each feature of the history is hashed to one row of weights for each of them,
+so a token touches a handful of rows of a table of fixed size. The softmaxes tilt the unigram distribution, which
+is what zero weights give.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from flintmill.llm.batches import GOLDEN, HashIndex, Words, mix, ramps
 from flintmill.llm.language_model.tokens import endings
+from flintmill.llm.language_model.trees import BATCH_TOKENS, WIDTH, Lexicon
 
-# The number of classes, and of cells in each.
-WIDTH = 32
-CELLS = WIDTH * WIDTH
-
-_BATCH_TOKENS = 1024
 _MAX_LOGIT = 30
 _CLASS_SALTS = mix(np.arange(1, WIDTH + 1, dtype=np.uint64) * GOLDEN)
 _CACHE_LINE = 64
@@ -58,49 +55,78 @@ class Predictor:
     ending_cells: np.ndarray
     masses: np.ndarray
 
-    def log_ratios(self, weights: np.ndarray, tokens: Words) -> np.ndarray:
-        """For each token, log10 of the probability of its cell divided by the cell's mass."""
-        hashes, cells = self._events(tokens)
-        chances = 1 / self.masses[cells]
-        for batch, rows, priors, outcomes in self._choices(hashes, cells):
-            odds = _odds(weights, rows, priors)
-            chances[batch] *= odds.take(np.arange(0, odds.size, WIDTH) + outcomes) / (odds @ _ONES)
-        return np.log10(chances)
-
-    def learn(self, weights: np.ndarray, visits: np.ndarray, tokens: Words, rate: float) -> None:
-        """Take a gradient step for every token, in shuffled mini-batches. A row's steps shrink with its ``visits``.
+    def log_ratios(self, weights: np.ndarray, tokens: Words, lexicon: Lexicon | None = None) -> np.ndarray:
+        """For each token, log10 of the probability of its cell divided by the cell's mass.
 
-        A softmax's gradient is the true outcome less the expected one. One outcome drawn from the softmax stands
-        in for the expectation without bias, so a step changes two weights of a row instead of all.
+        The frequent words of a ``lexicon`` are followed further, to the word's own probability and mass.
         """
-        hashes, cells = self._events(tokens)
+        words, hashes, cells = self.events(tokens)
+        ratios = log_tilts(weights, self._choices(hashes, cells), len(cells)) - np.log10(self.masses.sum())
+        if lexicon:
+            below = lexicon.forest.choices(shortened(hashes), lexicon.frequent.find(words), self.features.table_bits)
+            ratios += log_tilts(weights, below, len(cells))
+        return ratios
+
+    def learn(self, weights: np.ndarray, visits: np.ndarray, tokens: Words, lexicon: Lexicon, rate: float) -> None:
+        """Take a gradient step for every token, in shuffled mini-batches, down to its leaf in the ``lexicon``."""
+        words, hashes, cells = self.events(tokens)
         chance = np.random.default_rng(len(cells))
         shuffled = chance.permutation(len(cells))
-        for _, rows, priors, outcomes in self._choices(hashes.take(shuffled, axis=1), cells[shuffled]):
-            running = _odds(weights, rows, priors) @ _TRIANGLE
-            drawn = (running > running[:, -1:] * chance.random((len(running), 1), np.float32)).argmax(axis=1)
-            np.add.at(visits, rows.ravel(), visits.dtype.type(1))
-            steps, starts = rate / np.sqrt(visits.take(rows.ravel()) + WIDTH, dtype=np.float32), rows * WIDTH
-            np.add.at(weights.ravel(), (starts + outcomes).ravel(), steps)
-            np.subtract.at(weights.ravel(), (starts + drawn).ravel(), steps)
-
-    def _events(self, tokens: Words) -> tuple[np.ndarray, np.ndarray]:
+        hashes, leaves = hashes.take(shuffled, axis=1), lexicon.leaves(words, cells)[shuffled]
+        below = lexicon.forest.choices(shortened(hashes), leaves, self.features.table_bits)
+        for choices in (self._choices(hashes, cells[shuffled]), below):
+            descend(weights, visits, choices, rate, chance)
+
+    def events(self, tokens: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens' hashes, the hashed features of their histories, and their cells."""
         words = tokens.hashes()
         own_cells = self.shortlist.find(words)
         cells = np.where(own_cells >= 0, own_cells, self.ending_cells.take(endings(tokens))).astype(np.int64)
-        return self.features.hashes(words, cells, ramps(tokens.counts)), cells
+        return words, self.features.hashes(words, cells, ramps(tokens.counts)), cells
 
     def _choices(self, hashes: np.ndarray, cells: np.ndarray) -> Iterator[tuple]:
         """For each mini-batch's classes and then its cells: the rows of weights, the priors and the true outcomes."""
         shift, (classes, members) = np.uint64(64 - self.features.table_bits), np.divmod(cells, WIDTH)
-        masses = (self.masses / self.masses.sum()).astype(np.float32).reshape(WIDTH, WIDTH)
-        class_masses = np.tile(masses.sum(axis=1), (_BATCH_TOKENS, 1))
-        for start in range(0, len(cells), _BATCH_TOKENS):
-            batch = slice(start, start + _BATCH_TOKENS)
+        masses = self.masses.reshape(WIDTH, WIDTH)
+        class_priors = np.tile((masses.sum(axis=1) / masses.sum()).astype(np.float32), (BATCH_TOKENS, 1))
+        priors = (masses / np.maximum(masses.sum(axis=1, keepdims=True), 1)).astype(np.float32)
+        for start in range(0, len(cells), BATCH_TOKENS):
+            batch = slice(start, start + BATCH_TOKENS)
             keys, chosen = hashes[:, batch], classes[batch]
-            yield batch, (keys >> shift).view(np.int64), class_masses[: len(chosen)], chosen
+            yield batch, (keys >> shift).view(np.int64), class_priors[: len(chosen)], chosen
             keys = keys + _CLASS_SALTS.take(chosen)
-            yield batch, (keys >> shift).view(np.int64), masses.take(chosen, axis=0), members[batch]
+            yield batch, (keys >> shift).view(np.int64), priors.take(chosen, axis=0), members[batch]
+
+
+def log_tilts(weights: np.ndarray, choices: Iterable[tuple], tokens: int) -> np.ndarray:
+    """For each of that many ``tokens``, log10 of the probability of its ``choices`` divided by their prior."""
+    tilts = np.ones(tokens)
+    for batch, rows, priors, outcomes in choices:
+        odds, chosen = _odds(weights, rows, priors), np.arange(0, priors.size, WIDTH) + outcomes
+        tilts[batch] *= odds.take(chosen) / (priors.take(chosen) * (odds @ _ONES))
+    return np.log10(tilts)
+
+
+def descend(
+    weights: np.ndarray, visits: np.ndarray, choices: Iterable[tuple], rate: float, chance: np.random.Generator
+) -> None:
+    """Take a gradient step for each of the ``choices``. A row's steps shrink with its ``visits``.
+
+    A softmax's gradient is the true outcome less the expected one. One outcome drawn from the softmax stands
+    in for the expectation without bias, so a step changes two weights of a row instead of all.
+    """
+    for _, rows, priors, outcomes in choices:
+        running = _odds(weights, rows, priors) @ _TRIANGLE
+        drawn = (running > running[:, -1:] * chance.random((len(running), 1), np.float32)).argmax(axis=1)
+        np.add.at(visits, rows.ravel(), visits.dtype.type(1))
+        steps, starts = rate / np.sqrt(visits.take(rows.ravel()) + WIDTH, dtype=np.float32), rows * WIDTH
+        np.add.at(weights.ravel(), (starts + outcomes).ravel(), steps)
+        np.subtract.at(weights.ravel(), (starts + drawn).ravel(), steps)
+
+
+def shortened(hashes: np.ndarray) -> np.ndarray:
+    """The 32 bits of each feature's hash by which the levels below the cells find their rows."""
+    return (hashes >> np.uint64(32)).astype(np.uint32)
 
 
 def aligned_copy(weights: np.ndarray) -> np.ndarray:

@@ -1,15 +1,14 @@
 """Fit the language model to a corpus, and give every text its probability.
 
-A token's probability has three factors: its class and its cell given the history, both from the maximum-entropy
-model, and the token given its cell. The most frequent words have a cell each. Other words share the cell of their
-ending, in proportion to their count plus one, and each such cell keeps one count for words never seen.
+A token's probability has three factors, each given the history by the maximum-entropy model: its class, its cell
+in the class, and the word in the cell. The most frequent words have a cell each. Other words share the cell of
+their ending, below which a tree of further softmaxes has a leaf for each of them and one for words never seen.
 
-The vocabulary is a table without any cap. Only the counts of its most frequent words are broadcast; all others
-are looked up by a join, in which no key can then be hot.
+The vocabulary is a table without any cap. Only its most frequent words are broadcast; the counts and the last
+levels of all others lie in shards, to which their uses are sent.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,10 +18,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flintmill.llm.batches import HashIndex, Words, portions
-from flintmill.llm.corpus import KEY, Corpus, settle, unused_name
-from flintmill.llm.language_model.maxent import CELLS, Features, Predictor, aligned_copy
-from flintmill.llm.language_model.tokens import ENDINGS, count_others, count_tokens, endings, tokenize
+from flintmill.llm.corpus import Corpus, settle, unused_name
+from flintmill.llm.language_model.maxent import Features, Predictor, aligned_copy
+from flintmill.llm.language_model.rare_words import RareWords
+from flintmill.llm.language_model.tokens import ENDINGS, count_tokens, endings, tokenize
 from flintmill.llm.language_model.training import Schedule, train_weights
+from flintmill.llm.language_model.trees import CELLS, Lexicon
 
 _SHORTLIST = CELLS // 2
 _SUMS = "tokens double, known double, log_counts double, log_ratios double"
@@ -30,11 +31,11 @@ _SUMS = "tokens double, known double, log_counts double, log_ratios double"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``vocabulary`` has each training ``word`` with its ``count``; the ``frequent`` ones are at hand."""
+    """``vocabulary`` has each training ``word`` with its ``count``; those of the ``lexicon`` are at hand."""
 
     vocabulary: DataFrame
-    frequent: HashIndex
-    frequent_counts: np.ndarray
+    lexicon: Lexicon
+    rare_words: RareWords
     train_tokens: int
     train_words: int
     predictor: Predictor
@@ -48,35 +49,27 @@ class LanguageModel:
         scores, and an empty table stays empty.
         """
         corpus, context = Corpus(docs, id_column, text_column), docs.sparkSession.sparkContext
-        frequent, name = context.broadcast(tuple(self.frequent)), unused_name(docs, "sums")
-        tables = context.broadcast((self.weights, np.log10(np.append(self.frequent_counts, 0) + 1)))
+        tables, name = context.broadcast((self.weights, self.lexicon)), unused_name(docs, "sums")
         sums, log_total = F.col(name), math.log10(self.train_tokens + self.train_words + 1)
 
         def results(rare: Column) -> dict[str, Column]:
-            log_counts = sums["log_counts"] + F.coalesce(rare["log_counts"], F.lit(0.0))
-            score = log_counts + sums["log_ratios"]
+            # Repeated rows share a key, under which each of them has added its rare words.
+            copies = F.try_divide(rare["uses"], sums["tokens"] - sums["known"])
+            known, log_counts, log_ratios = (
+                sums[term] + F.coalesce(rare[term] / copies, F.lit(0)) for term in ("known", "log_counts", "log_ratios")
+            )
+            score = log_counts + log_ratios
             return {
                 "n_tokens": sums["tokens"].cast("long"),
-                "n_known": sums["known"].cast("long") + F.coalesce(rare["known"], F.lit(0)),
+                "n_known": known.cast("long"),
                 "base_score": log_counts - sums["tokens"] * log_total,
                 "score": score,
                 "perplexity": F.pow(10, -score / sums["tokens"]),
             }
 
         # Texts are scored before the join, so they are shuffled only if the caller selects them.
-        summed = replace(corpus, rows=docs.withColumn(name, _token_sums(corpus.text, self.predictor, frequent, tables)))
-        return summed.join(self._rare_word_sums(corpus, frequent), results).drop(name)
-
-    def _rare_word_sums(self, corpus: Corpus, frequent: Broadcast) -> DataFrame:
-        def rare_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from count_others(HashIndex(*frequent.value), batch)
-
-        schema = "row_id long, row_tag int, word binary, uses long"
-        uses = corpus.keyed(text=corpus.text).mapInArrow(rare_words, schema).repartition("word").distinct()
-        log_counts = F.sum(F.col("uses") * F.log10(F.col("count") + 1)).alias("log_counts")
-        counted = uses.join(self.vocabulary.hint("shuffle_hash"), "word")
-        return settle(counted.groupBy(*KEY).agg(F.sum("uses").alias("known"), log_counts)).rows
+        summed = replace(corpus, rows=docs.withColumn(name, _token_sums(corpus.text, self.predictor, tables)))
+        return summed.join(self.rare_words.sums(corpus.keyed(text=corpus.text), tables), results).drop(name)
 
 
 def fit_language_model(
@@ -91,40 +84,42 @@ def fit_language_model(
     """Learn from every token of the rows where ``learn_from`` holds, by default all rows.
 
     A null text is an empty one, repeated rows count each time, and no rows at all give a model that knows no
-    word. ``broadcast_words`` bounds the counts that are broadcast and does not change any score. The weights
-    depend a little on how the texts are laid out over tasks.
+    word. ``broadcast_words`` bounds the words that are broadcast; the others are counted and predicted in shards.
+    The weights depend a little on that bound, and on how the texts are laid out over tasks.
     """
     corpus = Corpus(docs, id_column, text_column)
     texts = corpus.keyed(text=corpus.text, learn=F.lit(True) if learn_from is None else learn_from.eqNullSafe(True))
-    counted = texts.select("text", "learn").mapInArrow(count_tokens, "word binary, ending int, uses long, count long")
-    words = settle(counted.groupBy("word", "ending").agg(*(F.sum(name).alias(name) for name in ("uses", "count")))).rows
-    vocabulary = words.where(F.col("count") > 0)
+    texts = texts.where("learn").drop("learn")
+    counted = texts.select("text").mapInArrow(count_tokens, "word binary, ending int, count long")
+    vocabulary = settle(counted.groupBy("word", "ending").agg(F.sum("count").alias("count"))).rows
     train_tokens, train_words = vocabulary.agg(F.sum("count"), F.count("*")).fillna(0).first()
 
-    predictor = _deal_cells(vocabulary, features)
-    weights = train_weights(texts.where("learn"), train_tokens, predictor, schedule)
-    frequent = _most(words, "uses", broadcast_words)
-    index, counts = HashIndex.of(Words.of(frequent["word"].to_pylist()).hashes()), frequent["count"].to_numpy()
+    predictor, frequent = _deal_cells(vocabulary, features), _most(vocabulary, broadcast_words)
+    words, _, cells = predictor.events(Words.of(frequent["word"].to_pylist()))
+    index, counts = HashIndex.of(words), frequent["count"].to_numpy()
+    rare_words = RareWords.fit(texts, train_tokens - int(counts.sum()), predictor, index, schedule.rate)
+    lexicon = Lexicon.of(index, cells, counts, predictor.masses, rare_words.masses)
+    weights = train_weights(texts, train_tokens, predictor, lexicon, schedule)
     known = vocabulary.select("word", "count")
-    return LanguageModel(known, index, counts, train_tokens, train_words, predictor, weights)
+    return LanguageModel(known, lexicon, rare_words, train_tokens, train_words, predictor, weights)
 
 
-def _most(words: DataFrame, measure: str, limit: int, max_word_bytes: int = 64) -> pa.Table:
+def _most(words: DataFrame, limit: int, max_word_bytes: int = 64) -> pa.Table:
     """At most ``limit`` leading words, by falling count. Long ones are passed over, which bounds the bytes too.
 
     The cut is read off a histogram, because sorting would send that many words from every task to one.
     """
     short = words.where(F.octet_length("word") <= max_word_bytes)
-    histogram = short.groupBy(F.col(measure).alias("level")).count()
+    histogram = short.groupBy(F.col("count").alias("level")).count()
     reaching = histogram.withColumn("words", F.sum("count").over(Window.orderBy(F.desc("level"))))
     lowest = reaching.where(F.col("words") <= limit).agg(F.min("level")).scalar()
-    leading = short.where(F.col(measure) >= lowest).select("word", "count").toArrow()
+    leading = short.where(F.col("count") >= lowest).select("word", "count").toArrow()
     return leading.sort_by([("count", "descending"), ("word", "ascending")])
 
 
 def _deal_cells(vocabulary: DataFrame, features: Features) -> Predictor:
     """Give a cell to each of the most frequent words, then to the heaviest endings, and the last to all others."""
-    shortlist = _most(vocabulary, "count", _SHORTLIST)
+    shortlist = _most(vocabulary, _SHORTLIST)
     own, own_masses = Words.of(shortlist["word"].to_pylist()), shortlist["count"].to_numpy() + 1
     by_ending = vocabulary.groupBy("ending").agg(F.sum(F.col("count") + 1).alias("mass")).toArrow()
     ending_masses = np.zeros(ENDINGS, np.int64)
@@ -139,17 +134,18 @@ def _deal_cells(vocabulary: DataFrame, features: Features) -> Predictor:
     return Predictor(features, HashIndex.of(own.hashes()), ending_cells.astype(np.int16), masses)
 
 
-def _token_sums(text: Column, predictor: Predictor, frequent: Broadcast, tables: Broadcast) -> Column:
-    """Sums over a text's tokens, in which the counts of the rare words are still missing."""
+def _token_sums(text: Column, predictor: Predictor, tables: Broadcast) -> Column:
+    """Sums over a text's tokens, in which the rare words still lack their counts and the levels below the cells."""
 
     @F.arrow_udf(_SUMS)
     def sum_over_tokens(texts: pa.Array) -> pa.Array:
-        index, weights, log_counts = HashIndex(*frequent.value), aligned_copy(tables.value[0]), tables.value[1]
+        weights, lexicon = aligned_copy(tables.value[0]), tables.value[1]
+        log_counts = np.log10(np.append(lexicon.counts, 0) + 1)
         sums = [np.zeros((4, 0))]
         for _, portion in portions(texts):
             tokens = tokenize(portion)
-            logs = log_counts.take(index.find(tokens.hashes()))
-            terms = logs > 0, logs, predictor.log_ratios(weights, tokens)
+            logs = log_counts.take(lexicon.frequent.find(tokens.hashes()))
+            terms = logs > 0, logs, predictor.log_ratios(weights, tokens, lexicon)
             sums.append([tokens.counts, *(np.add.reduceat(term, tokens.bounds[:-1], dtype=float) for term in terms)])
         return pa.StructArray.from_arrays(np.hstack(sums), ["tokens", "known", "log_counts", "log_ratios"])
 

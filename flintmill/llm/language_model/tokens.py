@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-from flintmill.llm.batches import HashIndex, Words, portions
+from flintmill.llm.batches import Words, portions
 
 # No UTF-8 text holds this byte.
 END = b"\xff"
@@ -24,31 +24,12 @@ def endings(words: Words) -> np.ndarray:
 
 
 def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of each ``word`` in rows of ``text``: its ``uses``, and its ``count`` where ``learn`` holds."""
+    """Partial counts of each ``word`` in rows of ``text``."""
     for batch in batches:
-        learn = batch["learn"].to_numpy(zero_copy_only=False)
-        for first, texts in portions(batch["text"], _COUNTING_BYTES):
+        for _, texts in portions(batch["text"], _COUNTING_BYTES):
             tokens = tokenize(texts)
             encoded = tokens.to_arrow().dictionary_encode()
-            codes, distinct = encoded.indices.to_numpy(), len(encoded.dictionary)
-            ending = np.zeros(distinct, np.int32)
+            codes = encoded.indices.to_numpy()
+            ending = np.zeros(len(encoded.dictionary), np.int32)
             ending[codes] = endings(tokens)
-            yield pa.record_batch(
-                {
-                    "word": encoded.dictionary,
-                    "ending": ending,
-                    "uses": np.bincount(codes, minlength=distinct),
-                    "count": np.bincount(codes[learn[first + tokens.owners]], minlength=distinct),
-                }
-            )
-
-
-def count_others(known: HashIndex, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The ``uses`` in each ``text`` of every ``word`` that is not ``known``, with the row's other columns."""
-    for first, texts in portions(batch["text"]):
-        tokens = tokenize(texts)
-        unknown = known.find(tokens.hashes()) < 0
-        encoded = tokens.to_arrow().filter(unknown).dictionary_encode()
-        pairs, uses = np.unique(tokens.owners[unknown] << 32 | encoded.indices.to_numpy(), return_counts=True)
-        rows = batch.drop_columns("text").take(first + (pairs >> 32))
-        yield rows.append_column("word", encoded.dictionary.take(pairs & 0xFFFFFFFF)).append_column("uses", uses)
+            yield pa.record_batch({"word": encoded.dictionary, "ending": ending, "count": np.bincount(codes)})

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from flintmill.llm.batches import portions
 from flintmill.llm.corpus import STEP_SETTINGS
-from flintmill.llm.language_model.maxent import WIDTH, Predictor, aligned_copy
+from flintmill.llm.language_model.maxent import Predictor, aligned_copy
 from flintmill.llm.language_model.tokens import tokenize
+from flintmill.llm.language_model.trees import WIDTH, Lexicon
 from flintmill.session import sql_settings
 
 _BLOCK_ROWS = 1024
@@ -38,7 +39,9 @@ class Schedule:
     task_tokens: int = 1 << 22
 
 
-def train_weights(texts: DataFrame, tokens: int, predictor: Predictor, schedule: Schedule) -> np.ndarray:
+def train_weights(
+    texts: DataFrame, tokens: int, predictor: Predictor, lexicon: Lexicon, schedule: Schedule
+) -> np.ndarray:
     """The weights after one pass over all rows of ``row_id`` and ``text``, which hold that many ``tokens``."""
     spark = texts.sparkSession
     cores, step_tokens = spark.sparkContext.defaultParallelism, max(1, tokens / schedule.steps)
@@ -47,7 +50,7 @@ def train_weights(texts: DataFrame, tokens: int, predictor: Predictor, schedule:
 
     weights = np.zeros((1 << predictor.features.table_bits, WIDTH), np.float32)
     for step in range(schedule.steps):
-        shared = spark.sparkContext.broadcast(weights)
+        shared = spark.sparkContext.broadcast((weights, lexicon))
         dealt = texts.where(F.pmod(F.xxhash64("row_id"), F.lit(schedule.steps)) == step).select("text").coalesce(tasks)
         changes = dealt.mapInArrow(partial(_descend, predictor, shared, schedule.rate), _CHANGES)
         with sql_settings(spark, STEP_SETTINGS):
@@ -68,12 +71,13 @@ def _mixed(changes: DataFrame, groups: int) -> DataFrame:
 def _descend(
     predictor: Predictor, shared: Broadcast, rate: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    weights = aligned_copy(shared.value)
+    initial, lexicon = shared.value
+    weights = aligned_copy(initial)
     visits = np.zeros(len(weights), np.int32)
     for batch in batches:
         for _, texts in portions(batch["text"]):
-            predictor.learn(weights, visits, tokenize(texts), rate)
-    weights -= shared.value
+            predictor.learn(weights, visits, tokenize(texts), lexicon, rate)
+    weights -= initial
     for block, start in enumerate(range(0, len(weights), _BLOCK_ROWS)):
         yield _encoded(block, visits[start : start + _BLOCK_ROWS], weights[start : start + _BLOCK_ROWS])
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flintmill.llm import queries
-from flintmill.llm.language_model import training
+from flintmill.llm.language_model import rare_words, training
 from flintmill.llm.language_model.maxent import WIDTH, Features
 from flintmill.llm.language_model.model import fit_language_model
 from flintmill.llm.language_model.tokens import END, tokenize
@@ -56,6 +56,33 @@ def test_the_chances_of_the_next_token_sum_to_one(model):
     assert seen + sum(unseen.values()) + unseen_ending == pytest.approx(1, abs=1e-5)
 
 
+@pytest.mark.parametrize("broadcast_words", [1 << 18, 10])
+def test_the_history_tells_apart_rare_words_of_one_ending(spark, broadcast_words):
+    common = " ".join(f"common{number}" for number in range(600))
+    docs = corpus(spark, [common] * 60 + ["sour lemon", "sweet melon"] * 50)
+    fitted = fit_language_model(docs, broadcast_words=broadcast_words)
+    scored = fitted.score(corpus(spark, ["sour lemon", "sour melon", "sweet melon", "sweet lemon"]))
+    ends = tokenize([text.encode() for text in by_id(scored, "text")])
+    scores = by_id(scored, "score") - fitted.predictor.log_ratios(fitted.weights, ends)[2::3]
+    assert scores[0] > scores[1] + 0.5 and scores[2] > scores[3] + 0.5
+
+
+@pytest.mark.parametrize("broadcast_words", [1 << 18, 10])
+def test_the_chances_of_all_words_sum_to_one_through_every_level(spark, monkeypatch, broadcast_words):
+    monkeypatch.setattr(rare_words, "_GROUP_USES", 1000)
+    texts = [f"{'ab'[number % 2]} {number % 2200}on" for number in range(3000)]
+    fitted = fit_language_model(corpus(spark, texts), features=SMALL_TABLE, broadcast_words=broadcast_words)
+    following = ["a", "b", *(f"{number}on" for number in range(2200)), "unseen-on", "??"]
+    phrases = ["a", *(f"a {word}" for word in following)]
+    tokens = tokenize([phrase.encode() for phrase in phrases])
+    ratios = fitted.predictor.log_ratios(fitted.weights, tokens)
+    logs = by_id(fitted.score(corpus(spark, phrases)), "score") - ratios[0] - math.log10(1500 + 1)
+    logs[1:] -= ratios[tokens.bounds[2:] - 1] + math.log10(3000 + 1)
+    assert (10**logs).sum() == pytest.approx(1, abs=1e-5)
+    seen_after_a, seen_after_b = logs[3:-2].reshape(-1, 2).mean(axis=0)
+    assert seen_after_a > seen_after_b + 0.3
+
+
 def test_word_order_and_skipped_context_raise_the_score_of_unseen_text(spark, model):
     backwards = " ".join(reversed(patterned(999).split()))
     scored = model.score(corpus(spark, [patterned(999), patterned(999, shift=1), backwards]))
