@@ -7,7 +7,6 @@ to cut and where to compare, but never what is removed.
 """
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +22,7 @@ _LEAST_FILLED_LINES = 2
 class LineChunker:
     """Cuts after each line whose hash, rolled over ``window`` lines, is below the ``radius`` ones on both sides.
 
+    Where minima tie, as in a run of equal non-blank lines, every ``radius + 1``-th line from the first is cut after.
     A chunk has more than ``radius`` lines, unless the whole text is shorter, and ``2 * radius + 1`` on average.
     """
 
@@ -59,12 +59,20 @@ class LineChunker:
 
         def after_minima(rolled: Column) -> Column:
             def cut(value: Column, line: Column) -> Column:
-                lowest = reduce(Column.__and__, [value < F.get(rolled, line + step) for step in steps])
-                return F.when(lowest & (line + self.radius + 1 < F.size(rolled)), line + 1)
+                around = F.least(*(F.get(rolled, line + step) for step in steps))
+                lowest = (value < around) | ((value == around) & _is_filled(lines[line]))
+                return F.when((line >= self.radius) & (line + self.radius + 1 < F.size(rolled)) & lowest, line + 1)
 
             return F.array_compact(F.transform(rolled, cut))
 
-        return let(let(F.transform(lines, lambda line: F.xxhash64(line)), self._rolled), after_minima)
+        rolled = let(F.transform(lines, lambda line: F.xxhash64(line)), self._rolled)
+        return let(let(rolled, after_minima), self._spaced)
+
+    def _spaced(self, cuts: Column) -> Column:
+        """Replace each chain of cuts that lie within the radius of one another by cuts at even steps."""
+        firsts = F.filter(cuts, lambda cut, at: F.coalesce(cut - F.get(cuts, at - 1) > self.radius, F.lit(True)))
+        lasts = F.filter(cuts, lambda cut, at: F.coalesce(F.get(cuts, at + 1) - cut > self.radius, F.lit(True)))
+        return F.flatten(F.zip_with(firsts, lasts, lambda first, last: F.sequence(first, last, F.lit(self.radius + 1))))
 
     def _rolled(self, hashes: Column) -> Column:
         """A cyclic polynomial hash: each line's hash is rotated by its distance from the end of the window."""

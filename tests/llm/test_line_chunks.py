@@ -25,11 +25,14 @@ def plain_chunks(text, window=2, radius=1):
     for at in range(len(own)):
         rotated = [hashes[at - back] << back | hashes[at - back] >> 64 - back for back in range(min(window, at + 1))]
         rolled.append((reduce(xor, rotated) + 2**63) % 2**64)
-    cuts = [
-        at + 1
-        for at in range(radius, len(own) - radius)
-        if rolled[at] < min(rolled[at - radius : at] + rolled[at + 1 : at + radius + 1]) and at + radius + 1 < len(own)
-    ]
+    chains = []
+    for at in range(radius, len(own) - radius - 1):
+        around = min(rolled[at - radius : at] + rolled[at + 1 : at + radius + 1])
+        if rolled[at] < around or (rolled[at] == around and own[at].strip(" \t\r")):
+            if not chains or at - chains[-1][-1] > radius:
+                chains.append([])
+            chains[-1].append(at)
+    cuts = [at + 1 for chain in chains for at in range(chain[0], chain[-1] + 1, radius + 1)]
     return [tuple(own[first:stop]) for first, stop in pairwise([0, *cuts, len(own)])]
 
 
@@ -65,6 +68,16 @@ def test_a_shifted_block_goes_but_for_its_ends_and_a_copy_goes_whole(spark):
     assert others == copies[:8] + [""] * 8
 
 
+@pytest.mark.parametrize("chunking", [{}, {"window": 3, "radius": 2}])
+def test_a_run_of_equal_lines_shrinks_to_a_few_however_long_it_is(spark, chunking):
+    runs = {prose(length, 6): length for length in (30, 181, 5000)}
+    texts = ["\n".join(lines(length + 1, 3) + [line] * length + lines(length + 5, 3)) for line, length in runs.items()]
+    kept = by_id(remove_repeated_chunks(corpus(spark, texts), LineChunker(**chunking)), "kept_text")
+    for line, text, rest in zip(runs, texts, kept):
+        assert rest.count(line) <= 12 and set(rest.split("\n")) == set(text.split("\n"))
+    assert kept == list(plain_removal(texts, **chunking))
+
+
 def test_the_query_returns_every_cleaned_text(spark, sample_dir):
     texts = [row["text"] for row in sorted(read_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])]
     rows = by_id(queries.line_chunk_dedup(spark, sample_dir), "text", "n_lines", "n_removed_lines")
