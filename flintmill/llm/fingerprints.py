@@ -6,6 +6,7 @@ inserting a paragraph is one addition and deleting it one subtraction. Everythin
 runs inside the JVM, and no row is shuffled.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,11 @@ from flintmill.llm.corpus import text_of
 _MODULUS = 1 << 32
 _LANE_DIGITS = 8
 _LANES_PER_DIGEST = 16
+# Each level of buckets asks for two more zero bits of a lane, and so takes a quarter of the one before it.
+_LEVEL_BITS = 2
+_MAX_LEVELS = 16
+# A level is saturated once more than this share of its buckets is hit.
+_SATURATION = 7 / 8
 
 
 @dataclass(frozen=True)
@@ -25,30 +31,37 @@ class MultisetHash:
     """Fingerprints, as arrays of lanes, of the multiset of non-empty paragraphs between ``separator``s.
 
     A paragraph adds to all of the first lanes, which come from ``digests`` SHA-512 digests and decide equality.
-    It adds to just one of the last ``buckets`` lanes, so those show how much of a text an edit has left alone.
+    Then come ``levels`` of ``buckets`` lanes each, which show how much of a text an edit has left alone. The first
+    level takes every paragraph and each further one a quarter of those before, and a paragraph adds to just one
+    bucket in each of its levels. The default levels reach a billion paragraphs, as many as a string can hold.
     A null or empty text has no paragraphs, and all its lanes are 0.
     """
 
     digests: int = 2
     buckets: int = 64
     separator: str = "\n"
+    levels: int = 12
 
     def __post_init__(self) -> None:
         if min(self.digests, self.buckets) < 1 or not self.separator:
             raise ValueError("A fingerprint needs at least one digest, one bucket and a separator.")
+        if not 1 <= self.levels <= _MAX_LEVELS:
+            raise ValueError(f"A fingerprint has 1 to {_MAX_LEVELS} levels of buckets.")
 
     @property
     def lanes(self) -> int:
-        return self.digests * _LANES_PER_DIGEST + self.buckets
+        return self.digests * _LANES_PER_DIGEST + self.levels * self.buckets
 
     def of(self, text: ColumnOrName) -> Column:
         """The fingerprint of a text."""
         paragraphs = F.array_remove(split_keeping_empty(F.coalesce(text, F.lit("")), self.separator), "")
         return F.aggregate(
             paragraphs,
-            _zeros(self.lanes),
-            lambda total, paragraph: F.zip_with(total, self._vector(paragraph), lambda lane, term: lane + term),
-            lambda total: F.transform(total, lambda lane: lane % _MODULUS),
+            _zeros(0),
+            lambda total, paragraph: F.zip_with(total, self._vector(paragraph), _add),
+            lambda total: F.concat(
+                F.transform(total, lambda lane: lane % _MODULUS), _zeros(self.lanes - F.size(total))
+            ),
         )
 
     def insert(self, fingerprint: ColumnOrName, paragraphs: ColumnOrName) -> Column:
@@ -65,25 +78,47 @@ class MultisetHash:
         return F.array(*(F.coalesce((lane % _MODULUS).cast("long"), F.lit(0)) for lane in sums))
 
     def likeness(self, fingerprint: ColumnOrName, other: ColumnOrName) -> Column:
-        """The share of occupied buckets on which two fingerprints agree: 1 if equal, 0 without a common paragraph.
+        """An estimate of the Jaccard similarity of the paragraphs: 1 if equal, 0 without a common paragraph.
 
-        It is close to the Jaccard similarity of the paragraphs while these are fewer than the buckets, and
-        falls below it beyond that.
+        The buckets that differ tell how many paragraphs have changed, and those in use how many there are in all.
+        Each number is read from the densest level that it does not saturate, so the error does not grow with the
+        texts. A paragraph that both texts hold, but not equally often, counts as changed.
         """
-        own, others = (F.slice(lanes, -self.buckets, self.buckets) for lanes in (fingerprint, other))
-        agreements = F.zip_with(own, others, lambda lane, rival: F.when((lane != 0) | (rival != 0), lane == rival))
-        return let(
-            F.array_compact(agreements),
-            lambda occupied: F.coalesce(
-                F.try_divide(F.size(F.array_remove(occupied, False)), F.size(occupied)), F.lit(1.0)
-            ),
-        )
+
+        def compare(pair: Column) -> Column:
+            changed = self._paragraphs(pair, lambda lane, rival: lane != rival)
+            either = self._paragraphs(pair, lambda lane, rival: (lane != 0) | (rival != 0))
+            return F.greatest(1 - F.coalesce(F.try_divide(changed, either), F.lit(0.0)), F.lit(0.0))
+
+        return let(F.array(fingerprint, other), compare)
+
+    def _paragraphs(self, pair: Column, is_hit: Callable[[Column, Column], Column]) -> Column:
+        """The paragraphs per bucket that it takes to hit as many buckets of a ``pair``, by linear counting."""
+
+        def estimate(level: Column) -> Column:
+            start = self.digests * _LANES_PER_DIGEST + level * self.buckets + 1
+            own, others = (F.slice(pair[side], start, self.buckets) for side in range(2))
+            return let(
+                F.size(F.array_remove(F.zip_with(own, others, is_hit), False)),
+                lambda hit: F.when(
+                    (hit <= _SATURATION * self.buckets) | (level == self.levels - 1),
+                    F.log(self.buckets / F.greatest(self.buckets - hit, F.lit(0.5))) * F.pow(2, level * _LEVEL_BITS),
+                ),
+            )
+
+        levels = F.sequence(F.lit(0), F.lit(self.levels - 1))
+        return F.aggregate(levels, F.lit(None).cast("double"), lambda found, level: F.coalesce(found, estimate(level)))
 
     def _vector(self, paragraph: Column) -> Column:
+        """A paragraph's lanes up to its last level. The zeros beyond are left off."""
+
         def with_buckets(dense: Column) -> Column:
             bucket = (dense[0] % self.buckets).cast("int")
             # No multiple of an odd number below the modulus is 0, so repeats never empty a bucket.
-            return F.concat(dense, _zeros(bucket), F.array(dense[1].bitwiseOR(1)), _zeros(self.buckets - 1 - bucket))
+            level = F.concat(_zeros(bucket), F.array(dense[1].bitwiseOR(1)), _zeros(self.buckets - 1 - bucket))
+            trailing_zeros = F.bit_count((dense[2] - 1).bitwiseAND(F.bitwise_not(dense[2])))
+            levels = F.least((trailing_zeros / _LEVEL_BITS).cast("int") + 1, F.lit(self.levels))
+            return F.concat(dense, F.flatten(F.array_repeat(level, levels)))
 
         digests = [F.sha2(F.concat(F.lit(f"{number}:"), paragraph), 512) for number in range(self.digests)]
         return let(F.concat(*map(from_hex, digests)), with_buckets)
@@ -102,7 +137,11 @@ def fingerprint_documents(
 
 def to_hex(fingerprint: ColumnOrName) -> Column:
     """A fingerprint as text, with eight lower-case digits for each lane."""
-    return F.lower(F.array_join(F.transform(fingerprint, lambda lane: F.lpad(F.hex(lane), _LANE_DIGITS, "0")), ""))
+
+    def digits(lane: Column) -> Column:
+        return F.when(lane == 0, "0" * _LANE_DIGITS).otherwise(F.lower(F.lpad(F.hex(lane), _LANE_DIGITS, "0")))
+
+    return F.array_join(F.transform(fingerprint, digits), "")
 
 
 def from_hex(digits: ColumnOrName) -> Column:
@@ -116,5 +155,9 @@ def from_hex(digits: ColumnOrName) -> Column:
     return let(as_column(digits).cast("binary"), lanes)
 
 
+def _add(lane: Column, term: Column) -> Column:
+    return F.coalesce(lane + term, lane, term)
+
+
 def _zeros(count: Column | int) -> Column:
     return F.array_repeat(F.lit(0).cast("long"), count)

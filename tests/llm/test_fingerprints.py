@@ -3,6 +3,7 @@
 import hashlib
 import struct
 
+import pytest
 from pyspark.sql import functions as F
 
 from flintmill.llm.fingerprints import MultisetHash, fingerprint_documents, from_hex, to_hex
@@ -13,12 +14,14 @@ HASHING = MultisetHash()
 
 
 def plain_fingerprint(text):
-    lanes = [0] * 96
+    lanes = [0] * (32 + 12 * 64)
     for paragraph in filter(None, (text or "").split("\n")):
         digests = b"".join(hashlib.sha512(f"{number}:{paragraph}".encode()).digest() for number in range(2))
         dense = struct.unpack(">32I", digests)
         lanes[:32] = map(sum, zip(lanes, dense))
-        lanes[32 + dense[0] % 64] += dense[1] | 1
+        for level in range(12):
+            if dense[2] % 4**level == 0:
+                lanes[32 + 64 * level + dense[0] % 64] += dense[1] | 1
     return [lane % 2**32 for lane in lanes]
 
 
@@ -56,3 +59,15 @@ def test_likeness_falls_with_the_share_of_changed_paragraphs(spark):
     same, little, half, whole, empty = evaluate(spark, likeness, [*map(version, (0, 1, 6, 12)), ""])
     assert 1 == same > little > half > whole == empty == 0
     assert evaluate(spark, HASHING.likeness(HASHING.of("x"), HASHING.of("x")), [None]) == [1]
+
+
+@pytest.mark.parametrize("paragraphs", [400, 5000])
+def test_likeness_follows_the_jaccard_similarity_of_long_texts(spark, paragraphs):
+    def version(changed):
+        return "\n".join(f"{'new' if line < changed else 'old'} line {line}" for line in range(paragraphs))
+
+    likeness = HASHING.likeness(HASHING.of(F.lit(version(0))), HASHING.of("x"))
+    changes = 0, 1, paragraphs // 10, paragraphs // 2, paragraphs
+    same, one, tenth, half, whole = evaluate(spark, likeness, [*map(version, changes)])
+    assert 1 == same > one > 0.99 and whole == 0
+    assert (tenth, half) == pytest.approx((9 / 11, 1 / 3), abs=0.15)
