@@ -19,8 +19,9 @@ def tokenize(texts: Sequence[bytes]) -> Words:
 
 
 def endings(words: Words) -> np.ndarray:
-    """The last two bytes of each word as one number. A space stands before a word of one byte."""
-    return words.data[words.stops - 2].astype(np.int32) << 8 | words.data[words.stops - 1]
+    """The last two bytes of each word as one number. A word of one byte gets a space, whatever stands before it."""
+    before = np.where(words.stops - words.starts > 1, words.data[words.stops - 2], ord(" "))
+    return before.astype(np.int32) << 8 | words.data[words.stops - 1]
 
 
 def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -100,6 +100,14 @@ def test_counts_are_exact_whether_they_are_broadcast_or_joined(spark, large_tabl
     assert_same_rows(scored, plain_unigram_scores(texts * 2, texts[:30]))
 
 
+def test_a_word_of_one_byte_is_the_same_after_any_white_space(spark):
+    texts = [f"see{space}a{space}7" for space in " \t\n\x0b\x0c\r"]
+    docs = corpus(spark, texts).repartition(6, "doc_id")
+    fitted = fit_language_model(docs, features=SMALL_TABLE)
+    assert sorted(map(tuple, fitted.vocabulary.collect())) == [(b"7", 6), (b"a", 6), (b"see", 6), (END, 6)]
+    assert_same_rows(fitted.score(docs).select("n_tokens", "n_known", "base_score"), plain_unigram_scores(texts, texts))
+
+
 def test_a_model_without_training_texts_knows_nothing(spark):
     docs = corpus(spark, ["some words", None])
     scored = fit_language_model(docs, F.lit(None).cast("boolean"), SMALL_TABLE).score(docs)
