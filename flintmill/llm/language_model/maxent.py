@@ -46,6 +46,20 @@ class Features:
         return hashes
 
 
+@dataclass(frozen=True)
+class Pace:
+    """A step is ``rate`` over the square root of ``damping`` plus its row's visits, counted halfway through a batch."""
+
+    rate: float
+    damping: float
+
+    @classmethod
+    def of(cls, rate: float, features: Features, tokens: int) -> "Pace":
+        """First steps disturb all histories that are hashed to their row, so they are damped as the table fills."""
+        load = tokens * len(features.word_templates + features.cell_templates) / (1 << features.table_bits)
+        return cls(rate, min(load, WIDTH))
+
+
 @dataclass(frozen=True)
 class Predictor:
     """The ``shortlist``ed words have the first cells. Any other word is in the cell of its ending."""
@@ -67,7 +81,7 @@ class Predictor:
             ratios += log_tilts(weights, below, len(cells))
         return ratios
 
-    def learn(self, weights: np.ndarray, visits: np.ndarray, tokens: Words, lexicon: Lexicon, rate: float) -> None:
+    def learn(self, weights: np.ndarray, visits: np.ndarray, tokens: Words, lexicon: Lexicon, pace: Pace) -> None:
         """Take a gradient step for every token, in shuffled mini-batches, down to its leaf in the ``lexicon``."""
         words, hashes, cells = self.events(tokens)
         chance = np.random.default_rng(len(cells))
@@ -75,7 +89,7 @@ class Predictor:
         hashes, leaves = hashes.take(shuffled, axis=1), lexicon.leaves(words, cells)[shuffled]
         below = lexicon.forest.choices(shortened(hashes), leaves, self.features.table_bits)
         for choices in (self._choices(hashes, cells[shuffled]), below):
-            descend(weights, visits, choices, rate, chance)
+            descend(weights, visits, choices, pace, chance)
 
     def events(self, tokens: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The tokens' hashes, the hashed features of their histories, and their cells."""
@@ -108,20 +122,30 @@ def log_tilts(weights: np.ndarray, choices: Iterable[tuple], tokens: int) -> np.
 
 
 def descend(
-    weights: np.ndarray, visits: np.ndarray, choices: Iterable[tuple], rate: float, chance: np.random.Generator
+    weights: np.ndarray, visits: np.ndarray, choices: Iterable[tuple], pace: Pace, chance: np.random.Generator
 ) -> None:
     """Take a gradient step for each of the ``choices``. A row's steps shrink with its ``visits``.
 
     A softmax's gradient is the true outcome less the expected one. One outcome drawn from the softmax stands
     in for the expectation without bias, so a step changes two weights of a row instead of all.
+
+    The steps of a mini-batch all start from the same weights, so their sum overshoots where many tokens share a
+    history. There, those of one weight share a ``budget``. As in iterative scaling, a logit then moves by no more
+    than the logarithm of how much more often its outcome was seen than drawn.
     """
     for _, rows, priors, outcomes in choices:
         running = _odds(weights, rows, priors) @ _TRIANGLE
         drawn = (running > running[:, -1:] * chance.random((len(running), 1), np.float32)).argmax(axis=1)
+        earlier, budget, starts = visits.take(rows.ravel()), 2 / len(rows), rows * WIDTH
         np.add.at(visits, rows.ravel(), visits.dtype.type(1))
-        steps, starts = rate / np.sqrt(visits.take(rows.ravel()) + WIDTH, dtype=np.float32), rows * WIDTH
-        np.add.at(weights.ravel(), (starts + outcomes).ravel(), steps)
-        np.subtract.at(weights.ravel(), (starts + drawn).ravel(), steps)
+        sharing = visits.take(rows.ravel()) - earlier
+        steps = pace.rate / np.sqrt((earlier + (sharing + 1 >> 1)).astype(np.float32) + pace.damping)
+        crowded = np.flatnonzero(sharing.astype(np.float32) * steps > budget)
+        places, moves = np.stack([starts + outcomes, starts + drawn]).reshape(2, -1), np.stack([steps, -steps])
+        if len(crowded):
+            _, which, touches = np.unique(places[:, crowded], return_inverse=True, return_counts=True)
+            moves[:, crowded] *= np.minimum(1, budget / (touches[which] * steps[crowded]))
+        np.add.at(weights.ravel(), places.ravel(), moves.ravel())
 
 
 def shortened(hashes: np.ndarray) -> np.ndarray:

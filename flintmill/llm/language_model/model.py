@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from flintmill.llm.batches import HashIndex, Words, portions
 from flintmill.llm.corpus import Corpus, settle, unused_name
-from flintmill.llm.language_model.maxent import Features, Predictor, aligned_copy
+from flintmill.llm.language_model.maxent import Features, Pace, Predictor, aligned_copy
 from flintmill.llm.language_model.rare_words import RareWords
 from flintmill.llm.language_model.tokens import ENDINGS, count_tokens, endings, tokenize
 from flintmill.llm.language_model.training import Schedule, train_weights
@@ -97,7 +97,8 @@ def fit_language_model(
     predictor, frequent = _deal_cells(vocabulary, features), _most(vocabulary, broadcast_words)
     words, _, cells = predictor.events(Words.of(frequent["word"].to_pylist()))
     index, counts = HashIndex.of(words), frequent["count"].to_numpy()
-    rare_words = RareWords.fit(texts, train_tokens - int(counts.sum()), predictor, index, schedule.rate)
+    pace = Pace.of(schedule.rate, features, train_tokens)
+    rare_words = RareWords.fit(texts, train_tokens - int(counts.sum()), predictor, index, pace)
     lexicon = Lexicon.of(index, cells, counts, predictor.masses, rare_words.masses)
     weights = train_weights(texts, train_tokens, predictor, lexicon, schedule)
     known = vocabulary.select("word", "count")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flintmill.llm.batches import HashIndex, portions
 from flintmill.llm.corpus import KEY, settle
-from flintmill.llm.language_model.maxent import Features, Predictor, descend, log_tilts, shortened
+from flintmill.llm.language_model.maxent import Features, Pace, Predictor, descend, log_tilts, shortened
 from flintmill.llm.language_model.tokens import tokenize
 from flintmill.llm.language_model.trees import CELLS, WIDTH, Forest, shard_of
 
@@ -38,13 +38,13 @@ class RareWords:
     masses: np.ndarray
 
     @classmethod
-    def fit(cls, texts: DataFrame, uses: int, predictor: Predictor, frequent: HashIndex, rate: float) -> "RareWords":
+    def fit(cls, texts: DataFrame, uses: int, predictor: Predictor, frequent: HashIndex, pace: Pace) -> "RareWords":
         """Learn from keyed ``texts``, which hold that many ``uses`` of words that are not ``frequent``."""
         shared = texts.sparkSession.sparkContext.broadcast(tuple(frequent))
         masses = np.zeros((max(1, math.ceil(uses / _GROUP_USES)), CELLS))
 
         def learn(packs: pa.Table) -> pa.Table:
-            return _learn_shard(predictor.features, rate, packs)
+            return _learn_shard(predictor.features, pace, packs)
 
         packed = _packed_uses(texts if uses else texts.limit(0), predictor, shared, len(masses))
         schema = ", ".join(["shard long", *(f"{name} binary" for name in _SHARD)])
@@ -106,7 +106,7 @@ def _unpacked(features: Features, packs: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(sorted(packs["uses"].to_pylist())), _use_type(features))
 
 
-def _learn_shard(features: Features, rate: float, packs: pa.Table) -> pa.Table:
+def _learn_shard(features: Features, pace: Pace, packs: pa.Table) -> pa.Table:
     """A shard sees every training use of its words, so it counts them itself."""
     uses = _unpacked(features, packs)
     chance = np.random.default_rng(len(uses))
@@ -114,7 +114,7 @@ def _learn_shard(features: Features, rate: float, packs: pa.Table) -> pa.Table:
     words, firsts, leaves, counts = np.unique_all(uses["word"])
     cells, weights = uses["cell"][firsts], np.zeros((1 << features.table_bits, WIDTH), np.float32)
     choices = Forest.of(cells, counts + 1).choices(uses["history"].T.copy(), leaves, features.table_bits)
-    descend(weights, np.zeros(len(weights), np.int32), choices, rate, chance)
+    descend(weights, np.zeros(len(weights), np.int32), choices, pace, chance)
     arrays = np.bincount(cells, counts + 1, CELLS), words, cells, counts, weights
     stored = {name: [array.astype(kind).tobytes()] for (name, kind), array in zip(_SHARD.items(), arrays)}
     return pa.table({"shard": packs["shard"][:1], **stored})

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flintmill.llm.batches import portions
 from flintmill.llm.corpus import STEP_SETTINGS
-from flintmill.llm.language_model.maxent import Predictor, aligned_copy
+from flintmill.llm.language_model.maxent import Pace, Predictor, aligned_copy
 from flintmill.llm.language_model.tokens import tokenize
 from flintmill.llm.language_model.trees import WIDTH, Lexicon
 from flintmill.session import sql_settings
@@ -48,11 +48,12 @@ def train_weights(
     waves = math.ceil(step_tokens / schedule.task_tokens / cores)
     tasks = min(waves * cores, math.ceil(step_tokens / _LEAST_TASK_TOKENS))
 
+    pace = Pace.of(schedule.rate, predictor.features, tokens)
     weights = np.zeros((1 << predictor.features.table_bits, WIDTH), np.float32)
     for step in range(schedule.steps):
         shared = spark.sparkContext.broadcast((weights, lexicon))
         dealt = texts.where(F.pmod(F.xxhash64("row_id"), F.lit(schedule.steps)) == step).select("text").coalesce(tasks)
-        changes = dealt.mapInArrow(partial(_descend, predictor, shared, schedule.rate), _CHANGES)
+        changes = dealt.mapInArrow(partial(_descend, predictor, shared, pace), _CHANGES)
         with sql_settings(spark, STEP_SETTINGS):
             blocks = _mixed(changes, tasks).select("block", "change").collect()
         shared.destroy()
@@ -69,14 +70,14 @@ def _mixed(changes: DataFrame, groups: int) -> DataFrame:
 
 
 def _descend(
-    predictor: Predictor, shared: Broadcast, rate: float, batches: Iterator[pa.RecordBatch]
+    predictor: Predictor, shared: Broadcast, pace: Pace, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     initial, lexicon = shared.value
     weights = aligned_copy(initial)
     visits = np.zeros(len(weights), np.int32)
     for batch in batches:
         for _, texts in portions(batch["text"]):
-            predictor.learn(weights, visits, tokenize(texts), lexicon, rate)
+            predictor.learn(weights, visits, tokenize(texts), lexicon, pace)
     weights -= initial
     for block, start in enumerate(range(0, len(weights), _BLOCK_ROWS)):
         yield _encoded(block, visits[start : start + _BLOCK_ROWS], weights[start : start + _BLOCK_ROWS])

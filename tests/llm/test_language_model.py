@@ -83,6 +83,14 @@ def test_the_chances_of_all_words_sum_to_one_through_every_level(spark, monkeypa
     assert seen_after_a > seen_after_b + 0.3
 
 
+def test_a_history_that_fills_the_batches_leaves_held_out_text_near_the_unigrams(spark):
+    texts = [f"order {number}on" for number in range(1200)]
+    fitted = fit_language_model(corpus(spark, texts), features=SMALL_TABLE, broadcast_words=10)
+    held_out = corpus(spark, [f"order {number}on order {number + 1}on" for number in range(1300)])
+    for tokens, base, score in by_id(fitted.score(held_out), "n_tokens", "base_score", "score"):
+        assert base - tokens / 2 < score < 0
+
+
 def test_word_order_and_skipped_context_raise_the_score_of_unseen_text(spark, model):
     backwards = " ".join(reversed(patterned(999).split()))
     scored = model.score(corpus(spark, [patterned(999), patterned(999, shift=1), backwards]))
