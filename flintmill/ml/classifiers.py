@@ -35,6 +35,7 @@ class Family:
 
     Where the settings differ only in how long training goes on, ``shorten`` derives the model of an earlier
     one from the model of the last, or returns None if that setting needs a fit of its own.
+    ``capped_by_rows`` says that a value of the grid has no further effect once it reaches the number of rows.
     """
 
     name: str
@@ -42,12 +43,17 @@ class Family:
     grid: Mapping[str, Sequence[float]]
     binary_only: bool = False
     shorten: Callable[[Model, Setting], Model | None] | None = None
+    capped_by_rows: bool = False
 
     @property
     def settings(self) -> list[Setting]:
         """Every combination of the grid's values."""
         return [dict(zip(self.grid, values)) for values in product(*self.grid.values())]
 
+    def is_indifferent(self, rows: int) -> bool:
+        """Whether all settings give the same model on so few rows."""
+        return self.capped_by_rows and all(min(values) >= rows for values in self.grid.values())
+
     def fit(self, training: TrainingSet, setting: Setting, without_fold: int | None = None) -> Model:
         """Fit one setting to all training rows, or to all but one fold."""
         with training.fit_slots:
@@ -135,7 +141,7 @@ RANDOM_FOREST = Family("random_forest", _random_forest, {"maxDepth": (2, 5, 10)}
 BOOSTED_TREES = Family(
     "boosted_trees", _boosted_trees, {"maxIter": (10, 15, 50, 100)}, binary_only=True, shorten=first_trees
 )
-DECISION_TREE = Family("decision_tree", _decision_tree, {"maxBins": (10, 20, 40, 80, 100)})
+DECISION_TREE = Family("decision_tree", _decision_tree, {"maxBins": (10, 20, 40, 80, 100)}, capped_by_rows=True)
 PERCEPTRON = Family("perceptron", _perceptron, {})
 
 ALL_FAMILIES = (

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from threading import Semaphore
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame
@@ -51,9 +52,9 @@ class Examples:
     feature_names: Sequence[str]
     preparation: PipelineModel | None = None
 
-    def training(self, folds: int = 3) -> AbstractContextManager[TrainingSet]:
+    def training(self, folds: int = 3, fit_slots: Semaphore | None = None) -> AbstractContextManager[TrainingSet]:
         """The training rows, held on the executors inside a ``with`` block."""
-        return training_set(training_rows(self.rows), self.keys, self.label, self.classes, folds)
+        return training_set(training_rows(self.rows), self.keys, self.label, self.classes, folds, fit_slots=fit_slots)
 
     def tune(self, family: Family, folds: int = 3) -> Tuned:
         """Tune one family on the training rows, and log what it chose and learned."""
@@ -63,12 +64,16 @@ class Examples:
         return tuned
 
     def compare(
-        self, families: Sequence[Family] = ALL_FAMILIES, folds: int = 3, models_path: str | None = None
+        self,
+        families: Sequence[Family] = ALL_FAMILIES,
+        folds: int = 3,
+        models_path: str | None = None,
+        fit_slots: Semaphore | None = None,
     ) -> list[Outcome]:
         """Tune every family on the training rows and score it on the held-out rows.
 
         With ``models_path``, each best model is saved there under its family's name, behind the preparation,
-        so that ``PipelineModel.load`` gives a scorer of raw rows.
+        so that ``PipelineModel.load`` gives a scorer of raw rows. Concurrent comparisons share their ``fit_slots``.
         """
 
         def record(outcome: Outcome) -> None:
@@ -80,7 +85,7 @@ class Examples:
                 stages = self.preparation.stages if self.preparation else []
                 PipelineModel([*stages, outcome.tuned.model]).save(join_path(models_path, outcome.classifier))
 
-        with self.training(folds) as training:
+        with self.training(folds, fit_slots) as training:
             return compare_classifiers(training, held_out_rows(self.rows), self.label, families, record)
 
     def _log(self, classifier: str, tuned: Tuned) -> None:

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import chain
+from threading import Semaphore
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from flintmill.ml.metrics import confusion
 from flintmill.ml.naive_bayes import fit_term_naive_bayes
 from flintmill.ml.tabular import Examples, audit_input, prepare_examples
 from flintmill.ml.text import hashed_term_weights, text_pipeline
-from flintmill.ml.training import class_counts
+from flintmill.ml.training import class_counts, concurrent_fits
 from flintmill.ml.word_vectors import embed_words
 from flintmill.operators.sampling import held_out_rows, sample_stratified, split_rows, training_rows
 from flintmill.sources.csv_files import FREE_TEXT, scan_csv_by_header
@@ -115,12 +116,13 @@ def run_classification_job(
         spark, lambda: audit_input(headlines, is_usable(), "category"), lambda: build_corpus(headlines)
     )
     test_rows = held_out_rows(corpus.documents).count()
+    fit_slots = Semaphore(concurrent_fits(spark, used_rows - test_rows))
 
     def compare_on(form: tuple[str, Examples]) -> list[tuple]:
         vectorizer, examples = form
         return [
             (vectorizer, classifier, test is None, used_rows, test_rows, test and test.accuracy_pct)
-            for classifier, _, test, _ in examples.compare(families, FOLDS)
+            for classifier, _, test, _ in examples.compare(families, FOLDS, fit_slots=fit_slots)
         ]
 
     hashed, embedded = run_concurrently(

@@ -20,6 +20,7 @@ from flintmill.ml.features import FeatureScaler, prepare_features
 from flintmill.ml.least_squares import solve_block
 from flintmill.ml.metrics import confusion, exact_auc, regression_scores
 from flintmill.ml.naive_bayes import fit_term_naive_bayes
+from flintmill.ml.rating_blocks import MESSAGES, BlockSolver, lay_out
 from flintmill.ml.recommender import Recommender
 from flintmill.ml.rules import Rule, RuleAugmented
 from flintmill.ml.silhouette import silhouette_by_group
@@ -325,6 +326,53 @@ def test_dealing_out_a_hot_item_keeps_the_held_out_error_low(spark):
         assert score.rmse < stars.std() / 4
 
 
+@pytest.fixture(scope="module")
+def skewed_ratings(spark):
+    """Made-up ratings with hot and rare ids on both sides, and with repeated pairs."""
+    rng = np.random.default_rng(14)
+    users, items = (rng.zipf(1.3, (2, 4000)) % [[500], [200]]).tolist()
+    rows = zip(users, (f"é{item}" for item in items), rng.integers(0, 6, 4000).tolist())
+    return literal_table(spark, rows, "user long, item string, stars int")
+
+
+def test_blocks_give_the_factors_of_plain_alternation(skewed_ratings):
+    recommender, rows = Recommender(4, iterations=6, block_ratings=700), skewed_ratings.toPandas()
+    model = recommender.fit(skewed_ratings, "user", "item", "stars")
+    known = {"user": dict(skewed_ratings.select("user", recommender._random_factors(F.col("user"))).collect())}
+    for key, partner in [("item", "user"), ("user", "item")] * 6:
+        ids = {"id": rows[key], "ratings": rows.groupby(key)[key].transform("size")}
+        block = pa.table({**ids, "rating": rows["stars"], "factors": list(map(known[partner].get, rows[partner]))})
+        known[key] = {row["id"]: row["factors"] for row in solve_block(block, recommender.penalty).to_pylist()}
+    for key, side in (("user", model.users), ("item", model.items)):
+        ids, counts, factors = zip(*sorted(side.rows.collect()))
+        assert list(zip(ids, counts)) == sorted(rows[key].value_counts().items())
+        assert np.allclose(factors, list(map(known[key].get, ids)), atol=1e-5)
+
+
+def test_predicting_shuffles_no_pair_with_a_vector(spark, skewed_ratings, large_table_plans):
+    model = Recommender(4, iterations=1, block_ratings=700).fit(skewed_ratings, "user", "item", "stars")
+    unseen = literal_table(spark, [(None, "é1", 1), (1, None, 1), (-1, "é7", 1), (77, "new", 1)], skewed_ratings.schema)
+    pairs = skewed_ratings.union(unseen)
+    users, items = (dict(side.rows.drop("ratings").collect()) for side in (model.users, model.items))
+    expected = [
+        (user, item, stars, float(np.dot(users[user], items[item])) if user in users and item in items else None)
+        for user, item, stars in pairs.collect()
+    ]
+    assert_same_rows(model.predict(pairs), expected)
+    after_shuffles = physical_plan(model.predict(pairs)).split("Exchange")[0]
+    assert after_shuffles.count("Join") == 2
+
+
+def test_a_vector_travels_once_to_a_block_however_many_ratings_need_it():
+    users, items = np.divmod(np.arange(50 * 40), 40)
+    ids = {"block": users * 0, "id": users.astype(str), "partner": items.astype(str)}
+    layout = lay_out(pa.table({**ids, "hot": items < 0, "home": items % 2, "rating": items / 8, "times": [1] * 2000}))
+    initial = np.random.default_rng(15).random(40 * 25, np.float32)
+    started = layout.append_column("initial", pa.array([initial] * len(layout)))
+    sent = BlockSolver(25, 0.09, blocks=2).advance(started, MESSAGES.empty_table(), is_last=False)
+    assert sent["block"].to_pylist() == [0, 1] and sent.nbytes < 1.1 * 2 * 50 * 25 * 4
+
+
 def test_every_ids_factors_are_its_non_negative_least_squares_solution():
     rng = np.random.default_rng(13)
     ids = rng.zipf(1.5, 6000) % 1500
