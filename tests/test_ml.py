@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from flintmill.ml import classifiers, training
 from flintmill.ml.clustering import cluster_kmeans, sweep_cluster_count
 from flintmill.ml.features import FeatureScaler, prepare_features
-from flintmill.ml.least_squares import solve_block
+from flintmill.ml.least_squares import as_lists, solve_block, solve_moments
 from flintmill.ml.metrics import confusion, exact_auc, regression_scores
 from flintmill.ml.naive_bayes import fit_term_naive_bayes
 from flintmill.ml.rating_blocks import MESSAGES, BlockSolver, lay_out
@@ -373,6 +373,18 @@ def test_a_vector_travels_once_to_a_block_however_many_ratings_need_it():
     assert sent["block"].to_pylist() == [0, 1] and sent.nbytes < 1.1 * 2 * 50 * 25 * 4
 
 
+def test_an_id_with_few_ratings_is_solved_by_as_few_equations(monkeypatch):
+    observed = np.random.default_rng(16).normal(size=(200, 3, 26))
+    observed[:50, 1], observed[50:60, :, :-1] = observed[:50, 0], 0
+    moments = (observed.transpose(0, 2, 1) @ observed).reshape(200, -1)
+    expected = solve_moments(as_lists(moments), pa.array([3] * 200), 0.09)
+    sizes, solve, rows = set(), np.linalg.solve, observed.reshape(600, 26)
+    monkeypatch.setattr(np.linalg, "solve", lambda left, right: sizes.add(left.shape[1]) or solve(left, right))
+    block = {"id": np.arange(600) // 3, "ratings": [3] * 600, "rating": rows[:, -1], "factors": as_lists(rows[:, :-1])}
+    assert np.allclose(solve_block(pa.table(block), 0.09)["factors"].to_pylist(), expected.to_pylist(), atol=1e-7)
+    assert sizes == {3}
+
+
 def test_every_ids_factors_are_its_non_negative_least_squares_solution():
     rng = np.random.default_rng(13)
     ids = rng.zipf(1.5, 6000) % 1500
