@@ -7,7 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from flintmill.ml import classifiers
+from flintmill.ml import classifiers, tabular
 from flintmill.plans.headlines import classification, queries, sql
 from flintmill.sources.csv_files import write_csv
 from flintmill.sources.tables import literal_table, load_table
@@ -100,3 +100,14 @@ def test_any_two_categories_count_as_two_classes(spark, tmp_path):
     report = classification.run_classification_job(spark, str(tmp_path / "headlines"), families)
     hashed = report.where("vectorizer = 'hashed_counts'").select("classifier", "skipped", "used_rows", "accuracy_pct")
     assert hashed.collect() == [("linear_svc", False, 80, 100), ("naive_bayes", False, 80, 100)]
+
+
+def test_all_vector_forms_share_the_room_for_fits(spark, tmp_path, monkeypatch):
+    """The titles are made up for the test."""
+    titles = {"b": "Shares fall as banks merge", "t": "New phone gets faster chip"}
+    rows = [(number, title, None, category) for number, (category, title) in enumerate([*titles.items()] * 40)]
+    write_csv(literal_table(spark, rows, classification.HEADLINE_SCHEMA), str(tmp_path / "headlines"))
+    slots = []
+    monkeypatch.setattr(tabular, "compare_classifiers", lambda training, *_: slots.append(training.fit_slots) or [])
+    classification.run_classification_job(spark, str(tmp_path / "headlines"))
+    assert len(slots) == 3 and len(set(slots)) == 1
