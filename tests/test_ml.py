@@ -132,6 +132,11 @@ def test_large_training_sets_get_more_tasks_and_fewer_fits_at_a_time(spark):
     assert training.concurrent_fits(spark, cores * 10**8) == 1
 
 
+def test_tasks_beyond_the_cores_come_in_whole_waves(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert training.training_tasks(spark, cores * 10**6 + 1) == 2 * cores
+
+
 def test_training_needs_rows_and_few_classes(spark, blobs):
     with pytest.raises(ValueError, match="no rows"), training.training_set(blobs.limit(0), ["id"]):
         pass
