@@ -2,7 +2,8 @@
 
 The training texts are dealt to a few steps, so that each is used exactly once. In a step, every task descends
 the gradient of its own texts from the shared weights. The tasks' changes to each row are averaged, by how often
-they visited it, in a reduction tree, and only that one table of fixed size returns to be shared again.
+they visited it, in a reduction tree, and only that one table of fixed size returns to be shared again. The mean
+visits of a task return with it, so that a row's steps keep shrinking instead of starting large again.
 """
 
 import math
@@ -50,15 +51,18 @@ def train_weights(
 
     pace = Pace.of(schedule.rate, predictor.features, tokens)
     weights = np.zeros((1 << predictor.features.table_bits, WIDTH), np.float32)
+    earlier = np.zeros(len(weights), np.int32)
     for step in range(schedule.steps):
-        shared = spark.sparkContext.broadcast((weights, lexicon))
+        shared = spark.sparkContext.broadcast((weights, earlier, lexicon))
         dealt = texts.where(F.pmod(F.xxhash64("row_id"), F.lit(schedule.steps)) == step).select("text").coalesce(tasks)
         changes = dealt.mapInArrow(partial(_descend, predictor, shared, pace), _CHANGES)
         with sql_settings(spark, STEP_SETTINGS):
-            blocks = _mixed(changes, tasks).select("block", "change").collect()
+            blocks = _mixed(changes, tasks).collect()
         shared.destroy()
-        for block, change in blocks:
-            weights[block * _BLOCK_ROWS : (block + 1) * _BLOCK_ROWS] += _decoded(change)
+        for block, visits, change in blocks:
+            rows = slice(block * _BLOCK_ROWS, (block + 1) * _BLOCK_ROWS)
+            weights[rows] += _decoded(change)
+            earlier[rows] += (np.frombuffer(visits, np.float32) / tasks).astype(np.int32)
     return weights
 
 
@@ -72,13 +76,13 @@ def _mixed(changes: DataFrame, groups: int) -> DataFrame:
 def _descend(
     predictor: Predictor, shared: Broadcast, pace: Pace, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    initial, lexicon = shared.value
-    weights = aligned_copy(initial)
-    visits = np.zeros(len(weights), np.int32)
+    initial, earlier, lexicon = shared.value
+    weights, visits = aligned_copy(initial), earlier.copy()
     for batch in batches:
         for _, texts in portions(batch["text"]):
             predictor.learn(weights, visits, tokenize(texts), lexicon, pace)
     weights -= initial
+    visits -= earlier
     for block, start in enumerate(range(0, len(weights), _BLOCK_ROWS)):
         yield _encoded(block, visits[start : start + _BLOCK_ROWS], weights[start : start + _BLOCK_ROWS])
 

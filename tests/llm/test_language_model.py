@@ -4,14 +4,16 @@ import math
 import random
 import zlib
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from flintmill.llm import queries
 from flintmill.llm.language_model import rare_words, training
-from flintmill.llm.language_model.maxent import WIDTH, Features
+from flintmill.llm.language_model.maxent import WIDTH, Features, Pace
 from flintmill.llm.language_model.model import fit_language_model
 from flintmill.llm.language_model.tokens import END, tokenize
 from flintmill.sources.tables import literal_table
@@ -129,6 +131,17 @@ def test_the_reduction_tree_weighs_changes_by_visits(spark, monkeypatch, large_t
     assert training._decoded(mixed.change)[:, 0] == pytest.approx([91 / 21, 0], abs=0.01)
 
 
+def test_later_steps_go_on_from_the_visits_of_earlier_ones(model):
+    def step(earlier):
+        shared = SimpleNamespace(value=(model.weights, np.full(len(model.weights), earlier, np.int32), model.lexicon))
+        texts = [pa.record_batch({"text": [patterned(999)]})]
+        blocks = pa.Table.from_batches(training._descend(model.predictor, shared, Pace(0.75, 1), texts)).to_pydict()
+        return blocks["visits"], np.abs(training._decoded(b"".join(blocks["change"]))).sum(dtype=float)
+
+    (first_visits, first_change), (later_visits, later_change) = step(0), step(10_000)
+    assert later_visits == first_visits and later_change < first_change / 5
+
+
 def test_the_query_beats_the_unigrams_on_held_out_documents(spark, sample_dir):
     docs = sorted(read_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])
     held_out = [zlib.crc32(str(row["doc_id"]).encode()) % 7 == 2 for row in docs]
