@@ -13,11 +13,14 @@ import numpy as np
 
 from flintmill.llm.batches import GOLDEN, HashIndex, Words, mix, ramps
 from flintmill.llm.language_model.tokens import endings
-from flintmill.llm.language_model.trees import BATCH_TOKENS, WIDTH, Lexicon
+from flintmill.llm.language_model.trees import BATCH_TOKENS, CELLS, WIDTH, Lexicon
 
-_MAX_LOGIT = 30
+_MAX_LOGIT = np.float32(30)
 _CLASS_SALTS = mix(np.arange(1, WIDTH + 1, dtype=np.uint64) * GOLDEN)
-_CACHE_LINE = 64
+_CELL_HASHES = mix(np.arange(1, CELLS + 1, dtype=np.uint64))
+_ROW_BYTES = 4 * WIDTH
+# So few softmaxes at a time leave a mini-batch's weights in the processor's cache until they are changed.
+_DRAWN_TOKENS = 512
 # Products with these give the sum and the running sums of each line of a matrix.
 _ONES, _TRIANGLE = np.ones(WIDTH, np.float32), np.triu(np.ones((WIDTH, WIDTH), np.float32))
 
@@ -34,14 +37,22 @@ class Features:
     cell_templates: tuple[tuple[int, ...], ...] = ((1,), (2,), (3,))
     table_bits: int = 18
 
-    def hashes(self, words: np.ndarray, cells: np.ndarray, depths: np.ndarray) -> np.ndarray:
-        """One row for each template. ``depths`` tell how many tokens of the same text come before each."""
-        sequences = [words] * len(self.word_templates) + [mix(cells.view(np.uint64) + 1)] * len(self.cell_templates)
-        hashes = np.zeros((len(sequences), len(words)), np.uint64)
+    def hashes(
+        self, words: np.ndarray, cells: np.ndarray, depths: np.ndarray, wanted: np.ndarray | slice = slice(None)
+    ) -> np.ndarray:
+        """One row for each template, and one column for each ``wanted`` token.
+
+        ``depths`` tell how many tokens of the same text come before each.
+        """
+        sequences = [words] * len(self.word_templates) + [_CELL_HASHES.take(cells)] * len(self.cell_templates)
+        places, depths = np.arange(len(words))[wanted], depths[wanted]
+        hashes = np.empty((len(sequences), len(places)), np.uint64)
         for number, (sequence, template) in enumerate(zip(sequences, self.word_templates + self.cell_templates)):
             hashes[number] = number + 1
             for distance in template:
-                hashes[number, distance:] += sequence[:-distance] * (depths[distance:] >= distance)
+                earlier = sequence.take(places - distance, mode="clip")
+                earlier[depths < distance] = 0
+                hashes[number] += earlier
                 hashes[number] *= GOLDEN
         return hashes
 
@@ -75,12 +86,23 @@ class Predictor:
         The frequent words of a ``lexicon`` are followed further, to the word's own probability and mass.
         """
         words, hashes, cells = self.events(tokens)
-        ratios = log_tilts(weights, self._choices(hashes, cells), len(cells)) - np.log10(self.masses.sum())
+        ratios = self.cell_ratios(weights, hashes, cells)
         if lexicon:
-            below = lexicon.forest.choices(shortened(hashes), lexicon.frequent.find(words), self.features.table_bits)
-            ratios += log_tilts(weights, below, len(cells))
+            ratios += self.leaf_ratios(weights, hashes, lexicon, lexicon.frequent.find(words))
         return ratios
 
+    def cell_ratios(self, weights: np.ndarray, hashes: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """The part of ``log_ratios`` down to the cells. Tokens that read the same weights are taken together."""
+        order = np.argsort((cells // WIDTH * CELLS + np.roll(cells, 1)).astype(np.uint16), kind="stable")
+        tilts = np.empty(len(cells))
+        tilts[order] = log_tilts(weights, self._choices(hashes.take(order, axis=1), cells.take(order)), len(cells))
+        return tilts - np.log10(self.masses.sum())
+
+    def leaf_ratios(self, weights: np.ndarray, hashes: np.ndarray, lexicon: Lexicon, leaves: np.ndarray) -> np.ndarray:
+        """The part of ``log_ratios`` from the cells down to the ``leaves``; none for leaf -1."""
+        below = lexicon.forest.choices(shortened(hashes), leaves, self.features.table_bits)
+        return log_tilts(weights, below, len(leaves))
+
     def learn(self, weights: np.ndarray, visits: np.ndarray, tokens: Words, lexicon: Lexicon, pace: Pace) -> None:
         """Take a gradient step for every token, in shuffled mini-batches, down to its leaf in the ``lexicon``."""
         words, hashes, cells = self.events(tokens)
@@ -94,14 +116,18 @@ class Predictor:
     def events(self, tokens: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The tokens' hashes, the hashed features of their histories, and their cells."""
         words = tokens.hashes()
-        own_cells = self.shortlist.find(words)
-        cells = np.where(own_cells >= 0, own_cells, self.ending_cells.take(endings(tokens))).astype(np.int64)
+        cells = self.cells(tokens, words)
         return words, self.features.hashes(words, cells, ramps(tokens.counts)), cells
 
+    def cells(self, tokens: Words, words: np.ndarray) -> np.ndarray:
+        """The cell of each token, given their hashes as ``words``."""
+        own_cells = self.shortlist.find(words)
+        return np.where(own_cells >= 0, own_cells, self.ending_cells.take(endings(tokens))).astype(np.int64)
+
     def _choices(self, hashes: np.ndarray, cells: np.ndarray) -> Iterator[tuple]:
         """For each mini-batch's classes and then its cells: the rows of weights, the priors and the true outcomes."""
-        shift, (classes, members) = np.uint64(64 - self.features.table_bits), np.divmod(cells, WIDTH)
-        masses = self.masses.reshape(WIDTH, WIDTH)
+        shift, classes = np.uint64(64 - self.features.table_bits), cells // WIDTH
+        members, masses = cells - classes * WIDTH, self.masses.reshape(WIDTH, WIDTH)
         class_priors = np.tile((masses.sum(axis=1) / masses.sum()).astype(np.float32), (BATCH_TOKENS, 1))
         priors = (masses / np.maximum(masses.sum(axis=1, keepdims=True), 1)).astype(np.float32)
         for start in range(0, len(cells), BATCH_TOKENS):
@@ -134,14 +160,14 @@ def descend(
     than the logarithm of how much more often its outcome was seen than drawn.
     """
     for _, rows, priors, outcomes in choices:
-        running = _odds(weights, rows, priors) @ _TRIANGLE
-        drawn = (running > running[:, -1:] * chance.random((len(running), 1), np.float32)).argmax(axis=1)
-        earlier, budget, starts = visits.take(rows.ravel()), 2 / len(rows), rows * WIDTH
-        np.add.at(visits, rows.ravel(), visits.dtype.type(1))
-        sharing = visits.take(rows.ravel()) - earlier
+        visited, budget = rows.ravel(), 2 / len(rows)
+        earlier = visits.take(visited)
+        np.add.at(visits, visited, visits.dtype.type(1))
+        sharing = visits.take(visited) - earlier
         steps = pace.rate / np.sqrt((earlier + (sharing + 1 >> 1)).astype(np.float32) + pace.damping)
-        crowded = np.flatnonzero(sharing.astype(np.float32) * steps > budget)
-        places, moves = np.stack([starts + outcomes, starts + drawn]).reshape(2, -1), np.stack([steps, -steps])
+        crowded, moves = np.flatnonzero(sharing.astype(np.float32) * steps > budget), np.array([steps, -steps])
+        moved = np.array([outcomes, _draw(weights, rows, priors, chance)])
+        places = (rows * WIDTH + moved[:, None]).reshape(2, -1)
         if len(crowded):
             _, which, touches = np.unique(places[:, crowded], return_inverse=True, return_counts=True)
             moves[:, crowded] *= np.minimum(1, budget / (touches[which] * steps[crowded]))
@@ -154,13 +180,23 @@ def shortened(hashes: np.ndarray) -> np.ndarray:
 
 
 def aligned_copy(weights: np.ndarray) -> np.ndarray:
-    """The table with every row at the start of a cache line, which saves a third of the memory traffic."""
-    room = np.empty(weights.nbytes + _CACHE_LINE, np.uint8)
-    table = room[-room.ctypes.data % _CACHE_LINE :][: weights.nbytes].view(np.float32).reshape(weights.shape)
+    """The table in single precision, with every row in one pair of cache lines, which processors fetch together."""
+    room = np.empty((len(weights) + 1) * _ROW_BYTES, np.uint8)
+    table = room[-room.ctypes.data % _ROW_BYTES :][: len(weights) * _ROW_BYTES].view(np.float32).reshape(weights.shape)
     table[:] = weights
     return table
 
 
+def _draw(weights: np.ndarray, rows: np.ndarray, priors: np.ndarray, chance: np.random.Generator) -> np.ndarray:
+    """One outcome of each token's softmax: the number of its running sums that a random share of the total reaches."""
+    shares, reached = chance.random(len(priors), np.float32), np.empty(priors.shape, bool)
+    for start in range(0, len(priors), _DRAWN_TOKENS):
+        part = slice(start, start + _DRAWN_TOKENS)
+        running = _odds(weights, rows[:, part], priors[part]) @ _TRIANGLE
+        np.less_equal(running.ravel(), (running[:, -1] * shares[part]).repeat(WIDTH), out=reached[part].ravel())
+    return np.bitwise_count(np.packbits(reached).view(f"u{WIDTH // 8}")) % WIDTH
+
+
 def _odds(weights: np.ndarray, rows: np.ndarray, priors: np.ndarray) -> np.ndarray:
     """The unnormalised softmax of each token, whose features have the given ``rows`` of weights."""
     odds = weights.take(rows[0], axis=0)

@@ -9,24 +9,28 @@ levels of all others lie in shards, to which their uses are sent.
 """
 
 import math
-from dataclasses import dataclass, replace
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from flintmill.llm.batches import HashIndex, Words, portions
-from flintmill.llm.corpus import Corpus, settle, unused_name
+from flintmill.llm.corpus import KEY, Corpus, settle
 from flintmill.llm.language_model.maxent import Features, Pace, Predictor, aligned_copy
-from flintmill.llm.language_model.rare_words import RareWords
+from flintmill.llm.language_model.rare_words import PACKS, SUMS, RareWords, pack_uses
 from flintmill.llm.language_model.tokens import ENDINGS, count_tokens, endings, tokenize
 from flintmill.llm.language_model.training import Schedule, train_weights
 from flintmill.llm.language_model.trees import CELLS, Lexicon
 
 _SHORTLIST = CELLS // 2
-_SUMS = "tokens double, known double, log_counts double, log_ratios double"
+_TERMS = ("texts", "tokens", *SUMS)
+_READ = pa.schema([*zip(KEY, (pa.int64(), pa.int32())), *((term, pa.float64()) for term in _TERMS), *PACKS])
 
 
 @dataclass(frozen=True)
@@ -49,27 +53,27 @@ class LanguageModel:
         scores, and an empty table stays empty.
         """
         corpus, context = Corpus(docs, id_column, text_column), docs.sparkSession.sparkContext
-        tables, name = context.broadcast((self.weights, self.lexicon)), unused_name(docs, "sums")
-        sums, log_total = F.col(name), math.log10(self.train_tokens + self.train_words + 1)
-
-        def results(rare: Column) -> dict[str, Column]:
-            # Repeated rows share a key, under which each of them has added its rare words.
-            copies = F.try_divide(rare["uses"], sums["tokens"] - sums["known"])
-            known, log_counts, log_ratios = (
-                sums[term] + F.coalesce(rare[term] / copies, F.lit(0)) for term in ("known", "log_counts", "log_ratios")
-            )
+        tables = context.broadcast((self.weights, self.lexicon))
+        log_total = math.log10(self.train_tokens + self.train_words + 1)
+
+        def results(sums: Column) -> dict[str, Column]:
+            # Repeated rows share a key, under which each of them has added its terms.
+            tokens, known, log_counts, log_ratios = (sums[term] / sums["texts"] for term in ("tokens", *SUMS))
             score = log_counts + log_ratios
             return {
-                "n_tokens": sums["tokens"].cast("long"),
+                "n_tokens": tokens.cast("long"),
                 "n_known": known.cast("long"),
-                "base_score": log_counts - sums["tokens"] * log_total,
+                "base_score": log_counts - tokens * log_total,
                 "score": score,
-                "perplexity": F.pow(10, -score / sums["tokens"]),
+                "perplexity": F.pow(10, -score / tokens),
             }
 
-        # Texts are scored before the join, so they are shuffled only if the caller selects them.
-        summed = replace(corpus, rows=docs.withColumn(name, _token_sums(corpus.text, self.predictor, tables)))
-        return summed.join(self.rare_words.sums(corpus.keyed(text=corpus.text), tables), results).drop(name)
+        texts = corpus.keyed(text=corpus.text)
+        read = settle(texts.mapInArrow(partial(_read, self.predictor, tables), from_arrow_schema(_READ))).rows
+        rare = self.rare_words.sums(read.where(F.isnotnull("shard")).select(*PACKS.names), tables)
+        terms = read.where(F.isnull("shard")).drop(*PACKS.names).unionByName(rare, allowMissingColumns=True)
+        totals = terms.groupBy(*KEY).agg(*(F.sum(term).alias(term) for term in _TERMS))
+        return corpus.join(settle(totals).rows, results)
 
 
 def fit_language_model(
@@ -135,20 +139,31 @@ def _deal_cells(vocabulary: DataFrame, features: Features) -> Predictor:
     return Predictor(features, HashIndex.of(own.hashes()), ending_cells.astype(np.int16), masses)
 
 
-def _token_sums(text: Column, predictor: Predictor, tables: Broadcast) -> Column:
-    """Sums over a text's tokens, in which the rare words still lack their counts and the levels below the cells."""
-
-    @F.arrow_udf(_SUMS)
-    def sum_over_tokens(texts: pa.Array) -> pa.Array:
-        weights, lexicon = aligned_copy(tables.value[0]), tables.value[1]
-        log_counts = np.log10(np.append(lexicon.counts, 0) + 1)
-        sums = [np.zeros((4, 0))]
-        for _, portion in portions(texts):
-            tokens = tokenize(portion)
-            logs = log_counts.take(lexicon.frequent.find(tokens.hashes()))
-            terms = logs > 0, logs, predictor.log_ratios(weights, tokens, lexicon)
-            sums.append([tokens.counts, *(np.add.reduceat(term, tokens.bounds[:-1], dtype=float) for term in terms)])
-        return pa.StructArray.from_arrays(np.hstack(sums), ["tokens", "known", "log_counts", "log_ratios"])
+def _read(predictor: Predictor, tables: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two kinds of rows from one pass: each text's sums over its tokens, and the packed uses of rare words.
 
-    # Spark would otherwise copy the call into a later filter, and score every text twice.
-    return sum_over_tokens.asNondeterministic()(text)
+    In the sums, those words still lack their counts and the levels below the cells.
+    """
+    weights, lexicon = aligned_copy(tables.value[0]), tables.value[1]
+    log_counts = np.log10(np.append(lexicon.counts, 0) + 1)
+    for batch in batches:
+        for first, texts in portions(batch["text"]):
+            tokens, keys = tokenize(texts), batch.select(KEY).slice(first, len(texts))
+            words, hashes, cells = predictor.events(tokens)
+            leaves = lexicon.frequent.find(words)
+            ratios = predictor.cell_ratios(weights, hashes, cells)
+            ratios += predictor.leaf_ratios(weights, hashes, lexicon, leaves)
+            terms = leaves >= 0, log_counts.take(leaves), ratios
+            sums = (np.add.reduceat(term, tokens.bounds[:-1], dtype=float) for term in terms)
+            columns = *keys.columns, np.ones(len(texts)), tokens.counts.astype(float), *sums
+            yield _padded(pa.record_batch(list(columns), [*KEY, *_TERMS]))
+
+            rare = np.flatnonzero(leaves < 0)
+            uses = keys.take(tokens.owners[rare]), words[rare], cells[rare], hashes.take(rare, axis=1)
+            yield _padded(pack_uses(predictor.features, lexicon.shards, *uses))
+
+
+def _padded(rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows of one kind, with nulls in the columns of the other."""
+    given = dict(zip(rows.column_names, rows.columns))
+    return pa.record_batch([given.get(field.name, pa.nulls(len(rows), field.type)) for field in _READ], schema=_READ)

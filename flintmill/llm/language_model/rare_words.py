@@ -9,23 +9,30 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from flintmill.llm.batches import HashIndex, portions
+from flintmill.llm.batches import HashIndex, offsets, portions, ramps
 from flintmill.llm.corpus import KEY, settle
-from flintmill.llm.language_model.maxent import Features, Pace, Predictor, descend, log_tilts, shortened
+from flintmill.llm.language_model.maxent import Features, Pace, Predictor, aligned_copy, descend, log_tilts, shortened
 from flintmill.llm.language_model.tokens import tokenize
 from flintmill.llm.language_model.trees import CELLS, WIDTH, Forest, shard_of
 
 # About so many uses are held by a task at a time.
 _GROUP_USES = 1 << 20
+# Scoring takes several times the room of the packed uses, so it works on this many at a time.
+_SCORED_USES = 1 << 16
 _SHARD = {"masses": np.float64, "words": np.uint64, "cells": np.int16, "counts": np.int64, "weights": np.float16}
-_SUMS = {"uses": "long", "known": "long", "log_counts": "double", "log_ratios": "double"}
+
+PACKS = pa.schema({"shard": pa.int64(), "size": pa.int64(), "uses": pa.binary()})
+SUMS = ("known", "log_counts", "log_ratios")
 
 
 @dataclass(frozen=True)
@@ -46,15 +53,16 @@ class RareWords:
         def learn(packs: pa.Table) -> pa.Table:
             return _learn_shard(predictor.features, pace, packs)
 
-        packed = _packed_uses(texts if uses else texts.limit(0), predictor, shared, len(masses))
+        pack = partial(_pack, predictor, shared, len(masses))
+        packed = (texts if uses else texts.limit(0)).mapInArrow(pack, from_arrow_schema(PACKS))
         schema = ", ".join(["shard long", *(f"{name} binary" for name in _SHARD)])
         table = settle(packed.groupBy("shard").applyInArrow(learn, schema)).rows
         for shard, own in table.select("shard", "masses").collect():
             masses[shard] = np.frombuffer(own, _SHARD["masses"])
         return cls(predictor, shared, table, masses)
 
-    def sums(self, texts: DataFrame, tables: Broadcast) -> DataFrame:
-        """For each key, sums over the ``uses`` of rare and unseen words in all ``texts`` that have this key.
+    def sums(self, packed: DataFrame, tables: Broadcast) -> DataFrame:
+        """Partial ``SUMS`` for each key, over the stored uses of rare and unseen words that ``pack_uses`` gave.
 
         ``tables`` are the weights and the lexicon. A shard with many uses is copied to as many groups as they
         need, so neither a hot word nor a corpus far larger than the training texts crowds a task.
@@ -64,13 +72,27 @@ class RareWords:
         def score(packs: pa.Table, shard: pa.Table) -> pa.Table:
             return _score_shard(features, tables, packs, shard)
 
-        packed = settle(_packed_uses(texts, self.predictor, self.frequent, len(self.masses))).rows
         groups = F.broadcast(packed.groupBy("shard").agg(F.ceil(F.sum("size") / _GROUP_USES).alias("groups")))
         uses = packed.join(groups, "shard").select("shard", F.pmod(F.xxhash64("uses"), "groups").alias("group"), "uses")
         copies = self.table.join(groups, "shard").withColumn("group", F.explode(F.expr("sequence(0, groups - 1)")))
-        schema = ", ".join(["row_id long, row_tag int", *map(" ".join, _SUMS.items())])
-        scored = uses.groupBy("shard", "group").cogroup(copies.groupBy("shard", "group")).applyInArrow(score, schema)
-        return settle(scored.groupBy(*KEY).agg(*(F.sum(name).alias(name) for name in _SUMS))).rows
+        schema = ", ".join(["row_id long, row_tag int", *(f"{name} double" for name in SUMS)])
+        return uses.groupBy("shard", "group").cogroup(copies.groupBy("shard", "group")).applyInArrow(score, schema)
+
+
+def pack_uses(
+    features: Features, shards: int, keys: pa.RecordBatch, words: np.ndarray, cells: np.ndarray, hashes: np.ndarray
+) -> pa.RecordBatch:
+    """One row for each shard with ``size`` packed ``uses``, given the key, word, cell and history of each use."""
+    uses = np.empty(len(words), _use_type(features))
+    uses["word"], uses["cell"], uses["history"] = words, cells, shortened(hashes).T
+    for name in KEY:
+        uses[name] = keys[name].to_numpy()
+    homes = shard_of(words, shards)
+    whole_uses = uses.view((np.void, uses.itemsize))
+    ordered = whole_uses.take(np.argsort(homes.astype(np.min_scalar_type(shards)), kind="stable"))
+    own, sizes = np.unique(homes, return_counts=True)
+    packs = [ordered[start:stop].tobytes() for start, stop in pairwise(offsets(sizes))]
+    return pa.record_batch([own, sizes, packs], schema=PACKS)
 
 
 def _use_type(features: Features) -> np.dtype:
@@ -78,27 +100,17 @@ def _use_type(features: Features) -> np.dtype:
     return np.dtype([*zip(KEY, ("i8", "i4")), ("word", "u8"), ("cell", "i2"), ("history", "u4", (templates,))])
 
 
-def _packed_uses(texts: DataFrame, predictor: Predictor, frequent: Broadcast, shards: int) -> DataFrame:
-    """One row for each portion of the texts and each shard, with ``size`` packed ``uses``."""
-    return texts.mapInArrow(partial(_pack, predictor, frequent, shards), "shard long, size long, uses binary")
-
-
 def _pack(
     predictor: Predictor, frequent: Broadcast, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, texts in portions(batch["text"]):
             tokens = tokenize(texts)
-            words, hashes, cells = predictor.events(tokens)
-            rare = np.flatnonzero(HashIndex(*frequent.value).find(words) < 0)
-            rare = rare[np.argsort(shard_of(words[rare], shards), kind="stable")]
-            uses, rows = np.empty(len(rare), _use_type(predictor.features)), first + tokens.owners[rare]
-            uses["word"], uses["cell"], uses["history"] = words[rare], cells[rare], shortened(hashes[:, rare]).T
-            for name in KEY:
-                uses[name] = batch[name].to_numpy()[rows]
-            own, starts, sizes = np.unique(shard_of(words[rare], shards), return_index=True, return_counts=True)
-            packs = [uses[start : start + size].tobytes() for start, size in zip(starts, sizes)]
-            yield pa.record_batch({"shard": own, "size": sizes, "uses": pa.array(packs, pa.binary())})
+            words = tokens.hashes()
+            cells, rare = predictor.cells(tokens, words), np.flatnonzero(HashIndex(*frequent.value).find(words) < 0)
+            hashes = predictor.features.hashes(words, cells, ramps(tokens.counts), rare)
+            keys = batch.select(KEY).take(first + tokens.owners[rare])
+            yield pack_uses(predictor.features, shards, keys, words[rare], cells[rare], hashes)
 
 
 def _unpacked(features: Features, packs: pa.Table) -> np.ndarray:
@@ -112,7 +124,7 @@ def _learn_shard(features: Features, pace: Pace, packs: pa.Table) -> pa.Table:
     chance = np.random.default_rng(len(uses))
     uses = uses.take(chance.permutation(len(uses)))
     words, firsts, leaves, counts = np.unique_all(uses["word"])
-    cells, weights = uses["cell"][firsts], np.zeros((1 << features.table_bits, WIDTH), np.float32)
+    cells, weights = uses["cell"][firsts], aligned_copy(np.broadcast_to(0, (1 << features.table_bits, WIDTH)))
     choices = Forest.of(cells, counts + 1).choices(uses["history"].T.copy(), leaves, features.table_bits)
     descend(weights, np.zeros(len(weights), np.int32), choices, pace, chance)
     arrays = np.bincount(cells, counts + 1, CELLS), words, cells, counts, weights
@@ -123,17 +135,31 @@ def _learn_shard(features: Features, pace: Pace, packs: pa.Table) -> pa.Table:
 def _score_shard(features: Features, tables: Broadcast, packs: pa.Table, shard: pa.Table) -> pa.Table:
     """Score all levels below the cells. A shard that no training word fell into has no row, and knows no word."""
     _, words, cells, counts, own = (np.frombuffer(b"".join(shard[name].to_pylist()), _SHARD[name]) for name in _SHARD)
-    uses, (weights, lexicon), bits = _unpacked(features, packs), tables.value, features.table_bits
-    histories, leaves = uses["history"].T.copy(), HashIndex.of(words).find(uses["word"])
-    upper = lexicon.forest.choices(histories, lexicon.leaves(uses["word"], uses["cell"], leaves >= 0), bits)
-    lower = Forest.of(cells, counts + 1).choices(histories, leaves, bits)
-    own_weights = own.astype(np.float32).reshape(-1, WIDTH)
-    terms = {
-        "uses": np.ones(len(uses), np.int64),
-        "known": (leaves >= 0).astype(np.int64),
-        "log_counts": np.log10(np.append(counts, 0) + 1).take(leaves),
-        "log_ratios": log_tilts(weights, upper, len(uses)) + log_tilts(own_weights, lower, len(uses)),
-    }
-    by_key = pa.table({**{name: uses[name].copy() for name in KEY}, **terms}).group_by(KEY, use_threads=False)
-    sums = by_key.aggregate([(name, "sum") for name in _SUMS])
-    return sums.select([*KEY, *(f"{name}_sum" for name in _SUMS)]).rename_columns([*KEY, *_SUMS])
+    (weights, lexicon), bits = tables.value, features.table_bits
+    index, forest = HashIndex.of(words), Forest.of(cells, counts + 1)
+    own_weights = aligned_copy(own.reshape(-1, WIDTH))
+
+    def score(uses: np.ndarray) -> pa.Table:
+        histories, leaves = uses["history"].T.copy(), index.find(uses["word"])
+        upper = lexicon.forest.choices(histories, lexicon.leaves(uses["word"], uses["cell"], leaves >= 0), bits)
+        lower = forest.choices(histories, leaves, bits)
+        terms = {
+            "known": (leaves >= 0).astype(float),
+            "log_counts": np.log10(np.append(counts, 0).take(leaves) + 1),
+            "log_ratios": log_tilts(weights, upper, len(uses)) + log_tilts(own_weights, lower, len(uses)),
+        }
+        keys = {name: uses[name] for name in KEY}
+        changes = np.logical_or(*(values[1:] != values[:-1] for values in keys.values()))
+        firsts = np.flatnonzero(np.append(len(uses) > 0, changes))
+        sums = {name: np.add.reduceat(terms[name], firsts) for name in SUMS}
+        return pa.table({name: values[firsts] for name, values in keys.items()} | sums)
+
+    return pa.concat_tables(map(score, _unpacked_in_parts(features, packs)))
+
+
+def _unpacked_in_parts(features: Features, packs: pa.Table) -> Iterator[np.ndarray]:
+    """The uses in the order of ``_unpacked``, in whole packs of about ``_SCORED_USES`` together."""
+    kind, order = _use_type(features), pc.sort_indices(packs["uses"]).to_numpy()
+    parts = offsets(pc.binary_length(packs["uses"]).to_numpy()[order])[:-1] // (_SCORED_USES * kind.itemsize)
+    for rows in np.split(order, np.flatnonzero(np.diff(parts)) + 1):
+        yield np.frombuffer(b"".join(packs["uses"][row].as_buffer() for row in rows.tolist()), kind)

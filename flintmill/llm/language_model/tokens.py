@@ -20,8 +20,10 @@ def tokenize(texts: Sequence[bytes]) -> Words:
 
 def endings(words: Words) -> np.ndarray:
     """The last two bytes of each word as one number. A word of one byte gets a space, whatever stands before it."""
-    before = np.where(words.stops - words.starts > 1, words.data[words.stops - 2], ord(" "))
-    return before.astype(np.int32) << 8 | words.data[words.stops - 1]
+    pairs = np.ndarray(len(words.data) - 1, ">u2", words.data, strides=1)[words.stops - 2].astype(np.int32)
+    single = np.flatnonzero(words.stops - words.starts == 1)
+    pairs[single] = ord(" ") << 8 | pairs[single] & 0xFF
+    return pairs
 
 
 def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

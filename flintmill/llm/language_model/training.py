@@ -77,7 +77,8 @@ def _descend(
     predictor: Predictor, shared: Broadcast, pace: Pace, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     initial, earlier, lexicon = shared.value
-    weights, visits = aligned_copy(initial), earlier.copy()
+    # An unpickled array has its own copy of its type, on which ``np.add.at`` takes a far slower path.
+    weights, visits = aligned_copy(initial), earlier.view(np.int32).copy()
     for batch in batches:
         for _, texts in portions(batch["text"]):
             predictor.learn(weights, visits, tokenize(texts), lexicon, pace)

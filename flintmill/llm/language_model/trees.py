@@ -45,15 +45,16 @@ class Forest:
 
     def choices(self, histories: np.ndarray, leaves: np.ndarray, table_bits: int) -> Iterator[tuple]:
         """The softmaxes on the way to each token's leaf, in mini-batches. A token with leaf -1 has none."""
-        last = np.full(len(leaves), -1)
-        last[leaves >= 0] = self.to_leaves.take(leaves[leaves >= 0])
-        for tokens, taken in _climb(last, self.to_nodes):
-            nodes, outcomes = np.divmod(taken, WIDTH)
-            salts = mix(nodes.view(np.uint64) + 1).astype(np.uint32) | 1
-            rows = (histories.take(tokens, axis=1) * salts >> 32 - table_bits).astype(np.int64)
+        salts = mix(np.arange(1, len(self.to_nodes) + 1, dtype=np.uint64)).astype(np.uint32) | 1
+        for tokens, taken in _climb(np.append(self.to_leaves, -1).take(leaves), self.to_nodes):
+            nodes = taken // WIDTH
+            outcomes, rows = taken - nodes * WIDTH, histories.take(tokens, axis=1)
+            rows *= salts.take(nodes)
+            rows >>= 32 - table_bits
             for start in range(0, len(tokens), BATCH_TOKENS):
                 batch = slice(start, start + BATCH_TOKENS)
-                yield tokens[batch], rows[:, batch], self.priors.take(nodes[batch], axis=0), outcomes[batch]
+                priors = self.priors.take(nodes[batch], axis=0)
+                yield tokens[batch], rows[:, batch].astype(np.int64), priors, outcomes[batch]
 
 
 @dataclass(frozen=True)
@@ -92,7 +93,7 @@ def shard_of(words: np.ndarray, shards: int) -> np.ndarray:
 def _climb(branches: np.ndarray, to_nodes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Level by level towards the roots: which of the paths that end in ``branches`` go on, and by which branch."""
     paths = np.arange(len(branches))
-    while (going := branches >= 0).any():
-        paths, branches = paths[going], branches[going]
+    while len(going := np.flatnonzero(branches >= 0)):
+        paths, branches = paths.take(going), branches.take(going)
         yield paths, branches
         branches = to_nodes.take(branches // WIDTH)

@@ -1,6 +1,7 @@
 """The model's counts are exact, its probabilities sum to one, and it learns what the history tells."""
 
 import math
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -12,13 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from flintmill.llm import queries
-from flintmill.llm.language_model import rare_words, training
+from flintmill.llm.language_model import maxent, rare_words, training
 from flintmill.llm.language_model.maxent import WIDTH, Features, Pace
 from flintmill.llm.language_model.model import fit_language_model
 from flintmill.llm.language_model.tokens import END, tokenize
 from flintmill.sources.tables import literal_table
 from tests.llm.support import by_id, corpus, prose
-from tests.support import assert_same_rows, read_rows
+from tests.support import assert_same_rows, physical_plan, read_rows
 
 SMALL_TABLE = Features(table_bits=14)
 
@@ -142,6 +143,44 @@ def test_later_steps_go_on_from_the_visits_of_earlier_ones(model):
     assert later_visits == first_visits and later_change < first_change / 5
 
 
+def test_broadcast_visits_are_counted_in_numpys_own_type(model):
+    shared = pickle.loads(pickle.dumps((model.weights, np.zeros(len(model.weights), np.int32), model.lexicon)))
+    kinds = []
+    predictor = SimpleNamespace(learn=lambda weights, visits, *_: kinds.extend([weights.dtype, visits.dtype]))
+    list(training._descend(predictor, SimpleNamespace(value=shared), Pace(0.75, 1), [pa.record_batch({"text": ["a"]})]))
+    assert kinds[0] is np.dtype(np.float32) and kinds[1] is np.dtype(np.int32)
+
+
+def test_rare_uses_are_scored_in_bounded_parts(model, monkeypatch):
+    texts = [pa.record_batch({"row_id": [n], "row_tag": [0], "text": ["never-seen " * 4]}) for n in range(6)]
+    frequent = SimpleNamespace(value=model.lexicon.frequent)
+    packs = pa.Table.from_batches(rare_words._pack(model.predictor, frequent, 1, texts))
+    tables, shard = SimpleNamespace(value=(model.weights, model.lexicon)), model.rare_words.table.toArrow()
+    whole = rare_words._score_shard(SMALL_TABLE, tables, packs, shard).to_pylist()
+    monkeypatch.setattr(rare_words, "_SCORED_USES", 8)
+    assert list(map(len, rare_words._unpacked_in_parts(SMALL_TABLE, packs))) == [8, 8, 8]
+    assert rare_words._score_shard(SMALL_TABLE, tables, packs, shard).to_pylist() == list(map(pytest.approx, whole))
+    assert len(whole) == 6 and not len(rare_words._score_shard(SMALL_TABLE, tables, packs.schema.empty_table(), shard))
+
+
+def test_scoring_hands_the_texts_to_python_once(spark, model, monkeypatch):
+    docs, passes = corpus(spark, [patterned(999) + " never-seen", None]), []
+    mapped = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, *args: passes.append(rows) or mapped(rows, *args))
+    scored = model.score(docs)
+    assert len(passes) == 1 and "Python" not in physical_plan(scored)
+    assert by_id(scored, "n_tokens") == [182, 1]
+
+
+def test_outcomes_are_drawn_by_their_running_sums():
+    chance = np.random.default_rng(3)
+    weights, rows = chance.normal(size=(64, WIDTH)).astype(np.float32), chance.integers(0, 64, (5, 700))
+    priors = (chance.random((700, WIDTH)) < 0.7).astype(np.float32)
+    running = (np.exp(weights[rows].sum(axis=0, dtype=float)) * priors).cumsum(axis=1)
+    expected = (running > running[:, -1:] * np.random.default_rng(4).random((700, 1), np.float32)).argmax(axis=1)
+    assert maxent._draw(weights, rows, priors, np.random.default_rng(4)).tolist() == expected.tolist()
+
+
 def test_the_query_beats_the_unigrams_on_held_out_documents(spark, sample_dir):
     docs = sorted(read_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])
     held_out = [zlib.crc32(str(row["doc_id"]).encode()) % 7 == 2 for row in docs]
