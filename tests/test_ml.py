@@ -21,7 +21,7 @@ from flintmill.ml.least_squares import as_lists, solve_block, solve_moments
 from flintmill.ml.metrics import confusion, exact_auc, regression_scores
 from flintmill.ml.naive_bayes import fit_term_naive_bayes
 from flintmill.ml.rating_blocks import MESSAGES, BlockSolver, lay_out
-from flintmill.ml.recommender import Recommender
+from flintmill.ml.recommender import Recommender, _copies_for
 from flintmill.ml.rules import Rule, RuleAugmented
 from flintmill.ml.silhouette import silhouette_by_group
 from flintmill.ml.text import count_terms, text_pipeline
@@ -368,6 +368,15 @@ def test_predicting_shuffles_no_pair_with_a_vector(spark, skewed_ratings, large_
     assert after_shuffles.count("Join") == 2
 
 
+def test_requests_for_a_vector_travel_as_bits_and_reach_every_block_once(spark, large_table_plans):
+    asked = [*(("a", block) for block in range(130)), ("b", 63), ("b", 64), ("b", 127)]
+    requests = literal_table(spark, [*asked, *asked, ("new", 1), (None, 2)], "item string, _block int")
+    factors = literal_table(spark, [("a", 1), ("b", 1), ("unasked", 1)], "item string, ratings long")
+    copies = _copies_for(requests, factors, "item")
+    assert_same_rows(copies.select("item", "_block"), asked)
+    assert not any("Exchange" in line and "_block" in line for line in physical_plan(copies).splitlines())
+
+
 def test_a_vector_travels_once_to_a_block_however_many_ratings_need_it():
     users, items = np.divmod(np.arange(50 * 40), 40)
     ids = {"block": users * 0, "id": users.astype(str), "partner": items.astype(str)}
