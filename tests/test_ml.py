@@ -1,6 +1,7 @@
 """Features, tuning, metrics and models on small tables with a planted signal."""
 
 import math
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from flintmill.ml import classifiers, training
+from flintmill.ml import classifiers, rating_blocks, training
 from flintmill.ml.clustering import cluster_kmeans, sweep_cluster_count
 from flintmill.ml.features import FeatureScaler, prepare_features
 from flintmill.ml.least_squares import as_lists, solve_block, solve_moments
@@ -387,6 +388,28 @@ def test_a_vector_travels_once_to_a_block_however_many_ratings_need_it():
     assert sent["block"].to_pylist() == [0, 1] and sent.nbytes < 1.1 * 2 * 50 * 25 * 4
 
 
+def test_a_block_unpacks_only_the_factors_that_it_is_about_to_use(monkeypatch):
+    users = np.arange(200_000)
+    ids = {"block": users * 0, "id": (users % 2000).astype(str), "partner": users.astype(str)}
+    layout = lay_out(pa.table({**ids, "hot": users < 0, "home": users * 0, "rating": users % 7, "times": users**0}))
+    factors = np.random.default_rng(17).random((len(users), 25), np.float32)
+    received = pa.Table.from_batches(rating_blocks._slices(MESSAGES, 0, "factors", 0, numbers=factors))
+    solver = BlockSolver(25, 0.09, blocks=1)
+    at_once = solver.finish(layout, received)
+
+    monkeypatch.setattr(rating_blocks, "_SERVED_RATINGS", 5000)
+    tracemalloc.start()
+    in_turns, (_, peak) = solver.finish(layout, received), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert in_turns == at_once and peak < factors.nbytes
+
+
+def test_a_block_that_is_sent_all_factors_names_only_its_hot_partners():
+    partners = {"partner": ["a", "b", "c"], "hot": [False, True, False], "home": [0] * 3}
+    rows = pa.table({"block": [0] * 3, "id": ["x"] * 3, **partners, "rating": [1.0] * 3, "times": [1] * 3})
+    assert rating_blocks._column(lay_out(rows, name_partners=False), "partners", "id").to_pylist() == ["b", None, None]
+
+
 def test_an_id_with_few_ratings_is_solved_by_as_few_equations(monkeypatch):
     observed = np.random.default_rng(16).normal(size=(200, 3, 26))
     observed[:50, 1], observed[50:60, :, :-1] = observed[:50, 0], 0
