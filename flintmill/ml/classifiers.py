@@ -22,12 +22,16 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flintmill.ml.boosting import boost_folds
 from flintmill.ml.training import TrainingSet, concurrent_fits
 
 Setting = Mapping[str, float]
 
 MODEL_SEED = 1234
 
+# Below this many rows, calling Python for every level of every tree costs more than sharing the passes saves.
+_JOINT_BOOSTING_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class Family:
@@ -36,6 +40,7 @@ class Family:
     Where the settings differ only in how long training goes on, ``shorten`` derives the model of an earlier
     one from the model of the last, or returns None if that setting needs a fit of its own.
     ``capped_by_rows`` says that a value of the grid has no further effect once it reaches the number of rows.
+    ``fit_folds`` may fit the last setting for all folds at once. It returns the models by the fold they left out.
     """
 
     name: str
@@ -44,6 +49,7 @@ class Family:
     binary_only: bool = False
     shorten: Callable[[Model, Setting], Model | None] | None = None
     capped_by_rows: bool = False
+    fit_folds: Callable[[Estimator, TrainingSet], Mapping[int | None, Model]] | None = None
 
     @property
     def settings(self) -> list[Setting]:
@@ -92,6 +98,12 @@ def first_trees(model: GBTClassificationModel, setting: Setting) -> GBTClassific
     )
 
 
+def _boost_large_folds(estimator: GBTClassifier, training: TrainingSet) -> Mapping[int | None, Model]:
+    kinds = training.rows.schema["features"].metadata.get("ml_attr", {}).get("attrs", {})
+    is_suited = sum(training.fold_sizes) >= _JOINT_BOOSTING_ROWS and set(kinds) <= {"numeric"}
+    return boost_folds(estimator, training) if is_suited else {}
+
+
 def if_converged(model: LogisticRegressionModel, setting: Setting) -> LogisticRegressionModel | None:
     """The model itself, if it needed no more than ``setting["maxIter"]`` iterations."""
     return model if model.summary.totalIterations <= setting["maxIter"] else None
@@ -139,7 +151,12 @@ LINEAR_SVC = Family("linear_svc", _linear_svc, {"maxIter": (10, 15), "regParam":
 NAIVE_BAYES = Family("naive_bayes", _naive_bayes, {"smoothing": (0.0, 0.2, 0.4, 0.6)})
 RANDOM_FOREST = Family("random_forest", _random_forest, {"maxDepth": (2, 5, 10)})
 BOOSTED_TREES = Family(
-    "boosted_trees", _boosted_trees, {"maxIter": (10, 15, 50, 100)}, binary_only=True, shorten=first_trees
+    "boosted_trees",
+    _boosted_trees,
+    {"maxIter": (10, 15, 50, 100)},
+    binary_only=True,
+    shorten=first_trees,
+    fit_folds=_boost_large_folds,
 )
 DECISION_TREE = Family("decision_tree", _decision_tree, {"maxBins": (10, 20, 40, 80, 100)}, capped_by_rows=True)
 PERCEPTRON = Family("perceptron", _perceptron, {})

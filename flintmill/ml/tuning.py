@@ -59,30 +59,33 @@ def cross_validate(family: Family, training: TrainingSet) -> Tuned:
         raise ValueError(f"{sum(training.fold_sizes)} rows in one fold are too few to cross-validate {family.name}.")
 
     folds = range(len(training.fold_sizes))
+    longest = family.fit_folds(family.build(training, **settings[-1]), training) if family.fit_folds else {}
     refit, results = run_concurrently(
         spark,
-        lambda: _model_source(family, training, without_fold=None),
-        lambda: map_concurrently(spark, lambda fold: _score_fold(family, training, fold), folds),
+        lambda: _model_source(family, training, None, longest.get(None)),
+        lambda: map_concurrently(spark, lambda fold: _score_fold(family, training, fold, longest.get(fold)), folds),
     )
     trials = [Trial(setting, by_fold) for setting, by_fold in zip(settings, zip(*results))]
     best = max(trials, key=lambda trial: trial.mean_f1)
     return Tuned(refit(best.setting), best.setting, trials)
 
 
-def _score_fold(family: Family, training: TrainingSet, fold: int) -> list[Confusion]:
+def _score_fold(family: Family, training: TrainingSet, fold: int, longest: Model | None) -> list[Confusion]:
     """How each setting does on one fold. Settings that lead to the same model are scored once."""
     spark = training.rows.sparkSession
-    models = map_concurrently(spark, _model_source(family, training, fold), family.settings)
+    models = map_concurrently(spark, _model_source(family, training, fold, longest), family.settings)
     distinct = list(dict.fromkeys(models))
     results = map_concurrently(spark, lambda model: confusion(model.transform(training.fold(fold))), distinct)
     return [results[distinct.index(model)] for model in models]
 
 
-def _model_source(family: Family, training: TrainingSet, without_fold: int | None) -> Callable[[Setting], Model]:
-    """Do the fitting that the settings share, and return the function that does the rest for any one."""
+def _model_source(
+    family: Family, training: TrainingSet, without_fold: int | None, longest: Model | None
+) -> Callable[[Setting], Model]:
+    """Fit the ``longest`` model, which the settings share, unless given. The result does the rest for any one."""
     if not family.shorten:
         return lambda setting: family.fit(training, setting, without_fold)
-    longest = family.fit(training, family.settings[-1], without_fold)
+    longest = longest or family.fit(training, family.settings[-1], without_fold)
     return lambda setting: family.shorten(longest, setting) or family.fit(training, setting, without_fold)
 
 
