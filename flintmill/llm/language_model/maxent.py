@@ -13,14 +13,15 @@ import numpy as np
 
 from flintmill.llm.batches import GOLDEN, HashIndex, Words, mix, ramps
 from flintmill.llm.language_model.tokens import endings
-from flintmill.llm.language_model.trees import BATCH_TOKENS, CELLS, WIDTH, Lexicon
+from flintmill.llm.language_model.trees import BATCH_TOKENS, CELLS, WIDTH, Lexicon, pick
 
 _MAX_LOGIT = np.float32(30)
 _CLASS_SALTS = mix(np.arange(1, WIDTH + 1, dtype=np.uint64) * GOLDEN)
 _CELL_HASHES = mix(np.arange(1, CELLS + 1, dtype=np.uint64))
 _ROW_BYTES = 4 * WIDTH
-# So few softmaxes at a time leave a mini-batch's weights in the processor's cache until they are changed.
-_DRAWN_TOKENS = 512
+_WIDTH_BITS = WIDTH.bit_length() - 1
+# Matrix products are fastest on so few lines at a time.
+_PRODUCT_LINES = 512
 # Products with these give the sum and the running sums of each line of a matrix.
 _ONES, _TRIANGLE = np.ones(WIDTH, np.float32), np.triu(np.ones((WIDTH, WIDTH), np.float32))
 
@@ -44,16 +45,19 @@ class Features:
 
         ``depths`` tell how many tokens of the same text come before each.
         """
-        sequences = [words] * len(self.word_templates) + [_CELL_HASHES.take(cells)] * len(self.cell_templates)
-        places, depths = np.arange(len(words))[wanted], depths[wanted]
-        hashes = np.empty((len(sequences), len(places)), np.uint64)
-        for number, (sequence, template) in enumerate(zip(sequences, self.word_templates + self.cell_templates)):
-            hashes[number] = number + 1
+        templates, depths = self.word_templates + self.cell_templates, depths[wanted]
+        reach = max((distance for template in templates for distance in template), default=0)
+        by_word, by_cell = (np.pad(sequence, (reach, 0)) for sequence in (words, pick(_CELL_HASHES, cells)))
+        sequences = [by_word] * len(self.word_templates) + [by_cell] * len(self.cell_templates)
+        hashes, openings = np.empty((len(templates), len(depths)), np.uint64), np.flatnonzero(depths < reach)
+        for number, (line, sequence, template) in enumerate(zip(hashes, sequences, templates)):
+            line[:] = number + 1
             for distance in template:
-                earlier = sequence.take(places - distance, mode="clip")
-                earlier[depths < distance] = 0
-                hashes[number] += earlier
-                hashes[number] *= GOLDEN
+                earlier = sequence[reach - distance :][: len(words)][wanted]
+                foreign = openings[depths[openings] < distance]
+                line += earlier
+                line[foreign] -= earlier[foreign]
+                line *= GOLDEN
         return hashes
 
 
@@ -95,12 +99,12 @@ class Predictor:
         """The part of ``log_ratios`` down to the cells. Tokens that read the same weights are taken together."""
         order = np.argsort((cells // WIDTH * CELLS + np.roll(cells, 1)).astype(np.uint16), kind="stable")
         tilts = np.empty(len(cells))
-        tilts[order] = log_tilts(weights, self._choices(hashes.take(order, axis=1), cells.take(order)), len(cells))
+        tilts[order] = log_tilts(weights, self._choices(pick(hashes, order, axis=1), pick(cells, order)), len(cells))
         return tilts - np.log10(self.masses.sum())
 
     def leaf_ratios(self, weights: np.ndarray, hashes: np.ndarray, lexicon: Lexicon, leaves: np.ndarray) -> np.ndarray:
         """The part of ``log_ratios`` from the cells down to the ``leaves``; none for leaf -1."""
-        below = lexicon.forest.choices(shortened(hashes), leaves, self.features.table_bits)
+        below = lexicon.forest.choices(shortened(hashes), leaves, self.features.table_bits, by_node=True)
         return log_tilts(weights, below, len(leaves))
 
     def learn(self, weights: np.ndarray, visits: np.ndarray, tokens: Words, lexicon: Lexicon, pace: Pace) -> None:
@@ -108,9 +112,9 @@ class Predictor:
         words, hashes, cells = self.events(tokens)
         chance = np.random.default_rng(len(cells))
         shuffled = chance.permutation(len(cells))
-        hashes, leaves = hashes.take(shuffled, axis=1), lexicon.leaves(words, cells)[shuffled]
+        hashes, leaves = pick(hashes, shuffled, axis=1), pick(lexicon.leaves(words, cells), shuffled)
         below = lexicon.forest.choices(shortened(hashes), leaves, self.features.table_bits)
-        for choices in (self._choices(hashes, cells[shuffled]), below):
+        for choices in (self._choices(hashes, pick(cells, shuffled)), below):
             descend(weights, visits, choices, pace, chance)
 
     def events(self, tokens: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,16 +138,16 @@ class Predictor:
             batch = slice(start, start + BATCH_TOKENS)
             keys, chosen = hashes[:, batch], classes[batch]
             yield batch, (keys >> shift).view(np.int64), class_priors[: len(chosen)], chosen
-            keys = keys + _CLASS_SALTS.take(chosen)
-            yield batch, (keys >> shift).view(np.int64), priors.take(chosen, axis=0), members[batch]
+            keys = keys + pick(_CLASS_SALTS, chosen)
+            yield batch, (keys >> shift).view(np.int64), pick(priors, chosen), members[batch]
 
 
 def log_tilts(weights: np.ndarray, choices: Iterable[tuple], tokens: int) -> np.ndarray:
     """For each of that many ``tokens``, log10 of the probability of its ``choices`` divided by their prior."""
-    tilts = np.ones(tokens)
+    tilts, scratch = np.ones(tokens), _scratch()
     for batch, rows, priors, outcomes in choices:
-        odds, chosen = _odds(weights, rows, priors), np.arange(0, priors.size, WIDTH) + outcomes
-        tilts[batch] *= odds.take(chosen) / (priors.take(chosen) * (odds @ _ONES))
+        odds, chosen = _odds(weights, rows, priors, scratch), np.arange(0, priors.size, WIDTH) + outcomes
+        tilts[batch] *= pick(odds.ravel(), chosen) / (pick(priors.ravel(), chosen) * (odds @ _ONES))
     return np.log10(tilts)
 
 
@@ -159,19 +163,19 @@ def descend(
     history. There, those of one weight share a ``budget``. As in iterative scaling, a logit then moves by no more
     than the logarithm of how much more often its outcome was seen than drawn.
     """
+    flat, scratch = weights.ravel(), _scratch()
     for _, rows, priors, outcomes in choices:
-        visited, budget = rows.ravel(), 2 / len(rows)
-        earlier = visits.take(visited)
-        np.add.at(visits, visited, visits.dtype.type(1))
-        sharing = visits.take(visited) - earlier
-        steps = pace.rate / np.sqrt((earlier + (sharing + 1 >> 1)).astype(np.float32) + pace.damping)
-        crowded, moves = np.flatnonzero(sharing.astype(np.float32) * steps > budget), np.array([steps, -steps])
-        moved = np.array([outcomes, _draw(weights, rows, priors, chance)])
-        places = (rows * WIDTH + moved[:, None]).reshape(2, -1)
+        (rises, sharing), budget = _visit(visits, rows.ravel(), pace), 2 / len(rows)
+        (crowded,), falls, starts = (sharing * rises > budget).nonzero(), -rises, rows << _WIDTH_BITS
+        seen, drawn = (starts + outcomes).ravel(), (starts + _draw(weights, rows, priors, chance, scratch)).ravel()
         if len(crowded):
-            _, which, touches = np.unique(places[:, crowded], return_inverse=True, return_counts=True)
-            moves[:, crowded] *= np.minimum(1, budget / (touches[which] * steps[crowded]))
-        np.add.at(weights.ravel(), places.ravel(), moves.ravel())
+            places = np.array([seen[crowded], drawn[crowded]])
+            ordered = np.sort(places, axis=None)
+            touches = ordered.searchsorted(places, "right") - ordered.searchsorted(places)
+            allowed = rises[crowded] * np.minimum(1, budget / (touches * rises[crowded]))
+            rises[crowded], falls[crowded] = allowed[0], -allowed[1]
+        np.add.at(flat, seen, rises)
+        np.add.at(flat, drawn, falls)
 
 
 def shortened(hashes: np.ndarray) -> np.ndarray:
@@ -187,21 +191,48 @@ def aligned_copy(weights: np.ndarray) -> np.ndarray:
     return table
 
 
-def _draw(weights: np.ndarray, rows: np.ndarray, priors: np.ndarray, chance: np.random.Generator) -> np.ndarray:
-    """One outcome of each token's softmax: the number of its running sums that a random share of the total reaches."""
-    shares, reached = chance.random(len(priors), np.float32), np.empty(priors.shape, bool)
-    for start in range(0, len(priors), _DRAWN_TOKENS):
-        part = slice(start, start + _DRAWN_TOKENS)
-        running = _odds(weights, rows[:, part], priors[part]) @ _TRIANGLE
-        np.less_equal(running.ravel(), (running[:, -1] * shares[part]).repeat(WIDTH), out=reached[part].ravel())
-    return np.bitwise_count(np.packbits(reached).view(f"u{WIDTH // 8}")) % WIDTH
+def _scratch(tokens: int = BATCH_TOKENS) -> list[np.ndarray]:
+    """Two tables for all mini-batches to work in. Unlike new ones for each, they stay in the processor's cache."""
+    return [aligned_copy(np.broadcast_to(0, (tokens, WIDTH))) for _ in range(2)]
+
 
+def _visit(visits: np.ndarray, rows: np.ndarray, pace: Pace) -> tuple[np.ndarray, np.ndarray]:
+    """Count a mini-batch's visits to ``rows``. For each, give its step and how many of them share its row."""
+    halfway = pick(visits, rows)
+    np.add.at(visits, rows, visits.dtype.type(1))
+    sharing = pick(visits, rows) - halfway
+    halfway += sharing + 1 >> 1
+    steps = halfway.astype(np.float32)
+    steps += pace.damping
+    return np.divide(pace.rate, np.sqrt(steps, out=steps), out=steps), sharing.astype(np.float32)
 
-def _odds(weights: np.ndarray, rows: np.ndarray, priors: np.ndarray) -> np.ndarray:
-    """The unnormalised softmax of each token, whose features have the given ``rows`` of weights."""
-    odds = weights.take(rows[0], axis=0)
+
+def _draw(
+    weights: np.ndarray,
+    rows: np.ndarray,
+    priors: np.ndarray,
+    chance: np.random.Generator,
+    scratch: list[np.ndarray] | None = None,
+) -> np.ndarray:
+    """One outcome of each token's softmax: the number of its running sums that a random share of the total reaches."""
+    shares, scratch = chance.random(len(priors), np.float32), scratch or _scratch(len(priors))
+    odds, running = _odds(weights, rows, priors, scratch), scratch[1][: len(priors)]
+    for start in range(0, len(priors), _PRODUCT_LINES):
+        part = slice(start, start + _PRODUCT_LINES)
+        np.matmul(odds[part], _TRIANGLE, out=running[part])
+    reached = running.ravel() <= (running[:, -1] * shares).repeat(WIDTH)
+    counts = np.bitwise_count(np.packbits(reached, bitorder="little").view(f"u{WIDTH // 8}"))
+    return (counts & WIDTH - 1).astype(np.int64)
+
+
+def _odds(weights: np.ndarray, rows: np.ndarray, priors: np.ndarray, scratch: list[np.ndarray]) -> np.ndarray:
+    """The unnormalised softmax of each token from its features' ``rows`` of weights, in the first ``scratch`` table."""
+    odds, spare = (table[: len(priors)] for table in scratch)
+    pick(weights, rows[0], out=odds)
     for row in rows[1:]:
-        odds += weights.take(row, axis=0)
-    np.exp(odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds), out=odds)
+        odds += pick(weights, row, out=spare)
+    if max(odds.max(), -odds.min()) > _MAX_LOGIT:
+        odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=odds)
+    np.exp(odds, out=odds)
     odds *= priors
     return odds

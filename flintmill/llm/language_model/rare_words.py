@@ -141,8 +141,9 @@ def _score_shard(features: Features, tables: Broadcast, packs: pa.Table, shard:
 
     def score(uses: np.ndarray) -> pa.Table:
         histories, leaves = uses["history"].T.copy(), index.find(uses["word"])
-        upper = lexicon.forest.choices(histories, lexicon.leaves(uses["word"], uses["cell"], leaves >= 0), bits)
-        lower = forest.choices(histories, leaves, bits)
+        entrances = lexicon.leaves(uses["word"], uses["cell"], leaves >= 0)
+        upper = lexicon.forest.choices(histories, entrances, bits, by_node=True)
+        lower = forest.choices(histories, leaves, bits, by_node=True)
         terms = {
             "known": (leaves >= 0).astype(float),
             "log_counts": np.log10(np.append(counts, 0).take(leaves) + 1),

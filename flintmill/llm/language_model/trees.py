@@ -43,17 +43,25 @@ class Forest:
             np.add.at(sums.ravel(), taken, masses[below].astype(float))
         return cls(to_leaves, to_nodes, (sums / sums.sum(axis=1, keepdims=True)).astype(np.float32))
 
-    def choices(self, histories: np.ndarray, leaves: np.ndarray, table_bits: int) -> Iterator[tuple]:
-        """The softmaxes on the way to each token's leaf, in mini-batches. A token with leaf -1 has none."""
+    def choices(
+        self, histories: np.ndarray, leaves: np.ndarray, table_bits: int, by_node: bool = False
+    ) -> Iterator[tuple]:
+        """The softmaxes on the way to each token's leaf, in mini-batches. A token with leaf -1 has none.
+
+        ``by_node`` takes the tokens of a node together, so that the weights they share are fetched from memory once.
+        """
         salts = mix(np.arange(1, len(self.to_nodes) + 1, dtype=np.uint64)).astype(np.uint32) | 1
         for tokens, taken in _climb(np.append(self.to_leaves, -1).take(leaves), self.to_nodes):
+            if by_node:
+                order = np.argsort((taken // WIDTH).astype(np.uint16), kind="stable")
+                tokens, taken = pick(tokens, order), pick(taken, order)
             nodes = taken // WIDTH
-            outcomes, rows = taken - nodes * WIDTH, histories.take(tokens, axis=1)
-            rows *= salts.take(nodes)
+            outcomes, rows = taken - nodes * WIDTH, pick(histories, tokens, axis=1)
+            rows *= pick(salts, nodes)
             rows >>= 32 - table_bits
             for start in range(0, len(tokens), BATCH_TOKENS):
                 batch = slice(start, start + BATCH_TOKENS)
-                priors = self.priors.take(nodes[batch], axis=0)
+                priors = pick(self.priors, nodes[batch])
                 yield tokens[batch], rows[:, batch].astype(np.int64), priors, outcomes[batch]
 
 
@@ -85,6 +93,11 @@ class Lexicon:
         return np.where(own >= 0, own, len(self.counts) + seen * (1 + shard_of(words, self.shards)) * CELLS + cells)
 
 
+def pick(values: np.ndarray, places: np.ndarray, axis: int = 0, out: np.ndarray | None = None) -> np.ndarray:
+    """``take`` for ``places`` that lie from 0 to below the length, where NumPy's check of each only costs time."""
+    return values.take(places, axis, out, mode="clip")
+
+
 def shard_of(words: np.ndarray, shards: int) -> np.ndarray:
     """The shard that holds each of these hashed words if it is rare."""
     return (words >> np.uint64(32)).view(np.int64) * shards >> 32
@@ -94,6 +107,6 @@ def _climb(branches: np.ndarray, to_nodes: np.ndarray) -> Iterator[tuple[np.ndar
     """Level by level towards the roots: which of the paths that end in ``branches`` go on, and by which branch."""
     paths = np.arange(len(branches))
     while len(going := np.flatnonzero(branches >= 0)):
-        paths, branches = paths.take(going), branches.take(going)
+        paths, branches = pick(paths, going), pick(branches, going)
         yield paths, branches
-        branches = to_nodes.take(branches // WIDTH)
+        branches = pick(to_nodes, branches // WIDTH)

@@ -3,6 +3,7 @@
 import math
 import pickle
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 from types import SimpleNamespace
@@ -17,6 +18,7 @@ from flintmill.llm.language_model import maxent, rare_words, training
 from flintmill.llm.language_model.maxent import WIDTH, Features, Pace
 from flintmill.llm.language_model.model import fit_language_model
 from flintmill.llm.language_model.tokens import END, tokenize
+from flintmill.llm.language_model.trees import BATCH_TOKENS, Forest
 from flintmill.sources.tables import literal_table
 from tests.llm.support import by_id, corpus, prose
 from tests.support import assert_same_rows, physical_plan, read_rows
@@ -181,6 +183,41 @@ def test_outcomes_are_drawn_by_their_running_sums():
     assert maxent._draw(weights, rows, priors, np.random.default_rng(4)).tolist() == expected.tolist()
 
 
+def test_mini_batches_are_scored_without_new_tables():
+    weights, rows = np.zeros((8, WIDTH), np.float32), np.zeros((5, BATCH_TOKENS), np.int64)
+    priors, peaks = np.full((BATCH_TOKENS, WIDTH), 1 / WIDTH, np.float32), []
+
+    def traced():
+        tracemalloc.start()
+        try:
+            yield slice(None), rows, priors, rows[0]
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+
+    assert not maxent.log_tilts(weights, traced(), BATCH_TOKENS).any()
+    assert peaks[0] < priors.nbytes / 2
+
+
+def test_taking_the_tokens_of_a_node_together_changes_no_chance():
+    chance = np.random.default_rng(5)
+    forest = Forest.of(chance.integers(0, 3, 400), chance.integers(1, 50, 400))
+    weights, leaves = chance.normal(size=(256, WIDTH)).astype(np.float32), chance.integers(-1, 400, 3000)
+    histories = chance.integers(0, 1 << 32, (5, 3000), np.uint32)
+    plain, grouped = (list(forest.choices(histories, leaves, 8, by_node)) for by_node in (False, True))
+    assert maxent.log_tilts(weights, grouped, 3000) == pytest.approx(maxent.log_tilts(weights, plain, 3000), abs=1e-6)
+    for _, _, priors, _ in grouped:
+        assert np.diff(priors, axis=0).any(axis=1).sum() == len(np.unique(priors, axis=0)) - 1
+
+
+def test_a_history_never_reaches_into_the_text_before():
+    words, cells = np.arange(1, 8, dtype=np.uint64) << np.uint64(61), np.arange(7)
+    depths, wanted = np.array([0, 1, 0, 1, 2, 3, 4]), np.array([2, 3, 6])
+    alone = SMALL_TABLE.hashes(words[2:], cells[2:], depths[2:])
+    assert np.array_equal(SMALL_TABLE.hashes(words, cells, depths)[:, 2:], alone)
+    assert np.array_equal(SMALL_TABLE.hashes(words, cells, depths, wanted), alone[:, wanted - 2])
+
+
 def test_the_query_beats_the_unigrams_on_held_out_documents(spark, sample_dir):
     docs = sorted(read_rows(sample_dir, "documents"), key=lambda row: row["doc_id"])
     held_out = [zlib.crc32(str(row["doc_id"]).encode()) % 7 == 2 for row in docs]
