@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flintmill.ml.boosting import boost_folds
+from flintmill.ml.forests import upper_levels
 from flintmill.ml.training import TrainingSet, concurrent_fits
 
 Setting = Mapping[str, float]
@@ -31,6 +32,8 @@ MODEL_SEED = 1234
 
 # Below this many rows, calling Python for every level of every tree costs more than sharing the passes saves.
 _JOINT_BOOSTING_ROWS = 200_000
+# Cutting a forest takes the same time for any number of rows, so on few of them it is fitted again instead.
+_CUT_FOREST_ROWS = 500_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +41,8 @@ class Family:
     """A kind of classifier. ``grid`` lists the values to try for each of its MLlib parameters.
 
     Where the settings differ only in how long training goes on, ``shorten`` derives the model of an earlier
-    one from the model of the last, or returns None if that setting needs a fit of its own.
+    one from the model of the last, or returns None if that setting needs a fit of its own. It is used on
+    ``shorten_from`` training rows or more.
     ``capped_by_rows`` says that a value of the grid has no further effect once it reaches the number of rows.
     ``fit_folds`` may fit the last setting for all folds at once. It returns the models by the fold they left out.
     """
@@ -50,6 +54,7 @@ class Family:
     shorten: Callable[[Model, Setting], Model | None] | None = None
     capped_by_rows: bool = False
     fit_folds: Callable[[Estimator, TrainingSet], Mapping[int | None, Model]] | None = None
+    shorten_from: int = 0
 
     @property
     def settings(self) -> list[Setting]:
@@ -149,7 +154,9 @@ LOGISTIC = Family("logistic", _logistic, {"maxIter": (10, 15, 20)}, shorten=if_c
 ONE_VS_REST = Family("one_vs_rest", _one_vs_rest, {"regParam": (0.1, 0.01)})
 LINEAR_SVC = Family("linear_svc", _linear_svc, {"maxIter": (10, 15), "regParam": (0.1, 0.01)}, binary_only=True)
 NAIVE_BAYES = Family("naive_bayes", _naive_bayes, {"smoothing": (0.0, 0.2, 0.4, 0.6)})
-RANDOM_FOREST = Family("random_forest", _random_forest, {"maxDepth": (2, 5, 10)})
+RANDOM_FOREST = Family(
+    "random_forest", _random_forest, {"maxDepth": (2, 5, 10)}, shorten=upper_levels, shorten_from=_CUT_FOREST_ROWS
+)
 BOOSTED_TREES = Family(
     "boosted_trees",
     _boosted_trees,

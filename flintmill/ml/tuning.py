@@ -83,7 +83,7 @@ def _model_source(
     family: Family, training: TrainingSet, without_fold: int | None, longest: Model | None
 ) -> Callable[[Setting], Model]:
     """Fit the ``longest`` model, which the settings share, unless given. The result does the rest for any one."""
-    if not family.shorten:
+    if not family.shorten or sum(training.fold_sizes) < family.shorten_from:
         return lambda setting: family.fit(training, setting, without_fold)
     longest = longest or family.fit(training, family.settings[-1], without_fold)
     return lambda setting: family.shorten(longest, setting) or family.fit(training, setting, without_fold)
